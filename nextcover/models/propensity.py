@@ -61,7 +61,7 @@ class Propensity:
             .agg(F.expr("sum(count) AS n"))
             .selectExpr("product_id", "label", "min(n) OVER (PARTITION BY product_id) / n AS class_weight")
         )
-        weighted = lookup(fan_out(merged, "traits"), weights, ["product_id", "label"])
+        weighted = lookup(fan_out(merged, ["traits"], rows_per_task=25_000), weights, ["product_id", "label"])
         examples = checkpoint(_crossed(weighted).selectExpr("_crossed", "label", "count * class_weight AS weight"))
         total_weight = examples.agg(F.sum("weight")).first()[0]
         stages = [

@@ -1,8 +1,7 @@
 """Client segments: k-means over portfolio components, demographics and activity."""
 
 import statistics
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple, Self
 
@@ -18,7 +17,7 @@ from nextcover.operators.encoding import Caps, Scaler
 from nextcover.operators.products import popularity
 from nextcover.operators.profiles import count_products, years_active
 from nextcover.operators.skew import fan_out, salted_join
-from nextcover.runtime import cached, checkpoint, in_parallel
+from nextcover.runtime import checkpoint, in_parallel
 from nextcover.settings import SEED
 from nextcover.sources.store import Store
 
@@ -101,12 +100,10 @@ def _distance(centre: str, dimensions: int) -> str:
     return f"sqrt({' + '.join(f'{difference} * {difference}' for difference in differences)})"
 
 
-@contextmanager
-def _training_points(located: DataFrame) -> Iterator[DataFrame]:
+def _training_points(located: DataFrame) -> DataFrame:
     """The vectors in a fixed order, so that a seed always picks the same starting points."""
-    points = fan_out(located.select("client_id", "features"), "client_id").sortWithinPartitions("client_id")
-    with cached(points.select("features", array_to_vector("features").alias("vector"))) as kept:
-        yield kept
+    points = fan_out(located, ["client_id"], rows_per_task=50_000).sortWithinPartitions("client_id")
+    return checkpoint(points.select("features", array_to_vector("features").alias("vector")))
 
 
 def _count_distinct_up_to(points: DataFrame, limit: int) -> int:
@@ -119,18 +116,18 @@ def _k_means(points: DataFrame, k: int, seed: int, tolerance: float) -> KMeansMo
 
 def fit_centres(located: DataFrame, k: int = N_SEGMENTS, starts: int = N_STARTS, seed: int = SEED) -> list[list[float]]:
     """The centres of the best of several k-means runs. There are fewer than ``k`` only with fewer distinct vectors."""
-    with _training_points(located) as points:
-        possible = _count_distinct_up_to(points, k)
-        if possible < 2:
-            return [row.features for row in points.take(possible)]
+    points = _training_points(located)
+    possible = _count_distinct_up_to(points, k)
+    if possible < 2:
+        return [row.features for row in points.take(possible)]
 
-        def run(start: int) -> tuple[int, float, list[list[float]]]:
-            model = _k_means(points, possible, seed + start, tolerance=1e-3)
-            used = zip(model.clusterCenters(), model.summary.clusterSizes, strict=False)
-            centres = [centre.tolist() for centre, size in used if size]
-            return possible - len(centres), round(model.summary.trainingCost, 6), sorted(centres)
+    def run(start: int) -> tuple[int, float, list[list[float]]]:
+        model = _k_means(points, possible, seed + start, tolerance=1e-3)
+        used = zip(model.clusterCenters(), model.summary.clusterSizes, strict=False)
+        centres = [centre.tolist() for centre, size in used if size]
+        return possible - len(centres), round(model.summary.trainingCost, 6), sorted(centres)
 
-        return min(in_parallel(points.sparkSession, run, range(starts), threads=starts))[-1]
+    return min(in_parallel(points.sparkSession, run, range(starts), threads=starts))[-1]
 
 
 @dataclass(frozen=True)
@@ -190,23 +187,23 @@ def _davies_bouldin(centres: np.ndarray, spreads: np.ndarray) -> float:
 
 def sweep_segment_counts(located: DataFrame, counts: Sequence[int] = SEGMENT_COUNTS, seed: int = SEED) -> list[SweepResult]:
     """Cluster all vectors for each count below the number of distinct ones. Silhouettes use squared distances."""
-    with _training_points(located) as points:
-
-        def measure(k: int) -> SweepResult:
-            model = _k_means(points, k, seed, tolerance=1e-2)
-            centres, assigned = np.array(model.clusterCenters()), model.transform(points)
-            clusters = (
-                assigned.selectExpr("*", f"{_centre_array(centres)}[prediction] AS centre")
-                .selectExpr("prediction", f"{_distance('centre', centres.shape[1])} AS distance")
-                .groupBy("prediction")
-                .agg(F.count("*"), F.expr("sum(distance * distance)"), F.avg("distance"))
-            )
-            used, sizes, costs, spreads = zip(*clusters.take(k), strict=True)
-            silhouette = ClusteringEvaluator(featuresCol="vector").evaluate(assigned)
-            return SweepResult(k, sum(sizes), sum(costs), silhouette, _davies_bouldin(centres[list(used)], np.array(spreads)))
-
-        n_distinct = _count_distinct_up_to(points, max(counts) + 1)
-        return in_parallel(points.sparkSession, measure, [k for k in counts if k < n_distinct])
+    points = _training_points(located)
+
+    def measure(k: int) -> SweepResult:
+        model = _k_means(points, k, seed, tolerance=1e-2)
+        centres, assigned = np.array(model.clusterCenters()), model.transform(points)
+        clusters = (
+            assigned.selectExpr("*", f"{_centre_array(centres)}[prediction] AS centre")
+            .selectExpr("prediction", f"{_distance('centre', centres.shape[1])} AS distance")
+            .groupBy("prediction")
+            .agg(F.count("*"), F.expr("sum(distance * distance)"), F.avg("distance"))
+        )
+        used, sizes, costs, spreads = zip(*clusters.take(k), strict=True)
+        silhouette = ClusteringEvaluator(featuresCol="vector").evaluate(assigned)
+        return SweepResult(k, sum(sizes), sum(costs), silhouette, _davies_bouldin(centres[list(used)], np.array(spreads)))
+
+    n_distinct = _count_distinct_up_to(points, max(counts) + 1)
+    return in_parallel(points.sparkSession, measure, [k for k in counts if k < n_distinct])
 
 
 def choose_segment_count(sweep: Sequence[SweepResult]) -> int:

@@ -1,6 +1,6 @@
 """Looking behind the metrics of a scored evaluation log: baselines, blend weights, errors, leakage, flat scores."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +62,7 @@ def leakage_measures(rows: DataFrame, features: Sequence[str], by: Sequence[str]
 
     A feature that nearly equals the label, or history without a date, suggests that the future leaked in.
     """
-    rates: Mapping[str, str] = {
+    rates = {
         "label_rate": "avg(label)",
         "label_rate_held": "avg(label) FILTER (WHERE times_held > 0)",
         "label_rate_not_held": "avg(label) FILTER (WHERE times_held = 0)",
@@ -76,6 +76,20 @@ def leakage_measures(rows: DataFrame, features: Sequence[str], by: Sequence[str]
     return measured.unpivot(list(by), list(measures), "measure", "value")
 
 
+def label_signals(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``feature``: how often it is known, its mean under each label, and its correlation with it."""
+    return (
+        melt(rows, [*by, "label"], features, "feature")
+        .groupBy(*by, "feature")
+        .agg(
+            F.expr("count(value) / count(*) AS known_share"),
+            F.expr("avg(value) FILTER (WHERE label = 1) AS positive_mean"),
+            F.expr("avg(value) FILTER (WHERE label = 0) AS negative_mean"),
+            correlation(F.col("value"), F.col("label").cast("double")).alias("correlation"),
+        )
+    )
+
+
 def describe_queries(rows: DataFrame, query: Sequence[str], score: str) -> DataFrame:
     """Per query: its size, whether ``'all'``, ``'some'`` or ``'none'`` of it is owned, and how flat its scores are."""
     return (

@@ -26,13 +26,11 @@ def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str
     return numbers.unpivot(list(keep), list(columns), name, "value")
 
 
-def percentiles_of_counts(
-    counts: DataFrame, by: Sequence[str], percents: Percents, interpolate: bool = True
-) -> DataFrame:
+def percentiles_of_counts(counts: DataFrame, by: Sequence[str], percents: Percents) -> DataFrame:
     """Percentiles from stored rows of ``value`` and its count ``n``: one column per entry of ``percents``.
 
     Places are computed in whole numbers, so a percentile that falls on a value is exactly that value. Between two
-    values it is interpolated linearly, or is the lower one if ``interpolate`` is false.
+    values it is interpolated linearly.
     """
     placed = over_ordered(counts, by, ["value"], below=SumBefore("n"), total=Total("n"))
 
@@ -41,23 +39,26 @@ def percentiles_of_counts(
         place = f"({part} * (total - 1))"
         lower = f"max(value) FILTER (WHERE below <= {place} DIV {whole})"
         upper = f"max(value) FILTER (WHERE below <= ({place} + {whole - 1}) DIV {whole})"
-        return f"{lower} + ({upper} - {lower}) * (max({place} % {whole}) / {whole})" if interpolate else lower
+        return f"{lower} + ({upper} - {lower}) * (max({place} % {whole}) / {whole})"
 
     return placed.groupBy(*by).agg(*[F.expr(f"{percentile(percent)} AS {name}") for name, percent in percents.items()])
 
 
-def percentiles(
-    rows: DataFrame, by: Sequence[str], value: str, percents: Percents, interpolate: bool = True
-) -> DataFrame:
+def percentiles(rows: DataFrame, by: Sequence[str], value: str, percents: Percents) -> DataFrame:
     """Exact percentiles of the non-null values of each group that has any."""
     counts = rows.dropna(subset=[value]).groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("n"))
-    return percentiles_of_counts(checkpoint(counts), by, percents, interpolate)
+    return percentiles_of_counts(checkpoint(counts), by, percents)
 
 
-def is_outlier(value: Column, q1: Column, q3: Column, reach: float = OUTLIER_REACH) -> Column:
-    """Whether a value lies strictly more than ``reach`` interquartile ranges outside the quartiles."""
-    margin = (q3 - q1) * reach
-    return (value < q1 - margin) | (value > q3 + margin)
+def outlier_bounds(reach: float = OUTLIER_REACH) -> dict[str, Column]:
+    """The values that lie ``reach`` interquartile ranges below ``q1`` and above ``q3``."""
+    margin = (F.col("q3") - F.col("q1")) * reach
+    return {"lower_bound": F.col("q1") - margin, "upper_bound": F.col("q3") + margin}
+
+
+def is_outlier(reach: float = OUTLIER_REACH) -> Column:
+    """Whether ``value`` lies strictly outside the :func:`outlier_bounds`."""
+    return ~F.col("value").between(*outlier_bounds(reach).values())
 
 
 def sample_variance(value: str) -> Column:

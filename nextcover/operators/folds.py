@@ -1,13 +1,14 @@
 """Splitting purchases in time: walk-forward folds, their gates, and what the two sides have in common."""
 
+from bisect import bisect_right
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextcover.operators.distributions import percentiles
 from nextcover.operators.drift import category_drift
 from nextcover.operators.ordered import CountBefore, Total, over_ordered
 from nextcover.operators.skew import collect_bounded, lookup, overall
@@ -15,6 +16,7 @@ from nextcover.runtime import checkpoint
 from nextcover.settings import TRAIN_CUTOFF, VALIDATION_END
 
 MAX_FOLDS = 1_000
+MAX_DATES = 100_000
 
 
 @dataclass(frozen=True)
@@ -126,8 +128,11 @@ def equal_span_folds(purchases: DataFrame, n_folds: int = 4, settings: FoldSetti
 
 def quantile_cutoff(purchases: DataFrame, percent: int = 80) -> date | None:
     """The day after the given percentile of purchase dates, so that no date is split; None without purchases."""
-    found = percentiles(purchases, [], "issue_date", {"last_day": percent}, interpolate=False)
-    return found.select(F.date_add("last_day", 1)).first()[0]
+    daily = sorted(collect_bounded(purchases.groupBy("issue_date").count(), MAX_DATES, "dates"))
+    if not daily:
+        return None
+    so_far = list(accumulate(count for _, count in daily))
+    return daily[bisect_right(so_far, percent * (so_far[-1] - 1) // 100)].issue_date + timedelta(days=1)
 
 
 def split_overlap(purchases: DataFrame, cutoffs: Mapping[str, date | None]) -> DataFrame:

@@ -22,9 +22,14 @@ STRATEGIES = {
 }
 
 
-def other_products_in_session() -> Column:
-    """The products of the session's other purchases, given its ``basket`` and this purchase's ``product_id``."""
-    return F.expr("filter(basket, bought -> bought.product_id != product_id OR bought.n > 1).product_id")
+def session_positives(until: Column | None = None) -> Column:
+    """The products of the session's other purchases or, if this one is alone, those of the next session.
+
+    It is null if there is no next session, or none before ``until``.
+    """
+    others = F.expr("filter(basket, bought -> bought.product_id != product_id OR bought.n > 1).product_id")
+    in_time = F.lit(True) if until is None else F.col("next_date") < until
+    return F.when(F.col("n_purchases") > 1, others).when(in_time, F.col("next_products"))
 
 
 def _with_session(rows: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -37,10 +42,9 @@ def session_labels(purchases: DataFrame) -> DataFrame:
 
     Only ``is_anchor`` rows are fit for training: the others have some of their labels in their own history.
     """
-    positives = F.when(F.col("n_purchases") > 1, other_products_in_session()).otherwise(F.col("next_products"))
     return (
         _with_session(purchases, purchases)
-        .withColumn("candidate_id", F.explode(positives))
+        .withColumn("candidate_id", F.explode(session_positives()))
         .selectExpr(
             *PURCHASE_KEY,
             "candidate_id",

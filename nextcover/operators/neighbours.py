@@ -105,7 +105,7 @@ def _sorted_neighbours(groups: DataFrame, k: int, orders: int, reach: int) -> Da
         "signature", F.expr("sort_array(transform(portfolio, product -> xxhash64(ordering, product)))")
     )
     placed = checkpoint(over_ordered(signed, ["ordering"], ["signature", "group_id"], spot=CountBefore()).drop("signature"))
-    probes = fan_out(placed, "group_id").selectExpr(
+    probes = fan_out(placed, ["group_id"], rows_per_task=2_000).selectExpr(
         "group_id",
         "portfolio",
         "ordering",
@@ -141,7 +141,7 @@ def _pairs_above_floor(searching: DataFrame, groups: DataFrame) -> DataFrame:
     )
     lowest_tie = F.col("floor") - 2 * 10**-DECIMALS
     probes = (
-        cells.attach(_postings(fan_out(searching, "group_id"), by_rarity), ["product_id"], "inner")
+        cells.attach(_postings(fan_out(searching, ["group_id"], rows_per_task=200), by_rarity), ["product_id"], "inner")
         .where(F.expr("least(left, other_left) / sqrt(size * other_size)") >= lowest_tie)
         .withColumn("tile", F.expr("explode(sequence(0L, n_tiles - 1))"))
     )

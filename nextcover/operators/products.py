@@ -9,7 +9,9 @@ from nextcover.functions.codes import PERSON
 from nextcover.functions.portfolios import collect_portfolio
 from nextcover.operators.catalogue import product_ids, with_candidates
 from nextcover.operators.distributions import percentiles, shares
+from nextcover.operators.labels import session_positives
 from nextcover.operators.ordered import CountBefore, over_ordered
+from nextcover.operators.sessions import sessions
 from nextcover.operators.skew import lookup, overall
 from nextcover.runtime import checkpoint
 
@@ -78,6 +80,22 @@ def owner_profiles(purchases: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def renewal_rates(purchases: DataFrame) -> DataFrame:
+    """Per product of a labelled session anchor: the share of renewal queries, and the positives per query."""
+    return (
+        sessions(purchases)
+        .select("product_id", session_positives().alias("positives"))
+        .dropna()
+        .groupBy("product_id")
+        .agg(
+            F.expr("count(*) AS n_queries"),
+            F.expr("avg(INT(array_contains(positives, product_id))) AS renewal_share"),
+            F.expr("avg(size(positives)) AS mean_positives"),
+            F.expr("BIGINT(max(size(positives))) AS max_positives"),
+        )
+    )
+
+
 def co_ownership(portfolios: DataFrame) -> DataFrame:
     """``n_both``, the owners of each ``product_a`` <= ``product_b`` that have any. The diagonal counts all owners.
 

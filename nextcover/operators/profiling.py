@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from nextcover.operators.cleaning import union_all
-from nextcover.operators.distributions import OUTLIER_REACH, is_outlier, melt, percentiles_of_counts
+from nextcover.operators.distributions import OUTLIER_REACH, is_outlier, melt, outlier_bounds, percentiles_of_counts
 from nextcover.operators.purchases import is_converted, roles_named
 from nextcover.operators.skew import Lookup, lookup, salted_join
 from nextcover.runtime import checkpoint, local_table
@@ -85,10 +85,13 @@ def column_profile(tables: Mapping[str, DataFrame], counts: DataFrame, *extra: C
 
 
 def count_outliers(counts: DataFrame, by: Sequence[str], reach: float = OUTLIER_REACH) -> DataFrame:
-    """Exact ``q1``, ``q3`` and ``n_outliers`` per group, from stored rows of ``value`` and its count ``n``."""
-    quartiles = percentiles_of_counts(counts, by, {"q1": 25, "q3": 75})
-    outlying = F.when(is_outlier(F.col("value"), F.col("q1"), F.col("q3"), reach), F.col("n")).otherwise(0)
-    return lookup(counts, quartiles, by, "inner").groupBy(*by, "q1", "q3").agg(F.sum(outlying).alias("n_outliers"))
+    """Exact quartiles, outlier bounds and ``n_outliers`` per group, from stored rows of ``value`` and count ``n``."""
+    quartiles = percentiles_of_counts(counts, by, {"q1": 25, "q3": 75}).withColumns(outlier_bounds(reach))
+    return (
+        lookup(counts, quartiles, by, "inner")
+        .groupBy(*quartiles.columns)
+        .agg(F.sum("n").alias("n_values"), F.sum(F.col("n") * is_outlier(reach).cast("int")).alias("n_outliers"))
+    )
 
 
 def sketched_profile(table: DataFrame) -> DataFrame:
@@ -119,7 +122,7 @@ def sketched_profile(table: DataFrame) -> DataFrame:
         Lookup(percentiles)
         .attach(numbers, ["column_name"], "inner")
         .groupBy(*percentiles.columns)
-        .agg(F.count_if(is_outlier(F.col("value"), F.col("q1"), F.col("q3"))).alias("n_outliers"))
+        .agg(F.count_if(is_outlier()).alias("n_outliers"))
     )
     return (
         column_layout(tables)

@@ -77,6 +77,11 @@ def mark_negatives(
     ).withColumn("is_kept", F.expr("label = 1 OR is_hard OR is_random"))
 
 
+def query_weight(renewal_weight: float = RENEWAL_WEIGHT) -> Column:
+    """The training weight of a query, from its ``is_renewal``."""
+    return F.when(F.col("is_renewal"), float(renewal_weight)).otherwise(1.0)
+
+
 def rebalance_queries(
     rows: DataFrame,
     query: Sequence[str],
@@ -101,12 +106,12 @@ def rebalance_queries(
     imbalance = overall(rankable, F.expr("sum(n_candidates - n_positives) / sum(n_positives)"))
     return pick_share(rankable, query, renewal_share, ["is_renewal"], "down", seed).select(
         *rankable.columns,
-        F.when(F.col("is_renewal"), float(renewal_weight)).otherwise(1.0).alias("weight"),
+        query_weight(renewal_weight).alias("weight"),
         imbalance.alias("positive_weight"),
         F.expr("is_picked OR NOT is_renewal AS is_kept"),
     )
 
 
 def kept_rows(rows: DataFrame, queries: DataFrame, query: Sequence[str]) -> DataFrame:
-    """All rows of the queries that :func:`rebalance_queries` kept, with their ``weight``."""
-    return rows.join(queries.where("is_kept").select(*query, "weight"), list(query))
+    """All rows of the queries that :func:`rebalance_queries` kept, with ``is_renewal`` and their ``weight``."""
+    return rows.join(queries.where("is_kept").select(*query, "is_renewal", "weight"), list(query))

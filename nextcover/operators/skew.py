@@ -100,7 +100,8 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give stored rows at least one partition per core, ahead of work that is large for their size."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+def fan_out(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Spread stored rows over idle cores, ahead of work that is large for their size. Large inputs are left alone."""
+    cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    wanted = min(cores, rows.count() // rows_per_task) if partitions < cores else partitions
+    return rows.repartition(wanted, *keys) if wanted > partitions else rows

@@ -66,7 +66,7 @@ def _measure_columns(tables: Mapping[str, DataFrame], specs: DataFrame) -> DataF
     )
     outliers = count_outliers(checkpoint(counts.select("column_no", "value", "n").dropna()), ["column_no"])
     return (
-        profile.join(outliers, "column_no", "left")
+        profile.join(outliers.select("column_no", "n_outliers"), "column_no", "left")
         .join(declared, _COLUMN, "full")
         .withColumn("is_sound", F.expr("column_no IS NOT NULL AND declared_type IS NOT NULL AND n_wrong IS NULL"))
     )

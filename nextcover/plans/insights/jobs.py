@@ -36,6 +36,17 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.with_density(profiles.interactions(Book.open(spark, data_dir).purchase_plan()))
 
 
+def ownership_matrix(spark: SparkSession, data_dir: str, *, measure: str = "is_owned") -> DataFrame:
+    """Give each buyer one row with a column per product that holds ``is_owned``, ``n_purchases`` or ``share``."""
+    cells = checkpoint(profiles.interactions(Book.open(spark, data_dir).purchase_plan()))
+    return profiles.wide_matrix(cells.withColumn("is_owned", F.lit(1)), measure, product_ids(cells), "product")
+
+
+def renewal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per product how often its purchase is followed by a renewal, and how many products follow it."""
+    return products.renewal_rates(Book.open(spark, data_dir).purchase_plan())
+
+
 def product_popularity(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF) -> DataFrame:
     """Fit each product's overall and regional share of training purchases, with a fallback for unseen pairs."""
     book = Book.open(spark, data_dir)

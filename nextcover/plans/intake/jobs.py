@@ -1,16 +1,20 @@
 """Jobs that bring exports and feeds into typed, stored tables."""
 
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from nextcover.operators.profiling import control_totals
 from nextcover.plans.book import Book
 from nextcover.plans.intake.run import export_sources, land_sources, run_intake
-from nextcover.runtime import checkpoint
+from nextcover.runtime import checkpoint, in_parallel, local_table
 from nextcover.settings import AS_OF
 from nextcover.sources import client_feed, offer_feed
+from nextcover.sources.csv_files import read_inferred_csv
+from nextcover.sources.schemas import RAW_TABLES, raw_schema
 from nextcover.sources.store import Store
 
 
@@ -43,6 +47,26 @@ def ingest_raw_tables(
     return control_totals(land_sources(exports, store))
 
 
+def infer_source_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source_dir: str | None = None
+) -> DataFrame:
+    """Infer every column's type from all values of the CSV exports, and show it beside the declared type.
+
+    National ids are kept as text, for their leading zeros. Without a ``source_dir``, the exports are first put out
+    from the tables in ``data_dir``.
+    """
+    exports = source_dir or export_sources(Book.open(spark, data_dir).raw_tables(), Store(spark, output_dir))
+
+    def compare(table: str) -> list[tuple[str, str, str | None, str]]:
+        declared = {field.name: field.dataType.simpleString() for field in raw_schema(table)}
+        ids = {name: StringType() for name in declared if name.endswith("national_id")}
+        inferred = read_inferred_csv(spark, f"{exports}/{table}.csv", ids)
+        return [(table, name, declared.get(name), kind) for name, kind in inferred.dtypes]
+
+    columns = "table_name STRING, column_name STRING, declared_type STRING, inferred_type STRING"
+    return local_table(spark, chain.from_iterable(in_parallel(spark, compare, RAW_TABLES)), columns)
+
+
 def load_offer_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the raw offer lines, store the good ones and quarantine the others with their ``problem``."""
     store = Store(spark, output_dir)

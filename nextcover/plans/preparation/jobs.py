@@ -47,6 +47,13 @@ def prepare_purchases(
     return write_purchase_log(Book.open(spark, data_dir), Store(spark, output_dir), as_of)
 
 
+def client_bridge(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """List each master client once per offer and role, in any role, with the client's clean attributes."""
+    book = Book.open(spark, data_dir)
+    roles = checkpoint(book["offer_parties"].select("client_id", "offer_id", "role_id").distinct())
+    return lookup(roles, book.clients(as_of).select("client_id", *LOGGED_ATTRIBUTES), ["client_id"], "inner")
+
+
 def golden_party_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse each client's party rows into one record of the first, and one of the latest, known details."""
     book = Book.open(spark, data_dir)

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from nextcover.operators import drift, profiling, validation
 from nextcover.operators.cleaning import union_all
+from nextcover.operators.distributions import OUTLIER_REACH, melt
+from nextcover.operators.purchases import policies
 from nextcover.plans.book import Book
+from nextcover.runtime import checkpoint
 from nextcover.settings import TRAIN_CUTOFF
 from nextcover.sources.store import Store
 
 AMOUNT_COLUMNS = ("total_premium", "final_premium", "sum_insured")
+CODE_COLUMNS = ("product_id", "branch_id", "holder_canton", "holder_owner_type", "payment_method")
 
 # Keys whose repeats would multiply rows in a join; "*" stands for all columns.
 AUDITED_KEYS = (
@@ -62,6 +66,14 @@ def approx_column_profile(spark: SparkSession, data_dir: str, *, table: str = "o
     return profiling.sketched_profile(Book.open(spark, data_dir)[table])
 
 
+def count_outliers(spark: SparkSession, data_dir: str, *, reach: float = OUTLIER_REACH) -> DataFrame:
+    """Give each product's usual range of premiums and cover, and count the policies outside it."""
+    by = ["product_id", "column_name"]
+    issued = policies(Book.open(spark, data_dir)["offers"], AMOUNT_COLUMNS)
+    amounts = melt(issued, ["product_id"], AMOUNT_COLUMNS, "column_name").dropna()
+    return profiling.count_outliers(checkpoint(amounts.groupBy(*by, "value").agg(F.count("*").alias("n"))), by, reach)
+
+
 def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the repeated rows and repeated business keys that would multiply rows in joins."""
     book = Book.open(spark, data_dir)
@@ -87,3 +99,16 @@ def population_stability(spark: SparkSession, data_dir: str, *, cutoff: date = T
 def ks_two_sample(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF) -> DataFrame:
     """Test premiums and cover for drift since the training period with the Kolmogorov-Smirnov statistic."""
     return drift.ks_two_sample(Book.open(spark, data_dir)["offers"], AMOUNT_COLUMNS, F.col("issue_date") >= cutoff)
+
+
+def category_drift(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF) -> DataFrame:
+    """Measure how far the mix of products, branches, cantons, owners and payment methods has moved since training."""
+    issued = policies(Book.open(spark, data_dir)["offers"], [name for name in CODE_COLUMNS if name != "product_id"])
+    is_train = F.col("issue_date") < cutoff
+    counts = (
+        issued.unpivot("issue_date", list(CODE_COLUMNS), "column_name", "category")
+        .dropna()
+        .groupBy("column_name", "category")
+        .agg(F.count_if(is_train).alias("n_train"), F.count_if(~is_train).alias("n_val"))
+    )
+    return drift.category_drift(counts, ["column_name"])

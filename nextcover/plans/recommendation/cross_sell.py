@@ -39,8 +39,13 @@ def _profiles(book: Book, how: str = "right") -> DataFrame:
     return _attributes(book, how).select("client_id", traits.profile_traits().alias("traits"))
 
 
+def _spread(rows: DataFrame, key: str = "client_id") -> DataFrame:
+    """Ready stored rows for being expanded to one per product."""
+    return fan_out(rows, [key], rows_per_task=2_000)
+
+
 def _best_missing(clients: DataFrame, model: Propensity, auc: DataFrame, k: int) -> DataFrame:
-    scored = model.score(with_missing_products(fan_out(clients, "client_id"), model.products))
+    scored = model.score(with_missing_products(_spread(clients), model.products))
     best = top_products(scored.select("client_id", "product_id", "score"), k)
     return Lookup(auc).attach(best, ["product_id"]).select("client_id", "rank", "product_id", "score", "product_auc")
 
@@ -55,7 +60,7 @@ def recommend_by_profile(spark: SparkSession, data_dir: str, output_dir: str | N
     profiles = _attributes(book, "right").select(*shown, traits.profile_traits().alias("traits"))
     buyers = checkpoint(book.portfolios().join(profiles, "client_id"))
 
-    examples = fan_out(buyers, "client_id").selectExpr("client_id", "traits", "portfolio AS targets")
+    examples = _spread(buyers).selectExpr("client_id", "traits", "portfolio AS targets")
     products = learnable_products(examples, MIN_PROFILE_OWNERS)
     rows = checkpoint(hold_out(labelled(examples, products), ["client_id"], strata=["product_id", "label"]))
     model = Propensity.fit(rows.where("NOT is_test"), products)
@@ -73,7 +78,7 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None
     owners, profiles = book.portfolios(), checkpoint(_profiles(book, "full"))
     examples = checkpoint(owners.join(profiles, "client_id").withColumnRenamed("portfolio", "targets"))
     learnable = learnable_products(examples, MIN_HYBRID_OWNERS)
-    model = Propensity.fit(labelled(fan_out(examples, "traits"), learnable), learnable)
+    model = Propensity.fit(labelled(_spread(examples), learnable), learnable)
 
     clients = checkpoint(
         profiles.join(book["client_master"], "client_id", "left_semi")
@@ -81,7 +86,7 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None
         .withColumn("portfolio", F.expr("coalesce(portfolio, array())"))
     )
     products = owned_product_ids(owners)
-    candidates = model.score(with_missing_products(fan_out(clients, "client_id"), products), "content_score")
+    candidates = model.score(with_missing_products(_spread(clients), products), "content_score")
     best = top_products(recommendations.hybrid_scores(owners, candidates, products), k)
     columns = ("client_id", "rank", "method", "product_id", "neighbour_score", "content_score", "score")
     return Store(spark, output_dir).export_csv("recommendations/hybrid", best.select(*columns))
@@ -116,7 +121,7 @@ def recommend_by_sequence(spark: SparkSession, data_dir: str, output_dir: str |
     earlier = _with_holding_traits(history.before_last_purchase(purchases), profiles, "target_product_id")
     examples = checkpoint(hold_out(earlier.selectExpr("client_id", "traits", "array(target_product_id) AS targets"), ["client_id"]))
     products = learnable_products(examples, MIN_LAST_PURCHASES)
-    rows = labelled(fan_out(examples, "client_id"), products)
+    rows = labelled(_spread(examples), products)
     model = Propensity.fit(rows.where("NOT is_test"), products)
 
     auc = checkpoint(model.held_out_auc(rows.where("is_test")))
@@ -169,11 +174,11 @@ def recommend_ensemble(
     prefixes = checkpoint(hold_out(history.prefix_examples(purchases), PURCHASE_KEY))
     examples = checkpoint(
         salted_join(prefixes, profiles, ["client_id"]).select(
-            described.alias("traits"), F.array("target_product_id").alias("targets"), "is_test"
+            "offer_id", described.alias("traits"), F.array("target_product_id").alias("targets"), "is_test"
         )
     )
     learnable = learnable_products(examples, MIN_NEXT_PURCHASES)
-    rows = labelled(fan_out(examples), learnable)
+    rows = labelled(_spread(examples, "offer_id"), learnable)
     model = Propensity.fit(rows.where("NOT is_test"), learnable)
     store.append_log("logs/recommend_ensemble", model.held_out_auc(rows.where("is_test")))
 

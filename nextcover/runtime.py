@@ -2,9 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Folds and trials repeat the same few hundred plans, and the default cache holds the code of only a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -59,17 +60,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in the executors' memory while several model fits read them, and release them afterwards."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows of settings or metadata as a frame. Going through Arrow avoids starting Python workers."""
     schema = StructType.fromDDL(columns)

@@ -1,6 +1,6 @@
 """Landed responses of the client API: a JSON array of changes per ``body``, and merging them into the master."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcover.functions.text_types import to_date
@@ -18,6 +18,15 @@ _ENVELOPE = f"records ARRAY<STRUCT<{_RECORD}>>, is_whole BOOLEAN, error STRING"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Responses that were landed as one file each, as rows of ``payload_id``, ``received_at`` and ``body``."""
+    return spark.read.text(path, wholetext=True).selectExpr(
+        "xxhash64(_metadata.file_path) AS payload_id",
+        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS received_at",
+        "value AS body",
+    )
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """One typed row per record, numbered from 1 as ``record_no``.
 
