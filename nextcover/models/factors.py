@@ -20,8 +20,8 @@ from nextcover.operators.catalogue import with_candidates
 from nextcover.operators.encoding import sorted_dictionary
 from nextcover.operators.ordered import CountBefore, over_ordered
 from nextcover.operators.sampling import draw
-from nextcover.operators.skew import Lookup, lookup
-from nextcover.runtime import checkpoint
+from nextcover.operators.skew import Lookup, lookup, unbounded
+from nextcover.runtime import materialize
 from nextcover.settings import SEED
 
 
@@ -50,10 +50,10 @@ def factor_scores(clients: DataFrame, products: Sequence[int], settings: FactorS
         return with_candidates(clients, products, "product_id").withColumn("factor_score", F.lit(0.0))
     n_shards = math.ceil(n_clients / settings.clients_per_shard)
     numbered = over_ordered(clients, [], [draw(["client_id"], settings.seed), "client_id"], user=CountBefore())
-    users = checkpoint(numbered.selectExpr(*clients.columns, "INT(user) AS user", f"INT(user % {n_shards}) AS shard"))
+    users = materialize(numbered.selectExpr(*clients.columns, "INT(user) AS user", f"INT(user % {n_shards}) AS shard"))
 
     owned = users.select("user", "shard", F.explode(F.concat(ownership_traits(), "traits")).alias("trait"))
-    codes = Lookup(checkpoint(sorted_dictionary(owned, "trait", "code")))
+    codes = Lookup(materialize(sorted_dictionary(owned, "trait", "code")))
     ratings = codes.attach(owned, ["trait"]).selectExpr("user", f"shard * {codes.n_rows} + code AS item", "1F AS rating")
     n_blocks = max(n_shards, clients.sparkSession.sparkContext.defaultParallelism)
     model = ALS(
@@ -71,7 +71,7 @@ def factor_scores(clients: DataFrame, products: Sequence[int], settings: FactorS
     product_factors = model.itemFactors.selectExpr(
         f"INT(id DIV {codes.n_rows}) AS shard", f"id % {codes.n_rows} AS code", "features AS of_product"
     ).join(product_codes, "code")
-    client_factors = users.join(model.userFactors.toDF("user", "of_client"), "user", "left")
+    client_factors = users.join(unbounded(model.userFactors.toDF("user", "of_client")), "user", "left")
     pairs = lookup(with_candidates(client_factors, products, "product_id"), product_factors, ["shard", "product_id"])
     dot_product = " + ".join(f"of_client[{axis}] * of_product[{axis}]" for axis in range(settings.dimensions))
     return pairs.selectExpr(*clients.columns, "product_id", f"DOUBLE(coalesce({dot_product}, 0)) AS factor_score")

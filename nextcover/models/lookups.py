@@ -13,7 +13,7 @@ from nextcover.models.segments import NO_SEGMENT, Segments, segment_shares
 from nextcover.operators import products, rules, transitions
 from nextcover.operators.purchases import portfolios
 from nextcover.operators.skew import Lookup
-from nextcover.runtime import checkpoint, in_parallel
+from nextcover.runtime import in_parallel, materialize
 from nextcover.sources.store import Store
 
 EMBEDDINGS = tuple(f"embedding_{number}" for number in range(1, EMBEDDING_SIZE + 1))
@@ -72,7 +72,7 @@ def _fit_embeddings(train: TrainingPeriod) -> Tables:
 
 
 def _fit_rules(train: TrainingPeriod) -> Tables:
-    return {"rules": rules.index_rules(rules.association_rules(checkpoint(portfolios(train.purchases))))}
+    return {"rules": rules.index_rules(rules.association_rules(materialize(portfolios(train.purchases))))}
 
 
 def _fit_cooccurrence(train: TrainingPeriod) -> Tables:
@@ -81,7 +81,7 @@ def _fit_cooccurrence(train: TrainingPeriod) -> Tables:
 
 def _fit_segments(train: TrainingPeriod) -> Tables:
     assigned = Segments.fit(train.purchases, train.clients).assign(train.purchases, train.clients)
-    members = checkpoint(assigned.select("client_id", "segment"))
+    members = materialize(assigned.select("client_id", "segment"))
     shares = _of_candidate(segment_shares(train.purchases, members), "segment", "segment_share")
     return {"segments": members, "segment_shares": shares}
 
@@ -133,7 +133,7 @@ class Lookups:
         """Fit the families' tables side by side."""
 
         def fit_family(family: str) -> dict[str, Lookup]:
-            return {name: Lookup(checkpoint(table)) for name, table in _FITTERS[family](train).items()}
+            return {name: Lookup(materialize(table)) for name, table in _FITTERS[family](train).items()}
 
         wanted = [family for family in _FITTERS if family in {"popularity", "transitions", *families}]
         fitted = in_parallel(train.purchases.sparkSession, fit_family, wanted)
@@ -146,7 +146,7 @@ class Lookups:
             if name not in _PORTFOLIO_SCORES:
                 return self.tables[name]
             score, feature = _PORTFOLIO_SCORES[name]
-            return Lookup(checkpoint(score(queries, self.tables[name]).selectExpr(*_KEYS[name], f"score AS {feature}")))
+            return Lookup(materialize(score(queries, self.tables[name]).selectExpr(*_KEYS[name], f"score AS {feature}")))
 
         names = [name for name in _KEYS if name in self.tables]
         for name, table in zip(names, in_parallel(queries.sparkSession, applied, names), strict=True):

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from nextcover.operators.catalogue import product_ids, with_candidates
 from nextcover.operators.metrics import roc_auc
-from nextcover.operators.skew import fan_out, lookup
-from nextcover.runtime import checkpoint
+from nextcover.operators.skew import right_size, lookup
+from nextcover.runtime import checkpoint, materialize
 from nextcover.sources.store import Store
 
 # Variance of the Gaussian prior on each coefficient. It keeps rare traits, such as a small town, from being trusted.
 PRIOR_VARIANCE = 0.25
 MAX_COEFFICIENTS = 1 << 22
+MAX_ITERATIONS = 50
 
 
 def learnable_products(examples: DataFrame, min_positives: int) -> list[int]:
@@ -40,7 +41,7 @@ def labelled(examples: DataFrame, products: Sequence[int]) -> DataFrame:
 
 
 def _crossed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_crossed", F.expr("transform(array_append(traits, 'any'), trait -> concat(product_id, '|', trait))"))
+    return rows.withColumn("_crossed", F.expr("transform(traits, trait -> concat(product_id, '|', trait))"))
 
 
 @dataclass(frozen=True)
@@ -55,19 +56,23 @@ class Propensity:
         """Fit on :func:`labelled` rows. Both classes of a product weigh as much as its rarer one has rows."""
         if not products:
             return cls([], None)
-        merged = checkpoint(rows.groupBy("product_id", "label", "traits").count())
+        merged = materialize(rows.groupBy("product_id", "label", "traits").count())
         weights = (
             merged.groupBy("product_id", "label")
             .agg(F.expr("sum(count) AS n"))
             .selectExpr("product_id", "label", "min(n) OVER (PARTITION BY product_id) / n AS class_weight")
         )
-        weighted = lookup(fan_out(merged, ["traits"], rows_per_task=25_000), weights, ["product_id", "label"])
+        weighted = lookup(right_size(merged, ["traits"], rows_per_task=50_000), weights, ["product_id", "label"])
         examples = checkpoint(_crossed(weighted).selectExpr("_crossed", "label", "count * class_weight AS weight"))
         total_weight = examples.agg(F.sum("weight")).first()[0]
         stages = [
             CountVectorizer(inputCol="_crossed", outputCol="features", vocabSize=MAX_COEFFICIENTS),
             LogisticRegression(
-                weightCol="weight", fitIntercept=False, standardization=False, regParam=1 / (prior_variance * total_weight), tol=1e-5
+                weightCol="weight",
+                fitIntercept=False,
+                standardization=False,
+                regParam=1 / (prior_variance * total_weight),
+                maxIter=MAX_ITERATIONS,
             ),
         ]
         return cls(list(products), Pipeline(stages=stages).fit(examples))
@@ -88,7 +93,7 @@ class Propensity:
         with store.new_version(name) as folder:
             parts = Store(store.spark, folder)
             vocabulary = self.model.stages[0].vocabulary if self.model else []
-            features = sorted({crossed.partition("|")[2].partition("=")[0] for crossed in vocabulary if "=" in crossed})
+            features = sorted({crossed.partition("|")[2].partition("=")[0] for crossed in vocabulary})
             parts.write_document("description", {"products": self.products, "features": features})
             if self.model:
                 self.model.save(parts.path("model"))

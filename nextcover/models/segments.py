@@ -16,8 +16,8 @@ from nextcover.models.components import N_COMPONENTS, PortfolioComponents
 from nextcover.operators.encoding import Caps, Scaler
 from nextcover.operators.products import popularity
 from nextcover.operators.profiles import count_products, years_active
-from nextcover.operators.skew import fan_out, salted_join
-from nextcover.runtime import checkpoint, in_parallel
+from nextcover.operators.skew import right_size, salted_join, unbounded
+from nextcover.runtime import checkpoint, in_parallel, materialize
 from nextcover.settings import SEED
 from nextcover.sources.store import Store
 
@@ -60,7 +60,7 @@ def _describe(purchases: DataFrame, clients: DataFrame, components: PortfolioCom
         components.with_loadings(purchases)
         .groupBy(*by, "client_id")
         .agg(*[place.alias(name) for name, place in zip(COMPONENTS, places, strict=True)], *activity_measures())
-        .join(clients.select("client_id", *DEMOGRAPHICS), "client_id", "left")
+        .join(unbounded(clients.select("client_id", *DEMOGRAPHICS)), "client_id", "left")
     )
 
 
@@ -76,7 +76,7 @@ class ClientSpace:
     def fit(cls, purchases: DataFrame, clients: DataFrame) -> tuple[Self, DataFrame]:
         """Fit on training purchases; also return their buyers as :meth:`locate` would."""
         components = PortfolioComponents.fit(purchases)
-        described = checkpoint(_describe(purchases, clients, components, ()))
+        described = materialize(_describe(purchases, clients, components, ()))
         caps = Caps.fit(described, CAPPED)
         space = cls(components, caps, Scaler.fit(capped_numbers(described, caps, FEATURES), FEATURES))
         return space, space._with_features(described)
@@ -102,7 +102,7 @@ def _distance(centre: str, dimensions: int) -> str:
 
 def _training_points(located: DataFrame) -> DataFrame:
     """The vectors in a fixed order, so that a seed always picks the same starting points."""
-    points = fan_out(located, ["client_id"], rows_per_task=50_000).sortWithinPartitions("client_id")
+    points = right_size(located, ["client_id"], rows_per_task=50_000).sortWithinPartitions("client_id")
     return checkpoint(points.select("features", array_to_vector("features").alias("vector")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextcover.functions.scores import blend, min_max
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 
 LOSS_WEIGHT = 10.0
 
@@ -38,7 +38,7 @@ def stack_scores(rows: DataFrame, query: Sequence[str], weight_names: Mapping[st
     ``weight_names`` maps each score column to the column that reports its coefficient. Scores are first rescaled
     within their query. If there is nothing to fit, the result has no rows.
     """
-    scaled = checkpoint(rows.withColumns({score: min_max(score, query) for score in weight_names}))
+    scaled = materialize(rows.withColumns({score: min_max(score, query) for score in weight_names}))
     fitted = fit_stacker(scaled.where("NOT is_holdout"), list(weight_names))
     weights = fitted or dict.fromkeys(weight_names, 0.0)
     return scaled.where(F.col("is_holdout") & F.lit(fitted is not None)).select(

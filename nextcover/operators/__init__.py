@@ -2,5 +2,5 @@
 
 Most take a *purchase log*: one row per ``(client_id, offer_id)`` with ``product_id`` and ``issue_date``, none of
 them null. A client's purchases are ordered by ``issue_date``, then ``offer_id``. Many operators read their input
-more than once, so give them a stored table or a checkpoint rather than a long plan.
+more than once, so give them a stored or materialized table rather than a long plan.
 """

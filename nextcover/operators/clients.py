@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nextcover.functions.codes import AGE_EDGES, PERSON, bucket
 from nextcover.functions.identity import decode_national_id
 from nextcover.operators.cleaning import golden_record, impute, repair_out_of_range
+from nextcover.operators.skew import unbounded
 
 PARTY_ORDER = ("offer_id", "party_no")
 PLAUSIBLE_AGES = (18, 90)
@@ -40,7 +41,8 @@ def reconcile_clients(master: DataFrame, parties: DataFrame, as_of: date, how: s
     codes into 0/1. ``how`` joins master to parties: ``'full'`` also keeps clients that only one of them knows.
     """
     party = golden_record(parties, "client_id", _PARTY_DETAILS, PARTY_ORDER)
-    sources = master.join(party.withColumnsRenamed({name: f"party_{name}" for name in _PARTY_DETAILS}), "client_id", how)
+    prefixed = party.withColumnsRenamed({name: f"party_{name}" for name in _PARTY_DETAILS})
+    sources = master.join(unbounded(prefixed), "client_id", how)
     is_domestic_person = F.expr(f"owner_type = {PERSON} AND NOT is_foreign")
     return (
         sources.withColumns(

@@ -9,7 +9,7 @@ from nextcover.functions.scores import blend, min_max, rank_by
 from nextcover.operators.distributions import correlation, melt, sample_variance
 from nextcover.operators.metrics import HIT_RATES, chance_hit_rates, ranking_metrics
 from nextcover.operators.skew import overall
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 
 FLAT_DEVIATION = 0.00001
 
@@ -21,7 +21,7 @@ def compare_scorers(rows: DataFrame, query: Sequence[str], scorers: Sequence[str
     )
     measured = ranking_metrics(ranked, query, ["scorer"]).select("scorer", "n_queries", *HIT_RATES)
     by_chance = chance_hit_rates(rows, query).withColumn("scorer", F.lit("random")).where("n_queries > 0")
-    rates = checkpoint(measured.unionByName(by_chance))
+    rates = materialize(measured.unionByName(by_chance))
     return rates.withColumn("baseline", overall(rates.where(F.col("scorer") == baseline), F.max("hr3"))).selectExpr(
         *rates.columns, "try_divide(hr3, baseline) AS lift", "(hr3 - baseline) * n_queries AS extra_hits"
     )

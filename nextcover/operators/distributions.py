@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nextcover.operators.ordered import SumBefore, Total, over_ordered
 from nextcover.operators.skew import Lookup
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 
 QUARTILES = {"q1": 25, "median": 50, "q3": 75}
 OUTLIER_REACH = 1.5
@@ -47,7 +47,7 @@ def percentiles_of_counts(counts: DataFrame, by: Sequence[str], percents: Percen
 def percentiles(rows: DataFrame, by: Sequence[str], value: str, percents: Percents) -> DataFrame:
     """Exact percentiles of the non-null values of each group that has any."""
     counts = rows.dropna(subset=[value]).groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("n"))
-    return percentiles_of_counts(checkpoint(counts), by, percents)
+    return percentiles_of_counts(materialize(counts), by, percents)
 
 
 def outlier_bounds(reach: float = OUTLIER_REACH) -> dict[str, Column]:
@@ -107,7 +107,7 @@ def histogram(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), b
     keys = ["feature", *by]
     values = melt(rows, by, columns, "feature").dropna()
     padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = checkpoint(
+    ranges = materialize(
         values.groupBy(*keys).agg(
             (F.min("value") - padding).alias("low"),
             (F.max("value") + padding).alias("high"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nextcover.operators.drift import category_drift
 from nextcover.operators.ordered import CountBefore, Total, over_ordered
 from nextcover.operators.skew import collect_bounded, lookup, overall
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 from nextcover.settings import TRAIN_CUTOFF, VALIDATION_END
 
 MAX_FOLDS = 1_000
@@ -21,12 +21,21 @@ MAX_DATES = 100_000
 
 @dataclass(frozen=True)
 class Fold:
-    """Train on purchases before ``cutoff`` and validate on those from then to before ``val_end``."""
+    """Train on purchases before ``cutoff`` and validate on those from then to before ``val_end``.
+
+    Statistics that are fitted on the training purchases have seen the training labels. ``lookups_until`` prevents
+    that: statistics then use only the purchases before that day, and models only the queries from that day on.
+    """
 
     cutoff: date = TRAIN_CUTOFF
     val_end: date = VALIDATION_END
     number: int = 1
     is_holdout: bool = False
+    lookups_until: date | None = None
+
+    def __post_init__(self):
+        if not (self.lookups_until or self.cutoff) <= self.cutoff <= self.val_end:
+            raise ValueError("a fold's dates must be in the order lookups_until, cutoff, val_end")
 
 
 @dataclass(frozen=True)
@@ -60,7 +69,7 @@ def temporal_folds(purchases: DataFrame, settings: FoldSettings = FoldSettings()
     last of two or more folds is the holdout; only folds whose gate is ``'tune'`` should decide a setting.
     """
     month = F.expr("trunc(issue_date, 'month') AS month")
-    monthly = checkpoint(
+    monthly = materialize(
         purchases.groupBy(month, "product_id")
         .agg(F.expr("count(*) AS n"), F.expr("min(issue_date) AS first_date"), F.expr("max(issue_date) AS last_date"))
         .unionByName(

@@ -22,8 +22,8 @@ from nextcover.operators.ordered import (
 )
 from nextcover.operators.purchases import PURCHASE_KEY, PURCHASE_ORDER, along_history
 from nextcover.operators.sessions import SESSION, days_since_held, first_rows, sessions, times_held, with_holdings
-from nextcover.operators.skew import salted_join
-from nextcover.runtime import checkpoint
+from nextcover.operators.skew import salted_join, unbounded
+from nextcover.runtime import materialize
 
 ROLLING_WINDOW = 3
 ANCHORS_PER_SESSION = 7
@@ -53,7 +53,7 @@ def sequence_features(purchases: DataFrame) -> DataFrame:
         "datediff(issue_date, previous_date) AS days_since_last",
     )
     by_product = over_ordered(
-        checkpoint(repeats),
+        materialize(repeats),
         ["client_id", "product_id"],
         PURCHASE_ORDER,
         n_same_before=CountBefore(),
@@ -129,7 +129,7 @@ def candidate_history(purchases: DataFrame, per_session: int = ANCHORS_PER_SESSI
     holdings = with_holdings(sessions(purchases)).select(*SESSION, "holdings")
     n_today = F.expr("size(earlier_today) - size(array_remove(earlier_today, candidate_id))")
     return (
-        with_candidates(anchors.join(holdings, list(SESSION)), product_ids(purchases))
+        with_candidates(anchors.join(unbounded(holdings), list(SESSION)), product_ids(purchases))
         .withColumns(
             {
                 "same_as_current": F.expr("candidate_id = product_id"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextcover.operators.ordered import SumBefore, over_ordered
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 
 HIT_RATES = ("hr1", "hr3", "hr5")
 METRICS = (*HIT_RATES, "mrr3", "mrr5", "ndcg3", "ndcg5")
@@ -149,7 +149,7 @@ def roc_auc(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
         .agg(F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"))
     )
     return (
-        over_ordered(checkpoint(counts), by, [score], beaten=SumBefore("negatives"))
+        over_ordered(materialize(counts), by, [score], beaten=SumBefore("negatives"))
         .groupBy(*by)
         .agg(
             F.expr("sum(positives) AS n_positive"),

@@ -19,8 +19,8 @@ from nextcover.operators.catalogue import MAX_PRODUCTS
 from nextcover.operators.cleaning import union_all
 from nextcover.operators.ordered import CountBefore, over_ordered
 from nextcover.operators.sessions import first_rows
-from nextcover.operators.skew import Lookup, collect_bounded, fan_out, lookup, overall
-from nextcover.runtime import checkpoint
+from nextcover.operators.skew import Lookup, collect_bounded, right_size, lookup, overall
+from nextcover.runtime import materialize
 
 NEIGHBOURS = 50
 DECIMALS = 9
@@ -37,7 +37,7 @@ def nearest_clients(portfolios: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     groups = _groups(portfolios, k)
     guess = _best_clients(_sorted_neighbours(groups, k, orders=2, reach=k // 2 + 1), k)
     floors = guess.groupBy("group_id", "portfolio").agg(F.expr(f"IF(count(*) > {k}, min(similarity), 0) AS floor"))
-    reachable = _pairs_above_floor(checkpoint(floors.where("floor < 1")), groups)
+    reachable = _pairs_above_floor(materialize(floors.where("floor < 1")), groups)
     strangers = _with_lowest_ids(groups, k).where("NOT arrays_overlap(portfolio, other.portfolio)")
     return _best_clients(union_all([groups.select(*_PAIR), reachable, strangers]), k).drop("group_id")
 
@@ -87,7 +87,7 @@ def _groups(portfolios: DataFrame, k: int) -> DataFrame:
         .groupBy("portfolio")
         .agg(F.expr("min(client_id) AS group_id"), F.expr("collect_list(client_id) AS members"))
     )
-    return checkpoint(groups).selectExpr(
+    return materialize(groups).selectExpr(
         "group_id", "portfolio", f"size(members) <= {k} AS searches", "struct(group_id, portfolio, members) AS other"
     )
 
@@ -104,8 +104,8 @@ def _sorted_neighbours(groups: DataFrame, k: int, orders: int, reach: int) -> Da
     signed = groups.selectExpr("*", f"explode(sequence(1, {orders:d})) AS ordering").withColumn(
         "signature", F.expr("sort_array(transform(portfolio, product -> xxhash64(ordering, product)))")
     )
-    placed = checkpoint(over_ordered(signed, ["ordering"], ["signature", "group_id"], spot=CountBefore()).drop("signature"))
-    probes = fan_out(placed, ["group_id"], rows_per_task=2_000).selectExpr(
+    placed = materialize(over_ordered(signed, ["ordering"], ["signature", "group_id"], spot=CountBefore()).drop("signature"))
+    probes = right_size(placed, ["group_id"], rows_per_task=2_000).selectExpr(
         "group_id",
         "portfolio",
         "ordering",
@@ -135,13 +135,13 @@ def _pairs_above_floor(searching: DataFrame, groups: DataFrame) -> DataFrame:
     by_rarity = id_array(product for _, product in sorted(counted))
 
     index = _postings(groups, by_rarity).selectExpr("product_id", "size AS other_size", "left AS other_left", "other")
-    cells = Lookup(checkpoint(index.groupBy(*_CELL).agg(F.expr(f"ceil(count(*) / {_TILE_GROUPS}) AS n_tiles"))))
+    cells = Lookup(materialize(index.groupBy(*_CELL).agg(F.expr(f"ceil(count(*) / {_TILE_GROUPS}) AS n_tiles"))))
     tiled = cells.attach(index, _CELL, "inner").selectExpr(
         *_CELL, "pmod(xxhash64(other.group_id), n_tiles) AS tile", "other"
     )
     lowest_tie = F.col("floor") - 2 * 10**-DECIMALS
     probes = (
-        cells.attach(_postings(fan_out(searching, ["group_id"], rows_per_task=200), by_rarity), ["product_id"], "inner")
+        cells.attach(_postings(right_size(searching, ["group_id"], rows_per_task=200), by_rarity), ["product_id"], "inner")
         .where(F.expr("least(left, other_left) / sqrt(size * other_size)") >= lowest_tie)
         .withColumn("tile", F.expr("explode(sequence(0L, n_tiles - 1))"))
     )

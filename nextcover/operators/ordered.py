@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nextcover.operators.skew import hot_keys, lookup, with_parts
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:
@@ -165,7 +165,7 @@ def over_ordered(rows: DataFrame, by: Sequence[str], order: Sequence[Column | st
     ``order`` must be unique within a group. With no ``by`` columns the whole table is one group.
     """
     if not by:
-        return over_ordered(checkpoint(rows.withColumn("_all", F.lit(0))), ["_all"], order, **measures).drop("_all")
+        return over_ordered(materialize(rows.withColumn("_all", F.lit(0))), ["_all"], order, **measures).drop("_all")
     hot = hot_keys(rows, by)
     if hot is None:
         return _group_by_group(rows, by, order, measures)
@@ -187,10 +187,11 @@ def _range_by_range(
 ) -> DataFrame:
     within = Window.partitionBy(*by, "_range").orderBy(*order)
     place = F.row_number().over(within)
-    # Range bounds come from a sample. The checkpoint fixes them, so that the rows and their summaries agree.
-    local = checkpoint(
+    # Range bounds come from a sample. Writing the rows fixes them, so that the rows and their summaries agree.
+    local = materialize(
         rows.repartitionByRange(*by, *order)
         .withColumn("_range", F.spark_partition_id())
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
         .withColumns(
             {name: measure.local(within) for name, measure in measures.items()}
             | {"_from_start": place, "_from_end": F.count("*").over(all_rows(within)) - place + 1}

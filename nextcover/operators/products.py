@@ -12,8 +12,8 @@ from nextcover.operators.distributions import percentiles, shares
 from nextcover.operators.labels import session_positives
 from nextcover.operators.ordered import CountBefore, over_ordered
 from nextcover.operators.sessions import sessions
-from nextcover.operators.skew import lookup, overall
-from nextcover.runtime import checkpoint
+from nextcover.operators.skew import lookup, overall, unbounded
+from nextcover.runtime import materialize
 
 
 def popularity(purchases: DataFrame, by: Sequence[str] = (), name: str = "share") -> DataFrame:
@@ -42,7 +42,7 @@ def regional_popularity(train: DataFrame, regions: DataFrame, products: Sequence
 
 def business_values(purchases: DataFrame) -> DataFrame:
     """Each product's exact ``median_premium``, scaled to a ``business_value`` from 0 (lowest) to 1 (highest)."""
-    medians = checkpoint(percentiles(purchases, ["product_id"], "total_premium", {"median_premium": 50}))
+    medians = materialize(percentiles(purchases, ["product_id"], "total_premium", {"median_premium": 50}))
     extremes = overall(medians, F.expr("struct(min(median_premium) AS low, max(median_premium) AS high)"))
     return (
         purchases.select("product_id")
@@ -63,7 +63,7 @@ def owner_profiles(purchases: DataFrame, master: DataFrame) -> DataFrame:
         collect_portfolio().alias("portfolio"), F.expr("count(*) AS n_purchases"), F.expr("avg(total_premium) AS premium")
     )
     owners = (
-        buyers.join(master.select("client_id", "owner_type", "licence_date"), "client_id", "left")
+        buyers.join(unbounded(master.select("client_id", "owner_type", "licence_date")), "client_id", "left")
         .withColumn("product_id", F.explode("portfolio"))
         .groupBy("product_id")
         .agg(
@@ -113,7 +113,7 @@ def co_ownership(portfolios: DataFrame) -> DataFrame:
 
 def ownership_correlations(portfolios: DataFrame) -> DataFrame:
     """Every pair of owned products with the Pearson correlation of its ownership flags, ranked from the highest."""
-    together = checkpoint(co_ownership(portfolios))
+    together = materialize(co_ownership(portfolios))
     owners = together.where("product_a = product_b").selectExpr("product_a AS product_id", "DOUBLE(n_both) AS n")
     pairs = (
         with_candidates(owners.toDF("product_a", "n_a"), product_ids(owners), "product_b")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from nextcover.operators.cleaning import known_value
 from nextcover.operators.ordered import SumBefore, Total, over_ordered
 from nextcover.operators.purchases import PURCHASE_ORDER
-from nextcover.operators.skew import overall
-from nextcover.runtime import checkpoint
+from nextcover.operators.skew import overall, unbounded
+from nextcover.runtime import materialize
 
 AMOUNTS = {"premium": "total_premium", "cover": "sum_insured"}
 
@@ -69,7 +69,7 @@ def client_tenures(purchases: DataFrame, as_of: date) -> DataFrame:
         F.datediff(F.lit(as_of), F.min("issue_date")).alias("days_since_first"),
         years_active().alias("years_active"),
     )
-    return spans.join(commonest(purchases, "client_id", ["broker_id", "branch_id"]), "client_id", "left")
+    return spans.join(unbounded(commonest(purchases, "client_id", ["broker_id", "branch_id"])), "client_id", "left")
 
 
 def interactions(purchases: DataFrame, client: Sequence[str] = ("client_id",)) -> DataFrame:
@@ -84,7 +84,7 @@ def interactions(purchases: DataFrame, client: Sequence[str] = ("client_id",)) -
 
 def with_density(cells: DataFrame) -> DataFrame:
     """Add the share of the client-by-product matrix that is filled."""
-    stored = checkpoint(cells)
+    stored = materialize(cells)
     n_clients = overall(stored, F.count_distinct("client_id"))
     return stored.withColumn("density", overall(stored, F.try_divide(F.count("*"), count_products())) / n_clients)
 

@@ -10,8 +10,8 @@ from pyspark.sql.types import DateType, DoubleType, NumericType, StructField, Ti
 from nextcover.operators.cleaning import union_all
 from nextcover.operators.distributions import OUTLIER_REACH, is_outlier, melt, outlier_bounds, percentiles_of_counts
 from nextcover.operators.purchases import is_converted, roles_named
-from nextcover.operators.skew import Lookup, lookup, salted_join
-from nextcover.runtime import checkpoint, local_table
+from nextcover.operators.skew import Lookup, lookup, salted_join, unbounded
+from nextcover.runtime import local_table, materialize
 
 # Percent of rows above which distinct values look like an id, and of values above which one value dominates.
 ID_LIKE_PERCENT = 95
@@ -113,7 +113,7 @@ def sketched_profile(table: DataFrame) -> DataFrame:
         [local_table(table.sparkSession, [], "column_name STRING, value DOUBLE")]
         + [melt(table, [], names, "column_name").dropna() for names in batched(numeric, _COLUMNS_PER_SCAN // 2)]
     )
-    percentiles = checkpoint(
+    percentiles = materialize(
         numbers.groupBy("column_name")
         .agg(F.percentile_approx("value", [0.25, 0.5, 0.75, 0.99], _PERCENTILE_ACCURACY).alias("found"))
         .selectExpr("column_name", "found[0] AS q1", "found[1] AS median", "found[2] AS q3", "found[3] AS p99")
@@ -174,7 +174,7 @@ def join_coverage(offers: DataFrame, parties: DataFrame, roles: DataFrame, maste
     )
     known = master.selectExpr("client_id", "true AS is_known")
     per_offer = (
-        salted_join(checkpoint(named), known, ["client_id"], "left")
+        salted_join(materialize(named), known, ["client_id"], "left")
         .groupBy("offer_id")
         .agg(
             F.expr("sum(n_parties) AS n_parties"),
@@ -184,7 +184,7 @@ def join_coverage(offers: DataFrame, parties: DataFrame, roles: DataFrame, maste
     )
     return (
         offers.select("offer_id", "product_id", is_converted().alias("is_converted"))
-        .join(per_offer, "offer_id", "left")
+        .join(unbounded(per_offer), "offer_id", "left")
         .groupBy("product_id", "is_converted")
         .agg(
             F.expr("count(*) AS n_offers"),

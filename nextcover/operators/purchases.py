@@ -9,6 +9,7 @@ from nextcover.functions.codes import is_yes
 from nextcover.functions.portfolios import collect_portfolio
 from nextcover.operators.cleaning import keep_one
 from nextcover.operators.ordered import Measure, over_ordered
+from nextcover.operators.skew import unbounded
 
 HOLDER_WORD = "Policyholder"
 YES_NO_FLAGS = ("has_claim", "has_debt", "is_replacement", "underwriting_flag")
@@ -45,7 +46,7 @@ def purchase_log(offers: DataFrame, parties: DataFrame, roles: DataFrame, detail
     """
     holders = holder_rows(parties, roles).groupBy(*PURCHASE_KEY).agg(F.expr("min(role_id) AS role_id"))
     of_offer = [is_yes(name).alias(name) if name in YES_NO_FLAGS else name for name in details if name != "role_id"]
-    purchases = holders.join(policies(offers, of_offer), "offer_id")
+    purchases = holders.join(unbounded(policies(offers, of_offer)), "offer_id")
     return purchases.select(*PURCHASE_KEY, "product_id", "issue_date", *details)
 
 

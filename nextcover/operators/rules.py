@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nextcover.functions.portfolios import as_text, id_array, is_subset, proper_subsets
 from nextcover.operators.catalogue import MAX_PRODUCTS
 from nextcover.operators.skew import Lookup, collect_bounded
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 
 STRONG_LIFT = 1.2
 STRONG_CONFIDENCE = 0.3
@@ -74,7 +74,7 @@ def association_rules(portfolios: DataFrame, settings: RuleSettings = RuleSettin
 
     Unlike MLlib's rules, a consequent may hold several products.
     """
-    itemsets = checkpoint(frequent_itemsets(portfolios, settings))
+    itemsets = materialize(frequent_itemsets(portfolios, settings))
     splits = itemsets.withColumn("antecedent", F.explode(proper_subsets("itemset"))).withColumn(
         "consequent", F.array_except("itemset", "antecedent")
     )

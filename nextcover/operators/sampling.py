@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextcover.operators.ordered import CountBefore, GroupSize, over_ordered
-from nextcover.operators.skew import overall
-from nextcover.runtime import checkpoint
+from nextcover.operators.skew import lookup, overall
+from nextcover.runtime import materialize
 from nextcover.settings import SEED
 
 HOLDOUT_SHARE = 0.2
@@ -94,7 +94,7 @@ def rebalance_queries(
     Renewals are easy and common, so only a share of them is kept, at a lower weight. A query needs two candidates
     and a positive. ``positive_weight`` balances the classes for a classifier.
     """
-    rankable = checkpoint(
+    rankable = materialize(
         rows.groupBy(*query)
         .agg(
             F.expr("count(*) AS n_candidates"),
@@ -114,4 +114,4 @@ def rebalance_queries(
 
 def kept_rows(rows: DataFrame, queries: DataFrame, query: Sequence[str]) -> DataFrame:
     """All rows of the queries that :func:`rebalance_queries` kept, with ``is_renewal`` and their ``weight``."""
-    return rows.join(queries.where("is_kept").select(*query, "is_renewal", "weight"), list(query))
+    return lookup(rows, queries.where("is_kept").select(*query, "is_renewal", "weight"), query, "inner")

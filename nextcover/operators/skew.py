@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 
 HOT_KEY_ROWS = "spark.nextcover.hotKeyRows"
 BROADCAST_ROWS = "spark.nextcover.broadcastRows"
@@ -29,6 +29,14 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that it is shuffled and never broadcast.
+
+    Spark estimates a few columns of a wide, sparse table at a small fraction of their true size.
+    """
+    return rows.hint("merge")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that are too large for one task, or None if there is none.
 
@@ -60,12 +68,12 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     """
     hot = hot_keys(rows, on)
     if hot is None:
-        return rows.join(table, list(on), how)
+        return rows.join(unbounded(table), list(on), how)
     parts = F.coalesce("_parts", F.lit(1))
     content = [name for name, kind in rows.dtypes if "map<" not in kind]
     dealt = with_parts(rows, on, hot).withColumn("_salt", F.pmod(F.xxhash64(*content), parts))
     copied = with_parts(table, on, hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return dealt.drop("_parts").join(copied.drop("_parts"), [*on, "_salt"], how).drop("_salt")
+    return dealt.drop("_parts").join(unbounded(copied.drop("_parts")), [*on, "_salt"], how).drop("_salt")
 
 
 class Lookup:
@@ -84,7 +92,7 @@ class Lookup:
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Compute ``table`` and join it to ``rows`` in the way that its measured size allows."""
-    return Lookup(checkpoint(table)).attach(rows, on, how)
+    return Lookup(materialize(table)).attach(rows, on, how)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
@@ -100,8 +108,13 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def fan_out(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    """Spread stored rows over idle cores, ahead of work that is large for their size. Large inputs are left alone."""
+def right_size(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Partition a small stored table by its rows and not its bytes, ahead of work that is large for its size.
+
+    A table that already has more partitions than there are cores is left alone.
+    """
     cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    wanted = min(cores, rows.count() // rows_per_task) if partitions < cores else partitions
-    return rows.repartition(wanted, *keys) if wanted > partitions else rows
+    if partitions > cores:
+        return rows
+    wanted = max(1, min(cores, rows.count() // rows_per_task))
+    return rows.repartition(wanted, *keys) if wanted > partitions else rows.coalesce(wanted)

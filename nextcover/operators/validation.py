@@ -14,7 +14,7 @@ from nextcover.functions.text_types import DIGITS, fits_type, null_if_missing
 from nextcover.operators.cleaning import union_all
 from nextcover.operators.profiling import column_layout, column_profile, count_outliers, repeated_keys, value_counts
 from nextcover.operators.skew import lookup
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 
 _COLUMN = ["table_name", "column_name"]
 
@@ -55,7 +55,7 @@ def _measure_columns(tables: Mapping[str, DataFrame], specs: DataFrame) -> DataF
     """One row per present or declared column, with all that the rules look at."""
     declared = specs.where(F.col("table_name").isin(*tables)).withColumn("is_declared", F.lit(True))
     types = column_layout(tables).join(declared, _COLUMN, "left").select("column_no", "kind", "declared_type")
-    counts = lookup(checkpoint(value_counts(tables)), types, ["column_no"], "inner").withColumn(
+    counts = lookup(materialize(value_counts(tables)), types, ["column_no"], "inner").withColumn(
         "value", F.expr("IF(kind = 'number', try_cast(text AS DOUBLE), NULL)")
     )
     profile = column_profile(
@@ -64,7 +64,7 @@ def _measure_columns(tables: Mapping[str, DataFrame], specs: DataFrame) -> DataF
         F.sum(F.when(_breaks_type(), F.col("n"))).alias("n_wrong"),
         F.expr("sum(n) FILTER (WHERE abs(value) = DOUBLE('inf')) AS n_infinite"),
     )
-    outliers = count_outliers(checkpoint(counts.select("column_no", "value", "n").dropna()), ["column_no"])
+    outliers = count_outliers(materialize(counts.select("column_no", "value", "n").dropna()), ["column_no"])
     return (
         profile.join(outliers.select("column_no", "n_outliers"), "column_no", "left")
         .join(declared, _COLUMN, "full")
@@ -92,7 +92,7 @@ def _duplicate_findings(tables: Mapping[str, DataFrame], columns: DataFrame) ->
 
 def validate(tables: Mapping[str, DataFrame], specs: DataFrame) -> Validation:
     """Check every column's presence, type, fill, variety and outliers, and every table for identical rows."""
-    columns = checkpoint(_measure_columns(tables, specs))
+    columns = materialize(_measure_columns(tables, specs))
     checks = ", ".join(
         f"'{rule}', {fires}, IF({is_error}, 'error', 'warning'), BIGINT({observed})"
         for rule, (fires, observed, is_error) in _RULES.items()

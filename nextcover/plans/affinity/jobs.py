@@ -12,7 +12,7 @@ from nextcover.operators.purchases import PURCHASE_KEY, portfolios
 from nextcover.operators.sessions import anchor_portfolios
 from nextcover.operators.skew import Lookup, lookup
 from nextcover.plans.book import Book
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 from nextcover.settings import AS_OF, TRAIN_CUTOFF
 from nextcover.sources.store import Store
 
@@ -39,8 +39,8 @@ def portfolio_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def owned_to_next_scores(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF) -> DataFrame:
     """Score each query's candidates by how often owners of an already held product bought them next."""
     purchases = Book.open(spark, data_dir).purchases()
-    anchors = checkpoint(anchor_portfolios(purchases))
-    fitted = Lookup(checkpoint(transitions.owned_to_next(purchases.where(F.col("issue_date") < cutoff))))
+    anchors = materialize(anchor_portfolios(purchases))
+    fitted = Lookup(materialize(transitions.owned_to_next(purchases.where(F.col("issue_date") < cutoff))))
     scores = transitions.owned_to_next_scores(anchors, fitted)
     scored = lookup(with_candidates(anchors, product_ids(purchases)), scores, ["portfolio", "candidate_id"])
     return scored.selectExpr(*PURCHASE_KEY, "candidate_id", "coalesce(score, 0) AS score")
@@ -73,16 +73,16 @@ def association_rules(
 def rule_scores(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF) -> DataFrame:
     """Score each query's candidates by the training period's rules that the client's earlier holdings trigger."""
     purchases = Book.open(spark, data_dir).purchases()
-    anchors = checkpoint(anchor_portfolios(purchases))
-    mined = rules.association_rules(checkpoint(portfolios(purchases.where(F.col("issue_date") < cutoff))))
-    scores = rules.rule_scores(anchors, Lookup(checkpoint(rules.index_rules(mined))))
+    anchors = materialize(anchor_portfolios(purchases))
+    mined = rules.association_rules(materialize(portfolios(purchases.where(F.col("issue_date") < cutoff))))
+    scores = rules.rule_scores(anchors, Lookup(materialize(rules.index_rules(mined))))
     return lookup(anchors, scores, ["portfolio"], "inner").drop("portfolio")
 
 
 def explain_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give agents the strongest rule behind each product that could be recommended to a client."""
     owners = Book.open(spark, data_dir).portfolios()
-    strong = Lookup(checkpoint(rules.index_rules(rules.association_rules(owners, rules.STRONG_RULES))))
+    strong = Lookup(materialize(rules.index_rules(rules.association_rules(owners, rules.STRONG_RULES))))
     best = rules.strongest_rules(owners, strong).withColumnRenamed("candidate_id", "product_id")
     return lookup(with_missing_products(owners, owned_product_ids(owners)), best, ["portfolio", "product_id"]).selectExpr(
         "client_id",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextcover.operators.clients import impute_clients, reconcile_clients
 from nextcover.operators.purchases import portfolios, purchase_log
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 from nextcover.settings import AS_OF
 from nextcover.sources.schemas import RAW_TABLES
 
@@ -37,16 +37,16 @@ class Book:
         return purchase_log(self["offers"], self["offer_parties"], self["party_roles"], details)
 
     def purchases(self, *details: str) -> DataFrame:
-        """The purchase log with the named offer columns, checkpointed."""
-        return checkpoint(self.purchase_plan(*details))
+        """The purchase log with the named offer columns, computed once."""
+        return materialize(self.purchase_plan(*details))
 
     def portfolios(self) -> DataFrame:
-        """Every buyer's portfolio, checkpointed."""
-        return checkpoint(portfolios(self.purchase_plan()))
+        """Every buyer's portfolio, computed once."""
+        return materialize(portfolios(self.purchase_plan()))
 
     def clients(self, as_of: date = AS_OF) -> DataFrame:
         """The reconciled, repaired and imputed attributes of each master client who is named on an offer."""
-        return impute_clients(checkpoint(reconcile_clients(self["client_master"], self["offer_parties"], as_of)), as_of)
+        return impute_clients(materialize(reconcile_clients(self["client_master"], self["offer_parties"], as_of)), as_of)
 
     def scores(self, *columns: str) -> DataFrame:
         """The named columns of the evaluation log, each query and candidate once. One may be ``same_as_current``."""

@@ -9,7 +9,7 @@ from nextcover.operators import diagnostics, distributions, metrics
 from nextcover.operators.catalogue import with_product_names
 from nextcover.operators.skew import lookup, overall
 from nextcover.plans.book import Book
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 from nextcover.sources.store import Store
 
 QUERY = ("query_id",)
@@ -93,7 +93,7 @@ def compare_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_distinct("query_id").alias("popularity"))
     )
     scorers = {MODEL_SCORE: "model", "transition_score": "transition", "same_as_current": "always_renew"}
-    holdout = checkpoint(book.scores("fold", "label", *scorers).where(_is_holdout(book)).withColumnsRenamed(scorers))
+    holdout = materialize(book.scores("fold", "label", *scorers).where(_is_holdout(book)).withColumnsRenamed(scorers))
     rows = lookup(holdout, popularity, ["candidate_id"]).fillna(0, "popularity")
     return diagnostics.compare_scorers(rows, QUERY, [*scorers.values(), "popularity"], baseline="popularity")
 
@@ -115,7 +115,7 @@ def errors_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def auc_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the model's exact ROC AUC for each product, and their plain mean."""
     rows = Book.open(spark, data_dir).scores("label", MODEL_SCORE)
-    per_product = checkpoint(metrics.roc_auc(rows, MODEL_SCORE, ["candidate_id"]))
+    per_product = materialize(metrics.roc_auc(rows, MODEL_SCORE, ["candidate_id"]))
     return per_product.withColumn("mean_auc", overall(per_product, F.avg("auc")))
 
 
@@ -141,9 +141,9 @@ def query_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each score and feature separately for bought and not-bought candidates."""
     columns = [*SCORES, *HISTORY_FEATURES]
-    return distributions.describe(checkpoint(Book.open(spark, data_dir).scores("label", *columns)), columns, ["label"])
+    return distributions.describe(materialize(Book.open(spark, data_dir).scores("label", *columns)), columns, ["label"])
 
 
 def histogram_by_label(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
     """Build score densities for bought and not-bought candidates."""
-    return distributions.histogram(checkpoint(Book.open(spark, data_dir).scores("label", *SCORES)), SCORES, ["label"], bins)
+    return distributions.histogram(materialize(Book.open(spark, data_dir).scores("label", *SCORES)), SCORES, ["label"], bins)

@@ -9,9 +9,9 @@ from nextcover.operators import products, profiles
 from nextcover.operators.catalogue import product_ids, with_product_names
 from nextcover.operators.cleaning import golden_record
 from nextcover.operators.clients import PARTY_ORDER
-from nextcover.operators.skew import salted_join
+from nextcover.operators.skew import salted_join, unbounded
 from nextcover.plans.book import Book
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 from nextcover.settings import AS_OF, TRAIN_CUTOFF
 from nextcover.sources.store import Store
 
@@ -21,7 +21,7 @@ def client_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
     book = Book.open(spark, data_dir)
     purchases = book.purchase_plan("total_premium", "sum_insured", "has_claim", "has_debt", "is_replacement")
     demographics = book["client_master"].select("client_id", "owner_type", "gender")
-    described = profiles.client_profiles(purchases).join(demographics, "client_id", "left")
+    described = profiles.client_profiles(purchases).join(unbounded(demographics), "client_id", "left")
     return Store(spark, output_dir).export_csv("client_profiles", described)
 
 
@@ -38,7 +38,7 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_matrix(spark: SparkSession, data_dir: str, *, measure: str = "is_owned") -> DataFrame:
     """Give each buyer one row with a column per product that holds ``is_owned``, ``n_purchases`` or ``share``."""
-    cells = checkpoint(profiles.interactions(Book.open(spark, data_dir).purchase_plan()))
+    cells = materialize(profiles.interactions(Book.open(spark, data_dir).purchase_plan()))
     return profiles.wide_matrix(cells.withColumn("is_owned", F.lit(1)), measure, product_ids(cells), "product")
 
 
@@ -51,7 +51,7 @@ def product_popularity(spark: SparkSession, data_dir: str, *, cutoff: date = TRA
     """Fit each product's overall and regional share of training purchases, with a fallback for unseen pairs."""
     book = Book.open(spark, data_dir)
     homes = golden_record(book["offer_parties"], "client_id", ["municipality"], PARTY_ORDER)
-    located = checkpoint(salted_join(book.purchases(), homes, ["client_id"], "left"))
+    located = materialize(salted_join(book.purchases(), homes, ["client_id"], "left"))
     return products.regional_popularity(located.where(F.col("issue_date") < cutoff), located, product_ids(located))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 from nextcover.operators.profiling import control_totals
 from nextcover.plans.book import Book
 from nextcover.plans.intake.run import export_sources, land_sources, run_intake
-from nextcover.runtime import checkpoint, in_parallel, local_table
+from nextcover.runtime import in_parallel, local_table, materialize
 from nextcover.settings import AS_OF
 from nextcover.sources import client_feed, offer_feed
 from nextcover.sources.csv_files import read_inferred_csv
@@ -71,7 +71,7 @@ def load_offer_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Type the raw offer lines, store the good ones and quarantine the others with their ``problem``."""
     store = Store(spark, output_dir)
     lines = Book.open(spark, data_dir)["offer_lines"].select("line_id", "file_name", "line").distinct()
-    parsed = checkpoint(offer_feed.parse_offer_lines(lines))
+    parsed = materialize(offer_feed.parse_offer_lines(lines))
     store.write_table("offer_changes", parsed.where("problem IS NULL").select("line_id", *offer_feed.FIELDS))
     store.write_table("quarantine/offer_lines", offer_feed.quarantined_lines(parsed))
     return parsed.select("line_id", "problem", *offer_feed.FIELDS)
@@ -87,7 +87,7 @@ def check_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_client_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the client API's JSON responses into stored, typed records, and quarantine the corrupt responses."""
     store = Store(spark, output_dir)
-    parsed = checkpoint(client_feed.parse_payloads(Book.open(spark, data_dir)["client_payloads"].distinct()))
+    parsed = materialize(client_feed.parse_payloads(Book.open(spark, data_dir)["client_payloads"].distinct()))
     store.write_table("client_records", parsed.where("NOT is_corrupt").drop("is_corrupt", "body"))
     store.write_table("quarantine/client_payloads", parsed.where("is_corrupt").select("payload_id", "received_at", "body"))
     return parsed.drop("received_at", "body")

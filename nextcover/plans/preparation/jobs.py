@@ -11,9 +11,9 @@ from nextcover.operators import encoding
 from nextcover.operators.cleaning import golden_record, union_all
 from nextcover.operators.clients import PARTY_ORDER, contact_flags, reconcile_clients
 from nextcover.operators.purchases import policies
-from nextcover.operators.skew import lookup
+from nextcover.operators.skew import lookup, unbounded
 from nextcover.plans.book import Book
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 from nextcover.settings import AS_OF, TRAIN_CUTOFF
 from nextcover.sources.store import Store
 
@@ -50,7 +50,7 @@ def prepare_purchases(
 def client_bridge(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """List each master client once per offer and role, in any role, with the client's clean attributes."""
     book = Book.open(spark, data_dir)
-    roles = checkpoint(book["offer_parties"].select("client_id", "offer_id", "role_id").distinct())
+    roles = materialize(book["offer_parties"].select("client_id", "offer_id", "role_id").distinct())
     return lookup(roles, book.clients(as_of).select("client_id", *LOGGED_ATTRIBUTES), ["client_id"], "inner")
 
 
@@ -58,7 +58,7 @@ def golden_party_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse each client's party rows into one record of the first, and one of the latest, known details."""
     book = Book.open(spark, data_dir)
     parties = book["offer_parties"].select("client_id", *PARTY_ORDER, *GOLDEN_DETAILS)
-    dated = parties.distinct().join(book["offers"].select("offer_id", "issue_date"), "offer_id", "left")
+    dated = parties.distinct().join(unbounded(book["offers"].select("offer_id", "issue_date")), "offer_id", "left")
     records = {
         "first": golden_record(parties, "client_id", GOLDEN_DETAILS, PARTY_ORDER),
         "last": golden_record(dated, "client_id", GOLDEN_DETAILS, ["issue_date", *PARTY_ORDER], "last"),
@@ -107,13 +107,13 @@ def pseudonymize_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = book["offers"].where("product_id != 0 AND final_premium > 0")
     parties = book["offer_parties"].where("national_id IS NOT NULL")
     keyed = parties.select(*PARTY_ORDER, pseudonym("national_id").alias("client_key")).distinct()
-    return keyed.join(paid.select("offer_id", "product_id", "issue_date", "final_premium"), "offer_id")
+    return keyed.join(unbounded(paid.select("offer_id", "product_id", "issue_date", "final_premium")), "offer_id")
 
 
 def encode_categories(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF) -> DataFrame:
     """Encode tariff, town and branch with sorted dictionaries that are fitted on the training policies."""
     names = {"tariff": "tariff_index", "holder_town": "town_index", "branch_id": "branch_index"}
     issued = policies(Book.open(spark, data_dir)["offers"], list(names))
-    rows = checkpoint(issued.select("offer_id", dates.split_label(cutoff, "val").alias("split"), *names))
+    rows = materialize(issued.select("offer_id", dates.split_label(cutoff, "val").alias("split"), *names))
     encoded = encoding.encode_categories(rows, rows.where("split = 'train'"), names)
     return encoded.select("offer_id", "split", *names.values())

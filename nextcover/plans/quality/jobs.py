@@ -11,7 +11,7 @@ from nextcover.operators.cleaning import union_all
 from nextcover.operators.distributions import OUTLIER_REACH, melt
 from nextcover.operators.purchases import policies
 from nextcover.plans.book import Book
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 from nextcover.settings import TRAIN_CUTOFF
 from nextcover.sources.store import Store
 
@@ -71,7 +71,7 @@ def count_outliers(spark: SparkSession, data_dir: str, *, reach: float = OUTLIER
     by = ["product_id", "column_name"]
     issued = policies(Book.open(spark, data_dir)["offers"], AMOUNT_COLUMNS)
     amounts = melt(issued, ["product_id"], AMOUNT_COLUMNS, "column_name").dropna()
-    return profiling.count_outliers(checkpoint(amounts.groupBy(*by, "value").agg(F.count("*").alias("n"))), by, reach)
+    return profiling.count_outliers(materialize(amounts.groupBy(*by, "value").agg(F.count("*").alias("n"))), by, reach)
 
 
 def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

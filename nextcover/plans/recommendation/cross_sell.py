@@ -15,9 +15,9 @@ from nextcover.operators.folds import quantile_cutoff
 from nextcover.operators.purchases import PURCHASE_KEY
 from nextcover.operators.recommendations import top_products
 from nextcover.operators.sampling import hold_out
-from nextcover.operators.skew import Lookup, fan_out, lookup, overall, salted_join
+from nextcover.operators.skew import Lookup, overall, right_size, salted_join
 from nextcover.plans.book import Book
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 from nextcover.settings import AS_OF
 from nextcover.sources.store import Store
 
@@ -41,7 +41,7 @@ def _profiles(book: Book, how: str = "right") -> DataFrame:
 
 def _spread(rows: DataFrame, key: str = "client_id") -> DataFrame:
     """Ready stored rows for being expanded to one per product."""
-    return fan_out(rows, [key], rows_per_task=2_000)
+    return right_size(rows, [key], rows_per_task=2_000)
 
 
 def _best_missing(clients: DataFrame, model: Propensity, auc: DataFrame, k: int) -> DataFrame:
@@ -58,15 +58,15 @@ def recommend_by_profile(spark: SparkSession, data_dir: str, output_dir: str | N
     book, store = Book.open(spark, data_dir), Store(spark, output_dir)
     shown = ("client_id", "age", "gender", "owner_type", "municipality")
     profiles = _attributes(book, "right").select(*shown, traits.profile_traits().alias("traits"))
-    buyers = checkpoint(book.portfolios().join(profiles, "client_id"))
+    buyers = materialize(book.portfolios().join(profiles, "client_id"))
 
     examples = _spread(buyers).selectExpr("client_id", "traits", "portfolio AS targets")
     products = learnable_products(examples, MIN_PROFILE_OWNERS)
-    rows = checkpoint(hold_out(labelled(examples, products), ["client_id"], strata=["product_id", "label"]))
+    rows = materialize(hold_out(labelled(examples, products), ["client_id"], strata=["product_id", "label"]))
     model = Propensity.fit(rows.where("NOT is_test"), products)
     model.save(store, "profile_classifiers")
 
-    auc = checkpoint(model.held_out_auc(rows.where("is_test")))
+    auc = materialize(model.held_out_auc(rows.where("is_test")))
     recommended = store.export_csv("recommendations/profile", _best_missing(buyers, model, auc, k))
     store.export_csv("review_sheet", recommendations.review_sheet(recommended, buyers.drop("traits")))
     return recommended
@@ -75,12 +75,12 @@ def recommend_by_profile(spark: SparkSession, data_dir: str, output_dir: str | N
 def recommend_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 5) -> DataFrame:
     """Blend neighbour and profile scores into exported recommendations for every client, also those yet to buy."""
     book = Book.open(spark, data_dir)
-    owners, profiles = book.portfolios(), checkpoint(_profiles(book, "full"))
-    examples = checkpoint(owners.join(profiles, "client_id").withColumnRenamed("portfolio", "targets"))
+    owners, profiles = book.portfolios(), materialize(_profiles(book, "full"))
+    examples = materialize(owners.join(profiles, "client_id").withColumnRenamed("portfolio", "targets"))
     learnable = learnable_products(examples, MIN_HYBRID_OWNERS)
     model = Propensity.fit(labelled(_spread(examples), learnable), learnable)
 
-    clients = checkpoint(
+    clients = materialize(
         profiles.join(book["client_master"], "client_id", "left_semi")
         .join(owners, "client_id", "left")
         .withColumn("portfolio", F.expr("coalesce(portfolio, array())"))
@@ -117,19 +117,19 @@ def recommend_by_sequence(spark: SparkSession, data_dir: str, output_dir: str |
     Hit rate at 5 and mean AUC on a held-out fifth of the clients are logged.
     """
     book, store = Book.open(spark, data_dir), Store(spark, output_dir)
-    purchases, profiles = book.purchases("final_premium", "sum_insured", "has_claim"), checkpoint(_profiles(book))
+    purchases, profiles = book.purchases("final_premium", "sum_insured", "has_claim"), materialize(_profiles(book))
     earlier = _with_holding_traits(history.before_last_purchase(purchases), profiles, "target_product_id")
-    examples = checkpoint(hold_out(earlier.selectExpr("client_id", "traits", "array(target_product_id) AS targets"), ["client_id"]))
+    examples = materialize(hold_out(earlier.selectExpr("client_id", "traits", "array(target_product_id) AS targets"), ["client_id"]))
     products = learnable_products(examples, MIN_LAST_PURCHASES)
     rows = labelled(_spread(examples), products)
     model = Propensity.fit(rows.where("NOT is_test"), products)
 
-    auc = checkpoint(model.held_out_auc(rows.where("is_test")))
+    auc = materialize(model.held_out_auc(rows.where("is_test")))
     ranked = model.score(rows.where("is_test")).withColumn("rank", rank_by("score", ["client_id"], tie="product_id"))
     quality = metrics.ranking_metrics(ranked, ["client_id"]).select("n_queries", "hr5")
     store.append_log("logs/recommend_by_sequence", quality.withColumn("mean_auc", overall(auc, F.avg("product_auc"))))
 
-    repeaters = checkpoint(_with_holding_traits(purchases, profiles).join(examples, "client_id", "left_semi"))
+    repeaters = materialize(_with_holding_traits(purchases, profiles).join(examples, "client_id", "left_semi"))
     return store.export_csv("recommendations/sequence", _best_missing(repeaters, model, auc, k))
 
 
@@ -144,12 +144,12 @@ def recommend_by_factors(
     purchases = book.purchases()
     cutoff = quantile_cutoff(purchases)
     in_training = F.when(F.col("issue_date") < F.lit(cutoff).cast("date"), F.col("product_id"))
-    buyers = checkpoint(
+    buyers = materialize(
         purchases.groupBy("client_id")
         .agg(collect_portfolio(in_training).alias("portfolio"), collect_portfolio().alias("ever_bought"))
         .join(_attributes(book, "right").select("client_id", traits.demographic_traits().alias("traits")), "client_id")
     )
-    unowned = checkpoint(
+    unowned = materialize(
         factor_scores(buyers, owned_product_ids(buyers), settings)
         .where(_LACKS_PRODUCT)
         .selectExpr("client_id", "product_id", "factor_score AS score", "INT(array_contains(ever_bought, product_id)) AS label")
@@ -168,11 +168,11 @@ def recommend_ensemble(
     Each classifier's AUC on a held-out fifth of the examples is logged.
     """
     book, store = Book.open(spark, data_dir), Store(spark, output_dir)
-    purchases, profiles = book.purchases(), checkpoint(_profiles(book).withColumnRenamed("traits", "profile"))
+    purchases, profiles = book.purchases(), materialize(_profiles(book).withColumnRenamed("traits", "profile"))
     described = F.concat("profile", traits.ownership_traits(), traits.activity_trait("n_before"))
 
-    prefixes = checkpoint(hold_out(history.prefix_examples(purchases), PURCHASE_KEY))
-    examples = checkpoint(
+    prefixes = materialize(hold_out(history.prefix_examples(purchases), PURCHASE_KEY))
+    examples = materialize(
         salted_join(prefixes, profiles, ["client_id"]).select(
             "offer_id", described.alias("traits"), F.array("target_product_id").alias("targets"), "is_test"
         )
@@ -182,7 +182,7 @@ def recommend_ensemble(
     model = Propensity.fit(rows.where("NOT is_test"), learnable)
     store.append_log("logs/recommend_ensemble", model.held_out_auc(rows.where("is_test")))
 
-    buyers = checkpoint(
+    buyers = materialize(
         purchases.groupBy("client_id")
         .agg(collect_portfolio().alias("portfolio"), F.expr("count(*) AS n_before"))
         .join(profiles, "client_id")

@@ -9,7 +9,7 @@ from nextcover.operators import folds, sampling
 from nextcover.operators.purchases import of_last_purchase
 from nextcover.operators.skew import overall
 from nextcover.plans.book import Book
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 from nextcover.settings import SEED, TRAIN_CUTOFF
 from nextcover.sources.store import Store
 
@@ -37,7 +37,7 @@ def stratified_holdout(
 ) -> DataFrame:
     """Hold out a random share of the clients within each product that clients bought last."""
     purchases = Book.open(spark, data_dir).purchase_plan()
-    buyers = checkpoint(purchases.groupBy("client_id").agg(of_last_purchase("product_id").alias("stratum")))
+    buyers = materialize(purchases.groupBy("client_id").agg(of_last_purchase("product_id").alias("stratum")))
     picked = sampling.pick_share(buyers, ["client_id"], share, ["stratum"], seed=seed)
     return picked.withColumnsRenamed({"n_picked": "n_test", "is_picked": "is_test"})
 
@@ -45,7 +45,7 @@ def stratified_holdout(
 def sample_negatives(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
     """Thin each query to its positives, three hard and two random negatives; store the sample, return the flags."""
     rows = Book.open(spark, data_dir)["ranker_scores"].distinct()
-    marked = checkpoint(sampling.mark_negatives(rows, QUERY, "transition_score", seed=seed))
+    marked = materialize(sampling.mark_negatives(rows, QUERY, "transition_score", seed=seed))
     Store(spark, output_dir).write_table("negative_sample", marked.where("is_kept").select(*rows.columns))
     return marked.select(*QUERY, "candidate_id", "label", "is_hard", "is_random", "is_kept")
 
@@ -53,8 +53,8 @@ def sample_negatives(spark: SparkSession, data_dir: str, output_dir: str | None
 def rebalance_renewals(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
     """Drop unrankable training queries and thin the renewals; store the weighted rows, return a row per query."""
     log = Book.open(spark, data_dir)["ranker_scores"]
-    train = checkpoint(log.where(F.col("fold") < overall(log, F.max("fold"))).distinct())
+    train = materialize(log.where(F.col("fold") < overall(log, F.max("fold"))).distinct())
     flagged = train.withColumn("same_as_current", F.col("candidate_id") == F.col("current_product_id"))
-    queries = checkpoint(sampling.rebalance_queries(flagged, QUERY, seed=seed))
+    queries = materialize(sampling.rebalance_queries(flagged, QUERY, seed=seed))
     Store(spark, output_dir).write_table("rebalanced_training_rows", sampling.kept_rows(train, queries, QUERY))
     return queries

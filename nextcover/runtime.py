@@ -4,10 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -49,13 +51,41 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def hadoop_path(path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path in its terms."""
+    context = SparkContext.getOrCreate()
+    located = context._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(context._jsc.hadoopConfiguration()), located
+
+
 def new_run_dir(spark: SparkSession) -> str:
     """An unused path in the shared folder, for a run that was given no output folder."""
     return f"{shared_dir(spark)}/nextcover-{uuid.uuid4().hex}"
 
 
+@cache
+def _scratch_dir(parent: str, application: str) -> str:
+    """A new folder for this application's intermediate tables. It is removed when the application's JVM exits."""
+    folder = f"{parent}/scratch-{application}-{uuid.uuid4().hex}"
+    files, path = hadoop_path(folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor.
+
+    Unlike a cache this cuts the lineage, and later steps read only the columns and row groups that they need.
+    """
+    spark = rows.sparkSession
+    folder = f"{_scratch_dir(shared_dir(spark), spark.sparkContext.applicationId)}/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Like :func:`materialize`, but keeps the partitions and their order. For the input of iterative model fits."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
 

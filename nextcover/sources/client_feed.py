@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nextcover.functions.text_types import to_date
 from nextcover.operators.cleaning import known_value
-from nextcover.runtime import checkpoint
+from nextcover.runtime import materialize
 from nextcover.sources.keyed_table import KeyedTable
 from nextcover.sources.store import Store
 
@@ -59,7 +59,7 @@ def merge_client_changes(store: Store, master: DataFrame, records: DataFrame) ->
     Each attribute keeps its last known value. The records are stored too, and each touched client is worked out
     from all of theirs. A late payload therefore takes its proper place, and repeating a merge changes nothing.
     """
-    arrived = checkpoint(records.where("client_id IS NOT NULL").select("client_id", *RECORD_ORDER, *ATTRIBUTES))
+    arrived = materialize(records.where("client_id IS NOT NULL").select("client_id", *RECORD_ORDER, *ATTRIBUTES))
     journal = KeyedTable(store, "client_changes", RECORD_KEY)
     journal.create_if_absent(arrived.limit(0))
     journal.upsert(arrived)

@@ -13,9 +13,11 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 # Values may hold line breaks, so a file is read by one task. Bounded files keep the readers busy and even.
 ROWS_PER_FILE = 250_000
 
-_DIALECT = {
+# Left alone, the second escape character is NUL, which would then vanish beside a quote.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+_DIALECT = DOUBLED_QUOTES | {
     "header": True,
-    "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

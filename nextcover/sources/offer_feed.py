@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from nextcover.functions import text_types
 from nextcover.operators.skew import Lookup
-from nextcover.runtime import checkpoint, local_table
+from nextcover.runtime import local_table, materialize
+from nextcover.sources.csv_files import DOUBLED_QUOTES
 
 # The fields of a line, in order, with the conversion of each; text fields have none.
 FIELDS: dict[str, Callable[[Column], Column] | None] = {
@@ -30,7 +31,7 @@ _ALL_BUT_SEPARATORS = r'"[^"]*+"|[^",]++'
 
 def _split(lines: DataFrame) -> DataFrame:
     """Drop header lines. Add ``is_complete`` (it has all fields and no more) and the text ``fields``."""
-    as_text = F.from_csv("line", ", ".join(f"{name} STRING" for name in FIELDS), {"escape": '"'})
+    as_text = F.from_csv("line", ", ".join(f"{name} STRING" for name in FIELDS), DOUBLED_QUOTES)
     n_separators = F.length(F.regexp_replace("line", _ALL_BUT_SEPARATORS, ""))
     known = [text_types.null_if_missing(F.col(f"fields.{name}")).alias(name) for name in FIELDS]
     return (
@@ -75,7 +76,7 @@ def quarantined_lines(parsed: DataFrame) -> DataFrame:
 def check_field_types(lines: DataFrame, specs: DataFrame) -> DataFrame:
     """Per field of the complete lines: the values that break its ``declared_type``, and the type they all support."""
     fields = local_table(lines.sparkSession, [(name,) for name in FIELDS], "column_name STRING")
-    declared = checkpoint(fields.join(specs.select("column_name", "declared_type"), "column_name", "left"))
+    declared = materialize(fields.join(specs.select("column_name", "declared_type"), "column_name", "left"))
     values = _split(lines).where("is_complete").select("fields.*").unpivot([], list(FIELDS), "column_name", "text")
     text = F.col("text")
     counts = (

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextcover.runtime import checkpoint, new_run_dir
+from nextcover.runtime import hadoop_path, materialize, new_run_dir
 from nextcover.sources.csv_files import write_csv
 
 _VERSION = re.compile(r"v([0-9]{6,})")
@@ -57,7 +57,7 @@ class Store:
         number = max((number for number, _ in self._numbered(name)), default=0) + 1
         folder = f"{self.path(name)}/v{number:06d}"
         yield folder
-        files, marker = self._locate(f"{folder}/{_COMPLETE}")
+        files, marker = hadoop_path(f"{folder}/{_COMPLETE}")
         files.create(marker, False).close()
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +73,7 @@ class Store:
 
     def export_csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a CSV export and return its rows with their types, without computing them again."""
-        exported = checkpoint(rows)
+        exported = materialize(rows)
         with self.new_version(name) as folder:
             write_csv(exported, folder)
         return exported
@@ -81,7 +81,7 @@ class Store:
     def write_document(self, name: str, content: Any) -> None:
         """Replace a small JSON document, such as settings or a feature list."""
         with self.new_version(name) as folder:
-            files, path = self._locate(f"{folder}/document.json")
+            files, path = hadoop_path(f"{folder}/document.json")
             stream = files.create(path, False)
             try:
                 stream.write(json.dumps(content, default=str).encode())
@@ -107,18 +107,12 @@ class Store:
         """The entries of all runs in a log."""
         return self.spark.read.option("mergeSchema", True).parquet(*self.versions(name))
 
-    def _locate(self, path: str):
-        """The Hadoop file system of a path, and the path in its terms."""
-        context = self.spark.sparkContext
-        located = context._jvm.org.apache.hadoop.fs.Path(path)
-        return located.getFileSystem(context._jsc.hadoopConfiguration()), located
-
     def _is_complete(self, folder: str) -> bool:
-        files, marker = self._locate(f"{folder}/{_COMPLETE}")
+        files, marker = hadoop_path(f"{folder}/{_COMPLETE}")
         return files.exists(marker)
 
     def _numbered(self, name: str) -> list[tuple[int, str]]:
-        files, parent = self._locate(self.path(name))
+        files, parent = hadoop_path(self.path(name))
         children = [entry.getPath().getName() for entry in files.listStatus(parent)] if files.exists(parent) else []
         matches = filter(None, map(_VERSION.fullmatch, children))
         return sorted((int(match[1]), f"{self.path(name)}/{match[0]}") for match in matches)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from nextcover.operators.cleaning import keep_one
 from nextcover.operators.purchases import is_converted
-from nextcover.runtime import checkpoint, empty_like
+from nextcover.runtime import empty_like, materialize
 from nextcover.sources.keyed_table import KeyedTable
 from nextcover.sources.offer_feed import parse_offer_lines, quarantined_lines
 from nextcover.sources.store import Store
@@ -38,7 +38,7 @@ def keep_offers_current(lines: DataFrame, offers: DataFrame, store: Store) -> Da
     rejected.create_if_absent(empty_like(quarantined_lines(changes)))
 
     def apply(batch: DataFrame, _: int) -> None:
-        parsed = checkpoint(batch)
+        parsed = materialize(batch)
         rejected.upsert(quarantined_lines(parsed).distinct())
         newest = keep_one(parsed.where("problem IS NULL").select(*OFFER_COLUMNS, "line_id"), ["offer_id"], ["line_id"], "last")
         applied = table.read().where("source_line_id IS NOT NULL").select("offer_id", "source_line_id")

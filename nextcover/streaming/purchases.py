@@ -8,7 +8,7 @@ from nextcover.functions.portfolios import collect_portfolio
 from nextcover.operators.ordered import Previous, over_ordered
 from nextcover.operators.purchases import PURCHASE_KEY, PURCHASE_ORDER, holder_rows, policies
 from nextcover.operators.skew import lookup
-from nextcover.runtime import checkpoint, empty_like, local_table
+from nextcover.runtime import empty_like, local_table, materialize
 from nextcover.sources.keyed_table import KeyedTable
 from nextcover.sources.store import Store
 from nextcover.streaming.files import batch_writer
@@ -19,7 +19,7 @@ _PAIR = ("from_product_id", "to_product_id")
 
 def arriving_purchases(parties: DataFrame, offers: DataFrame, roles: DataFrame) -> DataFrame:
     """The purchases behind a stream of party rows; one may arrive several times. Policies are worked out once."""
-    issued = checkpoint(policies(offers).drop("policy_id"))
+    issued = materialize(policies(offers).drop("policy_id"))
     return holder_rows(parties, roles).select(*PURCHASE_KEY).join(issued, "offer_id")
 
 
@@ -60,7 +60,7 @@ def keep_client_states(purchases: DataFrame, store: Store) -> DataStreamWriter:
 def _pair_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """Rows of +1 and -1 ``n_pairs``: the pairs of the touched clients after the batch, less their pairs before it."""
     before = lookup(known, arrived.select("client_id").distinct(), ["client_id"], "inner")
-    histories = checkpoint(
+    histories = materialize(
         before.withColumn("n_pairs", F.expr("explode(array(-1L, 1L))")).unionByName(arrived.withColumn("n_pairs", F.lit(1)))
     )
     steps = over_ordered(histories, ["client_id", "n_pairs"], PURCHASE_ORDER, from_product_id=Previous("product_id"))
@@ -84,7 +84,7 @@ def keep_transition_counts(purchases: DataFrame, store: Store) -> DataStreamWrit
         if not counts.where(F.col("batch_id") >= batch_id).isEmpty():
             return
         known = seen.read().where(F.col("batch_id") < batch_id).drop("batch_id")
-        arrived = checkpoint(batch.distinct().join(known, list(PURCHASE_KEY), "left_anti"))
+        arrived = materialize(batch.distinct().join(known, list(PURCHASE_KEY), "left_anti"))
         seen.upsert(arrived.selectExpr("*", f"{batch_id}L AS batch_id"))
         updated = (
             counts.select(*_PAIR, "n_pairs")

@@ -1,16 +1,27 @@
-"""Comparing a job's rows with those of its SQL statement."""
+"""Fetching rows, and comparing them with those of a SQL statement."""
 
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from nextcover.plans.statements import statement
 
 
+def tuples(rows: DataFrame) -> list[tuple]:
+    """All rows as plain tuples."""
+    return [tuple(row) for row in rows.collect()]
+
+
+def column(rows: DataFrame, value: Column | str) -> list:
+    """The values of one column or expression."""
+    return [row[0] for row in rows.select(value).collect()]
+
+
 @cache
 def sql_rows(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with a view for each Parquet table in the folder."""
@@ -43,3 +54,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-9, err_msg=name)
         else:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
+
+
+def assert_ranked(rows: pd.DataFrame, per: list[str], score: str = "score", tie: str = "product_id") -> None:
+    """``rank`` counts from 1 in each group by score descending, ties by the lower id."""
+    ordered = rows.sort_values([score, tie], ascending=[False, True])
+    assert list(ordered["rank"]) == list(ordered.groupby(per).cumcount() + 1)
