@@ -54,9 +54,11 @@ class PortfolioComponents:
     @classmethod
     def fit(cls, purchases: DataFrame, n_components: int = N_COMPONENTS) -> Self:
         """Find the axes by falling variance: ``n_components``, or one per product if that is fewer."""
-        mixes = interactions(purchases).groupBy("client_id").agg(F.expr("sort_array(collect_list(struct(product_id, share))) AS mix"))
         products, moments = _symmetric_matrix(
-            mixes.selectExpr("mix", "posexplode(mix) AS (position, a)")
+            interactions(purchases)
+            .groupBy("client_id")
+            .agg(F.expr("sort_array(collect_list(struct(product_id, share))) AS mix"))
+            .selectExpr("mix", "posexplode(mix) AS (position, a)")
             .selectExpr("a", "explode(slice(mix, position + 1, size(mix))) AS b")
             .groupBy(F.expr("a.product_id AS product_a"), F.expr("b.product_id AS product_b"))
             .agg(F.expr("sum(a.share * b.share)"))
@@ -91,5 +93,9 @@ def product_embeddings(portfolios: DataFrame, size: int = EMBEDDING_SIZE) -> Dat
     vectors, strengths, _ = np.linalg.svd(np.log1p(together))
     kept = max(0, min(size, len(products) - 1))
     embeddings = _with_fixed_signs(vectors[:, :kept]) * strengths[:kept]
-    rows = [(product, row, strengths[:kept].tolist()) for product, row in zip(products, embeddings.tolist(), strict=True)]
-    return local_table(portfolios.sparkSession, rows, "product_id BIGINT, embedding ARRAY<DOUBLE>, singular_values ARRAY<DOUBLE>")
+    rows = [
+        (product, row, strengths[:kept].tolist()) for product, row in zip(products, embeddings.tolist(), strict=True)
+    ]
+    return local_table(
+        portfolios.sparkSession, rows, "product_id BIGINT, embedding ARRAY<DOUBLE>, singular_values ARRAY<DOUBLE>"
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextcover.models.traits import ownership_traits
-from nextcover.operators.catalogue import with_candidates
+from nextcover.operators.catalogue import by_product, with_candidates
 from nextcover.operators.encoding import sorted_dictionary
 from nextcover.operators.ordered import CountBefore, over_ordered
 from nextcover.operators.sampling import draw
@@ -40,7 +40,9 @@ class FactorSettings:
     seed: int = SEED
 
 
-def factor_scores(clients: DataFrame, products: Sequence[int], settings: FactorSettings = FactorSettings()) -> DataFrame:
+def factor_scores(
+    clients: DataFrame, products: Sequence[int], settings: FactorSettings = FactorSettings()
+) -> DataFrame:
     """Learn from each client's ``portfolio`` and ``traits``, and score every one of ``products`` for every client.
 
     The result has the client's columns, ``product_id`` and a finite ``factor_score``.
@@ -54,7 +56,8 @@ def factor_scores(clients: DataFrame, products: Sequence[int], settings: FactorS
 
     owned = users.select("user", "shard", F.explode(F.concat(ownership_traits(), "traits")).alias("trait"))
     codes = Lookup(materialize(sorted_dictionary(owned, "trait", "code")))
-    ratings = codes.attach(owned, ["trait"]).selectExpr("user", f"shard * {codes.n_rows} + code AS item", "1F AS rating")
+    item = F.col("shard") * codes.size + F.col("code")
+    ratings = codes.attach(owned, ["trait"]).select("user", item.alias("item"), F.lit(1.0).alias("rating"))
     n_blocks = max(n_shards, clients.sparkSession.sparkContext.defaultParallelism)
     model = ALS(
         rank=settings.dimensions,
@@ -67,11 +70,18 @@ def factor_scores(clients: DataFrame, products: Sequence[int], settings: FactorS
         seed=settings.seed,
     ).fit(ratings)
 
-    product_codes = codes.table.where("startswith(trait, 'owns=')").selectExpr("code", "BIGINT(substring(trait, 6)) AS product_id")
-    product_factors = model.itemFactors.selectExpr(
-        f"INT(id DIV {codes.n_rows}) AS shard", f"id % {codes.n_rows} AS code", "features AS of_product"
-    ).join(product_codes, "code")
+    product_codes = codes.table.where("startswith(trait, 'owns=')").withColumn(
+        "product_id", F.substring_index("trait", "=", -1).try_cast("bigint")
+    )
+    item_factors = model.itemFactors.selectExpr(
+        f"INT(id DIV {codes.size}) AS shard", f"id % {codes.size} AS code", "features AS of_product"
+    )
     client_factors = users.join(unbounded(model.userFactors.toDF("user", "of_client")), "user", "left")
-    pairs = lookup(with_candidates(client_factors, products, "product_id"), product_factors, ["shard", "product_id"])
+    # Written out term by term, the product is compiled; `zip_with` and `aggregate` would be interpreted.
     dot_product = " + ".join(f"of_client[{axis}] * of_product[{axis}]" for axis in range(settings.dimensions))
-    return pairs.selectExpr(*clients.columns, "product_id", f"DOUBLE(coalesce({dot_product}, 0)) AS factor_score")
+    of_shard = by_product(item_factors.join(product_codes, "code"), "shard", "product_id", "of_product", "of_products")
+    return (
+        with_candidates(lookup(client_factors, of_shard, ["shard"]), products, "product_id")
+        .withColumn("of_product", F.try_element_at("of_products", "product_id"))
+        .selectExpr(*clients.columns, "product_id", f"DOUBLE(coalesce({dot_product}, 0)) AS factor_score")
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nextcover.models.components import EMBEDDING_SIZE, product_embeddings
 from nextcover.models.segments import NO_SEGMENT, Segments, segment_shares
 from nextcover.operators import products, rules, transitions
+from nextcover.operators.catalogue import by_product
 from nextcover.operators.purchases import portfolios
 from nextcover.operators.skew import Lookup
 from nextcover.runtime import in_parallel, materialize
@@ -98,28 +99,25 @@ _FITTERS: dict[str, Callable[[TrainingPeriod], Tables]] = {
     "peer_transitions": _fit_peer_transitions,
 }
 
-# Each table's join key, in the order of joining.
-_KEYS = {
+# The join key of each table that is no larger than the catalogue times a few codes, in the order of joining.
+_CANDIDATE_KEYS = {
     "popularity": ("candidate_id",),
     "value": ("candidate_id",),
     "embeddings": ("candidate_id",),
     "regional": ("municipality", "candidate_id"),
     "transitions": ("product_id", "candidate_id"),
     "peer_transitions": ("peer_group", "product_id", "candidate_id"),
-    "rules": ("portfolio", "candidate_id"),
-    "cooccurrence": ("portfolio", "candidate_id"),
-    "segments": ("client_id",),
     "segment_shares": ("segment", "candidate_id"),
 }
 
-# Tables that are first applied to each distinct portfolio, and the feature that their score becomes.
+# Tables that are applied to each distinct portfolio, and the feature that their score becomes.
 _PORTFOLIO_SCORES = {
     "rules": (rules.rule_scores, "rule_score"),
     "cooccurrence": (transitions.owned_to_next_scores, "owned_to_next_score"),
 }
 
 # What an unseen key gets, where that is not 0.
-_DEFAULTS = {"regional_share": "popularity", "segment": str(NO_SEGMENT)}
+_DEFAULTS = {"regional_share": "popularity"}
 
 
 @dataclass(frozen=True)
@@ -139,28 +137,46 @@ class Lookups:
         fitted = in_parallel(train.purchases.sparkSession, fit_family, wanted)
         return cls({name: table for tables in fitted for name, table in tables.items()})
 
-    def attach(self, candidates: DataFrame, queries: DataFrame) -> DataFrame:
-        """Add every table's features to the candidate rows that were expanded from ``queries``."""
-
-        def applied(name: str) -> Lookup:
-            if name not in _PORTFOLIO_SCORES:
-                return self.tables[name]
-            score, feature = _PORTFOLIO_SCORES[name]
-            return Lookup(materialize(score(queries, self.tables[name]).selectExpr(*_KEYS[name], f"score AS {feature}")))
-
-        names = [name for name in _KEYS if name in self.tables]
-        for name, table in zip(names, in_parallel(queries.sparkSession, applied, names), strict=True):
-            features = [column for column in table.table.columns if column not in _KEYS[name]]
-            candidates = table.attach(candidates, _KEYS[name]).withColumns(
-                {feature: F.expr(f"coalesce({feature}, {_DEFAULTS.get(feature, 0)})") for feature in features}
-            )
+    def attach_to_queries(self, queries: DataFrame) -> DataFrame:
+        """Join what grows with the clients, their segments and portfolio scores, before queries become candidates."""
+
+        def score_portfolios(name: str) -> Lookup:
+            score, _ = _PORTFOLIO_SCORES[name]
+            scores = by_product(score(queries, self.tables[name]), "portfolio", "candidate_id", "score", name)
+            return Lookup(materialize(scores))
+
+        names = [name for name in _PORTFOLIO_SCORES if name in self.tables]
+        attached = queries
+        for scores in in_parallel(queries.sparkSession, score_portfolios, names):
+            attached = scores.attach(attached, ["portfolio"])
+        if "segments" in self.tables:
+            attached = self.tables["segments"].attach(attached, ["client_id"]).fillna(NO_SEGMENT, "segment")
+        return attached
+
+    def attach_to_candidates(self, rows: DataFrame) -> DataFrame:
+        """Add every table's features to the candidate rows of queries from :meth:`attach_to_queries`."""
+        for name, keys in _CANDIDATE_KEYS.items():
+            if table := self.tables.get(name):
+                features = [column for column in table.table.columns if column not in keys]
+                rows = table.attach(rows, keys).withColumns(
+                    {feature: F.expr(f"coalesce({feature}, {_DEFAULTS.get(feature, 0)})") for feature in features}
+                )
+        derived = {
+            feature: F.expr(f"coalesce(try_element_at({name}, candidate_id), 0)")
+            for name, (_, feature) in _PORTFOLIO_SCORES.items()
+            if name in self.tables
+        }
         if "segments" in self.tables:
-            return candidates.withColumn("gap_score", F.expr("IF(n_candidate_before > 0, 0, segment_share)"))
-        return candidates
+            derived["gap_score"] = F.expr("IF(n_candidate_before > 0, 0, segment_share)")
+        return rows.withColumns(derived)
 
     def save(self, store: Store) -> None:
         """Store every table, and the list of their names."""
-        in_parallel(store.spark, lambda name: store.write_table(f"lookups/{name}", self.tables[name].table), self.tables)
+
+        def write(name: str) -> None:
+            store.write_table(f"lookups/{name}", self.tables[name].table)
+
+        in_parallel(store.spark, write, self.tables)
         store.write_document("lookups/names", list(self.tables))
 
     @classmethod

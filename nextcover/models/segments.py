@@ -53,7 +53,9 @@ def capped_numbers(rows: DataFrame, caps: Caps, columns: Sequence[str]) -> DataF
     return caps.apply(rows).withColumns({name: F.expr(f"coalesce(DOUBLE({name}), 0)") for name in columns})
 
 
-def _describe(purchases: DataFrame, clients: DataFrame, components: PortfolioComponents, by: Sequence[str]) -> DataFrame:
+def _describe(
+    purchases: DataFrame, clients: DataFrame, components: PortfolioComponents, by: Sequence[str]
+) -> DataFrame:
     places = components.projections()
     places += [F.lit(0.0)] * (N_COMPONENTS - len(places))
     return (
@@ -159,7 +161,9 @@ class Segments:
         """Read a model that :meth:`save` stored."""
         saved = store.read_document(name)
         parts = saved["space"]
-        space = ClientSpace(PortfolioComponents(**parts["components"]), Caps(**parts["caps"]), Scaler(**parts["scaler"]))
+        space = ClientSpace(
+            PortfolioComponents(**parts["components"]), Caps(**parts["caps"]), Scaler(**parts["scaler"])
+        )
         return cls(space, saved["centres"])
 
 
@@ -185,7 +189,9 @@ def _davies_bouldin(centres: np.ndarray, spreads: np.ndarray) -> float:
     return float(((spreads[:, None] + spreads[None, :]) / apart).max(axis=1).mean())
 
 
-def sweep_segment_counts(located: DataFrame, counts: Sequence[int] = SEGMENT_COUNTS, seed: int = SEED) -> list[SweepResult]:
+def sweep_segment_counts(
+    located: DataFrame, counts: Sequence[int] = SEGMENT_COUNTS, seed: int = SEED
+) -> list[SweepResult]:
     """Cluster all vectors for each count below the number of distinct ones. Silhouettes use squared distances."""
     points = _training_points(located)
 
@@ -200,7 +206,9 @@ def sweep_segment_counts(located: DataFrame, counts: Sequence[int] = SEGMENT_COU
         )
         used, sizes, costs, spreads = zip(*clusters.take(k), strict=True)
         silhouette = ClusteringEvaluator(featuresCol="vector").evaluate(assigned)
-        return SweepResult(k, sum(sizes), sum(costs), silhouette, _davies_bouldin(centres[list(used)], np.array(spreads)))
+        return SweepResult(
+            k, sum(sizes), sum(costs), silhouette, _davies_bouldin(centres[list(used)], np.array(spreads))
+        )
 
     n_distinct = _count_distinct_up_to(points, max(counts) + 1)
     return in_parallel(points.sparkSession, measure, [k for k in counts if k < n_distinct])

@@ -32,6 +32,14 @@ def with_missing_products(rows: DataFrame, products: Sequence[int]) -> DataFrame
     return rows.withColumn("product_id", F.explode(F.array_except(id_array(products), "portfolio")))
 
 
+def by_product(rows: DataFrame, key: str, product: str, value: Column | str, name: str) -> DataFrame:
+    """One row per ``key`` with a map ``name`` from product to value.
+
+    Joining such maps before rows are repeated per product keeps the repeated rows out of every shuffle.
+    """
+    return rows.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(product, value))).alias(name))
+
+
 def with_product_names(rows: DataFrame, product_types: DataFrame, product: str = "product_id") -> DataFrame:
     """Add ``product_name``: the catalogue's name for real policies, and the id as text for anything else."""
     names = product_types.where(is_yes("is_policy")).selectExpr(f"product_id AS {product}", "product_name")

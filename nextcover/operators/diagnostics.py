@@ -97,7 +97,9 @@ def describe_queries(rows: DataFrame, query: Sequence[str], score: str) -> DataF
         .agg(
             F.expr("count(*) AS n_candidates"),
             F.expr("count_if(label = 1) AS n_positives"),
-            F.expr("CASE WHEN min(times_held) > 0 THEN 'all' WHEN max(times_held) > 0 THEN 'some' ELSE 'none' END AS owned"),
+            F.expr(
+                "CASE WHEN min(times_held) > 0 THEN 'all' WHEN max(times_held) > 0 THEN 'some' ELSE 'none' END AS owned"
+            ),
             F.sqrt(sample_variance(score)).alias("score_stddev"),
         )
         .withColumn("is_flat", F.coalesce(F.col("score_stddev") < FLAT_DEVIATION, F.lit(False)))

@@ -32,7 +32,7 @@ def encode_categories(rows: DataFrame, train: DataFrame, codes: Mapping[str, str
         return Lookup(materialize(sorted_dictionary(train, column, codes[column])))
 
     for (column, code), dictionary in zip(codes.items(), in_parallel(rows.sparkSession, fit, codes), strict=True):
-        encoded = F.when(F.isnull(column), MISSING_CODE).otherwise(F.coalesce(code, F.lit(dictionary.n_rows)))
+        encoded = F.when(F.isnull(column), MISSING_CODE).otherwise(F.coalesce(code, F.lit(dictionary.size)))
         rows = dictionary.attach(rows, [column]).withColumn(code, encoded)
     return rows
 
@@ -66,12 +66,8 @@ class Scaler:
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> Self:
         """Measure all columns in one pass."""
-        measured = train.selectExpr(
-            *[
-                f"IF(min({name}) < max({name}), array(avg({name}), stddev_pop({name})), array(coalesce(min({name}), 0), 1))"
-                for name in columns
-            ]
-        ).first()
+        moments = "IF(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(coalesce(min({0}), 0), 1))"
+        measured = train.selectExpr(*map(moments.format, columns)).first()
         means, deviations = zip(*measured, strict=True)
         return cls(dict(zip(columns, means, strict=True)), dict(zip(columns, deviations, strict=True)))
 

@@ -79,7 +79,9 @@ def temporal_folds(purchases: DataFrame, settings: FoldSettings = FoldSettings()
     )
     first = f"last_day(add_months(min(first_date), {settings.min_train_months:d}) - 1) + 1"
     last = f"add_months(max(last_date), -{settings.val_months:d})"
-    cutoffs = F.expr(f"IF({first} <= {last}, sequence({first}, {last}, INTERVAL {settings.step_months:d} MONTHS), NULL)")
+    cutoffs = F.expr(
+        f"IF({first} <= {last}, sequence({first}, {last}, INTERVAL {settings.step_months:d} MONTHS), NULL)"
+    )
     periods = (
         monthly.withColumn("cutoffs", overall(monthly, cutoffs))
         .withColumn("cutoff", F.explode("cutoffs"))
@@ -102,7 +104,9 @@ def temporal_folds(purchases: DataFrame, settings: FoldSettings = FoldSettings()
         over_ordered(sized, [], ["cutoff"], earlier=CountBefore(is_fold), n_folds=Total(is_fold.cast("int")))
         .withColumn("fold", F.when(is_fold, F.col("earlier") + 1).cast("int"))
         .withColumn("is_holdout", F.expr("n_folds >= 2 AND fold <=> n_folds"))
-        .select("cutoff", "val_end", "fold", "n_train", "n_val", "n_sessions", "is_holdout", "drift", gate.alias("gate"))
+        .select(
+            "cutoff", "val_end", "fold", "n_train", "n_val", "n_sessions", "is_holdout", "drift", gate.alias("gate")
+        )
     )
 
 
@@ -151,7 +155,9 @@ def split_overlap(purchases: DataFrame, cutoffs: Mapping[str, date | None]) -> D
         "is_val", F.expr("issue_date >= cutoff")
     )
     counts = (
-        sided.selectExpr("split_rule", "is_val", "stack(2, 'client', client_id, 'product', product_id) AS (entity, entity_id)")
+        sided.selectExpr(
+            "split_rule", "is_val", "stack(2, 'client', client_id, 'product', product_id) AS (entity, entity_id)"
+        )
         .groupBy("split_rule", "entity", "entity_id")
         .agg(F.expr("count_if(NOT is_val) AS n_train"), F.expr("count_if(is_val) AS n_val"))
     )

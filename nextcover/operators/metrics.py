@@ -154,12 +154,16 @@ def roc_auc(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
         .agg(
             F.expr("sum(positives) AS n_positive"),
             F.expr("sum(negatives) AS n_negative"),
-            F.expr("try_divide(sum(positives * (beaten + negatives / 2)), DOUBLE(sum(positives)) * sum(negatives)) AS auc"),
+            F.expr(
+                "try_divide(sum(positives * (beaten + negatives / 2)), DOUBLE(sum(positives)) * sum(negatives)) AS auc"
+            ),
         )
     )
 
 
-def precision_and_auc(ranked: DataFrame, score: str, query: Sequence[str], by: Sequence[str] = (), k: int = 3) -> DataFrame:
+def precision_and_auc(
+    ranked: DataFrame, score: str, query: Sequence[str], by: Sequence[str] = (), k: int = 3
+) -> DataFrame:
     """Over the queries with a positive: ``n_queries``, mean ``precision<k>`` and the ``mean_auc`` per query."""
     within = f"PARTITION BY {', '.join(query)} ORDER BY {score} RANGE BETWEEN"
     negative = f"INT(label = 0 AND {score} IS NOT NULL)"
@@ -177,7 +181,9 @@ def precision_and_auc(ranked: DataFrame, score: str, query: Sequence[str], by: S
         )
         .where("n_positives > 0")
         .groupBy(*by)
-        .agg(F.expr("count(*) AS n_queries"), F.expr(f"avg(precision) AS precision{k:d}"), F.expr("avg(auc) AS mean_auc"))
+        .agg(
+            F.expr("count(*) AS n_queries"), F.expr(f"avg(precision) AS precision{k:d}"), F.expr("avg(auc) AS mean_auc")
+        )
     )
 
 
@@ -185,7 +191,9 @@ def chance_hit_rates(rows: DataFrame, query: Sequence[str]) -> DataFrame:
     """One row with ``n_queries`` and the exact expected hit rates of shuffling each query's candidates."""
 
     def hit_chance(k: int) -> str:
-        misses = " * ".join(f"IF(n > {drawn}, greatest(negatives - {drawn}, 0) / (n - {drawn}), 1)" for drawn in range(k))
+        misses = " * ".join(
+            f"IF(n > {drawn}, greatest(negatives - {drawn}, 0) / (n - {drawn}), 1)" for drawn in range(k)
+        )
         return f"avg(1 - {misses}) AS hr{k}"
 
     sizes = rows.groupBy(*query).agg(F.expr("count(*) AS n"), F.expr("count_if(label = 0) AS negatives"))

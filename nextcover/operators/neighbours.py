@@ -104,7 +104,9 @@ def _sorted_neighbours(groups: DataFrame, k: int, orders: int, reach: int) -> Da
     signed = groups.selectExpr("*", f"explode(sequence(1, {orders:d})) AS ordering").withColumn(
         "signature", F.expr("sort_array(transform(portfolio, product -> xxhash64(ordering, product)))")
     )
-    placed = materialize(over_ordered(signed, ["ordering"], ["signature", "group_id"], spot=CountBefore()).drop("signature"))
+    placed = materialize(
+        over_ordered(signed, ["ordering"], ["signature", "group_id"], spot=CountBefore()).drop("signature")
+    )
     probes = right_size(placed, ["group_id"], rows_per_task=2_000).selectExpr(
         "group_id",
         "portfolio",
@@ -140,8 +142,9 @@ def _pairs_above_floor(searching: DataFrame, groups: DataFrame) -> DataFrame:
         *_CELL, "pmod(xxhash64(other.group_id), n_tiles) AS tile", "other"
     )
     lowest_tie = F.col("floor") - 2 * 10**-DECIMALS
+    postings = _postings(right_size(searching, ["group_id"], rows_per_task=200), by_rarity)
     probes = (
-        cells.attach(_postings(right_size(searching, ["group_id"], rows_per_task=200), by_rarity), ["product_id"], "inner")
+        cells.attach(postings, ["product_id"], "inner")
         .where(F.expr("least(left, other_left) / sqrt(size * other_size)") >= lowest_tie)
         .withColumn("tile", F.expr("explode(sequence(0L, n_tiles - 1))"))
     )

@@ -60,7 +60,9 @@ def business_values(purchases: DataFrame) -> DataFrame:
 def owner_profiles(purchases: DataFrame, master: DataFrame) -> DataFrame:
     """Per product: its owners' number and mean attributes, each owner counted once, and its distinct brokers."""
     buyers = purchases.groupBy("client_id").agg(
-        collect_portfolio().alias("portfolio"), F.expr("count(*) AS n_purchases"), F.expr("avg(total_premium) AS premium")
+        collect_portfolio().alias("portfolio"),
+        F.expr("count(*) AS n_purchases"),
+        F.expr("avg(total_premium) AS premium"),
     )
     owners = (
         buyers.join(unbounded(master.select("client_id", "owner_type", "licence_date")), "client_id", "left")

@@ -52,7 +52,8 @@ def commonest(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 
     Values are counted first and then reduced, so no task holds all the values of one key.
     """
-    counts = rows.unpivot(key, list(columns), "column_name", "value").dropna().groupBy(key, "column_name", "value").count()
+    values = rows.unpivot(key, list(columns), "column_name", "value").dropna()
+    counts = values.groupBy(key, "column_name", "value").count()
     return counts.groupBy(key).agg(
         *[
             F.expr(f"min_by(value, struct(-count, value)) FILTER (WHERE column_name = '{name}') AS usual_{name}")
@@ -78,7 +79,9 @@ def interactions(purchases: DataFrame, client: Sequence[str] = ("client_id",)) -
     return (
         purchases.groupBy(*client, "product_id")
         .agg(F.expr("count(*) AS n_purchases"))
-        .withColumns({"share": F.col("n_purchases") / F.sum("n_purchases").over(row), "n_products": F.count("*").over(row)})
+        .withColumns(
+            {"share": F.col("n_purchases") / F.sum("n_purchases").over(row), "n_products": F.count("*").over(row)}
+        )
     )
 
 
@@ -91,12 +94,8 @@ def with_density(cells: DataFrame) -> DataFrame:
 
 def wide_matrix(cells: DataFrame, value: str, products: Sequence[int], prefix: str) -> DataFrame:
     """Spread one measure of a client-by-product table into a ``<prefix>_<product>`` column each, 0 where absent."""
-    return cells.groupBy("client_id").agg(
-        *[
-            F.expr(f"coalesce(max({value}) FILTER (WHERE product_id = {product:d}), 0) AS `{prefix}_{product:d}`")
-            for product in products
-        ]
-    )
+    wide = cells.groupBy("client_id").pivot("product_id", list(products)).max(value).fillna(0)
+    return wide.toDF("client_id", *[f"{prefix}_{product}" for product in products])
 
 
 def purchase_count_distribution(purchases: DataFrame) -> DataFrame:

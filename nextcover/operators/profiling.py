@@ -147,7 +147,9 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
         return measured.select(F.lit(name).alias("table_name"), F.inline("totals"))
 
     return union_all(
-        measure(name, fields) for name, table in tables.items() for fields in batched(table.schema, 2 * _COLUMNS_PER_SCAN)
+        measure(name, fields)
+        for name, table in tables.items()
+        for fields in batched(table.schema, 2 * _COLUMNS_PER_SCAN)
     )
 
 
@@ -161,7 +163,9 @@ def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("coalesce(sum(_copies - 1), 0) AS n_surplus"),
             F.expr("count_if(_copies > 1) AS n_repeated_keys"),
         )
-        .selectExpr("*", "n_surplus + n_repeated_keys AS n_rows_involved", "try_divide(n_surplus, n_rows) AS surplus_rate")
+        .selectExpr(
+            "*", "n_surplus + n_repeated_keys AS n_rows_involved", "try_divide(n_surplus, n_rows) AS surplus_rate"
+        )
     )
 
 

@@ -118,12 +118,11 @@ def rule_scores(portfolios: DataFrame, indexed_rules: Lookup) -> DataFrame:
 
 
 def strongest_rules(portfolios: DataFrame, indexed_rules: Lookup) -> DataFrame:
-    """Per distinct portfolio and suggested candidate: the firing rule with the highest lift, its sides as text."""
+    """Per distinct portfolio and suggested candidate: the firing ``rule`` with the highest lift, sides as text."""
     precedence = F.expr("struct(-round(lift, 9), -confidence, antecedent, consequent)")
     return (
         _firing(portfolios, indexed_rules)
         .withColumns({side: as_text(side) for side in ("antecedent", "consequent")})
         .groupBy("portfolio", "candidate_id")
         .agg(F.min_by(F.struct("antecedent", "consequent", "confidence", "lift"), precedence).alias("rule"))
-        .select("portfolio", "candidate_id", "rule.*")
     )

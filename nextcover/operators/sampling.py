@@ -46,7 +46,9 @@ def pick_share(
     )
 
 
-def hold_out(rows: DataFrame, keys: Sequence[str], strata: Sequence[str] = (), share: float = HOLDOUT_SHARE) -> DataFrame:
+def hold_out(
+    rows: DataFrame, keys: Sequence[str], strata: Sequence[str] = (), share: float = HOLDOUT_SHARE
+) -> DataFrame:
     """Add ``is_test``, which is true for an exact share of each stratum."""
     return pick_share(rows, keys, share, strata).withColumnRenamed("is_picked", "is_test").drop("n_stratum", "n_picked")
 

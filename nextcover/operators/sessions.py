@@ -35,7 +35,10 @@ def sessions(purchases: DataFrame) -> DataFrame:
             F.expr("sort_array(collect_list(struct(product_id, n, last_offer_id))) AS basket"),
         )
         .withColumns(
-            {"next_date": F.lead("issue_date").over(by_date), "next_products": F.lead("basket.product_id").over(by_date)}
+            {
+                "next_date": F.lead("issue_date").over(by_date),
+                "next_products": F.lead("basket.product_id").over(by_date),
+            }
         )
     )
 

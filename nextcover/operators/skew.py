@@ -6,7 +6,7 @@ decide how such keys are treated. They change plans, never results:
 ``spark.nextcover.hotKeyRows``
     A key with more rows than this is spread over several tasks.
 ``spark.nextcover.broadcastRows``
-    A lookup table is broadcast only if it was counted and has at most this many rows.
+    A lookup table is broadcast only if it was measured and has at most this many rows and nested entries.
 """
 
 from collections.abc import Sequence
@@ -77,15 +77,20 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
 
 class Lookup:
-    """A narrow, stored table that is counted once and then joined as often as needed."""
+    """A narrow, stored table that is measured once and then joined as often as needed.
+
+    Its ``size`` counts the rows and, beyond those, the entries of any arrays and maps in them.
+    """
 
     def __init__(self, table: DataFrame):
+        collections = [name for name, kind in table.dtypes if kind.startswith(("array", "map"))]
+        entries = [f"coalesce(sum(cardinality(`{name}`)), 0)" for name in collections]
         self.table = table
-        self.n_rows = table.count()
+        self.size = table.selectExpr(" + ".join(["count(*)", *entries])).collect()[0][0]
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table to ``rows``: by broadcast if it is small, otherwise by a salted shuffle."""
-        if self.n_rows <= _setting(rows, BROADCAST_ROWS):
+        if self.size <= _setting(rows, BROADCAST_ROWS):
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, how)
 
@@ -117,4 +122,4 @@ def right_size(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> Data
     if partitions > cores:
         return rows
     wanted = max(1, min(cores, rows.count() // rows_per_task))
-    return rows.repartition(wanted, *keys) if wanted > partitions else rows.coalesce(wanted)
+    return rows.repartition(wanted, *keys) if wanted > 1 else rows.coalesce(1)

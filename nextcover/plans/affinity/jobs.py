@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from nextcover.functions.portfolios import as_text
 from nextcover.operators import neighbours, rules, transitions
-from nextcover.operators.catalogue import owned_product_ids, product_ids, with_candidates, with_missing_products
+from nextcover.operators.catalogue import (
+    by_product,
+    owned_product_ids,
+    product_ids,
+    with_candidates,
+    with_missing_products,
+)
 from nextcover.operators.purchases import PURCHASE_KEY, portfolios
+from nextcover.operators.rules import RuleSettings
 from nextcover.operators.sessions import anchor_portfolios
 from nextcover.operators.skew import Lookup, lookup
 from nextcover.plans.book import Book
@@ -42,8 +49,10 @@ def owned_to_next_scores(spark: SparkSession, data_dir: str, *, cutoff: date = T
     anchors = materialize(anchor_portfolios(purchases))
     fitted = Lookup(materialize(transitions.owned_to_next(purchases.where(F.col("issue_date") < cutoff))))
     scores = transitions.owned_to_next_scores(anchors, fitted)
-    scored = lookup(with_candidates(anchors, product_ids(purchases)), scores, ["portfolio", "candidate_id"])
-    return scored.selectExpr(*PURCHASE_KEY, "candidate_id", "coalesce(score, 0) AS score")
+    scored = lookup(anchors, by_product(scores, "portfolio", "candidate_id", "score", "scores"), ["portfolio"])
+    return with_candidates(scored, product_ids(purchases)).selectExpr(
+        *PURCHASE_KEY, "candidate_id", "coalesce(try_element_at(scores, candidate_id), 0) AS score"
+    )
 
 
 def prior_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +60,7 @@ def prior_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.prior_cooccurrence(Book.open(spark, data_dir).purchase_plan())
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str, *, settings: rules.RuleSettings = rules.RuleSettings()) -> DataFrame:
+def frequent_itemsets(spark: SparkSession, data_dir: str, *, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """Find the product sets that at least 1% of buyers own together, leaving out dominant products."""
     return rules.frequent_itemsets(Book.open(spark, data_dir).portfolios(), settings).select(
         as_text("itemset").alias("itemset"),
@@ -62,7 +71,7 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, *, settings: rules.Rul
 
 
 def association_rules(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: rules.RuleSettings = rules.RuleSettings()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
     """Mine and export cross-sell rules with support, confidence and lift, also those that suggest several products."""
     mined = rules.association_rules(Book.open(spark, data_dir).portfolios(), settings)
@@ -83,15 +92,11 @@ def explain_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give agents the strongest rule behind each product that could be recommended to a client."""
     owners = Book.open(spark, data_dir).portfolios()
     strong = Lookup(materialize(rules.index_rules(rules.association_rules(owners, rules.STRONG_RULES))))
-    best = rules.strongest_rules(owners, strong).withColumnRenamed("candidate_id", "product_id")
-    return lookup(with_missing_products(owners, owned_product_ids(owners)), best, ["portfolio", "product_id"]).selectExpr(
-        "client_id",
-        "product_id",
-        "IF(antecedent IS NULL, 'generic', 'rule') AS reason",
-        "antecedent",
-        "consequent",
-        "confidence",
-        "lift",
+    best = by_product(rules.strongest_rules(owners, strong), "portfolio", "candidate_id", "rule", "rules")
+    return (
+        with_missing_products(lookup(owners, best, ["portfolio"]), owned_product_ids(owners))
+        .withColumn("rule", F.try_element_at("rules", "product_id"))
+        .selectExpr("client_id", "product_id", "IF(rule IS NULL, 'generic', 'rule') AS reason", "rule.*")
     )
 
 

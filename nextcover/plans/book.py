@@ -46,7 +46,8 @@ class Book:
 
     def clients(self, as_of: date = AS_OF) -> DataFrame:
         """The reconciled, repaired and imputed attributes of each master client who is named on an offer."""
-        return impute_clients(materialize(reconcile_clients(self["client_master"], self["offer_parties"], as_of)), as_of)
+        reconciled = reconcile_clients(self["client_master"], self["offer_parties"], as_of)
+        return impute_clients(materialize(reconciled), as_of)
 
     def scores(self, *columns: str) -> DataFrame:
         """The named columns of the evaluation log, each query and candidate once. One may be ``same_as_current``."""

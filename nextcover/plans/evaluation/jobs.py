@@ -129,7 +129,8 @@ def new_product_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look for label leakage: feature-label correlations, renewal share, and label rates by claimed history."""
     features = [*HISTORY_FEATURES, "transition_score", "same_as_current"]
-    return diagnostics.leakage_measures(Book.open(spark, data_dir).scores("fold", "label", *features), features, ["fold"])
+    rows = Book.open(spark, data_dir).scores("fold", "label", *features)
+    return diagnostics.leakage_measures(rows, features, ["fold"])
 
 
 def query_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +147,5 @@ def describe_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_by_label(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
     """Build score densities for bought and not-bought candidates."""
-    return distributions.histogram(materialize(Book.open(spark, data_dir).scores("label", *SCORES)), SCORES, ["label"], bins)
+    rows = materialize(Book.open(spark, data_dir).scores("label", *SCORES))
+    return distributions.histogram(rows, SCORES, ["label"], bins)

@@ -28,7 +28,9 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.lag_features(Book.open(spark, data_dir).purchases())
 
 
-def candidate_history(spark: SparkSession, data_dir: str, *, per_session: int = history.ANCHORS_PER_SESSION) -> DataFrame:
+def candidate_history(
+    spark: SparkSession, data_dir: str, *, per_session: int = history.ANCHORS_PER_SESSION
+) -> DataFrame:
     """Expand each session's first purchases to all candidate products, with each one's count and recency."""
     return history.candidate_history(Book.open(spark, data_dir).purchases(), per_session)
 
@@ -71,5 +73,5 @@ def prefix_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_purchase_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one training example per repeat client: the last product as target, the earlier holdings as features."""
-    earlier = history.before_last_purchase(Book.open(spark, data_dir).purchases("final_premium", "sum_insured", "has_claim"))
-    return history.holding_totals(earlier, keep=["target_product_id"])
+    purchases = Book.open(spark, data_dir).purchases("final_premium", "sum_insured", "has_claim")
+    return history.holding_totals(history.before_last_purchase(purchases), keep=["target_product_id"])

@@ -89,7 +89,9 @@ def load_client_payloads(spark: SparkSession, data_dir: str, output_dir: str | N
     store = Store(spark, output_dir)
     parsed = materialize(client_feed.parse_payloads(Book.open(spark, data_dir)["client_payloads"].distinct()))
     store.write_table("client_records", parsed.where("NOT is_corrupt").drop("is_corrupt", "body"))
-    store.write_table("quarantine/client_payloads", parsed.where("is_corrupt").select("payload_id", "received_at", "body"))
+    store.write_table(
+        "quarantine/client_payloads", parsed.where("is_corrupt").select("payload_id", "received_at", "body")
+    )
     return parsed.drop("received_at", "body")
 
 

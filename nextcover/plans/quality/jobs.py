@@ -93,7 +93,8 @@ def audit_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_stability(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF) -> DataFrame:
     """Measure the drift of premiums and cover since the training period with the population stability index."""
-    return drift.population_stability(Book.open(spark, data_dir)["offers"], AMOUNT_COLUMNS, F.col("issue_date") >= cutoff)
+    offers = Book.open(spark, data_dir)["offers"]
+    return drift.population_stability(offers, AMOUNT_COLUMNS, F.col("issue_date") >= cutoff)
 
 
 def ks_two_sample(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF) -> DataFrame:

@@ -15,7 +15,7 @@ from nextcover.operators.folds import quantile_cutoff
 from nextcover.operators.purchases import PURCHASE_KEY
 from nextcover.operators.recommendations import top_products
 from nextcover.operators.sampling import hold_out
-from nextcover.operators.skew import Lookup, overall, right_size, salted_join
+from nextcover.operators.skew import Lookup, overall, right_size, salted_join, unbounded
 from nextcover.plans.book import Book
 from nextcover.runtime import materialize
 from nextcover.settings import AS_OF
@@ -27,25 +27,29 @@ MIN_HYBRID_OWNERS = 20
 MIN_LAST_PURCHASES = 15
 MIN_NEXT_PURCHASES = 20
 
+REVIEWED_ATTRIBUTES = ("age", "gender", "owner_type", "municipality")
+_CLIENT = ("client_id",)
 _LACKS_PRODUCT = "NOT array_contains(portfolio, product_id)"
 
 
-def _attributes(book: Book, how: str) -> DataFrame:
-    """Reconciled attributes of all master clients (``'left'``) or of all clients on party rows (``'right'``)."""
-    return reconcile_clients(book["client_master"], book["offer_parties"], AS_OF, how)
+def _profiles(book: Book) -> DataFrame:
+    """Every client in the master or on a party row, with the traits of their ``profile`` and ``demographics``."""
+    clients = reconcile_clients(book["client_master"], book["offer_parties"], AS_OF, how="full")
+    described = {"profile": traits.profile_traits(), "demographics": traits.demographic_traits()}
+    return unbounded(materialize(clients.withColumns(described).select("client_id", *REVIEWED_ATTRIBUTES, *described)))
 
 
-def _profiles(book: Book, how: str = "right") -> DataFrame:
-    return _attributes(book, how).select("client_id", traits.profile_traits().alias("traits"))
+def _stored(rows: DataFrame) -> DataFrame:
+    """Store rows that are about to be repeated per product and scored."""
+    return right_size(materialize(rows), rows.columns[:2], rows_per_task=2_000)
 
 
-def _spread(rows: DataFrame, key: str = "client_id") -> DataFrame:
-    """Ready stored rows for being expanded to one per product."""
-    return right_size(rows, [key], rows_per_task=2_000)
+def _ranked(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("rank", rank_by("score", _CLIENT, tie="product_id"))
 
 
 def _best_missing(clients: DataFrame, model: Propensity, auc: DataFrame, k: int) -> DataFrame:
-    scored = model.score(with_missing_products(_spread(clients), model.products))
+    scored = model.score(with_missing_products(clients, model.products))
     best = top_products(scored.select("client_id", "product_id", "score"), k)
     return Lookup(auc).attach(best, ["product_id"]).select("client_id", "rank", "product_id", "score", "product_auc")
 
@@ -56,85 +60,75 @@ def recommend_by_profile(spark: SparkSession, data_dir: str, output_dir: str | N
     The classifiers are stored, and a sheet of 30 random clients is exported for brokers to review.
     """
     book, store = Book.open(spark, data_dir), Store(spark, output_dir)
-    shown = ("client_id", "age", "gender", "owner_type", "municipality")
-    profiles = _attributes(book, "right").select(*shown, traits.profile_traits().alias("traits"))
-    buyers = materialize(book.portfolios().join(profiles, "client_id"))
-
-    examples = _spread(buyers).selectExpr("client_id", "traits", "portfolio AS targets")
+    buyers = _stored(book.portfolios().join(_profiles(book), "client_id").withColumnRenamed("profile", "traits"))
+    examples = buyers.selectExpr("client_id", "traits", "portfolio AS targets")
     products = learnable_products(examples, MIN_PROFILE_OWNERS)
-    rows = materialize(hold_out(labelled(examples, products), ["client_id"], strata=["product_id", "label"]))
+    rows = materialize(hold_out(labelled(examples, products), _CLIENT, strata=["product_id", "label"]))
     model = Propensity.fit(rows.where("NOT is_test"), products)
     model.save(store, "profile_classifiers")
 
     auc = materialize(model.held_out_auc(rows.where("is_test")))
     recommended = store.export_csv("recommendations/profile", _best_missing(buyers, model, auc, k))
-    store.export_csv("review_sheet", recommendations.review_sheet(recommended, buyers.drop("traits")))
+    reviewed = buyers.select("client_id", *REVIEWED_ATTRIBUTES, "portfolio")
+    store.export_csv("review_sheet", recommendations.review_sheet(recommended, reviewed))
     return recommended
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 5) -> DataFrame:
     """Blend neighbour and profile scores into exported recommendations for every client, also those yet to buy."""
     book = Book.open(spark, data_dir)
-    owners, profiles = book.portfolios(), materialize(_profiles(book, "full"))
-    examples = materialize(owners.join(profiles, "client_id").withColumnRenamed("portfolio", "targets"))
-    learnable = learnable_products(examples, MIN_HYBRID_OWNERS)
-    model = Propensity.fit(labelled(_spread(examples), learnable), learnable)
-
-    clients = materialize(
-        profiles.join(book["client_master"], "client_id", "left_semi")
-        .join(owners, "client_id", "left")
-        .withColumn("portfolio", F.expr("coalesce(portfolio, array())"))
+    owners, profiles = book.portfolios(), _profiles(book).selectExpr("client_id", "profile AS traits")
+    examples = _stored(owners.join(profiles, "client_id").withColumnRenamed("portfolio", "targets"))
+    products = learnable_products(examples, MIN_HYBRID_OWNERS)
+    model = Propensity.fit(labelled(examples, products), products)
+
+    clients = _stored(
+        book["client_master"]
+        .join(profiles, "client_id")
+        .join(unbounded(owners), "client_id", "left")
+        .selectExpr("client_id", "traits", "coalesce(portfolio, array()) AS portfolio")
     )
-    products = owned_product_ids(owners)
-    candidates = model.score(with_missing_products(_spread(clients), products), "content_score")
-    best = top_products(recommendations.hybrid_scores(owners, candidates, products), k)
+    candidates = model.score(recommendations.with_neighbour_scores(clients, owners), "content_score")
+    best = top_products(recommendations.hybrid_scores(candidates), k)
     columns = ("client_id", "rank", "method", "product_id", "neighbour_score", "content_score", "score")
     return Store(spark, output_dir).export_csv("recommendations/hybrid", best.select(*columns))
 
 
-def _with_holding_traits(purchases: DataFrame, profiles: DataFrame, *keep: str) -> DataFrame:
-    """One row per client: the ``portfolio`` of these purchases, and ``traits`` of the profile and the purchases."""
-    sizes = {name: traits.magnitude(F.col(name)) for name in ("premium", "cover")}
-    of_product = F.transform(traits.traits(sizes), lambda trait: F.concat_ws(":", trait, "product_id"))
-    totals = {name: traits.magnitude(F.col(name)) for name in ("premium_all", "cover_all")} | {"claim": F.col("any_claim")}
-    of_client = F.concat(traits.traits(totals), traits.activity_trait("n_history"))
-    described = (
-        history.holding_totals(purchases, keep)
-        .groupBy("client_id", *keep)
-        .agg(
-            collect_portfolio().alias("portfolio"),
-            F.concat(F.any_value(of_client), F.sort_array(F.flatten(F.collect_list(of_product)))).alias("amounts"),
-        )
-    )
-    return described.join(profiles, "client_id").select(
-        "client_id", *keep, "portfolio", F.concat("traits", traits.ownership_traits(), "amounts").alias("traits")
-    )
-
-
-def recommend_by_sequence(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 5) -> DataFrame:
+def recommend_by_sequence(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 5
+) -> DataFrame:
     """Learn each repeat client's last purchase from the earlier ones, then export their best missing products.
 
     Hit rate at 5 and mean AUC on a held-out fifth of the clients are logged.
     """
     book, store = Book.open(spark, data_dir), Store(spark, output_dir)
-    purchases, profiles = book.purchases("final_premium", "sum_insured", "has_claim"), materialize(_profiles(book))
-    earlier = _with_holding_traits(history.before_last_purchase(purchases), profiles, "target_product_id")
-    examples = materialize(hold_out(earlier.selectExpr("client_id", "traits", "array(target_product_id) AS targets"), ["client_id"]))
+    purchases, profiles = book.purchases("final_premium", "sum_insured", "has_claim"), _profiles(book)
+
+    def described(bought: DataFrame, *keep: str) -> DataFrame:
+        clients = traits.purchase_traits(bought, keep).join(profiles, "client_id")
+        return clients.select("client_id", "portfolio", F.concat("profile", "of_purchases").alias("traits"), *keep)
+
+    earlier = described(history.before_last_purchase(purchases), "target_product_id")
+    examples = _stored(hold_out(earlier.withColumn("targets", F.array("target_product_id")), _CLIENT))
     products = learnable_products(examples, MIN_LAST_PURCHASES)
-    rows = labelled(_spread(examples), products)
-    model = Propensity.fit(rows.where("NOT is_test"), products)
+    model = Propensity.fit(labelled(examples.where("NOT is_test"), products), products)
 
-    auc = materialize(model.held_out_auc(rows.where("is_test")))
-    ranked = model.score(rows.where("is_test")).withColumn("rank", rank_by("score", ["client_id"], tie="product_id"))
-    quality = metrics.ranking_metrics(ranked, ["client_id"]).select("n_queries", "hr5")
-    store.append_log("logs/recommend_by_sequence", quality.withColumn("mean_auc", overall(auc, F.avg("product_auc"))))
+    held_out = labelled(examples.where("is_test"), products)
+    auc = materialize(model.held_out_auc(held_out))
+    hits = metrics.ranking_metrics(_ranked(model.score(held_out)), _CLIENT).select("n_queries", "hr5")
+    store.append_log("logs/recommend_by_sequence", hits.withColumn("mean_auc", overall(auc, F.avg("product_auc"))))
 
-    repeaters = materialize(_with_holding_traits(purchases, profiles).join(examples, "client_id", "left_semi"))
+    repeaters = _stored(described(history.keep_repeat_clients(purchases)))
     return store.export_csv("recommendations/sequence", _best_missing(repeaters, model, auc, k))
 
 
 def recommend_by_factors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 3, settings: FactorSettings = FactorSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 3,
+    settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Learn latent factors from ownership and demographics, and export each buyer's best missing products.
 
@@ -147,49 +141,54 @@ def recommend_by_factors(
     buyers = materialize(
         purchases.groupBy("client_id")
         .agg(collect_portfolio(in_training).alias("portfolio"), collect_portfolio().alias("ever_bought"))
-        .join(_attributes(book, "right").select("client_id", traits.demographic_traits().alias("traits")), "client_id")
+        .join(_profiles(book).selectExpr("client_id", "demographics AS traits"), "client_id")
     )
+    bought_later = F.expr("INT(array_contains(ever_bought, product_id))")
     unowned = materialize(
         factor_scores(buyers, owned_product_ids(buyers), settings)
         .where(_LACKS_PRODUCT)
-        .selectExpr("client_id", "product_id", "factor_score AS score", "INT(array_contains(ever_bought, product_id)) AS label")
+        .select("client_id", "product_id", F.col("factor_score").alias("score"), bought_later.alias("label"))
     )
-    ranked = unowned.withColumn("rank", rank_by("score", ["client_id"], tie="product_id"))
-    quality = store.append_log("logs/recommend_by_factors", metrics.precision_and_auc(ranked, "score", ["client_id"]), cutoff=cutoff)
+    measured = metrics.precision_and_auc(_ranked(unowned), "score", _CLIENT)
+    quality = store.append_log("logs/recommend_by_factors", measured, cutoff=cutoff)
     best = top_products(unowned.where("label = 0"), k).select("client_id", "rank", "product_id", "score")
     return store.export_csv("recommendations/factors", best.withColumn("test_auc", overall(quality, F.max("mean_auc"))))
 
 
 def recommend_ensemble(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 3, settings: FactorSettings = FactorSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 3,
+    settings: FactorSettings = FactorSettings(),
 ) -> DataFrame:
     """Combine latent-factor and next-purchase classifier scores into exported cross-sell recommendations.
 
     Each classifier's AUC on a held-out fifth of the examples is logged.
     """
     book, store = Book.open(spark, data_dir), Store(spark, output_dir)
-    purchases, profiles = book.purchases(), materialize(_profiles(book).withColumnRenamed("traits", "profile"))
-    described = F.concat("profile", traits.ownership_traits(), traits.activity_trait("n_before"))
+    purchases, profiles = book.purchases(), _profiles(book).select("client_id", "profile")
+    so_far = F.concat("profile", traits.ownership_traits(), traits.activity_trait("n_before"))
 
     prefixes = materialize(hold_out(history.prefix_examples(purchases), PURCHASE_KEY))
-    examples = materialize(
-        salted_join(prefixes, profiles, ["client_id"]).select(
-            "offer_id", described.alias("traits"), F.array("target_product_id").alias("targets"), "is_test"
+    examples = _stored(
+        salted_join(prefixes, profiles, _CLIENT).select(
+            *PURCHASE_KEY, so_far.alias("traits"), F.array("target_product_id").alias("targets"), "is_test"
         )
     )
-    learnable = learnable_products(examples, MIN_NEXT_PURCHASES)
-    rows = labelled(_spread(examples, "offer_id"), learnable)
-    model = Propensity.fit(rows.where("NOT is_test"), learnable)
-    store.append_log("logs/recommend_ensemble", model.held_out_auc(rows.where("is_test")))
+    products = learnable_products(examples, MIN_NEXT_PURCHASES)
+    model = Propensity.fit(labelled(examples.where("NOT is_test"), products), products)
+    store.append_log("logs/recommend_ensemble", model.held_out_auc(labelled(examples.where("is_test"), products)))
 
     buyers = materialize(
         purchases.groupBy("client_id")
         .agg(collect_portfolio().alias("portfolio"), F.expr("count(*) AS n_before"))
         .join(profiles, "client_id")
-        .withColumn("traits", F.array().cast("array<string>"))
     )
-    by_factors = factor_scores(buyers, owned_product_ids(buyers), settings).withColumn("traits", described)
-    blended = recommendations.ensemble_scores(model.score(by_factors, "classifier_score"))
+    ownership_only = buyers.withColumn("traits", F.array().cast("array<string>"))
+    by_factors = factor_scores(ownership_only, owned_product_ids(buyers), settings)
+    blended = recommendations.ensemble_scores(model.score(by_factors.withColumn("traits", so_far), "classifier_score"))
     best = top_products(blended.where(_LACKS_PRODUCT), k)
     columns = ("client_id", "rank", "product_id", "factor_score", "classifier_score", "score")
     return store.export_csv("recommendations/ensemble", best.select(*columns))

@@ -16,7 +16,9 @@ from nextcover.sources.store import Store
 QUERY = ("query_id",)
 
 
-def temporal_folds(spark: SparkSession, data_dir: str, *, settings: folds.FoldSettings = folds.FoldSettings()) -> DataFrame:
+def temporal_folds(
+    spark: SparkSession, data_dir: str, *, settings: folds.FoldSettings = folds.FoldSettings()
+) -> DataFrame:
     """Lay out expanding walk-forward folds, reserve the holdout, and gate small or drifted folds out of tuning."""
     return folds.temporal_folds(Book.open(spark, data_dir).purchases(), settings)
 
@@ -42,7 +44,9 @@ def stratified_holdout(
     return picked.withColumnsRenamed({"n_picked": "n_test", "is_picked": "is_test"})
 
 
-def sample_negatives(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
+def sample_negatives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED
+) -> DataFrame:
     """Thin each query to its positives, three hard and two random negatives; store the sample, return the flags."""
     rows = Book.open(spark, data_dir)["ranker_scores"].distinct()
     marked = materialize(sampling.mark_negatives(rows, QUERY, "transition_score", seed=seed))
@@ -50,7 +54,9 @@ def sample_negatives(spark: SparkSession, data_dir: str, output_dir: str | None
     return marked.select(*QUERY, "candidate_id", "label", "is_hard", "is_random", "is_kept")
 
 
-def rebalance_renewals(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED) -> DataFrame:
+def rebalance_renewals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED
+) -> DataFrame:
     """Drop unrankable training queries and thin the renewals; store the weighted rows, return a row per query."""
     log = Book.open(spark, data_dir)["ranker_scores"]
     train = materialize(log.where(F.col("fold") < overall(log, F.max("fold"))).distinct())

@@ -48,7 +48,14 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
             "coalesce(records, array(NULL)) AS records",
         )
         .selectExpr("* EXCEPT (records)", "posexplode(records) AS (position, record)")
-        .selectExpr("payload_id", "IF(is_corrupt, 0, position + 1) AS record_no", "is_corrupt", "record.*", "received_at", "body")
+        .selectExpr(
+            "payload_id",
+            "IF(is_corrupt, 0, position + 1) AS record_no",
+            "is_corrupt",
+            "record.*",
+            "received_at",
+            "body",
+        )
         .withColumn("licence_date", to_date(F.col("licence_date")))
     )
 

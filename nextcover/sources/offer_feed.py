@@ -55,7 +55,10 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
 
     The problem is ``'field_count'``, or the first field that breaks its type, and leaves all fields null.
     """
-    typed = {name: convert(F.col(f"fields.{name}")) if convert else F.col(f"fields.{name}") for name, convert in FIELDS.items()}
+    typed = {
+        name: convert(F.col(f"fields.{name}")) if convert else F.col(f"fields.{name}")
+        for name, convert in FIELDS.items()
+    }
     problem = F.coalesce(
         F.when(~F.col("is_complete"), "field_count"),
         *[F.when(_is_broken(name), name) for name, convert in FIELDS.items() if convert],

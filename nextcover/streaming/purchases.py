@@ -57,12 +57,27 @@ def keep_client_states(purchases: DataFrame, store: Store) -> DataStreamWriter:
     return batch_writer(states, store, table.name, lambda batch, _: table.upsert(batch)).outputMode("update")
 
 
-def _pair_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Rows of +1 and -1 ``n_pairs``: the pairs of the touched clients after the batch, less their pairs before it."""
-    before = lookup(known, arrived.select("client_id").distinct(), ["client_id"], "inner")
-    histories = materialize(
-        before.withColumn("n_pairs", F.expr("explode(array(-1L, 1L))")).unionByName(arrived.withColumn("n_pairs", F.lit(1)))
+def _surroundings(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The known purchases that can be next to an arrived one: those of its date, and both ends of the other dates."""
+    touched = arrived.groupBy("client_id").agg(F.collect_set("issue_date").alias("dates"))
+    own, on_touched_date = lookup(known, touched, ["client_id"], "inner"), F.expr("array_contains(dates, issue_date)")
+    purchase = F.struct("offer_id", "product_id")
+    ends = (
+        own.where(~on_touched_date)
+        .groupBy("client_id", "issue_date")
+        .agg(F.array_distinct(F.array(F.min(purchase), F.max(purchase))).alias("ends"))
+        .select("client_id", "issue_date", F.inline("ends"))
     )
+    return own.where(on_touched_date).drop("dates").unionByName(ends)
+
+
+def _pair_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Rows of +1 and -1 ``n_pairs``: the pairs with the arrived purchases, less the pairs without them.
+
+    Leaving out the inside of untouched dates makes false pairs, but the same ones on both sides, so they cancel.
+    """
+    before_and_after = _surroundings(known, arrived).withColumn("n_pairs", F.expr("explode(array(-1L, 1L))"))
+    histories = materialize(before_and_after.unionByName(arrived.withColumn("n_pairs", F.lit(1))))
     steps = over_ordered(histories, ["client_id", "n_pairs"], PURCHASE_ORDER, from_product_id=Previous("product_id"))
     return steps.dropna().selectExpr("from_product_id", "product_id AS to_product_id", "n_pairs")
 
@@ -85,15 +100,16 @@ def keep_transition_counts(purchases: DataFrame, store: Store) -> DataStreamWrit
             return
         known = seen.read().where(F.col("batch_id") < batch_id).drop("batch_id")
         arrived = materialize(batch.distinct().join(known, list(PURCHASE_KEY), "left_anti"))
-        seen.upsert(arrived.selectExpr("*", f"{batch_id}L AS batch_id"))
+        this_batch = F.lit(batch_id).cast("bigint")
+        seen.upsert(arrived.withColumn("batch_id", this_batch))
         updated = (
             counts.select(*_PAIR, "n_pairs")
             .unionByName(_pair_changes(known, arrived))
             .groupBy(*_PAIR)
             .agg(F.expr("sum(n_pairs) AS n_pairs"))
             .where("n_pairs > 0")
-            .selectExpr("*", "n_pairs / sum(n_pairs) OVER (PARTITION BY from_product_id) AS prob", f"{batch_id}L AS batch_id")
+            .withColumn("prob", F.expr("n_pairs / sum(n_pairs) OVER (PARTITION BY from_product_id)"))
         )
-        store.write_table(TRANSITION_COUNTS, updated)
+        store.write_table(TRANSITION_COUNTS, updated.withColumn("batch_id", this_batch))
 
     return batch_writer(purchases, store, TRANSITION_COUNTS, apply)

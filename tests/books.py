@@ -61,7 +61,9 @@ def awkward_tables() -> Tables:
 
     def person() -> dict:
         return {
-            "national_id": one_of(None, "123", "0101985001230 ", *[f"0101{dice.randrange(10**9):09d}"] * 2, "0101975017771"),
+            "national_id": one_of(
+                None, "123", "0101985001230 ", *[f"0101{dice.randrange(10**9):09d}"] * 2, "0101975017771"
+            ),
             "passport_no": one_of(None, None, None, "", "  ", "X1"),
             "birth_date": one_of(None, date(1900, 1, 1), date(dice.randint(1940, 2010), 5, 5)),
             "gender": one_of(None, 1, 2),
@@ -132,7 +134,9 @@ def awkward_tables() -> Tables:
     return {
         "offers": offers,
         "offer_parties": parties + dice.sample(parties, 60) + [parties[5]] * 200,
-        "client_master": [{"client_id": client, "owner_type": one_of(None, 1, 1, 1, 2)} | person() for client in range(360)],
+        "client_master": [
+            {"client_id": client, "owner_type": one_of(None, 1, 1, 1, 2)} | person() for client in range(360)
+        ],
         "party_roles": ROLES,
         "product_types": [
             {"product_id": 7, "product_name": 'Motor, "plus" ', "is_policy": "D"},
@@ -155,14 +159,20 @@ def planted_tables(n_clients: int = 2000) -> Tables:
     for client in range(n_clients):
         gender = client % 2 + 1
         circle = (1, 2, 3, 4) if gender == 1 else (5, 6, 7, 8)
-        master.append({"client_id": client, "owner_type": 1, "gender": gender, "birth_date": date(1950 + client % 50, 1, 1)})
+        master.append(
+            {"client_id": client, "owner_type": 1, "gender": gender, "birth_date": date(1950 + client % 50, 1, 1)}
+        )
         product = dice.choice(circle)
         for when in sorted(dice.sample(range(730), dice.choice((1, 2, 2, 3, 3, 6)))):
             offer = len(offers) + 1
             premium = product * 100.0 + dice.randrange(50)
             amounts = {"total_premium": premium, "final_premium": premium, "sum_insured": dice.choice((None, 1e4))}
-            offers.append({"offer_id": offer, "policy_id": offer, "product_id": product, "issue_date": day(when)} | amounts)
-            parties.append({"offer_id": offer, "party_no": 1, "role_id": HOLDER, "client_id": client, "municipality": client % 3})
+            offers.append(
+                {"offer_id": offer, "policy_id": offer, "product_id": product, "issue_date": day(when)} | amounts
+            )
+            parties.append(
+                {"offer_id": offer, "party_no": 1, "role_id": HOLDER, "client_id": client, "municipality": client % 3}
+            )
             product = circle[product % 4] if dice.random() < 0.8 else dice.randint(1, 8)
     # The first two buyers have no master row, and the last two master clients have bought nothing.
     master = [*master[2:], {"client_id": n_clients, "gender": 1}, {"client_id": n_clients + 1}]

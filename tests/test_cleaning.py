@@ -41,14 +41,23 @@ def test_an_unclear_replacement_flag_falls_back_to_the_number(table):
 
 def test_a_policy_whose_first_offer_is_incomplete_is_dropped_and_not_replaced(table):
     offers = table(
-        [(1, 10, None, day(0)), (2, 10, 7, day(0)), (4, 11, 8, day(1)), (3, 11, 9, day(5)), (5, 0, 7, day(0)), (6, None, 7, day(0))],
+        [
+            (1, 10, None, day(0)),
+            (2, 10, 7, day(0)),
+            (4, 11, 8, day(1)),
+            (3, 11, 9, day(5)),
+            (5, 0, 7, day(0)),
+            (6, None, 7, day(0)),
+        ],
         "offer_id BIGINT, policy_id BIGINT, product_id BIGINT, issue_date DATE",
     )
     assert tuples(policies(offers)) == [(11, 3, 9, day(5))]
 
 
 def test_keeping_one_row_differs_from_a_golden_record(table):
-    rows = table([(1, 2, 5, "y"), (1, 1, None, "x"), (1, 3, 6, None), (None, 1, 7, "z")], "id INT, at INT, a INT, b STRING")
+    rows = table(
+        [(1, 2, 5, "y"), (1, 1, None, "x"), (1, 3, 6, None), (None, 1, 7, "z")], "id INT, at INT, a INT, b STRING"
+    )
     known = rows.dropna(subset=["id"])
     assert tuples(cleaning.keep_one(known, ["id"], ["at"])) == [(1, 1, None, "x")]
     assert tuples(cleaning.keep_one(known, ["id"], ["at"], "last")) == [(1, 3, 6, None)]
@@ -63,14 +72,24 @@ def test_union_by_key_prefers_the_chosen_frame(table):
 
 
 def test_repair_takes_a_median_that_includes_the_bad_values(table):
-    rows = table([(1, "a", 30), (2, "a", 40), (3, "a", 200), (4, None, 5), (5, "a", None), (6, None, 90)], "id INT, g STRING, age INT")
+    rows = table(
+        [(1, "a", 30), (2, "a", 40), (3, "a", 200), (4, None, 5), (5, "a", None), (6, None, 90)],
+        "id INT, g STRING, age INT",
+    )
     repaired = cleaning.repair_out_of_range(rows, "age", 18, 90, ["g"])
     assert column(repaired.orderBy("id"), "age") == [30, 40, 40, None, None, 90]
 
 
 def test_impute_falls_back_from_the_group_to_the_table(table):
     rows = table(
-        [(1, "a", 1, 9), (2, "a", 2, 4), (3, "a", None, None), (4, "b", None, None), (5, None, 30, 9), (6, None, None, None)],
+        [
+            (1, "a", 1, 9),
+            (2, "a", 2, 4),
+            (3, "a", None, None),
+            (4, "b", None, None),
+            (5, None, 30, 9),
+            (6, None, None, None),
+        ],
         "id INT, g STRING, years INT, code INT",
     )
     filled = cleaning.impute(rows, ["g"], median=["years"], mode=["code"]).orderBy("id")
@@ -78,9 +97,13 @@ def test_impute_falls_back_from_the_group_to_the_table(table):
 
 
 def test_conformed_features_are_finite_numbers_in_the_listed_order(table):
-    rows = table([("2.5", float("inf"), True), ("abc", float("nan"), None), (None, -1.0, False)], "a STRING, b DOUBLE, c BOOLEAN")
+    rows = table(
+        [("2.5", float("inf"), True), ("abc", float("nan"), None), (None, -1.0, False)], "a STRING, b DOUBLE, c BOOLEAN"
+    )
     conformed = cleaning.conform_features(rows, ["c", "absent", "b", "a", "segment"], {"segment": -1})
-    assert tuples(rows.select(*conformed.values())) == [(1, 0, None, 2.5, -1), (None, 0, None, None, -1), (0, 0, -1, None, -1)]
+    assert tuples(rows.select(*conformed.values())) == [
+        (1, 0, None, 2.5, -1), (None, 0, None, None, -1), (0, 0, -1, None, -1)
+    ]
 
 
 def test_category_codes_come_from_training_rows_only(table):

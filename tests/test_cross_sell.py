@@ -37,14 +37,19 @@ def share_from_own_half(rows):
 
 
 def test_one_joint_fit_equals_a_fit_per_product(table, store):
-    kinds = [(["young"], [1, 9])] * 30 + [(["young"], [2, 9])] * 5 + [(["old"], [2, 3, 9])] * 2 + [(["old"], [1, 2, 9])] * 13
+    kinds = [(["young"], [1, 9])] * 30 + [(["young"], [2, 9])] * 5 + [(["old"], [2, 3, 9])] * 2 + [
+        (["old"], [1, 2, 9])
+    ] * 13
     examples = table(kinds, "traits ARRAY<STRING>, targets ARRAY<BIGINT>")
     assert learnable_products(examples, min_positives=3) == [1, 2]
 
     def fit(products):
         return Propensity.fit(labelled(examples, products), products)
 
-    probes = table([([age], product) for age in ("young", "old", "new") for product in (2, 3)], "traits ARRAY<STRING>, product_id BIGINT")
+    probes = table(
+        [([age], product) for age in ("young", "old", "new") for product in (2, 3)],
+        "traits ARRAY<STRING>, product_id BIGINT",
+    )
     joint = fit([1, 2])
     scores = [score for _, _, score in tuples(joint.score(probes))]
     assert scores == pytest.approx([score for _, _, score in tuples(fit([2]).score(probes))], abs=1e-3)

@@ -15,7 +15,9 @@ from tests.comparing import assert_same_rows, column, stated, tuples
 @pytest.fixture
 def three_visits(table):
     """Offer n is for product n. Offers 1 to 3 share a date, then 4 and 5, then 6 is alone."""
-    return table([(1, offer, offer, day(when)) for offer, when in enumerate((9, 9, 9, 135, 135, 324), start=1)], PURCHASE)
+    return table(
+        [(1, offer, offer, day(when)) for offer, when in enumerate((9, 9, 9, 135, 135, 324), start=1)], PURCHASE
+    )
 
 
 def positives(rows):
@@ -55,14 +57,18 @@ def test_purchases_beyond_a_sessions_anchors_still_count_as_history(table):
 
 def test_a_null_amount_takes_a_place_in_the_rolling_window(table):
     amounts = (100.0, 200.0, None, 400.0, 500.0)
-    purchases = table([(1, offer, 7, day(offer), amount) for offer, amount in enumerate(amounts)], f"{PURCHASE}, paid DOUBLE")
+    purchases = table(
+        [(1, offer, 7, day(offer), amount) for offer, amount in enumerate(amounts)], f"{PURCHASE}, paid DOUBLE"
+    )
     means = history.with_rolling_means(purchases, {"paid": "paid"}).orderBy("offer_id")
     assert column(means, "paid_prev3") == [None, 100, 150, 150, 300]
     assert column(means, "paid_last3") == [100, 150, 150, 300, 450]
 
 
 def test_renewal_windows_include_their_ends(table):
-    gaps = table([(gap,) for gap in (329, 330, 400, 401, 150, None)], "gap INT").withColumns(renewal_features(F.col("gap")))
+    gaps = table(
+        [(gap,) for gap in (329, 330, 400, 401, 150, None)], "gap INT"
+    ).withColumns(renewal_features(F.col("gap")))
     assert column(gaps, "is_annual") == [False, True, True, False, False, False]
     assert column(gaps, "is_semi_annual") == [False, False, False, False, True, False]
     assert column(gaps, "days_since_same")[-1] == 9999
@@ -100,7 +106,9 @@ def test_later_purchases_never_change_a_feature(spark, small_tables, features):
 
 def test_the_wide_matrix_holds_the_sparse_one(spark, awkward_book):
     sparse = stated("interaction_matrix", awkward_book).to_pandas()
-    expected = sparse.pivot(index="client_id", columns="product_id", values="n_purchases").fillna(0).add_prefix("product_")
+    expected = sparse.pivot(
+        index="client_id", columns="product_id", values="n_purchases"
+    ).fillna(0).add_prefix("product_")
     for measure, values in (("n_purchases", expected), ("is_owned", expected > 0)):
         wide = ownership_matrix(spark, awkward_book, measure=measure).toPandas().set_index("client_id")
         assert wide.to_dict() == values.to_dict()

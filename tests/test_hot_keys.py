@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from nextcover.operators import skew
 from nextcover.operators.distributions import describe, histogram, percentiles
-from nextcover.operators.ordered import CountBefore, First, Following, GroupSize, Previous, SetBefore, SumBefore, over_ordered
+from nextcover.operators.ordered import (
+    CountBefore,
+    First,
+    Following,
+    GroupSize,
+    Previous,
+    SetBefore,
+    SumBefore,
+    over_ordered,
+)
 from tests.comparing import assert_same_rows, tuples
 
 
@@ -91,8 +100,13 @@ def test_percentiles_match_numpy(table, as_if_huge):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("only_nulls", None)]
     percents = {f"p{percent}": percent for percent in (0, 1, 25, 50, 99, 100)}
-    found = {name: values for name, *values in tuples(percentiles(table(rows, "name STRING, x DOUBLE"), ["name"], "x", percents))}
-    assert found == {name: pytest.approx(list(np.percentile(values, list(percents.values())))) for name, values in groups.items()}
+    found = {
+        name: values
+        for name, *values in tuples(percentiles(table(rows, "name STRING, x DOUBLE"), ["name"], "x", percents))
+    }
+    assert found == {
+        name: pytest.approx(list(np.percentile(values, list(percents.values())))) for name, values in groups.items()
+    }
 
 
 def test_a_percentile_that_falls_on_a_value_is_exactly_that_value(table):

@@ -89,5 +89,8 @@ def test_stacker_reaches_the_optimum(spark, sample_tables):
 
 
 def test_stacker_needs_both_labels(table):
-    rows = table([(1, 1, 0, 0.5, False), (2, 1, 1, 0.5, True)], "query_id INT, candidate_id INT, label INT, s DOUBLE, is_holdout BOOLEAN")
+    rows = table(
+        [(1, 1, 0, 0.5, False), (2, 1, 1, 0.5, True)],
+        "query_id INT, candidate_id INT, label INT, s DOUBLE, is_holdout BOOLEAN",
+    )
     assert stack_scores(rows, QUERY, {"s": "weight"}).isEmpty()

@@ -65,6 +65,8 @@ def test_approximate_search_finds_nearly_all_of_the_similarity(table, n_products
     for client, owned in portfolios.items():
         others, similarities = zip(*found[client], strict=True)
         assert len(set(others) - {client}) == 50
-        assert list(similarities) == sorted((cosine(owned, portfolios[other]) for other in others), reverse=True, key=lambda s: round(s, 9))
+        assert list(similarities) == sorted(
+            (cosine(owned, portfolios[other]) for other in others), reverse=True, key=lambda s: round(s, 9)
+        )
         well_served += sum(similarities) >= 0.9 * sum(similarity for _, similarity in best[client])
     assert well_served >= 0.95 * len(portfolios)

@@ -65,9 +65,14 @@ def test_every_rule_fires_where_it_should_and_the_report_is_stored(table, store)
 
 
 def test_fill_rate_rounds_half_to_even_and_an_empty_table_keeps_its_columns(spark):
-    tables = {"rows": spark.range(800).selectExpr("IF(id < 1, 0D, NULL) AS one", "IF(id < 3, 0D * (id - 1), NULL) AS three"), "none": spark.range(0)}
+    tables = {
+        "rows": spark.range(800).selectExpr("IF(id < 1, 0D, NULL) AS one", "IF(id < 3, 0D * (id - 1), NULL) AS three"),
+        "none": spark.range(0),
+    }
     profile = profiling.column_profile(tables, profiling.value_counts(tables))
-    assert sorted(tuples(profile.select("column_name", "fill_rate", "n_distinct"))) == [("id", None, 0), ("one", 0.12, 1), ("three", 0.38, 1)]
+    assert sorted(tuples(profile.select("column_name", "fill_rate", "n_distinct"))) == [
+        ("id", None, 0), ("one", 0.12, 1), ("three", 0.38, 1)
+    ]
 
 
 def test_repeated_keys(table):
@@ -97,7 +102,11 @@ def test_sketches_stay_within_their_error(spark, sample_tables):
 @pytest.fixture
 def two_periods(spark):
     return spark.range(400).selectExpr(
-        "id >= 200 AS is_later", "id % 200 AS same", "id AS shifted", "IF(id < 200, id, NULL) AS stopped", "INT(NULL) AS never"
+        "id >= 200 AS is_later",
+        "id % 200 AS same",
+        "id AS shifted",
+        "IF(id < 200, id, NULL) AS stopped",
+        "INT(NULL) AS never",
     )
 
 

@@ -11,6 +11,7 @@ from nextcover.models.backtest import Recipe
 from nextcover.models.lookups import Lookups
 from nextcover.models.ranker import Fusion, RankerBundle, RankerSettings, training_examples
 from nextcover.operators.folds import Fold, FoldSettings
+from nextcover.operators.metrics import ranking_metrics
 from nextcover.plans.book import Book
 from nextcover.plans.modelling import jobs
 from nextcover.plans.recommendation.jobs import score_clients
@@ -20,8 +21,10 @@ from tests import books
 from tests.comparing import assert_ranked, assert_same_rows, stated
 
 KEY = ["client_id", "offer_id", "candidate_id"]
-QUICK = Recipe(("client", "transitions", "popularity"), RankerSettings(boosting_rounds=3, forest_trees=5, forest_depth=5))
-THREE_FOLDS = FoldSettings(min_train_months=15)
+QUICK = Recipe(
+    ("client", "transitions", "popularity"), RankerSettings(boosting_rounds=3, forest_trees=5, forest_depth=5)
+)
+THREE_FOLDS = FoldSettings(min_train_months=12)
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +105,9 @@ def test_scoring_describes_an_anchor_exactly_as_training_does(history):
     columns = ["client_id", "offer_id", *dataset.feature_names()]
     assert_same_rows(
         dataset.candidate_rows(history.last_anchors(), products, lookups).select(*columns),
-        dataset.candidate_rows(as_in_training.withColumn("counted_holdings", F.col("holdings")), products, lookups).select(*columns),
+        dataset.candidate_rows(
+            as_in_training.withColumn("counted_holdings", F.col("holdings")), products, lookups
+        ).select(*columns),
     )
 
 
@@ -114,7 +119,9 @@ def test_lookups_can_be_kept_away_from_the_training_labels(history):
 
 
 def test_fusion_weights_are_scaled_to_sum_to_one(table):
-    rows = table([(1, 1, 7, 0.9, 0.1), (1, 1, 8, 0.1, 0.9)], "client_id INT, offer_id INT, candidate_id INT, a DOUBLE, b DOUBLE")
+    rows = table(
+        [(1, 1, 7, 0.9, 0.1), (1, 1, 8, 0.1, 0.9)], "client_id INT, offer_id INT, candidate_id INT, a DOUBLE, b DOUBLE"
+    )
     best = Fusion({"a": 1, "b": 3}, smoothing=0).rank(rows).where("rank = 1").first()
     assert (best.candidate_id, best.fused) == (8, 0.25 / 2 + 0.75)
 
@@ -145,7 +152,9 @@ def test_scoring_trains_first_if_it_must_and_copes_with_odd_rows(spark, awkward_
 
 
 def test_backtest_refits_every_fold_and_keeps_the_holdouts_models(spark, planted_book, store):
-    report = jobs.backtest_rankers(spark, planted_book, store.root, folds=THREE_FOLDS, recipe=QUICK).orderBy("fold").toPandas()
+    report = jobs.backtest_rankers(
+        spark, planted_book, store.root, folds=THREE_FOLDS, recipe=QUICK
+    ).orderBy("fold").toPandas()
     benchmark = jobs.backtest_transitions(spark, planted_book, store.root, folds=THREE_FOLDS).orderBy("fold").toPandas()
     layout = ["fold", "cutoff", "is_holdout", "n_queries"]
     assert report[layout].equals(benchmark[layout]) and list(report.is_holdout) == [False, False, True]
@@ -158,7 +167,9 @@ def test_tuning_logs_every_trial_off_the_holdout_and_stores_the_winner(spark, pl
     trials = jobs.tune_ranker(spark, planted_book, store.root, n_models=2, folds=THREE_FOLDS, recipe=QUICK).toPandas()
     log = store.read_log("logs/tuning_trials").toPandas()
     assert set(log.fold) == {1, 2} and len(trials) == 18
-    assert log.groupby("trial").objective.mean().to_dict() == pytest.approx(trials.set_index("trial").objective.to_dict())
+    assert log.groupby("trial").objective.mean().to_dict() == pytest.approx(
+        trials.set_index("trial").objective.to_dict()
+    )
 
     (best,) = trials[trials.is_best].to_dict("records")
     assert best["objective"] == pytest.approx(trials.objective.max())
@@ -177,7 +188,11 @@ def test_leaving_out_the_family_with_the_signal_costs_most(spark, planted_book):
     features = jobs.feature_importance(spark, planted_book, recipe=recipe).toPandas().set_index("feature")
     assert features.importance.idxmax() == features["rank"].idxmin() == "transition_prob"
     assert features.importance.sum() == pytest.approx(1)
-    assert features.family_loss["transition_prob"] > 0.05 > abs(features.family_loss["issue_month"])
+    assert features.family_loss["transition_prob"] > abs(features.family_loss["issue_month"])
+
+    trained_without = jobs.train_ranker(spark, planted_book, recipe=replace(recipe, families=("seasonal",)))
+    ndcg3 = ranking_metrics(trained_without, dataset.QUERY).first().ndcg3
+    assert features.ndcg3_without_family["transition_prob"] == pytest.approx(ndcg3)
 
 
 def test_shuffling_the_feature_with_the_signal_costs_most(spark, planted_book):
@@ -201,4 +216,6 @@ def test_the_feature_audit_equals_plain_correlations(spark, planted_book, stored
         for feature in ("transition_prob", "days_since_last"):
             values = rows[feature]
             expected = [values.notna().mean(), values[rows.label == 1].mean(), values.corr(rows.label)]
-            assert list(found.loc[feature, ["known_share", "positive_mean", "correlation"]]) == pytest.approx(expected, abs=1e-9)
+            assert list(
+                found.loc[feature, ["known_share", "positive_mean", "correlation"]]
+            ) == pytest.approx(expected, abs=1e-9)

@@ -31,14 +31,18 @@ def test_csv_round_trip_changes_nothing(spark, table, tmp_path):
     texts = [None, "", "007", "x" * 70_000, *tricky_texts(pieces)]
     moment = datetime(2024, 3, 31, 2, 30, 0, 123456)
     rows = [(text, number, 0.1 * number, date(1900, 1, 1), moment, text) for number, text in enumerate(texts)]
-    original = table([*rows, rows[2], (None,) * 6], "first STRING, n BIGINT, x DOUBLE, day DATE, at TIMESTAMP_NTZ, last STRING")
+    original = table(
+        [*rows, rows[2], (None,) * 6], "first STRING, n BIGINT, x DOUBLE, day DATE, at TIMESTAMP_NTZ, last STRING"
+    )
     csv_files.write_csv(original, str(tmp_path / "rows"))
     assert_same_rows(csv_files.read_typed_csv(spark, str(tmp_path / "rows"), original.schema), original)
 
 
 def test_types_bind_by_name_and_all_columns_are_kept(spark, tmp_path):
     (tmp_path / "rows.csv").write_bytes(b'"extra","b","a"\r\n01,2024-05-06,7\r\n')
-    rows = csv_files.read_typed_csv(spark, str(tmp_path / "rows.csv"), StructType.fromDDL("a INT, b DATE, absent INT"), "\r\n")
+    rows = csv_files.read_typed_csv(
+        spark, str(tmp_path / "rows.csv"), StructType.fromDDL("a INT, b DATE, absent INT"), "\r\n"
+    )
     assert [row.asDict() for row in rows.collect()] == [{"extra": "01", "b": date(2024, 5, 6), "a": 7}]
 
 
@@ -122,7 +126,9 @@ def test_only_one_complete_json_array_is_a_valid_body(table):
     bodies = [None, "", "null", "<html>", record, f"[{record}", f"[{record},]", f"[{record}] x", f"[{record}]}}"]
     bodies += [f"[{record}][]", "[{'client_id': 1}]", '[{"client_id": 1, "x": NaN}]', '"[]"', '""', "1"]
     parsed = client_feed.parse_payloads(payloads(table, *bodies)).orderBy("payload_id")
-    assert tuples(parsed.select("record_no", "is_corrupt", "client_id", "body")) == [(0, True, None, body) for body in bodies]
+    assert tuples(parsed.select("record_no", "is_corrupt", "client_id", "body")) == [
+        (0, True, None, body) for body in bodies
+    ]
 
 
 def test_records_keep_their_place_and_lose_only_unreal_dates(table):
@@ -148,17 +154,24 @@ def test_landed_json_files_are_read_as_payloads(spark, tmp_path):
 
 
 def test_a_late_payload_takes_its_place_and_a_repeated_merge_changes_nothing(table, store):
-    layout = "client_id BIGINT, family_name STRING, gender INT, marital_status INT, activity_code INT, licence_date DATE"
+    layout = """client_id BIGINT, family_name STRING, gender INT, marital_status INT, activity_code INT,
+        licence_date DATE"""
     master = table([(1, "Stored", 1, 1, 1, None), (2, "Untouched", None, None, None, None)], layout)
     newer = payloads(table, '[{"client_id": 1, "family_name": "Newer", "gender": null}, {"client_id": 3}]', hour=9)
-    older = payloads(table, '[{"client_id": 1, "family_name": "Older", "marital_status": 4}, {"client_id": 3}]', first_id=5)
+    older = payloads(
+        table, '[{"client_id": 1, "family_name": "Older", "marital_status": 4}, {"client_id": 3}]', first_id=5
+    )
 
     def merge(arrived):
         merged = client_feed.merge_client_changes(store, master, client_feed.parse_payloads(arrived))
         return sorted(tuples(merged.drop("activity_code", "licence_date")))
 
     merge(newer)
-    expected = [(1, "Newer", 1, 4, 2, "updated"), (2, "Untouched", None, None, 0, "unchanged"), (3, None, None, None, 2, "inserted")]
+    expected = [
+        (1, "Newer", 1, 4, 2, "updated"),
+        (2, "Untouched", None, None, 0, "unchanged"),
+        (3, None, None, None, 2, "inserted"),
+    ]
     assert merge(older) == expected
     assert merge(newer.union(older)) == expected
 
@@ -178,7 +191,9 @@ def test_a_database_table_is_read_in_parallel_and_whole(spark, table, store, tmp
     # The database is embedded in the test's own JVM.
     spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = f"jdbc:derby:{tmp_path}/source;create=true"
-    rows = table([(None, "no key"), (-5, ""), *((3 * 10**9 + number, None) for number in range(40))], "id BIGINT, name STRING")
+    rows = table(
+        [(None, "no key"), (-5, ""), *((3 * 10**9 + number, None) for number in range(40))], "id BIGINT, name STRING"
+    )
     rows.write.jdbc(url, "clients")
     rows.limit(0).write.jdbc(url, "nobody")
 

@@ -13,7 +13,9 @@ from tests.comparing import assert_same_rows, column, stated, tuples
 
 
 def daily_purchases(table, first, last):
-    return table([(number, number, 7, first + timedelta(number)) for number in range((last - first).days + 1)], PURCHASE)
+    return table(
+        [(number, number, 7, first + timedelta(number)) for number in range((last - first).days + 1)], PURCHASE
+    )
 
 
 def test_cutoffs_are_month_starts_and_the_last_fold_is_the_holdout(table):
@@ -40,7 +42,9 @@ def test_a_short_history_has_no_folds(table):
 
 def test_a_percentile_cutoff_never_splits_a_date(table):
     purchases = table([(1, offer, 7, day(when)) for offer, when in enumerate((0, 1, 2, 5, 5, 5, 5, 5, 5, 9))], PURCHASE)
-    assert [folds.quantile_cutoff(purchases, percent) for percent in (0, 30, 34, 80, 100)] == [day(n) for n in (1, 3, 6, 6, 10)]
+    assert [
+        folds.quantile_cutoff(purchases, percent) for percent in (0, 30, 34, 80, 100)
+    ] == [day(n) for n in (1, 3, 6, 6, 10)]
     assert folds.quantile_cutoff(purchases.limit(0)) is None
 
 
@@ -48,7 +52,13 @@ def test_a_picked_share_is_exact_and_ignores_order_and_partitioning(spark, as_if
     rows = spark.range(1000).selectExpr("id", "IF(id < 990, 0, IF(id < 998, 1, 2)) AS stratum")
 
     def picked(source, seed=42):
-        return sorted(tuples(sampling.pick_share(source, ["id"], 0.2, ["stratum"], seed=seed).where("is_picked").select("id", "stratum")))
+        return sorted(
+            tuples(
+                sampling.pick_share(
+                    source, ["id"], 0.2, ["stratum"], seed=seed
+                ).where("is_picked").select("id", "stratum")
+            )
+        )
 
     chosen = picked(rows)
     assert Counter(stratum for _, stratum in chosen) == {0: 198, 1: 2}
@@ -60,7 +70,9 @@ def test_a_picked_share_is_exact_and_ignores_order_and_partitioning(spark, as_if
 def test_holdout_takes_a_fifth_of_each_last_product(spark, awkward_book):
     clients = jobs.stratified_holdout(spark, awkward_book).toPandas()
     last = stated("stream_client_state", awkward_book).to_pandas()
-    assert dict(zip(clients.client_id, clients.stratum, strict=True)) == dict(zip(last.client_id, last.last_product_id, strict=True))
+    assert dict(zip(clients.client_id, clients.stratum, strict=True)) == dict(
+        zip(last.client_id, last.last_product_id, strict=True)
+    )
     for _, stratum in clients.groupby("stratum"):
         assert set(stratum.n_stratum) == {len(stratum)}
         assert set(stratum.n_test) == {stratum.is_test.sum()} == {round(len(stratum) / 5)}
@@ -85,13 +97,17 @@ def test_rebalancing_keeps_whole_queries_and_two_fifths_of_the_renewals(spark, a
     queries = jobs.rebalance_renewals(spark, awkward_book, store.root).toPandas().set_index("query_id").sort_index()
     log = stated("scores", awkward_book).to_pandas().query("fold < 4")
     log["renews"] = (log.label == 1) & (log.candidate_id == log.current_product_id)
-    expected = log.groupby("query_id").agg(n_candidates=("label", "size"), n_positives=("label", "sum"), is_renewal=("renews", "any"))
+    expected = log.groupby("query_id").agg(
+        n_candidates=("label", "size"), n_positives=("label", "sum"), is_renewal=("renews", "any")
+    )
     expected = expected.query("n_candidates >= 2 and n_positives >= 1")
 
     assert queries[expected.columns].equals(expected)
     assert queries[queries.is_renewal].is_kept.sum() == 2 * queries.is_renewal.sum() // 5
     assert queries[~queries.is_renewal].is_kept.all()
     assert queries.weight.equals(queries.is_renewal.map({True: 0.3, False: 1.0}))
-    assert queries.positive_weight.unique() == pytest.approx([expected.n_candidates.sum() / expected.n_positives.sum() - 1])
+    assert queries.positive_weight.unique() == pytest.approx(
+        [expected.n_candidates.sum() / expected.n_positives.sum() - 1]
+    )
     delivered = Counter(column(store.read_table("rebalanced_training_rows"), "query_id"))
     assert delivered == queries[queries.is_kept].n_candidates.to_dict()

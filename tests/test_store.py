@@ -48,7 +48,13 @@ def test_upserts_leave_one_current_row_per_key(table, store, max_change_sets):
 
     keyed = KeyedTable(store, "texts", ["id"], max_change_sets)
     keyed.create_if_absent(rows((1, "start"), (2, "start"), (3, "start")))
-    for change in (rows((2, "first"), (4, "first")), rows(), rows((2, None), (3, "second")), rows((3, "second")), rows((5, "third"))):
+    for change in (
+        rows((2, "first"), (4, "first")),
+        rows(),
+        rows((2, None), (3, "second")),
+        rows((3, "second")),
+        rows((5, "third")),
+    ):
         keyed.upsert(change)
     keyed.create_if_absent(rows((9, "ignored")))
     assert sorted(tuples(keyed.read())) == [(1, "start"), (2, None), (3, "second"), (4, "first"), (5, "third")]

@@ -47,7 +47,9 @@ def test_client_state_follows_purchase_order_and_not_arrival(deliver, store):
 
 def test_the_highest_line_wins_and_bad_lines_are_set_aside_once(deliver, table, store):
     layout = "offer_id BIGINT, policy_id BIGINT, product_id BIGINT, issue_date DATE, valid_to DATE"
-    start = table([(n, 5, 7, day(0), day(365), 1.0, 2.0) for n in (1, 2)], f"{layout}, total_premium DOUBLE, sum_insured DOUBLE")
+    start = table(
+        [(n, 5, 7, day(0), day(365), 1.0, 2.0) for n in (1, 2)], f"{layout}, total_premium DOUBLE, sum_insured DOUBLE"
+    )
     columns, bad = "line_id BIGINT, file_name STRING, line STRING", (30, "b.csv", "2,x,,,,,,,,")
 
     def keep_current(lines, target):
