@@ -55,7 +55,7 @@ def factor_scores(
     users = materialize(numbered.selectExpr(*clients.columns, "INT(user) AS user", f"INT(user % {n_shards}) AS shard"))
 
     owned = users.select("user", "shard", F.explode(F.concat(ownership_traits(), "traits")).alias("trait"))
-    codes = Lookup(materialize(sorted_dictionary(owned, "trait", "code")))
+    codes = Lookup.of(sorted_dictionary(owned, "trait", "code"))
     item = F.col("shard") * codes.size + F.col("code")
     ratings = codes.attach(owned, ["trait"]).select("user", item.alias("item"), F.lit(1.0).alias("rating"))
     n_blocks = max(n_shards, clients.sparkSession.sparkContext.defaultParallelism)

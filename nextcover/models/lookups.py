@@ -131,7 +131,7 @@ class Lookups:
         """Fit the families' tables side by side."""
 
         def fit_family(family: str) -> dict[str, Lookup]:
-            return {name: Lookup(materialize(table)) for name, table in _FITTERS[family](train).items()}
+            return {name: Lookup.of(table) for name, table in _FITTERS[family](train).items()}
 
         wanted = [family for family in _FITTERS if family in {"popularity", "transitions", *families}]
         fitted = in_parallel(train.purchases.sparkSession, fit_family, wanted)
@@ -143,7 +143,7 @@ class Lookups:
         def score_portfolios(name: str) -> Lookup:
             score, _ = _PORTFOLIO_SCORES[name]
             scores = by_product(score(queries, self.tables[name]), "portfolio", "candidate_id", "score", name)
-            return Lookup(materialize(scores))
+            return Lookup.of(scores)
 
         names = [name for name in _PORTFOLIO_SCORES if name in self.tables]
         attached = queries

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nextcover.operators.distributions import melt, percentiles
 from nextcover.operators.ordered import CountBefore, over_ordered
 from nextcover.operators.skew import Lookup
-from nextcover.runtime import in_parallel, materialize
+from nextcover.runtime import in_parallel
 
 MISSING_CODE = -1
 CAP_PERCENT = 99
@@ -29,7 +29,7 @@ def encode_categories(rows: DataFrame, train: DataFrame, codes: Mapping[str, str
     """
 
     def fit(column: str) -> Lookup:
-        return Lookup(materialize(sorted_dictionary(train, column, codes[column])))
+        return Lookup.of(sorted_dictionary(train, column, codes[column]))
 
     for (column, code), dictionary in zip(codes.items(), in_parallel(rows.sparkSession, fit, codes), strict=True):
         encoded = F.when(F.isnull(column), MISSING_CODE).otherwise(F.coalesce(code, F.lit(dictionary.size)))

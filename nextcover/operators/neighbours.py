@@ -137,7 +137,7 @@ def _pairs_above_floor(searching: DataFrame, groups: DataFrame) -> DataFrame:
     by_rarity = id_array(product for _, product in sorted(counted))
 
     index = _postings(groups, by_rarity).selectExpr("product_id", "size AS other_size", "left AS other_left", "other")
-    cells = Lookup(materialize(index.groupBy(*_CELL).agg(F.expr(f"ceil(count(*) / {_TILE_GROUPS}) AS n_tiles"))))
+    cells = Lookup.of(index.groupBy(*_CELL).agg(F.expr(f"ceil(count(*) / {_TILE_GROUPS}) AS n_tiles")))
     tiled = cells.attach(index, _CELL, "inner").selectExpr(
         *_CELL, "pmod(xxhash64(other.group_id), n_tiles) AS tile", "other"
     )

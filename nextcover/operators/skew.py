@@ -10,11 +10,12 @@ decide how such keys are treated. They change plans, never results:
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from nextcover.runtime import materialize
+from nextcover.runtime import checkpoint
 
 HOT_KEY_ROWS = "spark.nextcover.hotKeyRows"
 BROADCAST_ROWS = "spark.nextcover.broadcastRows"
@@ -88,6 +89,11 @@ class Lookup:
         self.table = table
         self.size = table.selectExpr(" + ".join(["count(*)", *entries])).collect()[0][0]
 
+    @classmethod
+    def of(cls, plan: DataFrame) -> Self:
+        """Compute and measure a table that is not stored yet."""
+        return cls(checkpoint(plan))
+
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """Join the table to ``rows``: by broadcast if it is small, otherwise by a salted shuffle."""
         if self.size <= _setting(rows, BROADCAST_ROWS):
@@ -97,7 +103,7 @@ class Lookup:
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Compute ``table`` and join it to ``rows`` in the way that its measured size allows."""
-    return Lookup(materialize(table)).attach(rows, on, how)
+    return Lookup.of(table).attach(rows, on, how)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

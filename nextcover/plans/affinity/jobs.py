@@ -47,7 +47,7 @@ def owned_to_next_scores(spark: SparkSession, data_dir: str, *, cutoff: date = T
     """Score each query's candidates by how often owners of an already held product bought them next."""
     purchases = Book.open(spark, data_dir).purchases()
     anchors = materialize(anchor_portfolios(purchases))
-    fitted = Lookup(materialize(transitions.owned_to_next(purchases.where(F.col("issue_date") < cutoff))))
+    fitted = Lookup.of(transitions.owned_to_next(purchases.where(F.col("issue_date") < cutoff)))
     scores = transitions.owned_to_next_scores(anchors, fitted)
     scored = lookup(anchors, by_product(scores, "portfolio", "candidate_id", "score", "scores"), ["portfolio"])
     return with_candidates(scored, product_ids(purchases)).selectExpr(
@@ -84,14 +84,14 @@ def rule_scores(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTO
     purchases = Book.open(spark, data_dir).purchases()
     anchors = materialize(anchor_portfolios(purchases))
     mined = rules.association_rules(materialize(portfolios(purchases.where(F.col("issue_date") < cutoff))))
-    scores = rules.rule_scores(anchors, Lookup(materialize(rules.index_rules(mined))))
+    scores = rules.rule_scores(anchors, Lookup.of(rules.index_rules(mined)))
     return lookup(anchors, scores, ["portfolio"], "inner").drop("portfolio")
 
 
 def explain_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give agents the strongest rule behind each product that could be recommended to a client."""
     owners = Book.open(spark, data_dir).portfolios()
-    strong = Lookup(materialize(rules.index_rules(rules.association_rules(owners, rules.STRONG_RULES))))
+    strong = Lookup.of(rules.index_rules(rules.association_rules(owners, rules.STRONG_RULES)))
     best = by_product(rules.strongest_rules(owners, strong), "portfolio", "candidate_id", "rule", "rules")
     return (
         with_missing_products(lookup(owners, best, ["portfolio"]), owned_product_ids(owners))

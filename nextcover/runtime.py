@@ -89,7 +89,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but keeps the partitions and their order. For the input of iterative model fits."""
+    """Like :func:`materialize`, but uncompressed and with the partitions kept: for lookups and model inputs."""
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import pytest
@@ -63,12 +64,20 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "output"))
 
 
-@pytest.fixture
-def as_if_huge(spark) -> Iterator[None]:
-    """Make small tables take the paths meant for huge ones: keys are hot early and nothing is broadcast."""
+@contextmanager
+def treating_tables_as_huge(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths meant for huge ones: keys are hot early and no lookup is broadcast."""
     settings = {HOT_KEY_ROWS: "20", BROADCAST_ROWS: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     for name, value in settings.items():
         spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_huge(spark) -> Iterator[None]:
+    with treating_tables_as_huge(spark):
+        yield
