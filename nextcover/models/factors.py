@@ -77,11 +77,10 @@ def factor_scores(
         f"INT(id DIV {codes.size}) AS shard", f"id % {codes.size} AS code", "features AS of_product"
     )
     client_factors = users.join(unbounded(model.userFactors.toDF("user", "of_client")), "user", "left")
-    # Written out term by term, the product is compiled; `zip_with` and `aggregate` would be interpreted.
-    dot_product = " + ".join(f"of_client[{axis}] * of_product[{axis}]" for axis in range(settings.dimensions))
+    dot_product = "aggregate(zip_with(of_client, of_product, (a, b) -> a * b), 0D, (total, term) -> total + term)"
     of_shard = by_product(item_factors.join(product_codes, "code"), "shard", "product_id", "of_product", "of_products")
     return (
         with_candidates(lookup(client_factors, of_shard, ["shard"]), products, "product_id")
         .withColumn("of_product", F.try_element_at("of_products", "product_id"))
-        .selectExpr(*clients.columns, "product_id", f"DOUBLE(coalesce({dot_product}, 0)) AS factor_score")
+        .selectExpr(*clients.columns, "product_id", f"coalesce({dot_product}, 0) AS factor_score")
     )

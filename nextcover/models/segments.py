@@ -34,6 +34,8 @@ CAPPED = ("mean_premium", "mean_cover")
 FEATURES = (*COMPONENTS, *DEMOGRAPHICS, *ACTIVITY)
 PURCHASE_DETAILS = ("total_premium", "sum_insured", "has_claim", "has_debt")
 
+_DISTANCE = "sqrt(aggregate(zip_with(features, centre, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap))"
+
 
 def activity_measures() -> list[Column]:
     """Aggregates over a client's purchases, named as in ``ACTIVITY``."""
@@ -97,11 +99,6 @@ def _centre_array(centres: Sequence[Sequence[float]]) -> str:
     return f"CAST(array({', '.join(f'array({row})' for row in rows)}) AS ARRAY<ARRAY<DOUBLE>>)"
 
 
-def _distance(centre: str, dimensions: int) -> str:
-    differences = (f"(features[{axis}] - {centre}[{axis}])" for axis in range(dimensions))
-    return f"sqrt({' + '.join(f'{difference} * {difference}' for difference in differences)})"
-
-
 def _training_points(located: DataFrame) -> DataFrame:
     """The vectors in a fixed order, so that a seed always picks the same starting points."""
     points = right_size(located, ["client_id"], rows_per_task=50_000).sortWithinPartitions("client_id")
@@ -147,7 +144,7 @@ class Segments:
 
     def assign(self, purchases: DataFrame, clients: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The rows of :meth:`ClientSpace.locate` with the ``distances`` to all centres and the nearest ``segment``."""
-        distances = f"transform({_centre_array(self.centres)}, centre -> {_distance('centre', len(FEATURES))})"
+        distances = f"transform({_centre_array(self.centres)}, centre -> {_DISTANCE})"
         nearest = f"coalesce(INT(array_position(distances, array_min(distances))) - 1, {NO_SEGMENT})"
         located = self.space.locate(purchases, clients, by)
         return located.withColumn("distances", F.expr(distances)).withColumn("segment", F.expr(nearest))
@@ -200,7 +197,7 @@ def sweep_segment_counts(
         centres, assigned = np.array(model.clusterCenters()), model.transform(points)
         clusters = (
             assigned.selectExpr("*", f"{_centre_array(centres)}[prediction] AS centre")
-            .selectExpr("prediction", f"{_distance('centre', centres.shape[1])} AS distance")
+            .selectExpr("prediction", f"{_DISTANCE} AS distance")
             .groupBy("prediction")
             .agg(F.count("*"), F.expr("sum(distance * distance)"), F.avg("distance"))
         )

@@ -80,18 +80,13 @@ def impute(rows: DataFrame, by: Sequence[str], median: Sequence[str] = (), mode:
 
 def conform_features(
     rows: DataFrame, features: Sequence[str], defaults: Mapping[str, float] | None = None, if_null: float | None = None
-) -> dict[str, Column]:
-    """The listed features in order, as doubles. An absent one takes its default, or 0.
+) -> Column:
+    """The listed features as an array of doubles. An absent one takes its default, or 0.
 
     A value that is null, infinite or not a number becomes ``if_null``.
     """
     present = set(rows.columns)
+    values = [f"`{name}`" if name in present else float((defaults or {}).get(name, 0)) for name in features]
+    numbers = ", ".join(f"try_cast({value} AS DOUBLE)" for value in values)
     unusable = "NULL" if if_null is None else f"{float(if_null)!r}D"
-
-    def conformed(name: str) -> Column:
-        if name not in present:
-            return F.lit(float((defaults or {}).get(name, 0)))
-        number = f"try_cast(`{name}` AS DOUBLE)"
-        return F.expr(f"IF(abs({number}) < DOUBLE('inf'), {number}, {unusable})")
-
-    return {name: conformed(name) for name in features}
+    return F.expr(f"transform(array({numbers}), number -> IF(abs(number) < DOUBLE('inf'), number, {unusable}))")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nextcover.operators.ordered import CountBefore, GroupSize, over_ordered
 from nextcover.operators.skew import lookup, overall
-from nextcover.runtime import materialize
+from nextcover.runtime import checkpoint, materialize
 from nextcover.settings import SEED
 
 HOLDOUT_SHARE = 0.2
@@ -49,8 +49,15 @@ def pick_share(
 def hold_out(
     rows: DataFrame, keys: Sequence[str], strata: Sequence[str] = (), share: float = HOLDOUT_SHARE
 ) -> DataFrame:
-    """Add ``is_test``, which is true for an exact share of each stratum."""
-    return pick_share(rows, keys, share, strata).withColumnRenamed("is_picked", "is_test").drop("n_stratum", "n_picked")
+    """Add ``is_test`` to the rows that :func:`pick_share` would choose. Strata must not be null.
+
+    Only the keys are shuffled, to find each stratum's last chosen place; wide rows stay where they are.
+    """
+    place = F.struct(draw([*strata, *keys]).alias("draw"), *keys)
+    picked = pick_share(rows.select(*strata, *keys), keys, share, strata).where("is_picked")
+    last = picked.groupBy(*strata).agg(F.max(place).alias("_last"))
+    bounded = lookup(rows, last, strata) if strata else rows.withColumn("_last", checkpoint(last).scalar())
+    return bounded.withColumn("is_test", F.coalesce(place <= F.col("_last"), F.lit(False))).drop("_last")
 
 
 def random_rows(rows: DataFrame, keys: Sequence[str], n: int, seed: int = SEED) -> DataFrame:

@@ -14,6 +14,14 @@ from nextcover.operators.ordered import earlier_rows
 SESSION = ("client_id", "issue_date")
 
 
+def _daily_products(purchases: DataFrame) -> DataFrame:
+    """One row per client, date and product, partitioned by client."""
+    bought = purchases.groupBy(*SESSION, "product_id").agg(
+        F.expr("count(*) AS n"), F.expr("min(offer_id) AS first_offer_id"), F.expr("max(offer_id) AS last_offer_id")
+    )
+    return bought.repartition("client_id")
+
+
 def sessions(purchases: DataFrame) -> DataFrame:
     """One row per session.
 
@@ -21,12 +29,9 @@ def sessions(purchases: DataFrame) -> DataFrame:
     ascending order, each with its count ``n`` and ``last_offer_id``. ``next_date`` and ``next_products`` describe
     the client's following session and are null on the last.
     """
-    bought = purchases.groupBy(*SESSION, "product_id").agg(
-        F.expr("count(*) AS n"), F.expr("min(offer_id) AS first_offer_id"), F.expr("max(offer_id) AS last_offer_id")
-    )
     by_date = Window.partitionBy("client_id").orderBy("issue_date")
     return (
-        bought.repartition("client_id")
+        _daily_products(purchases)
         .groupBy(*SESSION)
         .agg(
             F.expr("min(first_offer_id) AS offer_id"),
@@ -84,7 +89,14 @@ def days_since_held(product: str) -> Column:
 
 def anchor_portfolios(purchases: DataFrame) -> DataFrame:
     """Each session's anchor with the ``portfolio`` that its client had bought on earlier dates."""
-    return with_holdings(sessions(purchases)).select("client_id", "offer_id", held_portfolio().alias("portfolio"))
+    in_order = Window.partitionBy("client_id").orderBy("issue_date", "first_offer_id")
+    described = _daily_products(purchases).select(
+        "client_id",
+        F.col("first_offer_id").alias("offer_id"),
+        F.sort_array(F.collect_set("product_id").over(earlier_rows(in_order))).alias("portfolio"),
+        F.lag("issue_date").over(in_order).eqNullSafe(F.col("issue_date")).alias("is_later_that_day"),
+    )
+    return described.where("NOT is_later_that_day").drop("is_later_that_day")
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

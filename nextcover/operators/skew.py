@@ -119,13 +119,18 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def right_size(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    """Partition a small stored table by its rows and not its bytes, ahead of work that is large for its size.
+def partitions_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks should share work that is large for the size of these stored rows.
 
-    A table that already has more partitions than there are cores is left alone.
+    A large table keeps its partitions. A small one gets one for every ``rows_per_task`` rows, up to one per core.
     """
     cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    if partitions > cores:
+    return partitions if partitions > 2 * cores else max(1, min(cores, rows.count() // rows_per_task))
+
+
+def right_size(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Bring stored rows to their :func:`partitions_for`. A large table is not shuffled."""
+    wanted = partitions_for(rows, rows_per_task)
+    if wanted > rows.sparkSession.sparkContext.defaultParallelism:
         return rows
-    wanted = max(1, min(cores, rows.count() // rows_per_task))
     return rows.repartition(wanted, *keys) if wanted > 1 else rows.coalesce(1)

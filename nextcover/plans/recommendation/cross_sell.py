@@ -1,5 +1,7 @@
 """Jobs that learn which products a client lacks but is likely to want, and export them for the brokers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +41,9 @@ def _profiles(book: Book) -> DataFrame:
     return unbounded(materialize(clients.withColumns(described).select("client_id", *REVIEWED_ATTRIBUTES, *described)))
 
 
-def _stored(rows: DataFrame) -> DataFrame:
+def _stored(rows: DataFrame, keys: Sequence[str] = _CLIENT) -> DataFrame:
     """Store rows that are about to be repeated per product and scored."""
-    return right_size(materialize(rows), rows.columns[:2], rows_per_task=2_000)
+    return right_size(materialize(rows), keys, rows_per_task=2_000)
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def recommend_by_profile(spark: SparkSession, data_dir: str, output_dir: str | N
     buyers = _stored(book.portfolios().join(_profiles(book), "client_id").withColumnRenamed("profile", "traits"))
     examples = buyers.selectExpr("client_id", "traits", "portfolio AS targets")
     products = learnable_products(examples, MIN_PROFILE_OWNERS)
-    rows = materialize(hold_out(labelled(examples, products), _CLIENT, strata=["product_id", "label"]))
+    rows = hold_out(labelled(examples, products), _CLIENT, strata=["product_id", "label"])
     model = Propensity.fit(rows.where("NOT is_test"), products)
     model.save(store, "profile_classifiers")
 
@@ -109,7 +111,7 @@ def recommend_by_sequence(
         return clients.select("client_id", "portfolio", F.concat("profile", "of_purchases").alias("traits"), *keep)
 
     earlier = described(history.before_last_purchase(purchases), "target_product_id")
-    examples = _stored(hold_out(earlier.withColumn("targets", F.array("target_product_id")), _CLIENT))
+    examples = hold_out(_stored(earlier.withColumn("targets", F.array("target_product_id"))), _CLIENT)
     products = learnable_products(examples, MIN_LAST_PURCHASES)
     model = Propensity.fit(labelled(examples.where("NOT is_test"), products), products)
 
@@ -171,12 +173,10 @@ def recommend_ensemble(
     purchases, profiles = book.purchases(), _profiles(book).select("client_id", "profile")
     so_far = F.concat("profile", traits.ownership_traits(), traits.activity_trait("n_before"))
 
-    prefixes = materialize(hold_out(history.prefix_examples(purchases), PURCHASE_KEY))
-    examples = _stored(
-        salted_join(prefixes, profiles, _CLIENT).select(
-            *PURCHASE_KEY, so_far.alias("traits"), F.array("target_product_id").alias("targets"), "is_test"
-        )
+    prefixes = salted_join(materialize(history.prefix_examples(purchases)), profiles, _CLIENT).select(
+        *PURCHASE_KEY, so_far.alias("traits"), F.array("target_product_id").alias("targets")
     )
+    examples = hold_out(_stored(prefixes, PURCHASE_KEY), PURCHASE_KEY)
     products = learnable_products(examples, MIN_NEXT_PURCHASES)
     model = Propensity.fit(labelled(examples.where("NOT is_test"), products), products)
     store.append_log("logs/recommend_ensemble", model.held_out_auc(labelled(examples.where("is_test"), products)))

@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     ),
     # Folds and trials repeat the same few hundred plans, and the default cache holds the code of only a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so wide rows are better served without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of each column expression takes longer than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

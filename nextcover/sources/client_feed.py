@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nextcover.functions.text_types import to_date
 from nextcover.operators.cleaning import known_value
+from nextcover.operators.skew import unbounded
 from nextcover.runtime import materialize
 from nextcover.sources.keyed_table import KeyedTable
 from nextcover.sources.store import Store
@@ -83,7 +84,7 @@ def merge_client_changes(store: Store, master: DataFrame, records: DataFrame) ->
         .join(arrived.select("client_id").distinct(), "client_id", "left_semi")
     )
     clients.upsert(
-        changes.join(clients.read(), "client_id", "left").selectExpr(
+        changes.join(unbounded(clients.read()), "client_id", "left").selectExpr(
             "client_id",
             *[f"coalesce(new_{name}, {name}) AS {name}" for name in ATTRIBUTES],
             "n_changes AS n_records",

@@ -59,14 +59,14 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
         name: convert(F.col(f"fields.{name}")) if convert else F.col(f"fields.{name}")
         for name, convert in FIELDS.items()
     }
-    problem = F.coalesce(
+    problems = F.array(
         F.when(~F.col("is_complete"), "field_count"),
         *[F.when(_is_broken(name), name) for name, convert in FIELDS.items() if convert],
     )
     return (
         _split(lines)
         .withColumns(typed)
-        .withColumn("problem", problem)
+        .withColumn("problem", F.get(F.array_compact(problems), 0))
         .selectExpr(*lines.columns, "problem", *[f"IF(problem IS NULL, {name}, NULL) AS {name}" for name in FIELDS])
     )
 

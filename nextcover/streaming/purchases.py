@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from nextcover.functions.portfolios import collect_portfolio
 from nextcover.operators.ordered import Previous, over_ordered
 from nextcover.operators.purchases import PURCHASE_KEY, PURCHASE_ORDER, holder_rows, policies
-from nextcover.operators.skew import lookup
+from nextcover.operators.skew import lookup, unbounded
 from nextcover.runtime import empty_like, local_table, materialize
 from nextcover.sources.keyed_table import KeyedTable
 from nextcover.sources.store import Store
@@ -99,7 +99,7 @@ def keep_transition_counts(purchases: DataFrame, store: Store) -> DataStreamWrit
         if not counts.where(F.col("batch_id") >= batch_id).isEmpty():
             return
         known = seen.read().where(F.col("batch_id") < batch_id).drop("batch_id")
-        arrived = materialize(batch.distinct().join(known, list(PURCHASE_KEY), "left_anti"))
+        arrived = materialize(batch.distinct().join(unbounded(known), list(PURCHASE_KEY), "left_anti"))
         this_batch = F.lit(batch_id).cast("bigint")
         seen.upsert(arrived.withColumn("batch_id", this_batch))
         updated = (

@@ -101,7 +101,7 @@ def test_conformed_features_are_finite_numbers_in_the_listed_order(table):
         [("2.5", float("inf"), True), ("abc", float("nan"), None), (None, -1.0, False)], "a STRING, b DOUBLE, c BOOLEAN"
     )
     conformed = cleaning.conform_features(rows, ["c", "absent", "b", "a", "segment"], {"segment": -1})
-    assert tuples(rows.select(*conformed.values())) == [
+    assert list(map(tuple, column(rows, conformed))) == [
         (1, 0, None, 2.5, -1), (None, 0, None, None, -1), (0, 0, -1, None, -1)
     ]
 

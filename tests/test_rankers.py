@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nextcover.models import dataset, tuning
 from nextcover.models.backtest import Recipe
 from nextcover.models.lookups import Lookups
-from nextcover.models.ranker import Fusion, RankerBundle, RankerSettings, training_examples
+from nextcover.models.ranker import Fusion, RankerBundle, RankerSettings, rebalanced_rows
 from nextcover.operators.folds import Fold, FoldSettings
 from nextcover.operators.metrics import ranking_metrics
 from nextcover.plans.book import Book
@@ -92,7 +92,7 @@ def test_validation_purchases_change_nothing_that_is_fitted(spark, ranked, store
 def test_training_keeps_two_fifths_of_the_renewals_and_stops_on_the_latest_queries(stored_rows):
     train = stored_rows.where("split = 'train'")
     n_renewals = train.where("label = 1 AND same_as_current").count()
-    examples = training_examples(train, RankerSettings(sample_negatives=True)).toPandas()
+    examples = rebalanced_rows(train, RankerSettings(sample_negatives=True)).toPandas()
     assert examples[examples.is_renewal].offer_id.nunique() == 2 * n_renewals // 5
     assert examples[examples.label == 0].groupby("offer_id").size().between(3, 5).all()
     assert examples[examples.is_tail].issue_date.min() > examples[~examples.is_tail].issue_date.max()
