@@ -31,10 +31,10 @@ def product_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_transitions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Fit next-product probabilities per age bucket, owner type and municipality."""
-    book = Book.open(spark, data_dir)
-    segments = book.clients(as_of).select("client_id", *transitions.SEGMENT)
-    pairs = lookup(transitions.consecutive_pairs(book.purchases()), segments, ["client_id"], "inner")
-    return transitions.segment_transitions(pairs)
+    purchases, clients = Book.open(spark, data_dir).purchases_and_clients(as_of=as_of)
+    segments = Lookup(clients.select("client_id", *transitions.SEGMENT))
+    pairs = materialize(transitions.consecutive_pairs(purchases))
+    return transitions.segment_transitions(segments.attach(pairs, ["client_id"], "inner"))
 
 
 def portfolio_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextcover.operators.clients import impute_clients, reconcile_clients
 from nextcover.operators.purchases import portfolios, purchase_log
-from nextcover.runtime import materialize
+from nextcover.runtime import materialize, together
 from nextcover.settings import AS_OF
 from nextcover.sources.schemas import RAW_TABLES
 
@@ -49,6 +49,11 @@ class Book:
         reconciled = reconcile_clients(self["client_master"], self["offer_parties"], as_of)
         return impute_clients(materialize(reconciled), as_of)
 
+    def purchases_and_clients(self, *details: str, as_of: date = AS_OF) -> list[DataFrame]:
+        """:meth:`purchases` and :meth:`clients`, both computed once and side by side."""
+        spark = self["offer_parties"].sparkSession
+        return together(spark, lambda: self.purchases(*details), lambda: materialize(self.clients(as_of)))
+
     def scores(self, *columns: str) -> DataFrame:
         """The named columns of the evaluation log, each query and candidate once. One may be ``same_as_current``."""
         log = self["ranker_scores"].selectExpr("*", "candidate_id = current_product_id AS same_as_current")

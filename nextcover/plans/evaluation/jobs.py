@@ -103,11 +103,14 @@ def rank_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.best_rank_distribution(_ranked(Book.open(spark, data_dir)), QUERY, ["fold"])
 
 
-def errors_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per product how often it was predicted first, really bought, missed or wrongly pushed."""
-    book = Book.open(spark, data_dir)
-    errors = diagnostics.errors_by_candidate(_ranked(book), QUERY, ["fold"])
-    return with_product_names(errors, book["product_types"], "candidate_id").select(
+def errors_by_product(spark: SparkSession, data_dir: str, *, catalogue_dir: str | None = None) -> DataFrame:
+    """Show per product how often it was predicted first, really bought, missed or wrongly pushed.
+
+    ``catalogue_dir`` holds ``product_types``, where that is not beside the log.
+    """
+    errors = diagnostics.errors_by_candidate(_ranked(Book.open(spark, data_dir)), QUERY, ["fold"])
+    product_types = Book.open(spark, catalogue_dir or data_dir)["product_types"]
+    return with_product_names(errors, product_types, "candidate_id").select(
         "fold", "candidate_id", "product_name", "n_actual", "n_top1", "n_missed", "n_wrong_top1"
     )
 

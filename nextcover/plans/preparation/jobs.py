@@ -11,7 +11,7 @@ from nextcover.operators import encoding
 from nextcover.operators.cleaning import golden_record, union_all
 from nextcover.operators.clients import PARTY_ORDER, contact_flags, reconcile_clients
 from nextcover.operators.purchases import policies
-from nextcover.operators.skew import lookup, unbounded
+from nextcover.operators.skew import Lookup, lookup, unbounded
 from nextcover.plans.book import Book
 from nextcover.runtime import materialize
 from nextcover.settings import AS_OF, TRAIN_CUTOFF
@@ -34,10 +34,11 @@ LOGGED_ATTRIBUTES = (
 
 def write_purchase_log(book: Book, store: Store, as_of: date) -> DataFrame:
     """Replace the stored log of the purchases of master clients, and return it."""
-    purchases = book.purchases("total_premium", "sum_insured", "role_id", "has_claim", "has_debt")
+    details = ("total_premium", "sum_insured", "role_id", "has_claim", "has_debt")
+    purchases, clients = book.purchases_and_clients(*details, as_of=as_of)
     aged = purchases.withColumn("days_old", dates.age_features("issue_date", as_of)["days_old"])
-    clients = book.clients(as_of).select("client_id", *LOGGED_ATTRIBUTES)
-    return store.write_table("purchases", lookup(aged, clients, ["client_id"], "inner"))
+    attributes = Lookup(clients.select("client_id", *LOGGED_ATTRIBUTES))
+    return store.write_table("purchases", attributes.attach(aged, ["client_id"], "inner"))
 
 
 def prepare_purchases(

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -118,3 +118,8 @@ def in_parallel(
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other at once, and return their results in order."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -8,7 +8,7 @@ from nextcover.functions.portfolios import collect_portfolio
 from nextcover.operators.ordered import Previous, over_ordered
 from nextcover.operators.purchases import PURCHASE_KEY, PURCHASE_ORDER, holder_rows, policies
 from nextcover.operators.skew import lookup, unbounded
-from nextcover.runtime import empty_like, local_table, materialize
+from nextcover.runtime import checkpoint, empty_like, local_table, materialize
 from nextcover.sources.keyed_table import KeyedTable
 from nextcover.sources.store import Store
 from nextcover.streaming.files import batch_writer
@@ -77,7 +77,7 @@ def _pair_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     Leaving out the inside of untouched dates makes false pairs, but the same ones on both sides, so they cancel.
     """
     before_and_after = _surroundings(known, arrived).withColumn("n_pairs", F.expr("explode(array(-1L, 1L))"))
-    histories = materialize(before_and_after.unionByName(arrived.withColumn("n_pairs", F.lit(1))))
+    histories = checkpoint(before_and_after.unionByName(arrived.withColumn("n_pairs", F.lit(1))))
     steps = over_ordered(histories, ["client_id", "n_pairs"], PURCHASE_ORDER, from_product_id=Previous("product_id"))
     return steps.dropna().selectExpr("from_product_id", "product_id AS to_product_id", "n_pairs")
 
@@ -99,7 +99,7 @@ def keep_transition_counts(purchases: DataFrame, store: Store) -> DataStreamWrit
         if not counts.where(F.col("batch_id") >= batch_id).isEmpty():
             return
         known = seen.read().where(F.col("batch_id") < batch_id).drop("batch_id")
-        arrived = materialize(batch.distinct().join(unbounded(known), list(PURCHASE_KEY), "left_anti"))
+        arrived = checkpoint(batch.distinct().join(unbounded(known), list(PURCHASE_KEY), "left_anti"))
         this_batch = F.lit(batch_id).cast("bigint")
         seen.upsert(arrived.withColumn("batch_id", this_batch))
         updated = (

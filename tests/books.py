@@ -50,7 +50,7 @@ def write_book(folder: Path, tables: Tables) -> str:
 
 
 def awkward_tables() -> Tables:
-    """A third of the rows on one client and many on one date, with ties, nulls, copies and broken references.
+    """A third of the rows on one client and many on one date, with ties, nulls, copies and unknown ids.
 
     Product ids have different lengths, so that their order as numbers and as text differs.
     """

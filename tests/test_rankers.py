@@ -13,6 +13,7 @@ from nextcover.models.ranker import Fusion, RankerBundle, RankerSettings, rebala
 from nextcover.operators.folds import Fold, FoldSettings
 from nextcover.operators.metrics import ranking_metrics
 from nextcover.plans.book import Book
+from nextcover.plans.evaluation.jobs import fuse_ranks
 from nextcover.plans.modelling import jobs
 from nextcover.plans.recommendation.jobs import score_clients
 from nextcover.settings import TRAIN_CUTOFF
@@ -52,7 +53,7 @@ def test_the_stored_rows_carry_exactly_the_chosen_families(spark, planted_book,
     assert set(dataset.feature_names(dataset.FAMILIES)) <= set(stored_rows.columns)
     jobs.build_ranking_dataset(spark, planted_book, store.root, families=["seasonal"])
     extra = set(store.read_table("ranking_dataset/fold_1").columns) - set(dataset.CORE_COLUMNS)
-    assert extra == {"issue_date", "product_id", *dataset.FAMILIES["seasonal"]}
+    assert extra == {*dataset.CONTEXT_COLUMNS, "product_id", *dataset.FAMILIES["seasonal"]}
     with pytest.raises(ValueError, match="horoscope"):
         dataset.feature_names(["horoscope"])
 
@@ -162,6 +163,11 @@ def test_backtest_refits_every_fold_and_keeps_the_holdouts_models(spark, planted
     assert store.read_log("logs/backtest_rankers").count() == store.read_log("logs/backtest_transitions").count() == 3
     assert len(store.versions(jobs.RANKERS)) == 1
 
+    log_dir = store.current(jobs.EVALUATION)
+    logged = Book.open(spark, log_dir)["ranker_scores"].select("query_id", "candidate_id", "rank")
+    assert_same_rows(fuse_ranks(spark, log_dir).select(*logged.columns), logged)
+    assert logged.count() == 8 * report.n_queries.sum()
+
 
 def test_tuning_logs_every_trial_off_the_holdout_and_stores_the_winner(spark, planted_book, store):
     trials = jobs.tune_ranker(spark, planted_book, store.root, n_models=2, folds=THREE_FOLDS, recipe=QUICK).toPandas()
