@@ -18,10 +18,11 @@ from nextcover.operators.ordered import (
     SetBefore,
     SumBefore,
     earlier_rows,
+    first_rows,
     over_ordered,
 )
 from nextcover.operators.purchases import PURCHASE_KEY, PURCHASE_ORDER, along_history
-from nextcover.operators.sessions import SESSION, days_since_held, first_rows, sessions, times_held, with_holdings
+from nextcover.operators.sessions import SESSION, days_since_held, sessions, times_held, with_holdings
 from nextcover.operators.skew import salted_join, unbounded
 from nextcover.runtime import materialize
 

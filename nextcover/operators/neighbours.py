@@ -8,24 +8,32 @@ group's ``k + 1`` lowest ids can ever be anybody's neighbour. The search runs on
 2. For the exact answer, a group probes an inverted index only where product rarity and portfolio size still allow
    that floor to be reached (positional filtering; Xiao et al., "Efficient Similarity Joins", WWW 2008).
 
-A group with more than ``k`` members is its own neighbourhood and searches nothing.
+A group with more than ``k`` members is its own neighbourhood and searches nothing. Between the steps, a *match* is a
+row of ``group_id``, ``other_id``, the other group's ``n_members``, and their ``similarity``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextcover.functions.portfolios import cosine, id_array
 from nextcover.operators.catalogue import MAX_PRODUCTS
-from nextcover.operators.cleaning import union_all
-from nextcover.operators.ordered import CountBefore, over_ordered
-from nextcover.operators.sessions import first_rows
-from nextcover.operators.skew import Lookup, collect_bounded, right_size, lookup, overall
+from nextcover.operators.ordered import CountBefore, earlier_rows, first_rows, over_ordered
+from nextcover.operators.sampling import random_rows
+from nextcover.operators.skew import Lookup, collect_bounded, lookup, overall, right_size
 from nextcover.runtime import materialize
 
 NEIGHBOURS = 50
 DECIMALS = 9
+
+# An approximate list serves a buyer if it has this share of the best possible similarity. The search is checked on a
+# sample of buyers, of whom enough must be served that fewer than 95% of all buyers would hardly ever pass.
+GOOD_ENOUGH = 0.9
+CHECKED_BUYERS = 500
+SERVED_SHARE = 0.98
+
+_ORDERS_TO_TRY = (8, 24, 72)
+_REACH = 12
 _TILE_GROUPS = 512
-_PAIR = ("group_id", "portfolio", "other")
 _CELL = ("product_id", "other_size", "other_left")
 
 
@@ -35,20 +43,24 @@ def nearest_clients(portfolios: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     Columns: ``portfolio``, ``place`` (from 1), ``neighbour_id``, ``neighbour_portfolio`` and ``similarity``.
     """
     groups = _groups(portfolios, k)
-    guess = _best_clients(_sorted_neighbours(groups, k, orders=2, reach=k // 2 + 1), k)
-    floors = guess.groupBy("group_id", "portfolio").agg(F.expr(f"IF(count(*) > {k}, min(similarity), 0) AS floor"))
-    reachable = _pairs_above_floor(materialize(floors.where("floor < 1")), groups)
-    strangers = _with_lowest_ids(groups, k).where("NOT arrays_overlap(portfolio, other.portfolio)")
-    return _best_clients(union_all([groups.select(*_PAIR), reachable, strangers]), k).drop("group_id")
+    guess = materialize(_guess(groups, k, orders=2, reach=k // 2 + 1))
+    return _members(materialize(_complete(guess, groups, k)), groups, k)
 
 
-def approx_nearest_clients(portfolios: DataFrame, k: int = NEIGHBOURS, orders: int = 12, reach: int = 16) -> DataFrame:
-    """Like :func:`nearest_clients`, from ``2 * orders * reach`` comparisons per distinct portfolio.
+def approx_nearest_clients(portfolios: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """Like :func:`nearest_clients`, from a few hundred comparisons per distinct portfolio.
 
-    Similarities are true, but some closer buyer may be missed. More ``orders`` miss fewer.
+    Similarities are true, but some closer buyer may be missed. The exact search runs for a sample of buyers only.
+    While too few of them are served, the search takes more orders; after the last try it is completed exactly.
     """
     groups = _groups(portfolios, k)
-    return _best_clients(_sorted_neighbours(groups, k, orders, reach), k).drop("group_id")
+    sample = random_rows(portfolios, ["client_id"], CHECKED_BUYERS)
+    checked = Lookup.of(groups.join(F.broadcast(sample), "portfolio").groupBy("group_id").count())
+    for orders in _ORDERS_TO_TRY:
+        guess = materialize(_guess(groups, k, orders, _REACH))
+        if _served_share(checked.attach(guess, ["group_id"], "inner"), groups, k) >= SERVED_SHARE:
+            return _members(guess, groups, k)
+    return _members(materialize(_complete(guess, groups, k)), groups, k)
 
 
 def similar_clients(portfolios: DataFrame, nearest: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -66,8 +78,7 @@ def similar_clients(portfolios: DataFrame, nearest: DataFrame, k: int = NEIGHBOU
 
 
 def neighbour_scores(nearest: DataFrame) -> DataFrame:
-    """Per portfolio and product that a neighbour owns: the summed similarity ``raw_score``, and ``score`` as a
-    share of the portfolio's highest.
+    """Per portfolio and product: its owners' summed similarity as ``raw_score``, and ``score`` as a share of the best.
 
     A buyer and the first on their list own the same products, so leaving out either gives the same sums.
     """
@@ -85,36 +96,56 @@ def _groups(portfolios: DataFrame, k: int) -> DataFrame:
     groups = (
         first_rows(portfolios, ["portfolio"], ["client_id"], k + 1)
         .groupBy("portfolio")
-        .agg(F.expr("min(client_id) AS group_id"), F.expr("collect_list(client_id) AS members"))
+        .agg(
+            F.expr("min(client_id) AS group_id"),
+            F.expr("collect_list(client_id) AS members"),
+            F.expr("count(*) AS n_members"),
+        )
     )
     return materialize(groups).selectExpr(
-        "group_id", "portfolio", f"size(members) <= {k} AS searches", "struct(group_id, portfolio, members) AS other"
+        "*", f"n_members <= {k:d} AS searches", "struct(group_id, portfolio, n_members) AS other"
     )
 
 
-def _with_lowest_ids(groups: DataFrame, k: int) -> DataFrame:
-    """Pair each searching group with the groups of the lowest ids, which fill a list that similarity leaves short."""
-    lowest = overall(groups.orderBy("group_id").limit(k + 1), F.collect_list("other"))
-    searching = groups.where("searches").withColumn("lowest", lowest)
-    return searching.select("group_id", "portfolio", F.explode("lowest").alias("other"))
+def _matches(pairs: DataFrame) -> DataFrame:
+    similarity = cosine("portfolio", "other.portfolio").alias("similarity")
+    return pairs.select("group_id", F.col("other.group_id").alias("other_id"), "other.n_members", similarity)
+
 
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    """The matches that can hold one of a group's best ``k + 1`` buyers, and how many ``places`` each fills.
 
-def _sorted_neighbours(groups: DataFrame, k: int, orders: int, reach: int) -> DataFrame:
-    """Distinct pairs of groups at most ``reach`` places apart in some min-hash order, or among the lowest ids."""
-    signed = groups.selectExpr("*", f"explode(sequence(1, {orders:d})) AS ordering").withColumn(
-        "signature", F.expr("sort_array(transform(portfolio, product -> xxhash64(ordering, product)))")
+    Groups of equal similarity share their places by client id, so a match may stay although it fills none here.
+    """
+    group = Window.partitionBy("group_id")
+    filled = F.zeroifnull(F.sum("n_members").over(earlier_rows(group.orderBy("distance", "other_id"))))
+    compared = matches.withColumn("distance", -F.round("similarity", DECIMALS))
+    return (
+        first_rows(compared, ["group_id"], ["distance", "other_id"], k + 1)
+        .withColumn("places", F.greatest(F.lit(0), F.least("n_members", k + 1 - filled)))
+        .withColumn("farthest", F.max(F.when(F.col("places") > 0, F.col("distance"))).over(group))
+        .where("distance <= farthest")
+        .drop("place", "farthest")
     )
-    placed = materialize(
-        over_ordered(signed, ["ordering"], ["signature", "group_id"], spot=CountBefore()).drop("signature")
+
+
+def _guess(groups: DataFrame, k: int, orders: int, reach: int) -> DataFrame:
+    """The best matches among groups at most ``reach`` places apart in some min-hash order.
+
+    The groups of the lowest ids are compared too, because they fill any list that similarity leaves short.
+    """
+    signed = groups.selectExpr("searches", "other", f"explode(sequence(1, {orders:d})) AS ordering").withColumn(
+        "signature", F.expr("sort_array(transform(other.portfolio, product -> xxhash64(ordering, product)))")
     )
-    probes = right_size(placed, ["group_id"], rows_per_task=2_000).selectExpr(
-        "group_id",
-        "portfolio",
-        "ordering",
-        f"explode(IF(searches, sequence(spot - {reach:d}, spot + {reach:d}), array(spot))) AS spot",
+    ordered = over_ordered(signed, ["ordering"], ["signature", "other.group_id"], spot=CountBefore())
+    placed = materialize(ordered.drop("signature")).select("*", "other.group_id", "other.portfolio")
+    probes = right_size(placed.drop("other"), ["group_id"], rows_per_task=2_000).withColumn(
+        "spot", F.expr(f"explode(IF(searches, sequence(spot - {reach:d}, spot + {reach:d}), array(spot)))")
     )
-    near = probes.join(placed.select("ordering", "spot", "other"), ["ordering", "spot"]).select(*_PAIR)
-    return near.unionByName(_with_lowest_ids(groups, k)).distinct()
+    near = probes.join(placed.select("ordering", "spot", "other"), ["ordering", "spot"])
+    lowest = overall(groups.orderBy("group_id").limit(k + 1), F.collect_list("other"))
+    fillers = groups.where("searches").withColumn("lowest", lowest).withColumn("other", F.explode("lowest"))
+    return _best(_matches(near).union(_matches(fillers)).repartition("group_id").distinct(), k)
 
 
 def _postings(rows: DataFrame, by_rarity: Column) -> DataFrame:
@@ -126,8 +157,8 @@ def _postings(rows: DataFrame, by_rarity: Column) -> DataFrame:
     )
 
 
-def _pairs_above_floor(searching: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of a searching group and another group that shares a product and reaches its ``floor``.
+def _complete(guess: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+    """The exact best matches of the groups in a stored guess.
 
     Two portfolios meet once, at the rarest product they share, and cannot share more than either has left there.
     The index is cut into tiles, so that the owners of a common product are spread over many tasks.
@@ -141,32 +172,40 @@ def _pairs_above_floor(searching: DataFrame, groups: DataFrame) -> DataFrame:
     tiled = cells.attach(index, _CELL, "inner").selectExpr(
         *_CELL, "pmod(xxhash64(other.group_id), n_tiles) AS tile", "other"
     )
-    lowest_tie = F.col("floor") - 2 * 10**-DECIMALS
-    postings = _postings(right_size(searching, ["group_id"], rows_per_task=200), by_rarity)
-    probes = (
+
+    # The floor is lowered a little, so that similarities which tie with it after rounding are found too.
+    floors = guess.groupBy("group_id").agg((F.min("similarity") - 2 * 10**-DECIMALS).alias("floor"))
+    searching = groups.where("searches").select("group_id", "portfolio")
+    postings = _postings(right_size(searching, ["group_id"], rows_per_task=200).join(floors, "group_id"), by_rarity)
+    pairs = (
         cells.attach(postings, ["product_id"], "inner")
-        .where(F.expr("least(left, other_left) / sqrt(size * other_size)") >= lowest_tie)
+        .where("least(left, other_left) / sqrt(size * other_size) >= floor")
         .withColumn("tile", F.expr("explode(sequence(0L, n_tiles - 1))"))
+        .join(tiled, [*_CELL, "tile"])
+        .where(cosine("portfolio", "other.portfolio") >= F.col("floor"))
+        .where("group_id != other.group_id AND get(array_intersect(rarest_first, other.portfolio), 0) = product_id")
     )
-    return (
-        probes.join(tiled, [*_CELL, "tile"])
-        .where((F.col("group_id") != F.col("other.group_id")) & (cosine("portfolio", "other.portfolio") >= lowest_tie))
-        .where("get(array_intersect(rarest_first, other.portfolio), 0) = product_id")
-        .select(*_PAIR)
-    )
-
-
-def _best_clients(pairs: DataFrame, k: int) -> DataFrame:
-    """The best ``k + 1`` buyers per group, from distinct pairs of groups. They are all in its best ``k + 1`` groups."""
-    scored = pairs.withColumn("similarity", cosine("portfolio", "other.portfolio")).withColumn(
-        "distance", -F.round("similarity", DECIMALS)
-    )
-    members = first_rows(scored, ["group_id"], ["distance", "other.group_id"], k + 1).selectExpr(
-        "group_id",
-        "portfolio",
-        "explode(other.members) AS neighbour_id",
-        "other.portfolio AS neighbour_portfolio",
+    found = _matches(pairs)
+    return _best(found.union(guess.where("other_id = group_id OR similarity = 0").select(*found.columns)), k)
+
+
+def _served_share(guess: DataFrame, groups: DataFrame, k: int) -> float:
+    """The share of buyers whom a guess serves, where each group stands for ``count`` of them."""
+    without_self = F.sum(F.col("places") * F.col("similarity")) - 1
+    guessed = guess.groupBy("group_id", "count").agg(without_self.alias("guessed"))
+    possible = _complete(guess, groups, k).groupBy("group_id").agg(without_self.alias("possible"))
+    served = f"coalesce(sum(IF(guessed >= {GOOD_ENOUGH} * possible, count, 0)) / sum(count), 1)"
+    return guessed.join(possible, "group_id").selectExpr(served).first()[0]
+
+
+def _members(best: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+    """Turn each group's stored best matches into its best ``k + 1`` buyers."""
+    others = Lookup(groups.selectExpr("group_id AS other_id", "portfolio AS neighbour_portfolio", "members"))
+    buyers = others.attach(best, ["other_id"], "inner").withColumn("neighbour_id", F.explode("members"))
+    return first_rows(buyers, ["group_id"], ["distance", "neighbour_id"], k + 1).selectExpr(
+        "first(neighbour_portfolio) OVER (PARTITION BY group_id ORDER BY distance, neighbour_id) AS portfolio",
+        "place",
+        "neighbour_id",
+        "neighbour_portfolio",
         "similarity",
-        "distance",
     )
-    return first_rows(members, ["group_id"], ["distance", "neighbour_id"], k + 1).drop("distance")

@@ -4,8 +4,6 @@ Purchases are reduced to one row per client, date and product before they are gr
 account then has no more rows than days times products, so plain windows over sessions are safe.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,13 +95,3 @@ def anchor_portfolios(purchases: DataFrame) -> DataFrame:
         F.lag("issue_date").over(in_order).eqNullSafe(F.col("issue_date")).alias("is_later_that_day"),
     )
     return described.where("NOT is_later_that_day").drop("is_later_that_day")
-
-
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1 as ``place``.
-
-    Spark applies a limit of up to 1000 in every task before the shuffle, so a huge group costs no more than ``n``
-    rows per task.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {n:d}")

@@ -120,17 +120,15 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def partitions_for(rows: DataFrame, rows_per_task: int) -> int:
-    """How many tasks should share work that is large for the size of these stored rows.
+    """How many tasks should share work that is large for the bytes of these stored rows.
 
-    A large table keeps its partitions. A small one gets one for every ``rows_per_task`` rows, up to one per core.
+    Every core gets a task if that leaves each at least ``rows_per_task`` rows. No task gets over fifty times that.
     """
-    cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
-    return partitions if partitions > 2 * cores else max(1, min(cores, rows.count() // rows_per_task))
+    worthwhile = rows.count() // rows_per_task
+    return max(min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism), worthwhile // 50 + 1)
 
 
 def right_size(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
-    """Bring stored rows to their :func:`partitions_for`. A large table is not shuffled."""
+    """Bring stored rows to their :func:`partitions_for`."""
     wanted = partitions_for(rows, rows_per_task)
-    if wanted > rows.sparkSession.sparkContext.defaultParallelism:
-        return rows
     return rows.repartition(wanted, *keys) if wanted > 1 else rows.coalesce(1)

@@ -70,3 +70,10 @@ def test_approximate_search_finds_nearly_all_of_the_similarity(table, n_products
         )
         well_served += sum(similarities) >= 0.9 * sum(similarity for _, similarity in best[client])
     assert well_served >= 0.95 * len(portfolios)
+
+
+def test_an_approximate_search_that_serves_too_few_is_completed_exactly(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ORDERS_TO_TRY", (1, 2))
+    monkeypatch.setattr(neighbours, "_REACH", 1)
+    portfolios = varied_portfolios(300, 60, 10)
+    assert search(table, portfolios, 5, neighbours.approx_nearest_clients) == brute_force(portfolios, 5)
