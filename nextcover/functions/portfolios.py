@@ -1,6 +1,7 @@
 """Expressions on portfolios: ascending arrays of distinct product ids."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,9 +28,23 @@ def is_subset(part: Column | str, whole: Column | str) -> Column:
     return F.size(F.array_except(part, whole)) == 0
 
 
-def cosine(left: str, right: str) -> Column:
-    """Cosine similarity of two non-empty portfolios seen as 0/1 ownership vectors."""
-    return F.size(F.array_intersect(left, right)) / F.sqrt(F.size(left) * F.size(right))
+def as_bits(portfolio: str, products: Sequence[int]) -> Column:
+    """A struct of the portfolio's ``size`` and 64-bit words that have one bit for each of ``products``."""
+
+    def word(chunk: Sequence[int]) -> Column:
+        ids = id_array(chunk)
+        bits = F.transform(F.array_intersect(portfolio, ids), lambda product: F.array_position(ids, product) - 1)
+        nothing, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+        return F.aggregate(bits, nothing, lambda so_far, bit: so_far + F.call_function("shiftleft", one, bit))
+
+    words = [word(chunk).alias(f"word_{number}") for number, chunk in enumerate(batched(products, 64))]
+    return F.struct(F.size(portfolio).alias("size"), *words)
+
+
+def cosine(left: str, right: str, words: Sequence[str]) -> Column:
+    """Cosine similarity of two non-empty portfolios in the form of :func:`as_bits`, given the names of its words."""
+    shared = sum(F.expr(f"bit_count({left}.{word} & {right}.{word})") for word in words)
+    return shared / F.expr(f"sqrt({left}.size * {right}.size)")
 
 
 def proper_subsets(portfolio: str) -> Column:

@@ -15,8 +15,8 @@ row of ``group_id``, ``other_id``, the other group's ``n_members``, and their ``
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextcover.functions.portfolios import cosine, id_array
-from nextcover.operators.catalogue import MAX_PRODUCTS
+from nextcover.functions.portfolios import as_bits, cosine, id_array
+from nextcover.operators.catalogue import MAX_PRODUCTS, owned_product_ids
 from nextcover.operators.ordered import CountBefore, earlier_rows, first_rows, over_ordered
 from nextcover.operators.sampling import random_rows
 from nextcover.operators.skew import Lookup, collect_bounded, lookup, overall, right_size
@@ -102,14 +102,16 @@ def _groups(portfolios: DataFrame, k: int) -> DataFrame:
             F.expr("count(*) AS n_members"),
         )
     )
-    return materialize(groups).selectExpr(
-        "*", f"n_members <= {k:d} AS searches", "struct(group_id, portfolio, n_members) AS other"
+    stored = materialize(groups)
+    return materialize(stored.withColumn("bits", as_bits("portfolio", owned_product_ids(stored)))).selectExpr(
+        "*", f"n_members <= {k:d} AS searches", "struct(group_id, bits, n_members) AS other"
     )
 
 
-def _matches(pairs: DataFrame) -> DataFrame:
-    similarity = cosine("portfolio", "other.portfolio").alias("similarity")
-    return pairs.select("group_id", F.col("other.group_id").alias("other_id"), "other.n_members", similarity)
+def _matches(pairs: DataFrame, *keep: str) -> DataFrame:
+    _, *words = pairs.schema["bits"].dataType.names
+    similarity = cosine("bits", "other.bits", words).alias("similarity")
+    return pairs.select("group_id", F.col("other.group_id").alias("other_id"), "other.n_members", similarity, *keep)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -119,7 +121,7 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     """
     group = Window.partitionBy("group_id")
     filled = F.zeroifnull(F.sum("n_members").over(earlier_rows(group.orderBy("distance", "other_id"))))
-    compared = matches.withColumn("distance", -F.round("similarity", DECIMALS))
+    compared = matches.repartition("group_id").distinct().withColumn("distance", -F.round("similarity", DECIMALS))
     return (
         first_rows(compared, ["group_id"], ["distance", "other_id"], k + 1)
         .withColumn("places", F.greatest(F.lit(0), F.least("n_members", k + 1 - filled)))
@@ -134,33 +136,30 @@ def _guess(groups: DataFrame, k: int, orders: int, reach: int) -> DataFrame:
 
     The groups of the lowest ids are compared too, because they fill any list that similarity leaves short.
     """
-    signed = groups.selectExpr("searches", "other", f"explode(sequence(1, {orders:d})) AS ordering").withColumn(
-        "signature", F.expr("sort_array(transform(other.portfolio, product -> xxhash64(ordering, product)))")
+    signed = groups.selectExpr("*", f"explode(sequence(1, {orders:d})) AS ordering").withColumn(
+        "signature", F.expr("sort_array(transform(portfolio, product -> xxhash64(ordering, product)))")
     )
     ordered = over_ordered(signed, ["ordering"], ["signature", "other.group_id"], spot=CountBefore())
-    placed = materialize(ordered.drop("signature")).select("*", "other.group_id", "other.portfolio")
+    placed = materialize(ordered.select("group_id", "bits", "searches", "other", "ordering", "spot"))
     probes = right_size(placed.drop("other"), ["group_id"], rows_per_task=2_000).withColumn(
         "spot", F.expr(f"explode(IF(searches, sequence(spot - {reach:d}, spot + {reach:d}), array(spot)))")
     )
     near = probes.join(placed.select("ordering", "spot", "other"), ["ordering", "spot"])
     lowest = overall(groups.orderBy("group_id").limit(k + 1), F.collect_list("other"))
     fillers = groups.where("searches").withColumn("lowest", lowest).withColumn("other", F.explode("lowest"))
-    return _best(_matches(near).union(_matches(fillers)).repartition("group_id").distinct(), k)
+    return _best(_matches(near).union(_matches(fillers)), k)
 
 
 def _postings(rows: DataFrame, by_rarity: Column) -> DataFrame:
     """One row per product of each portfolio, with the number of products ``left`` from it on, rarest first."""
-    return (
-        rows.withColumn("rarest_first", F.array_intersect(by_rarity, "portfolio"))
-        .selectExpr("*", "posexplode(rarest_first) AS (position, product_id)")
-        .selectExpr("*", "size(portfolio) AS size", "size(portfolio) - position AS left")
-    )
+    products = F.posexplode(F.array_intersect(by_rarity, "portfolio")).alias("position", "product_id")
+    return rows.select("*", products).selectExpr("*", "bits.size", "bits.size - position AS left")
 
 
 def _complete(guess: DataFrame, groups: DataFrame, k: int) -> DataFrame:
     """The exact best matches of the groups in a stored guess.
 
-    Two portfolios meet once, at the rarest product they share, and cannot share more than either has left there.
+    Two portfolios cannot share more products than either has left at the rarest one that they share.
     The index is cut into tiles, so that the owners of a common product are spread over many tasks.
     """
     owners = groups.selectExpr("explode(portfolio) AS product_id").groupBy("product_id").count()
@@ -175,18 +174,16 @@ def _complete(guess: DataFrame, groups: DataFrame, k: int) -> DataFrame:
 
     # The floor is lowered a little, so that similarities which tie with it after rounding are found too.
     floors = guess.groupBy("group_id").agg((F.min("similarity") - 2 * 10**-DECIMALS).alias("floor"))
-    searching = groups.where("searches").select("group_id", "portfolio")
+    searching = groups.where("searches").select("group_id", "portfolio", "bits")
     postings = _postings(right_size(searching, ["group_id"], rows_per_task=200).join(floors, "group_id"), by_rarity)
     pairs = (
         cells.attach(postings, ["product_id"], "inner")
         .where("least(left, other_left) / sqrt(size * other_size) >= floor")
         .withColumn("tile", F.expr("explode(sequence(0L, n_tiles - 1))"))
         .join(tiled, [*_CELL, "tile"])
-        .where(cosine("portfolio", "other.portfolio") >= F.col("floor"))
-        .where("group_id != other.group_id AND get(array_intersect(rarest_first, other.portfolio), 0) = product_id")
     )
-    found = _matches(pairs)
-    return _best(found.union(guess.where("other_id = group_id OR similarity = 0").select(*found.columns)), k)
+    found = _matches(pairs, "floor").where("similarity >= floor").drop("floor")
+    return _best(found.union(guess.select(*found.columns)), k)
 
 
 def _served_share(guess: DataFrame, groups: DataFrame, k: int) -> float:

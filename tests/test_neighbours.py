@@ -45,7 +45,7 @@ def search(table, portfolios, k, method):
 @pytest.mark.parametrize(
     ("portfolios", "k"),
     [
-        pytest.param(varied_portfolios(400, 60, 45), 5, id="wide and varied"),
+        pytest.param(varied_portfolios(400, 150, 45), 5, id="wide and varied"),
         pytest.param(varied_portfolios(400, 5, 3), 50, id="many equal"),
         pytest.param({client: [client] for client in range(30)} | {40: [3, 29]}, 4, id="strangers fill the list"),
         pytest.param({1: [1], 2: [1, 2], 3: [3]}, 50, id="fewer buyers than places"),
