@@ -195,13 +195,14 @@ def _group_by_group(
 def _range_by_range(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
 ) -> DataFrame:
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     within = Window.partitionBy(*by, "_range").orderBy(*order)
     place = F.row_number().over(within)
     # Range bounds come from a sample. Writing the rows fixes them, so that the rows and their summaries agree.
     local = materialize(
-        rows.repartitionByRange(*by, *order)
+        rows.repartitionByRange(n_ranges, *by, *order)
         .withColumn("_range", F.spark_partition_id())
-        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+        .repartitionById(n_ranges, "_range")
         .withColumns(
             {name: measure.local(within) for name, measure in measures.items()}
             | {"_from_start": place, "_from_end": F.count("*").over(all_rows(within)) - place + 1}

@@ -27,20 +27,19 @@ def stream_monthly_volume(spark: SparkSession, data_dir: str, output_dir: str |
     return store.read_table(offers.MONTHLY_VOLUME)
 
 
-def _purchase_stream(book: Book, store: Store) -> DataFrame:
-    parties = backfill(store, "offer_parties", book["offer_parties"].select("offer_id", "role_id", "client_id"))
-    return purchases.arriving_purchases(parties, book["offers"], book["party_roles"])
+def _party_stream(book: Book, store: Store) -> DataFrame:
+    return backfill(store, "offer_parties", book["offer_parties"].select("offer_id", "role_id", "client_id"))
 
 
 def stream_client_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each client's holdings and latest purchase, the inputs to scoring, current as party rows arrive."""
-    store = Store(spark, output_dir)
-    catch_up(purchases.keep_client_states(_purchase_stream(Book.open(spark, data_dir), store), store))
-    return purchases.client_states(store).read().withColumn("portfolio", as_text("portfolio"))
+    book, store = Book.open(spark, data_dir), Store(spark, output_dir)
+    catch_up(purchases.keep_client_states(_party_stream(book, store), book["offers"], book["party_roles"], store))
+    return purchases.client_states(store).read().withColumn("portfolio", as_text("portfolio")).drop("batch_id")
 
 
 def stream_transitions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep product transition counts current, correcting them when a late purchase falls between two known ones."""
-    store = Store(spark, output_dir)
-    catch_up(purchases.keep_transition_counts(_purchase_stream(Book.open(spark, data_dir), store), store))
+    book, store = Book.open(spark, data_dir), Store(spark, output_dir)
+    catch_up(purchases.keep_transition_counts(_party_stream(book, store), book["offers"], book["party_roles"], store))
     return store.read_table(purchases.TRANSITION_COUNTS).drop("batch_id")

@@ -25,10 +25,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state has a key for every purchase, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Folds and trials repeat the same few hundred plans, and the default cache holds the code of only a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so wide rows are better served without whole-stage code.

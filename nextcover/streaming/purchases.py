@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from nextcover.functions.portfolios import collect_portfolio
 from nextcover.operators.ordered import Previous, over_ordered
 from nextcover.operators.purchases import PURCHASE_KEY, PURCHASE_ORDER, holder_rows, policies
-from nextcover.operators.skew import lookup, unbounded
-from nextcover.runtime import checkpoint, empty_like, local_table, materialize
+from nextcover.operators.skew import Lookup, lookup, unbounded
+from nextcover.runtime import checkpoint, local_table, materialize
 from nextcover.sources.keyed_table import KeyedTable
 from nextcover.sources.store import Store
 from nextcover.streaming.files import batch_writer
@@ -17,10 +16,35 @@ TRANSITION_COUNTS = "transition_counts"
 _PAIR = ("from_product_id", "to_product_id")
 
 
-def arriving_purchases(parties: DataFrame, offers: DataFrame, roles: DataFrame) -> DataFrame:
-    """The purchases behind a stream of party rows; one may arrive several times. Policies are worked out once."""
-    issued = materialize(policies(offers).drop("policy_id"))
-    return holder_rows(parties, roles).select(*PURCHASE_KEY).join(issued, "offer_id")
+class PurchaseLedger:
+    """Every purchase that a stream has counted, with the batch that brought it.
+
+    No row is too late, so no purchase may be forgotten. A stored table holds them without using executor memory,
+    and unlike ``dropDuplicates`` lets a batch merge the copies of a row before it shuffles them.
+    """
+
+    def __init__(self, store: Store, name: str, offers: DataFrame):
+        self.issued = materialize(policies(offers).drop("policy_id"))
+        self.table = KeyedTable(store, f"ledgers/{name}", PURCHASE_KEY)
+        columns = "client_id BIGINT, offer_id BIGINT, product_id BIGINT, issue_date DATE, batch_id BIGINT"
+        self.table.create_if_absent(local_table(store.spark, [], columns))
+
+    def admit(self, holders: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Record a batch of policyholder rows. Return the purchases of earlier batches, and the new ones.
+
+        A batch that is repeated after a stop gets the same answer.
+        """
+        known = self.table.read().where(F.col("batch_id") < batch_id).drop("batch_id")
+        named = Lookup.of(holders.select(*PURCHASE_KEY).distinct())
+        repeated = named.attach(known.select(*PURCHASE_KEY), PURCHASE_KEY, "inner")
+        purchases = named.attach(self.issued, ["offer_id"], "inner")
+        arrived = checkpoint(purchases.join(unbounded(repeated), list(PURCHASE_KEY), "left_anti"))
+        self.table.upsert(_stamped(arrived, batch_id))
+        return known, arrived
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 def client_states(store: Store) -> KeyedTable:
@@ -28,33 +52,54 @@ def client_states(store: Store) -> KeyedTable:
     return KeyedTable(store, "client_states", ["client_id"])
 
 
-def keep_client_states(purchases: DataFrame, store: Store) -> DataStreamWriter:
+def keep_client_states(parties: DataFrame, offers: DataFrame, roles: DataFrame, store: Store) -> DataStreamWriter:
     """Keep each buyer's purchase count, first date, last purchase and portfolio current.
 
-    Spark's state holds one key per purchase and one small row per client. Each batch upserts the clients it touched.
+    Each batch merges its new purchases into the rows of the clients that it touches. A row carries the number of the
+    batch that wrote it, so a batch that is repeated after a stop counts once.
     """
-    states = (
-        purchases.dropDuplicates(list(PURCHASE_KEY))
+    table = client_states(store)
+    columns = """client_id BIGINT, n_purchases BIGINT, first_date DATE, last_offer_id BIGINT, last_date DATE,
+        last_product_id BIGINT, portfolio ARRAY<BIGINT>, batch_id BIGINT"""
+    table.create_if_absent(local_table(store.spark, [], columns))
+    ledger = PurchaseLedger(store, table.name, offers)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        current = table.read()
+        if _has_batch(current, batch_id):
+            return
+        _, arrived = ledger.admit(batch, batch_id)
+        touched = lookup(current, arrived.select("client_id").distinct(), ["client_id"], "inner")
+        table.upsert(_stamped(_merged_states(touched.drop("batch_id"), arrived), batch_id))
+
+    return batch_writer(holder_rows(parties, roles), store, table.name, apply)
+
+
+def _has_batch(rows: DataFrame, batch_id: int) -> bool:
+    return not rows.where(F.col("batch_id") >= batch_id).isEmpty()
+
+
+def _merged_states(states: DataFrame, purchases: DataFrame) -> DataFrame:
+    single = purchases.selectExpr(
+        "client_id",
+        "1L AS n_purchases",
+        "issue_date AS first_date",
+        "offer_id AS last_offer_id",
+        "issue_date AS last_date",
+        "product_id AS last_product_id",
+        "array(product_id) AS portfolio",
+    )
+    last = F.struct("last_date", "last_offer_id")
+    return (
+        states.unionByName(single)
         .groupBy("client_id")
         .agg(
-            F.expr("count(*) AS n_purchases"),
-            F.expr("min(issue_date) AS first_date"),
-            F.max(F.struct(*PURCHASE_ORDER, "product_id")).alias("last"),
-            collect_portfolio().alias("portfolio"),
-        )
-        .selectExpr(
-            "client_id",
-            "n_purchases",
-            "first_date",
-            "last.offer_id AS last_offer_id",
-            "last.issue_date AS last_date",
-            "last.product_id AS last_product_id",
-            "portfolio",
+            F.sum("n_purchases").alias("n_purchases"),
+            F.min("first_date").alias("first_date"),
+            *[F.max_by(name, last).alias(name) for name in ("last_offer_id", "last_date", "last_product_id")],
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("portfolio")))).alias("portfolio"),
         )
     )
-    table = client_states(store)
-    table.create_if_absent(empty_like(states))
-    return batch_writer(states, store, table.name, lambda batch, _: table.upsert(batch)).outputMode("update")
 
 
 def _surroundings(known: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -82,34 +127,29 @@ def _pair_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     return steps.dropna().selectExpr("from_product_id", "product_id AS to_product_id", "n_pairs")
 
 
-def keep_transition_counts(purchases: DataFrame, store: Store) -> DataStreamWriter:
+def keep_transition_counts(parties: DataFrame, offers: DataFrame, roles: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the counts and probabilities of consecutive products current in the ``TRANSITION_COUNTS`` table.
 
-    A late purchase takes back the pair that it falls into and adds two new ones. Stored purchases and counts carry
-    the number of the batch that wrote them, so a batch that is repeated after a stop counts once.
+    A late purchase takes back the pair that it falls into and adds two new ones. The counts carry the number of the
+    batch that wrote them, so a batch that is repeated after a stop counts once.
     """
-    seen = KeyedTable(store, "counted_purchases", PURCHASE_KEY)
-    seen.create_if_absent(empty_like(purchases).withColumn("batch_id", F.lit(None).cast("bigint")))
     if store.latest(TRANSITION_COUNTS) is None:
         columns = "from_product_id BIGINT, to_product_id BIGINT, n_pairs BIGINT, prob DOUBLE, batch_id BIGINT"
         store.write_table(TRANSITION_COUNTS, local_table(store.spark, [], columns))
+    ledger = PurchaseLedger(store, TRANSITION_COUNTS, offers)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts = store.read_table(TRANSITION_COUNTS)
-        if not counts.where(F.col("batch_id") >= batch_id).isEmpty():
+        if _has_batch(counts, batch_id):
             return
-        known = seen.read().where(F.col("batch_id") < batch_id).drop("batch_id")
-        arrived = checkpoint(batch.distinct().join(unbounded(known), list(PURCHASE_KEY), "left_anti"))
-        this_batch = F.lit(batch_id).cast("bigint")
-        seen.upsert(arrived.withColumn("batch_id", this_batch))
         updated = (
             counts.select(*_PAIR, "n_pairs")
-            .unionByName(_pair_changes(known, arrived))
+            .unionByName(_pair_changes(*ledger.admit(batch, batch_id)))
             .groupBy(*_PAIR)
             .agg(F.expr("sum(n_pairs) AS n_pairs"))
             .where("n_pairs > 0")
             .withColumn("prob", F.expr("n_pairs / sum(n_pairs) OVER (PARTITION BY from_product_id)"))
         )
-        store.write_table(TRANSITION_COUNTS, updated.withColumn("batch_id", this_batch))
+        store.write_table(TRANSITION_COUNTS, _stamped(updated, batch_id))
 
-    return batch_writer(purchases, store, TRANSITION_COUNTS, apply)
+    return batch_writer(holder_rows(parties, roles), store, TRANSITION_COUNTS, apply)

@@ -10,7 +10,7 @@ from nextcover.plans.streams import jobs
 from nextcover.sources.store import Store
 from nextcover.streaming import offers, purchases
 from nextcover.streaming.files import catch_up, follow_folder
-from tests.books import PURCHASE, day
+from tests.books import day
 from tests.comparing import assert_same_rows, stated, tuples
 
 
@@ -26,20 +26,34 @@ def deliver(spark, table, store, tmp_path):
     return run
 
 
-def test_a_late_purchase_splits_the_pair_that_it_falls_into(deliver, store):
+@pytest.fixture
+def deliver_holders(table, deliver):
+    """Deliver (client, offer) pairs as policyholder rows of five known offers."""
+    known = [(1, 10, day(0)), (2, 20, day(9)), (3, 30, day(9)), (4, 10, day(1)), (7, 100, day(2))]
+    issued = table(known, "offer_id BIGINT, product_id BIGINT, issue_date DATE").selectExpr("*", "offer_id policy_id")
+    roles = table([(1, "Policyholder")], "role_id BIGINT, description STRING")
+
+    def run(keep_current, *holders):
+        rows, columns = [(*holder, 1) for holder in holders], "client_id BIGINT, offer_id BIGINT, role_id BIGINT"
+        deliver(lambda parties, store: keep_current(parties, issued, roles, store), rows, columns)
+
+    return run
+
+
+def test_a_late_purchase_splits_the_pair_that_it_falls_into(deliver_holders, store):
     def counts():
         return sorted(tuples(store.read_table(purchases.TRANSITION_COUNTS).drop("batch_id")))
 
-    deliver(purchases.keep_transition_counts, [(1, 1, 10, day(0)), (1, 3, 30, day(9))], PURCHASE)
+    deliver_holders(purchases.keep_transition_counts, (1, 1), (1, 3))
     assert counts() == [(10, 30, 1, 1.0)]
-    deliver(purchases.keep_transition_counts, [(1, 2, 20, day(9)), (1, 2, 20, day(9)), (1, 3, 30, day(9))], PURCHASE)
+    deliver_holders(purchases.keep_transition_counts, (1, 2), (1, 2), (1, 3), (1, 99))
     assert counts() == [(10, 20, 1, 1.0), (20, 30, 1, 1.0)]
 
 
-def test_client_state_follows_purchase_order_and_not_arrival(deliver, store):
-    deliver(purchases.keep_client_states, [(1, 3, 30, day(9)), (2, 4, 10, day(1))], PURCHASE)
-    deliver(purchases.keep_client_states, [(1, 3, 30, day(9)), (1, 7, 100, day(2))], PURCHASE)
-    assert sorted(tuples(purchases.client_states(store).read())) == [
+def test_client_state_follows_purchase_order_and_not_arrival(deliver_holders, store):
+    deliver_holders(purchases.keep_client_states, (1, 3), (2, 4))
+    deliver_holders(purchases.keep_client_states, (1, 3), (1, 7))
+    assert sorted(tuples(purchases.client_states(store).read().drop("batch_id"))) == [
         (1, 2, day(2), 3, day(9), 30, [30, 100]),
         (2, 1, day(1), 4, day(1), 10, [10]),
     ]
@@ -68,7 +82,7 @@ def test_the_highest_line_wins_and_bad_lines_are_set_aside_once(deliver, table,
         (jobs.stream_offer_upserts, "current_offers/changes"),
         (jobs.stream_monthly_volume, offers.MONTHLY_VOLUME),
         (jobs.stream_client_state, "client_states/changes"),
-        (jobs.stream_transitions, "counted_purchases/changes"),
+        (jobs.stream_transitions, "ledgers/transition_counts/changes"),
         (jobs.stream_transitions, purchases.TRANSITION_COUNTS),
     ],
 )
@@ -82,6 +96,6 @@ def test_a_batch_that_stopped_after_writing_is_not_counted_twice(spark, small_ta
         return stored
 
     monkeypatch.setattr(Store, "write_table", write_then_stop)
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
         job(spark, small_tables, store.root)
     assert_same_rows(job(spark, small_tables, store.root), stated(job.__name__, small_tables))
