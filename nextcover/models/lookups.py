@@ -18,6 +18,9 @@ from nextcover.runtime import in_parallel, materialize
 from nextcover.sources.store import Store
 
 EMBEDDINGS = tuple(f"embedding_{number}" for number in range(1, EMBEDDING_SIZE + 1))
+# Among under a hundred repeat clients, every subset of one fleet's wide portfolio would have 1% support.
+FEATURE_RULES = rules.RuleSettings(min_baskets=5)
+
 Tables = dict[str, DataFrame]
 
 
@@ -73,7 +76,8 @@ def _fit_embeddings(train: TrainingPeriod) -> Tables:
 
 
 def _fit_rules(train: TrainingPeriod) -> Tables:
-    return {"rules": rules.index_rules(rules.association_rules(materialize(portfolios(train.purchases))))}
+    mined = rules.association_rules(materialize(portfolios(train.purchases)), FEATURE_RULES)
+    return {"rules": rules.index_rules(mined)}
 
 
 def _fit_cooccurrence(train: TrainingPeriod) -> Tables:

@@ -68,7 +68,7 @@ def intent_metrics(ranked: DataFrame, query: Sequence[str], by: Sequence[str] =
     """Quality on renewal and on cross-sell queries, and the two tuning objectives; needs ``same_as_current``.
 
     Only queries with a positive count. ``objective`` penalises a ranker that merely repeats the current product,
-    and falls back to NDCG where there are too few cross-sells to judge that.
+    and falls back to NDCG where there are too few cross-sells to tell.
     """
     outcomes = query_outcomes(ranked, [*by, *query], F.expr("bool_or(label = 1 AND same_as_current) AS is_renewal"))
     by_kind = [

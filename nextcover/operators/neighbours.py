@@ -139,7 +139,7 @@ def _guess(groups: DataFrame, k: int, orders: int, reach: int) -> DataFrame:
     signed = groups.selectExpr("*", f"explode(sequence(1, {orders:d})) AS ordering").withColumn(
         "signature", F.expr("sort_array(transform(portfolio, product -> xxhash64(ordering, product)))")
     )
-    ordered = over_ordered(signed, ["ordering"], ["signature", "other.group_id"], spot=CountBefore())
+    ordered = over_ordered(signed, ["ordering"], ["signature", "group_id"], spot=CountBefore())
     placed = materialize(ordered.select("group_id", "bits", "searches", "other", "ordering", "spot"))
     probes = right_size(placed.drop("other"), ["group_id"], rows_per_task=2_000).withColumn(
         "spot", F.expr(f"explode(IF(searches, sequence(spot - {reach:d}, spot + {reach:d}), array(spot)))")

@@ -22,12 +22,14 @@ class RuleSettings:
     """Thresholds of rule mining. They are compared as exact fractions, so 7 baskets of 700 reach 0.01.
 
     A product in more than ``max_item_support`` of the baskets would appear in nearly every rule and is left out.
+    ``min_baskets`` is a floor under the support for books so small that a single basket would reach it.
     """
 
     min_support: float = 0.01
     max_item_support: float = 0.5
     min_confidence: float = 0.1
     min_lift: float = 0.0
+    min_baskets: int = 1
 
 
 STRONG_RULES = RuleSettings(
@@ -55,7 +57,7 @@ def frequent_itemsets(portfolios: DataFrame, settings: RuleSettings = RuleSettin
     if len(kept) < 2:
         return portfolios.limit(0).selectExpr("portfolio AS itemset", "0L AS n_baskets", "0L AS n_all")
     # FP-growth rounds support times baskets up in floating point; aiming between two counts makes that exact.
-    min_baskets = max(1, math.ceil(_exact(settings.min_support) * n_all))
+    min_baskets = max(settings.min_baskets, math.ceil(_exact(settings.min_support) * n_all))
     baskets = portfolios.select(F.array_intersect("portfolio", id_array(kept)).alias("items"))
     mined = FPGrowth(minSupport=(min_baskets - 0.5) / n_all).fit(baskets).freqItemsets
     return mined.selectExpr("sort_array(items) AS itemset", "freq AS n_baskets", f"{n_all}L AS n_all")

@@ -55,16 +55,18 @@ def _measure_columns(tables: Mapping[str, DataFrame], specs: DataFrame) -> DataF
     """One row per present or declared column, with all that the rules look at."""
     declared = specs.where(F.col("table_name").isin(*tables)).withColumn("is_declared", F.lit(True))
     types = column_layout(tables).join(declared, _COLUMN, "left").select("column_no", "kind", "declared_type")
-    counts = lookup(materialize(value_counts(tables)), types, ["column_no"], "inner").withColumn(
-        "value", F.expr("IF(kind = 'number', try_cast(text AS DOUBLE), NULL)")
+    counts = materialize(
+        lookup(value_counts(tables), types, ["column_no"], "inner")
+        .withColumn("value", F.expr("IF(kind = 'number', try_cast(text AS DOUBLE), NULL)"))
+        .select("column_no", "n", "value", _breaks_type().alias("is_wrong"))
     )
     profile = column_profile(
         tables,
         counts,
-        F.sum(F.when(_breaks_type(), F.col("n"))).alias("n_wrong"),
+        F.expr("sum(n) FILTER (WHERE is_wrong) AS n_wrong"),
         F.expr("sum(n) FILTER (WHERE abs(value) = DOUBLE('inf')) AS n_infinite"),
     )
-    outliers = count_outliers(materialize(counts.select("column_no", "value", "n").dropna()), ["column_no"])
+    outliers = count_outliers(counts.select("column_no", "value", "n").dropna(), ["column_no"])
     return (
         profile.join(outliers.select("column_no", "n_outliers"), "column_no", "left")
         .join(declared, _COLUMN, "full")

@@ -6,7 +6,8 @@ WITH baskets AS (
     WHERE period = 'all' OR issue_date < DATE '2025-07-01'
     GROUP BY period, client_id
 ), counted AS (
-    SELECT period, n_all, [basket[i + 1] FOR i IN range(len(basket)) IF (mask >> i) & 1 = 1] AS items, count(*) AS n_baskets
+    SELECT period, n_all, [basket[i + 1] FOR i IN range(len(basket)) IF (mask >> i) & 1 = 1] AS items,
+           count(*) AS n_baskets
     FROM (SELECT *, unnest(range(1, 1::BIGINT << len(basket))) AS mask FROM baskets)
     GROUP BY ALL
 )

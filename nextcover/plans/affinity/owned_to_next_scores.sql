@@ -1,6 +1,7 @@
 -- uses: purchases, products, anchor_holdings
 WITH train AS (
-    SELECT client_id, product_id, place < count(*) OVER client AS is_held, arg_max(product_id, place) OVER client AS next_id
+    SELECT client_id, product_id, place < count(*) OVER client AS is_held,
+           arg_max(product_id, place) OVER client AS next_id
     FROM purchases
     WHERE issue_date < DATE '2025-07-01'
     WINDOW client AS (PARTITION BY client_id)

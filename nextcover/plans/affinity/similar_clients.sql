@@ -1,5 +1,6 @@
 -- uses: portfolios
-SELECT client_id, row_number() OVER (PARTITION BY client_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS rank,
+SELECT client_id,
+       row_number() OVER (PARTITION BY client_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INT AS rank,
        neighbour_id, similarity
 FROM (
     SELECT a.client_id, b.client_id AS neighbour_id,

@@ -12,15 +12,21 @@ scored AS (
     SELECT scorer, [if(best <= k, 1, 0)::DOUBLE FOR k IN [1, 3, 5]] AS hit
     FROM (
         SELECT scorer, min(rank) FILTER (label = 1) AS best
-        FROM (SELECT *, row_number() OVER (PARTITION BY scorer, query_id ORDER BY score DESC NULLS LAST, candidate_id) AS rank
-              FROM scored)
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY scorer, query_id ORDER BY score DESC NULLS LAST, candidate_id)
+                AS rank
+            FROM scored
+        )
         GROUP BY scorer, query_id
     )
     UNION ALL
-    SELECT 'random', [1 - list_product([greatest(negatives - i, 0) / (n - i) FOR i IN range(least(k, n))]) FOR k IN [1, 3, 5]]
+    SELECT 'random', [1 - list_product([greatest(negatives - i, 0) / (n - i) FOR i IN range(least(k, n))])
+        FOR k IN [1, 3, 5]]
     FROM (SELECT count(*) AS n, count(*) FILTER (label = 0) AS negatives FROM holdout GROUP BY query_id)
 ), rates AS (
-    SELECT scorer, count(*) AS n_queries, avg(hit[1]) AS hr1, avg(hit[2]) AS hr3, avg(hit[3]) AS hr5 FROM hits GROUP BY scorer
+    SELECT scorer, count(*) AS n_queries, avg(hit[1]) AS hr1, avg(hit[2]) AS hr3, avg(hit[3]) AS hr5
+    FROM hits
+    GROUP BY scorer
 )
 SELECT rates.*, rates.hr3 / nullif(baseline.hr3, 0) AS lift, (rates.hr3 - baseline.hr3) * rates.n_queries AS extra_hits
 FROM rates, rates AS baseline

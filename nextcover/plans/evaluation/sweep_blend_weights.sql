@@ -3,7 +3,8 @@ WITH ranked AS (
     SELECT fold, model_percent, query_id, label,
            row_number() OVER (
                PARTITION BY model_percent, query_id
-               ORDER BY round((model_percent * norm_a + (100 - model_percent) * norm_transition) / 100, 9) DESC, candidate_id
+               ORDER BY round((model_percent * norm_a + (100 - model_percent) * norm_transition) / 100, 9) DESC,
+               candidate_id
            ) AS rank
     FROM scores, unnest([30, 50, 70, 90]) AS grid (model_percent)
 ), measured AS (

@@ -5,8 +5,8 @@ SELECT this.client_id, this.offer_id, this.place_in_day, other.product_id AS can
        other.place = this.place + 1 AS is_next,
        other.issue_date = this.issue_date AS is_same_day,
        is_same_day AND other.place > this.place AS is_later_today,
-       coalesce(other.issue_date = min(other.issue_date) FILTER (other.issue_date > this.issue_date) OVER purchase, false)
-           AS is_next_date,
+       min(other.issue_date) FILTER (other.issue_date > this.issue_date) OVER purchase AS next_date,
+       coalesce(other.issue_date = next_date, false) AS is_next_date,
        bool_or(is_same_day) OVER purchase AS has_same_day,
        bool_or(is_later_today) OVER purchase AS has_later_today
 FROM purchases AS this JOIN purchases AS other ON other.client_id = this.client_id AND other.place <> this.place

@@ -2,7 +2,8 @@
 WITH placed AS (
     SELECT client_id, offer_id, place - 1 AS n_before,
            row_number() OVER same_product - 1 AS n_same_before,
-           count(DISTINCT product_id) OVER (history ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS n_products_before,
+           count(DISTINCT product_id) OVER (history ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS n_products_before,
            (issue_date - lag(issue_date) OVER history)::INT AS days_since_last,
            (issue_date - lag(issue_date) OVER same_product)::INT AS gap
     FROM purchases

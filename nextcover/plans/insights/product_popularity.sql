@@ -11,5 +11,6 @@ WITH located AS (
                AS global_share
     FROM (SELECT DISTINCT municipality FROM located WHERE municipality IS NOT NULL) AS regions, products
 )
-SELECT municipality, product_id, n_train, global_share, if(n_train = 0, global_share, n_train / in_region) AS regional_share
+SELECT municipality, product_id, n_train, global_share,
+       if(n_train = 0, global_share, n_train / in_region) AS regional_share
 FROM counted

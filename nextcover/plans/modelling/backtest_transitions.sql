@@ -14,7 +14,8 @@ WITH ranked AS (
 )
 SELECT fold, cutoff, is_holdout, count(best) AS n_queries,
        avg((best <= 1)::INT) AS hr1, avg((best <= 3)::INT) AS hr3, avg((best <= 5)::INT) AS hr5,
-       avg((best <= 3)::INT / best) AS mrr3, avg((best <= 5)::INT / best) AS mrr5, avg(ndcg3) AS ndcg3, avg(ndcg5) AS ndcg5
+       avg((best <= 3)::INT / best) AS mrr3, avg((best <= 5)::INT / best) AS mrr5, avg(ndcg3) AS ndcg3,
+       avg(ndcg5) AS ndcg5
 FROM temporal_folds LEFT JOIN queries USING (fold)
 WHERE fold IS NOT NULL
 GROUP BY fold, cutoff, is_holdout

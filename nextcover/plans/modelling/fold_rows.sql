@@ -12,7 +12,8 @@ WITH folds AS (
 ), train AS (
     SELECT * FROM kept WHERE split = 'train'
 ), queries AS (
-    SELECT fold, client_id, split, min(offer_id) AS offer_id, min(place) AS place, arg_min(product_id, place) AS current_id,
+    SELECT fold, client_id, split, min(offer_id) AS offer_id, min(place) AS place,
+           arg_min(product_id, place) AS current_id,
            coalesce(list(product_id) FILTER (place_in_day > 1),
                     lead(list(product_id)) OVER (PARTITION BY fold, client_id, split ORDER BY issue_date)) AS positives
     FROM kept

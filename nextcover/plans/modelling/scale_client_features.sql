@@ -14,6 +14,9 @@ WITH measures AS (
     SELECT split, client_id, feature, coalesce(if(feature LIKE 'mean%' AND measure > cap, cap, measure), 0) AS value
     FROM limited
 ), fitted AS (
-    SELECT feature, avg(value) AS mean, stddev_pop(value) AS deviation FROM capped WHERE split = 'train' GROUP BY feature
+    SELECT feature, avg(value) AS mean, stddev_pop(value) AS deviation
+    FROM capped
+    WHERE split = 'train'
+    GROUP BY feature
 )
 SELECT capped.*, (value - mean) / if(deviation = 0, 1, deviation) AS z_score FROM capped JOIN fitted USING (feature)

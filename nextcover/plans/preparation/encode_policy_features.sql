@@ -11,6 +11,7 @@ SELECT offer_id, policy_id,
        (DATE '2026-01-01' - issue_date)::INT AS days_old,
        days_old / 365.25 AS years_old,
        (valid_to - valid_from)::INT AS contract_days,
-       year(issue_date)::INT AS issue_year, quarter(issue_date)::INT AS issue_quarter, month(issue_date)::INT AS issue_month,
+       year(issue_date)::INT AS issue_year, quarter(issue_date)::INT AS issue_quarter,
+       month(issue_date)::INT AS issue_month,
        round(sin(2 * pi() * issue_month / 12), 6) AS month_sin, round(cos(2 * pi() * issue_month / 12), 6) AS month_cos
 FROM policies

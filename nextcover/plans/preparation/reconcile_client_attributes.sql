@@ -2,7 +2,8 @@
 WITH sources AS (
     SELECT client_id, master, party,
            coalesce(replace(party.passport_no, ' ', '') <> '', false) AS is_foreign,
-           coalesce(master.owner_type, CASE WHEN party.owner_type IN ('1', '2') THEN party.owner_type::INT END) AS owner,
+           coalesce(master.owner_type, CASE WHEN party.owner_type IN ('1', '2') THEN party.owner_type::INT END)
+               AS owner,
            CASE WHEN owner = 1 AND NOT is_foreign AND regexp_full_match(master.national_id, '[0-9]{13}')
                 THEN master.national_id END AS id,
            coalesce((id[10:12]::INT < 500)::INT, master.gender, party.gender) AS gender_code,

@@ -11,7 +11,8 @@ WITH sides AS (
             FOR tenths IN [step * (all_expected - 1) FOR step IN range(11)]] AS edges
     FROM sides
 ), bins AS (
-    SELECT column_name, bin::INT AS bin, edges[bin] AS lower_edge, edges[bin + 1] AS upper_edge, all_expected, all_actual
+    SELECT column_name, bin::INT AS bin, edges[bin] AS lower_edge, edges[bin + 1] AS upper_edge, all_expected,
+           all_actual
     FROM edges, range(1, 11) AS numbers (bin)
 ), counted AS (
     SELECT bins.*, count(*) FILTER (NOT is_after) AS n_expected, count(*) FILTER (is_after) AS n_actual

@@ -9,6 +9,8 @@ WITH rules AS (
     FROM purchases, rules, unnest(['client', 'product']) AS entities (entity)
     GROUP BY ALL
 )
-SELECT *, CASE WHEN n_train > 0 AND n_val > 0 THEN 'both' WHEN n_train > 0 THEN 'train_only' ELSE 'val_only' END AS presence,
+SELECT *,
+       CASE WHEN n_train > 0 AND n_val > 0 THEN 'both' WHEN n_train > 0 THEN 'train_only'
+            ELSE 'val_only' END AS presence,
        n_val / nullif(sum(n_val) OVER (PARTITION BY split_rule, entity), 0) AS val_share
 FROM counted

@@ -1,4 +1,7 @@
-"""Client holdings and transition counts, from a stream of party rows."""
+"""Client holdings and transition counts, from a stream of party rows.
+
+The offers and roles are read when a stream starts. A party row whose offer is not a policy by then is not counted.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

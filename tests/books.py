@@ -151,7 +151,7 @@ def awkward_tables() -> Tables:
 def planted_tables(n_clients: int = 2000) -> Tables:
     """A book with something to learn.
 
-    Clients with gender code 1 move round the products 1 to 4, the others round 5 to 8, four times out of five.
+    Clients with gender code 1 cycle through the products 1 to 4, the others 5 to 8, four times out of five.
     Otherwise they buy any of the eight.
     """
     dice = random.Random(11)

@@ -20,6 +20,7 @@ from nextcover.operators.ordered import (
     SumBefore,
     over_ordered,
 )
+from nextcover.plans.features.jobs import sequence_features
 from tests.comparing import assert_same_rows, tuples
 
 
@@ -68,6 +69,16 @@ def test_no_task_gets_most_of_a_hot_group(spark, as_if_huge):
         assert max(per_task.values()) < 1400
 
 
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward_book, as_if_huge):
+    result = sequence_features(spark, awkward_book)
+    before = result.toArrow()
+    executor = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs().keySet():
+        executor.blockManager().removeRdd(rdd_id)
+    assert_same_rows(result, before)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(table, as_if_huge, how):
     keys = [1] * 100 + [2] * 50 + [None] * 40 + [3, 4]

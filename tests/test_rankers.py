@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nextcover.models import dataset, tuning
 from nextcover.models.backtest import Recipe
-from nextcover.models.lookups import Lookups
+from nextcover.models.lookups import Lookups, TrainingPeriod
 from nextcover.models.ranker import Fusion, RankerBundle, RankerSettings, rebalanced_rows
 from nextcover.operators.folds import Fold, FoldSettings
 from nextcover.operators.metrics import ranking_metrics
@@ -19,12 +19,13 @@ from nextcover.plans.recommendation.jobs import score_clients
 from nextcover.settings import TRAIN_CUTOFF
 from nextcover.sources.store import Store
 from tests import books
-from tests.comparing import assert_ranked, assert_same_rows, stated
+from tests.comparing import assert_ranked, assert_same_rows, stated, tuples
 
 KEY = ["client_id", "offer_id", "candidate_id"]
 QUICK = Recipe(
     ("client", "transitions", "popularity"), RankerSettings(boosting_rounds=3, forest_trees=5, forest_depth=5)
 )
+STORED_DATASET = f"ranking_dataset/fold_{TRAIN_CUTOFF}"
 THREE_FOLDS = FoldSettings(min_train_months=12)
 
 
@@ -41,7 +42,7 @@ def history(spark, planted_book):
 @pytest.fixture(scope="module")
 def stored_rows(spark, planted_book, outputs):
     jobs.build_ranking_dataset(spark, planted_book, outputs.root, families=tuple(dataset.FAMILIES))
-    return outputs.read_table("ranking_dataset/fold_1")
+    return outputs.read_table(STORED_DATASET)
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,7 @@ def ranked(spark, planted_book, outputs):
 def test_the_stored_rows_carry_exactly_the_chosen_families(spark, planted_book, stored_rows, store):
     assert set(dataset.feature_names(dataset.FAMILIES)) <= set(stored_rows.columns)
     jobs.build_ranking_dataset(spark, planted_book, store.root, families=["seasonal"])
-    extra = set(store.read_table("ranking_dataset/fold_1").columns) - set(dataset.CORE_COLUMNS)
+    extra = set(store.read_table(STORED_DATASET).columns) - set(dataset.CORE_COLUMNS)
     assert extra == {*dataset.CONTEXT_COLUMNS, "product_id", *dataset.FAMILIES["seasonal"]}
     with pytest.raises(ValueError, match="horoscope"):
         dataset.feature_names(["horoscope"])
@@ -119,6 +120,14 @@ def test_lookups_can_be_kept_away_from_the_training_labels(history):
     assert queries.agg(F.min("issue_date")).first()[0] == fold.lookups_until
 
 
+def test_one_wide_portfolio_in_a_small_book_makes_no_rules(table):
+    owned = {0: range(40)} | dict.fromkeys(range(1, 7), (1, 2)) | dict.fromkeys(range(7, 20), (50,))
+    rows = [(client, 100 * client + product, product, books.day(0)) for client in owned for product in owned[client]]
+    purchases = table(rows, books.PURCHASE).withColumn("previous_product_id", F.lit(None).cast("bigint"))
+    fitted = Lookups.fit(TrainingPeriod(purchases, purchases.select("client_id"), TRAIN_CUTOFF), ["rules"])
+    assert sorted(tuples(fitted.tables["rules"].table.select("antecedent", "consequent"))) == [([1], [2]), ([2], [1])]
+
+
 def test_fusion_weights_are_scaled_to_sum_to_one(table):
     rows = table(
         [(1, 1, 7, 0.9, 0.1), (1, 1, 8, 0.1, 0.9)], "client_id INT, offer_id INT, candidate_id INT, a DOUBLE, b DOUBLE"
