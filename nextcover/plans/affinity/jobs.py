@@ -107,6 +107,6 @@ def similar_clients(spark: SparkSession, data_dir: str, *, k: int = neighbours.N
 
 
 def approx_similar_clients(spark: SparkSession, data_dir: str, *, k: int = neighbours.NEIGHBOURS) -> DataFrame:
-    """Find about the most similar buyers for everyone, in time linear in the number of distinct portfolios."""
+    """Find about the most similar buyers for everyone, where portfolios are too varied for the exact search."""
     owners = Book.open(spark, data_dir).portfolios()
     return neighbours.similar_clients(owners, neighbours.approx_nearest_clients(owners, k), k)

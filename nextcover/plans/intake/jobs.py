@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from nextcover.operators.profiling import control_totals
 from nextcover.plans.book import Book
-from nextcover.plans.intake.run import export_sources, land_sources, run_intake
+from nextcover.plans.intake.run import export_sources, in_stage, land_sources, run_intake
 from nextcover.runtime import in_parallel, local_table, materialize
 from nextcover.settings import AS_OF
 from nextcover.sources import client_feed, offer_feed
@@ -32,7 +32,9 @@ def ingest_validate_transform(
     which in either case supplies ``column_specs``.
     """
     book, store = Book.open(spark, data_dir), Store(spark, output_dir)
-    return run_intake(source_dir or export_sources(book.raw_tables(), store), book["column_specs"], store, as_of)
+    with in_stage("ingest"):
+        exports, specs = source_dir or export_sources(book.raw_tables(), store), book["column_specs"]
+    return run_intake(exports, specs, store, as_of)
 
 
 def ingest_raw_tables(
