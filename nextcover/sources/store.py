@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextcover.runtime import hadoop_path, materialize, new_run_dir
+from nextcover.runtime import hadoop_path, in_parallel, materialize, new_run_dir
 from nextcover.sources.csv_files import write_csv
 
 _VERSION = re.compile(r"v([0-9]{6,})")
@@ -67,6 +67,19 @@ class Store:
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         return stored.select(*rows.columns) if partition_by else stored
 
+    def write_in_parts(self, name: str, rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+        """Like :meth:`write_table` partitioned by a column that has only the given ``values``.
+
+        One filtered write per value spares the sort of a partitioned write, which dominates for many wide rows.
+        """
+        with self.new_version(name) as folder:
+
+            def write(value: str) -> None:
+                rows.where(F.col(column) == value).drop(column).write.parquet(f"{folder}/{column}={value}")
+
+            in_parallel(self.spark, write, values)
+        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
     def read_table(self, name: str) -> DataFrame:
         """The current version of a Parquet table."""
         return self.spark.read.parquet(self.current(name))
