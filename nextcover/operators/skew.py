@@ -14,6 +14,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from nextcover.runtime import checkpoint
 
@@ -24,6 +25,7 @@ _DEFAULTS = {HOT_KEY_ROWS: 50_000, BROADCAST_ROWS: 200_000}
 # Only the heaviest keys are spread. Any other key has less than one part in this many of the rows.
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
+BYTES_PER_ENTRY = 64
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -77,17 +79,34 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     return dealt.drop("_parts").join(unbounded(copied.drop("_parts")), [*on, "_salt"], how).drop("_salt")
 
 
+def _extent(value: Column, kind: DataType) -> Column:
+    """How many entries a value holds, with every ``BYTES_PER_ENTRY`` bytes of text or binary data counted as one."""
+    match kind:
+        case StringType() | BinaryType():
+            extent = F.floor(F.octet_length(value) / BYTES_PER_ENTRY)
+        case StructType():
+            extent = sum((_extent(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case ArrayType():
+            start = F.cardinality(value).cast("long")
+            extent = F.aggregate(value, start, lambda total, entry: total + _extent(entry, kind.elementType))
+        case MapType():
+            keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+            extent = F.greatest(_extent(F.map_keys(value), keys), _extent(F.map_values(value), values))
+        case _:
+            return F.lit(0)
+    return F.coalesce(extent, F.lit(0))
+
+
 class Lookup:
     """A narrow, stored table that is measured once and then joined as often as needed.
 
-    Its ``size`` counts the rows and, beyond those, the entries of any arrays and maps in them.
+    Its ``size`` counts the rows and, beyond those, the entries of any arrays and maps and the length of any text.
     """
 
     def __init__(self, table: DataFrame):
-        collections = [name for name, kind in table.dtypes if kind.startswith(("array", "map"))]
-        entries = [f"coalesce(sum(cardinality(`{name}`)), 0)" for name in collections]
+        extents = [_extent(F.col(f"`{field.name}`"), field.dataType) for field in table.schema]
         self.table = table
-        self.size = table.selectExpr(" + ".join(["count(*)", *entries])).collect()[0][0]
+        self.size = table.agg(F.sum(sum(extents, F.lit(1)))).collect()[0][0] or 0
 
     @classmethod
     def of(cls, plan: DataFrame) -> Self:

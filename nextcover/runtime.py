@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import Any, TypeVar
 
@@ -75,15 +76,38 @@ def _scratch_dir(parent: str, application: str) -> str:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in this application's scratch folder."""
+    return f"{_scratch_dir(shared_dir(spark), spark.sparkContext.applicationId)}/{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor.
 
     Unlike a cache this cuts the lineage, and later steps read only the columns and row groups that they need.
     """
-    spark = rows.sparkSession
-    folder = f"{_scratch_dir(shared_dir(spark), spark.sparkContext.applicationId)}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a :func:`materialize` whose tables are removed when the block ends. No result may still read them."""
+    folders = []
+
+    def stage(rows: DataFrame) -> DataFrame:
+        folders.append(folder := scratch_path(rows.sparkSession))
+        return _written(rows, folder)
+
+    try:
+        yield stage
+    finally:
+        for files, path in map(hadoop_path, folders):
+            files.delete(path, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
