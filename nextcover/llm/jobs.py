@@ -14,12 +14,14 @@ from nextcover.llm.sentence_pieces import decode_pieces, encode_pieces
 from nextcover.llm.simhash import group_near_duplicates
 from nextcover.llm.substrings import remove_repeats
 from nextcover.llm.top_k import quantize, top_k_inner_products
+from nextcover.llm.toxicity import fit_toxicity
 from nextcover.llm.url_filters import filter_urls, pattern_rules, site_rules
 from nextcover.runtime import local_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 QUERY_EVERY = 50
+TOXIC_FROM = 0.3
 
 # Verdict, host and path of the sites that are decided by hand.
 SITE_RULES = [
@@ -87,6 +89,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("page_id", "host", "path", rule, "verdict", pattern)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A quarter of the documents is ``held_out``: neither its labels nor its texts are learned.
+
+    The other labels give the confirmed toxic examples, and their share is the class prior.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), F.expr("crc32(string(doc_id)) % 4 = 2")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    prior = labels.selectExpr("coalesce(avg(int(toxic = 1)), 0)").first()[0]
+    scored = fit_toxicity(labels.where("toxic = 1"), docs.where(~held_out), prior).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
     return remove_duplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
