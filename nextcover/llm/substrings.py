@@ -61,7 +61,8 @@ def _find_repeats(texts: DataFrame, min_words: int) -> DataFrame:
     extend_again = per_row(lambda text, *seeded: _extend(text.split(), *seeded, min_words), _SPANS)
     with workspace(texts.sparkSession) as stage:
         seeds = _seeds(stage(texts.select("doc", winnow("text").alias("anchors"))), stage)
-        involved = stage(texts.dropDuplicates(["doc"]).join(unbounded(seeds.select("doc").distinct()), "doc"))
+        ends = seeds.selectExpr("explode(array(doc, source)) AS doc")
+        involved = stage(texts.dropDuplicates(["doc"]).join(unbounded(ends.distinct()), "doc"))
         seeded = _with_sources(involved, seeds, min_words - width, min_words, stage)
         first = stage(seeded.select("doc", extend("text", "seeds", "blocks").alias("found")).select("doc", "found.*"))
         seeded = _with_sources(involved, _seeds(first, stage), 0, min_words, stage)
