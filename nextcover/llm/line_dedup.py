@@ -6,8 +6,9 @@ bucket's leader, which unites such a family. After that only pairs that are stil
 anything, and those are all verified, tile by tile.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from xxhash import xxh3_128_digest
 
 from nextcover.llm.components import connected_components
 from nextcover.llm.frames import Stage, annotate, document_key, utf8, workspace
-from nextcover.llm.minhash import Banding, shared_buckets
+from nextcover.llm.minhash import ENTRIES_PER_SHARD, PACKED_ENTRIES, Banding, pack_entries, shared_buckets
 from nextcover.llm.workers import bounded_slices, per_batch, ship_library
 from nextcover.operators.skew import Lookup, unbounded
 from nextcover.runtime import materialize
@@ -25,7 +26,8 @@ from nextcover.runtime import materialize
 TILE_BYTES = 256 << 10
 """The size of one side of a tile, with each line counted as a kilobyte more than it has."""
 
-_OCCURRENCES = "doc struct<id: long, digest: long>, start int, length int, digest binary, keys binary"
+_OCCURRENCES = "doc struct<id: long, digest: long>, start int, length int, line long, proof long"
+_DIGEST = ("line", "proof")
 
 
 def remove_duplicate_lines(
@@ -70,41 +72,55 @@ def _find_removals(texts: DataFrame, banding: Banding, tile_bytes: int) -> DataF
     """The ``cuts`` of each ``doc`` that loses lines."""
     ship_library()
     with workspace(texts.sparkSession) as stage:
-        signed = texts.mapInArrow(partial(_sign_lines, banding=banding), _OCCURRENCES)
-        occurrences = stage(signed.selectExpr("struct(doc, start, length) AS place", "digest", "keys"))
-        merged = occurrences.groupBy("digest").agg(
-            F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")
-        )
-        lines = stage(merged.withColumn("line", F.monotonically_increasing_id()))
-        members = stage(shared_buckets(lines, banding.bands))
-        candidates = stage(_with_content(texts, lines.join(unbounded(members.select("line").distinct()), "line")))
+        listed = texts.mapInArrow(_list_lines, _OCCURRENCES)
+        occurrences = stage(listed.selectExpr(*_DIGEST, "struct(doc, start, length) AS place"))
+        merged = occurrences.groupBy(*_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+        lines = stage(merged)
+        repeated = Lookup(lines.where("copies > 1").drop("copies"))
+        exact = repeated.attach(occurrences, _DIGEST, "inner").where("place != first").select("place.*")
+
+        shards = max(1, ceil(lines.count() * banding.bands / ENTRIES_PER_SHARD))
+        packed = texts.select("text").mapInArrow(partial(_band_lines, banding=banding, shards=shards), PACKED_ENTRIES)
+        members = stage(shared_buckets(packed))
+        firsts = lines.join(unbounded(members.select("line").distinct()), "line").groupBy("line")
+        candidates = stage(_with_content(texts, firsts.agg(F.min("first").alias("first"))))
         components = _components(members, candidates.drop("first"), banding, tile_bytes, stage)
         linked = candidates.select("line", "first").join(unbounded(components), "line")
         winners = stage(linked.groupBy("component").agg(F.min("first").alias("winner")))
         near = Lookup(winners).attach(linked, ["component"]).where("first != winner").select("first.*")
-        repeated = Lookup(lines.where("copies > 1").select("digest", "first"))
-        exact = repeated.attach(occurrences.drop("keys"), ["digest"], "inner").where("place != first").select("place.*")
+
         cuts = F.expr("sort_array(collect_set(struct(start, length))) AS cuts")
         return materialize(exact.unionByName(near).groupBy("doc").agg(cuts))
 
 
-def _sign_lines(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[pa.RecordBatch]:
-    """One row for each line that is not blank, with its byte range, a 128-bit digest and its packed band keys."""
+def _lines(texts: pa.Array) -> Iterator[tuple[int, int, bytes]]:
+    """Each line that is not blank, after its text's row and the byte at which it starts."""
+    for row, text in enumerate(texts.to_pylist()):
+        start = 0
+        for line in text.split(b"\n"):
+            if line and not line.isspace():
+                yield row, start, line
+            start += len(line) + 1
+
+
+def _digests(lines: Iterable[bytes]) -> np.ndarray:
+    """The two halves of the lines' 128-bit hashes. The first alone names a ``line`` in the search for alike ones."""
+    return np.frombuffer(b"".join(map(xxh3_128_digest, lines)), np.int64).reshape(-1, 2).T
+
+
+def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs, texts in (columns for batch in batches for columns in bounded_slices(*batch.columns)):
-        places, lines = [], []
-        for row, text in enumerate(texts.to_pylist()):
-            start = 0
-            for line in text.split(b"\n"):
-                if line and not line.isspace():
-                    places.append((row, start, len(line)))
-                    lines.append(line)
-                start += len(line) + 1
-        if lines:
-            rows, starts, lengths = np.array(places, np.int32).T
+        if found := list(_lines(texts)):
+            rows, starts, lines = zip(*found, strict=True)
+            ranges = np.array([starts, list(map(len, lines))], np.int32)
+            yield pa.record_batch([docs.take(list(rows)), *ranges, *_digests(lines)], ["doc", "start", "length", *_DIGEST])
+
+
+def _band_lines(batches: Iterator[pa.RecordBatch], banding: Banding, shards: int) -> Iterator[pa.RecordBatch]:
+    for (texts,) in (columns for batch in batches for columns in bounded_slices(*batch.columns)):
+        if lines := dict.fromkeys(line for _, _, line in _lines(texts)):
             keys = banding.band_keys([line.decode(errors="replace") for line in lines])
-            packed = pa.Array.from_buffers(pa.binary(keys.strides[0]), len(lines), [None, pa.py_buffer(keys)])
-            columns = [docs.take(rows), starts, lengths, list(map(xxh3_128_digest, lines)), packed.cast(pa.binary())]
-            yield pa.record_batch(columns, names=["doc", "start", "length", "digest", "keys"])
+            yield pack_entries(keys, _digests(lines)[0], shards)
 
 
 def _with_content(texts: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """MinHash bands of character shingles, and finding the band buckets that several lines share."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from math import ceil, log
@@ -10,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from nextcover.llm.workers import ship_library
-
-ENTRIES_PER_SHARD = 500_000
+PACKED_ENTRIES = "shard long, entries binary"
+ENTRIES_PER_SHARD = 250_000
 
 _CHARACTERS_AT_ONCE = 1 << 16
 
@@ -93,43 +91,36 @@ class Banding:
         return hashes[is_whole], np.append(0, ends[:-1]) - (size - 1) * np.arange(len(lines))
 
 
-def shared_buckets(lines: DataFrame, bands: int, entries_per_shard: int = ENTRIES_PER_SHARD) -> DataFrame:
-    """The ``bucket`` and ``line`` of each band key that is not alone, from stored rows of ``line`` and packed ``keys``.
+def pack_entries(keys: np.ndarray, lines: np.ndarray, shards: int) -> pa.RecordBatch:
+    """The band keys of some distinct lines as rows of ``PACKED_ENTRIES``, one for each shard of the keys.
 
-    Nearly all keys are alone, so they are shuffled as packed arrays, one per batch and shard of the keys, and become
-    rows only if they are shared. No batch sends more than three entries of one key to that key's shard.
+    Nearly all keys are alone in their bucket, so they are shuffled as packed arrays and become rows only if shared.
+    No batch sends more than three entries of one key to that key's shard.
     """
-    ship_library()
-    shards = max(1, ceil(lines.count() * bands / entries_per_shard))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.frombuffer(b"".join(batch["keys"].to_numpy(zero_copy_only=False)), np.int64)
-            yield _sharded(keys, np.repeat(batch["line"].to_numpy(), bands), shards)
-
-    dealt = lines.select("line", "keys").mapInArrow(deal, "shard long, entries binary")
-    return dealt.groupBy("shard").applyInArrow(_repeated_entries, "bucket long, line long")
-
-
-def _sharded(keys: np.ndarray, lines: np.ndarray, shards: int) -> pa.RecordBatch:
-    order = np.argsort(keys)
-    keys, lines = keys[order], lines[order]
+    order = np.argsort(keys.view(np.int64), axis=None)
+    keys, lines = keys.view(np.int64).ravel()[order], lines[order // keys.shape[1]]
     shard = ((keys >> 32) + (1 << 31)) * shards >> 32
     # Of four or more equal keys two are enough to show that the key is shared. The others show it to each other.
     crowded = np.flatnonzero(keys[3:] == keys[:-3])
     surplus = np.union1d(crowded + 2, crowded + 3)
-    shard[surplus] = (shard[surplus] + xxh3_64_intdigest(lines[:1].tobytes()) % shards) % shards
+    shard[surplus] = (shard[surplus] + xxh3_64_intdigest(lines[surplus].tobytes()) % shards) % shards
     order = np.argsort(shard, kind="stable")
     entries, shard = np.stack([keys[order], lines[order]], axis=1), shard[order]
     cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
-    bounds = (cuts * entries.strides[0]).astype(np.int32)
+    bounds = (cuts * 2 * entries.itemsize).astype(np.int32)
     packed = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(entries)])
     return pa.record_batch({"shard": shard[cuts[:-1]], "entries": packed})
 
 
-def _repeated_entries(shard: pa.Table) -> pa.Table:
-    keys, lines = np.frombuffer(b"".join(shard["entries"].to_pylist()), np.int64).reshape(-1, 2).T
-    order = np.argsort(keys)
-    repeats = np.flatnonzero(np.diff(keys[order]) == 0)
-    shared = order[np.union1d(repeats, repeats + 1)]
+def shared_buckets(packed: DataFrame) -> DataFrame:
+    """From the rows of :func:`pack_entries`, each ``bucket`` that several lines share with each ``line`` in it."""
+    return packed.groupBy("shard").applyInArrow(_shared_entries, "bucket long, line long").distinct()
+
+
+def _shared_entries(shard: pa.Table) -> pa.Table:
+    entries = np.frombuffer(b"".join(shard["entries"].to_pylist()), np.int64).reshape(-1, 2)
+    keys, lines = entries[np.argsort(entries[:, 0])].T
+    # A line comes once from every batch that holds it, and at least once next to another line of its bucket.
+    meetings = np.flatnonzero((keys[1:] == keys[:-1]) & (lines[1:] != lines[:-1]))
+    shared = np.union1d(meetings, meetings + 1)
     return pa.table({"bucket": keys[shared], "line": lines[shared]})
