@@ -26,6 +26,8 @@ N_STARTS = 10
 NO_SEGMENT = -1
 SEGMENT_COUNTS = range(4, 35)
 MAX_PICK_SPREAD = 10
+SETTLED = 1e-3
+"""K-means ends when no centre moves further than this, in standard deviations."""
 
 COMPONENTS = tuple(f"component_{number}" for number in range(1, N_COMPONENTS + 1))
 DEMOGRAPHICS = ("age", "marital_status", "gender", "is_foreign", "canton", "owner_type")
@@ -99,6 +101,13 @@ def _centre_array(centres: Sequence[Sequence[float]]) -> str:
     return f"CAST(array({', '.join(f'array({row})' for row in rows)}) AS ARRAY<ARRAY<DOUBLE>>)"
 
 
+def with_nearest_centre(located: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Add the ``distances`` of each row's ``features`` to the centres, and the nearest one's number as ``segment``."""
+    distances = f"transform({_centre_array(centres)}, centre -> {_DISTANCE})"
+    nearest = f"coalesce(INT(array_position(distances, array_min(distances))) - 1, {NO_SEGMENT})"
+    return located.withColumn("distances", F.expr(distances)).withColumn("segment", F.expr(nearest))
+
+
 def _training_points(located: DataFrame) -> DataFrame:
     """The vectors in a fixed order, so that a seed always picks the same starting points."""
     points = right_size(located, ["client_id"], rows_per_task=50_000).sortWithinPartitions("client_id")
@@ -109,8 +118,8 @@ def _count_distinct_up_to(points: DataFrame, limit: int) -> int:
     return points.select("features").distinct().limit(limit).count()
 
 
-def _k_means(points: DataFrame, k: int, seed: int, tolerance: float) -> KMeansModel:
-    return KMeans(featuresCol="vector", k=k, seed=seed, tol=tolerance, maxIter=300).fit(points)
+def _k_means(points: DataFrame, k: int, seed: int) -> KMeansModel:
+    return KMeans(featuresCol="vector", k=k, seed=seed, tol=SETTLED, maxIter=300).fit(points)
 
 
 def fit_centres(located: DataFrame, k: int = N_SEGMENTS, starts: int = N_STARTS, seed: int = SEED) -> list[list[float]]:
@@ -121,12 +130,12 @@ def fit_centres(located: DataFrame, k: int = N_SEGMENTS, starts: int = N_STARTS,
         return [row.features for row in points.take(possible)]
 
     def run(start: int) -> tuple[int, float, list[list[float]]]:
-        model = _k_means(points, possible, seed + start, tolerance=1e-3)
+        model = _k_means(points, possible, seed + start)
         used = zip(model.clusterCenters(), model.summary.clusterSizes, strict=False)
         centres = [centre.tolist() for centre, size in used if size]
         return possible - len(centres), round(model.summary.trainingCost, 6), sorted(centres)
 
-    return min(in_parallel(points.sparkSession, run, range(starts), threads=starts))[-1]
+    return min(in_parallel(points.sparkSession, run, range(starts)))[-1]
 
 
 @dataclass(frozen=True)
@@ -144,10 +153,7 @@ class Segments:
 
     def assign(self, purchases: DataFrame, clients: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The rows of :meth:`ClientSpace.locate` with the ``distances`` to all centres and the nearest ``segment``."""
-        distances = f"transform({_centre_array(self.centres)}, centre -> {_DISTANCE})"
-        nearest = f"coalesce(INT(array_position(distances, array_min(distances))) - 1, {NO_SEGMENT})"
-        located = self.space.locate(purchases, clients, by)
-        return located.withColumn("distances", F.expr(distances)).withColumn("segment", F.expr(nearest))
+        return with_nearest_centre(self.space.locate(purchases, clients, by), self.centres)
 
     def save(self, store: Store, name: str) -> None:
         """Store the model as a JSON document."""
@@ -193,7 +199,7 @@ def sweep_segment_counts(
     points = _training_points(located)
 
     def measure(k: int) -> SweepResult:
-        model = _k_means(points, k, seed, tolerance=1e-2)
+        model = _k_means(points, k, seed)
         centres, assigned = np.array(model.clusterCenters()), model.transform(points)
         clusters = (
             assigned.selectExpr("*", f"{_centre_array(centres)}[prediction] AS centre")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any, TypeVar
 
@@ -18,6 +19,11 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+PARALLEL_JOBS = "spark.nextcover.parallelJobs"
+"""How many fits or other independent steps run at once, 8 by default. Each fit caches its own training data."""
+
+_scope: ContextVar[Callable[[DataFrame], DataFrame] | None] = ContextVar("scratch_scope", default=None)
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -91,7 +97,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache this cuts the lineage, and later steps read only the columns and row groups that they need.
     """
-    return _written(rows, scratch_path(rows.sparkSession))
+    stage = _scope.get()
+    return stage(rows) if stage else _written(rows, scratch_path(rows.sparkSession))
 
 
 @contextmanager
@@ -110,6 +117,17 @@ def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
             files.delete(path, True)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove every table that :func:`materialize` writes in this block when it ends: for work that stores its results."""
+    with scratch_tables() as stage:
+        outer = _scope.set(stage)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but uncompressed and with the partitions kept: for lookups and model inputs."""
     shared_dir(rows.sparkSession)
@@ -128,15 +146,13 @@ def empty_like(rows: DataFrame) -> DataFrame:
     return local_table(rows.sparkSession, [], rows.schema.toDDL())
 
 
-def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
-) -> list[Result]:
+def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark jobs of ``work(item)`` for several items at once; results keep the items' order.
 
     Model fits and small aggregates are chains of short stages that leave most cores idle when run in turn.
     """
-    with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(int(spark.conf.get(PARALLEL_JOBS, "8"))) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -35,9 +35,10 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     ``body``; nothing is salvaged from it.
     """
     # On its own, Spark reads a lone object as an array and ignores text after the array. Inside an envelope that
-    # ends with a marker, both are errors.
+    # ends with a marker, both are errors, unless that text reads as further keys. Inside an array it cannot.
     wrapped = F.concat(F.lit('{"records":'), F.col("body"), F.lit(',"is_whole":true}'))
-    is_valid = "envelope.error IS NULL AND envelope.is_whole IS NOT NULL AND envelope.records IS NOT NULL"
+    is_valid = """envelope.error IS NULL AND envelope.is_whole IS NOT NULL AND envelope.records IS NOT NULL
+        AND json_array_length(concat('[', body, ']')) = 1"""
     return (
         payloads.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
         .selectExpr("payload_id", "received_at", "body", f"IF({is_valid}, envelope.records, NULL) AS records")
@@ -68,14 +69,14 @@ def merge_client_changes(store: Store, master: DataFrame, records: DataFrame) ->
     from all of theirs. A late payload therefore takes its proper place, and repeating a merge changes nothing.
     """
     arrived = materialize(records.where("client_id IS NOT NULL").select("client_id", *RECORD_ORDER, *ATTRIBUTES))
-    journal = KeyedTable(store, "client_changes", RECORD_KEY)
+    journal = KeyedTable(store, "client_changes", ["client_id", *RECORD_KEY])
     journal.create_if_absent(arrived.limit(0))
     journal.upsert(arrived)
 
     clients = KeyedTable(store, "current_clients", ["client_id"])
     clients.create_if_absent(master.selectExpr("client_id", *ATTRIBUTES, "0L AS n_records", "'unchanged' AS status"))
     changes = (
-        journal.read()
+        journal.read(near=arrived)
         .groupBy("client_id")
         .agg(
             F.expr("count(*) AS n_changes"),
@@ -84,7 +85,7 @@ def merge_client_changes(store: Store, master: DataFrame, records: DataFrame) ->
         .join(arrived.select("client_id").distinct(), "client_id", "left_semi")
     )
     clients.upsert(
-        changes.join(unbounded(clients.read()), "client_id", "left").selectExpr(
+        changes.join(unbounded(clients.read(near=arrived)), "client_id", "left").selectExpr(
             "client_id",
             *[f"coalesce(new_{name}, {name}) AS {name}" for name in ATTRIBUTES],
             "n_changes AS n_records",

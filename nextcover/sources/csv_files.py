@@ -1,17 +1,21 @@
 """CSV files that keep every value.
 
 The dialect is comma-separated UTF-8 with a header. Quotes are doubled and a backslash is ordinary text. Nothing
-between two commas is null, and ``""`` is empty text.
+between two commas is null, and ``""`` is empty text. Lines end as the header does, in LF or in CRLF.
 """
 
 import uuid
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from nextcover.sources.listing import list_files
+
 # Values may hold line breaks, so a file is read by one task. Bounded files keep the readers busy and even.
 ROWS_PER_FILE = 250_000
+LARGE_FILE_BYTES = 1 << 30
 
 # Left alone, the second escape character is NUL, which would then vanish beside a quote.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -30,6 +34,17 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the first header ends. A file that ends its lines otherwise then fails the read by its header."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def _warn_of_large_files(spark: SparkSession, path: str) -> None:
+    if large := list_files(spark, path).where(f"length > {LARGE_FILE_BYTES}").first():
+        warnings.warn(f"one task must parse all {large.length} bytes of {large.path}; export it in parts", stacklevel=3)
+
+
 def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
     # Spark reads an unquoted empty field as `nullValue` and then nulls all text equal to that. A marker that no file
     # can hold leaves quoted empty text alone.
@@ -42,19 +57,21 @@ def _retyped(found: StructType, types: Mapping[str, DataType]) -> StructType:
     return StructType([StructField(field.name, types.get(field.name, field.dataType)) for field in found])
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files, binding the declared types to columns by name.
 
     Undeclared columns are kept as text and absent ones stay absent, for validation to report. A value that breaks
     its type, or a file whose header differs from the others, fails the read instead of turning into null.
     """
+    _warn_of_large_files(spark, path)
+    line_end = _line_end(spark, path)
     header = StructType([StructField(name, StringType()) for name in _reader(spark, line_end).csv(path).columns])
     return _reader(spark, line_end).schema(_retyped(header, {field.name: field.dataType for field in schema})).csv(path)
 
 
-def read_inferred_csv(
-    spark: SparkSession, path: str, overrides: Mapping[str, DataType] | None = None, line_end: str = "\n"
-) -> DataFrame:
+def read_inferred_csv(spark: SparkSession, path: str, overrides: Mapping[str, DataType] | None = None) -> DataFrame:
     """Read CSV files with inferred types, except for ``overrides`` such as ids whose leading zeros matter."""
+    _warn_of_large_files(spark, path)
+    line_end = _line_end(spark, path)
     inferred = _reader(spark, line_end).option("inferSchema", True).csv(path).schema
     return _reader(spark, line_end).schema(_retyped(inferred, overrides or {})).csv(path)

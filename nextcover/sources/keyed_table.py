@@ -1,18 +1,28 @@
 """A stored table with one current row per key, kept up to date by upserts."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from nextcover.operators.cleaning import union_by_key
-from nextcover.sources.store import Store
+from nextcover.operators.cleaning import keep_one
+from nextcover.runtime import hadoop_path, local_table
+from nextcover.sources.store import Store, read_json, write_json
+
+KEYS_PER_PART = "spark.nextcover.keysPerPart"
+"""How many consecutive values of its first key a new table keeps together, a million by default."""
+
+MAX_PARTS = 16_384
+
+_MANIFEST = "_manifest.json"
 
 
 class KeyedTable:
-    """A Parquet snapshot plus the change sets written since.
+    """Parquet files in parts, by ranges of the first key, which is an integer. Beyond ``MAX_PARTS``, ranges share parts.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table. After
-    ``max_change_sets`` of them, they are folded into a new snapshot. Repeating an upsert changes nothing.
+    A part is one base and the change sets written since. An upsert writes only the changed rows, and a part that has
+    gathered ``max_change_sets`` is folded into a new base on its own. Each write stores a manifest of the files that
+    are then current, so it takes effect at one moment. Repeating an upsert changes nothing.
     """
 
     def __init__(self, store: Store, name: str, keys: Sequence[str], max_change_sets: int = 16):
@@ -21,37 +31,56 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
 
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.name}/snapshots"
-
-    @property
-    def _change_sets(self) -> str:
-        snapshot = self.store.current(self._snapshots).rpartition("/")[2]
-        return f"{self.name}/changes_after_{snapshot}"
-
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless an earlier run has started it."""
-        if self.store.latest(self._snapshots) is None:
-            self.store.write_table(self._snapshots, rows)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshot = self.store.read_table(self._snapshots)
-        reader = self.store.spark.read.schema(snapshot.schema)
-        change_sets = [reader.parquet(folder) for folder in self.store.versions(self._change_sets)]
-        if not change_sets:
-            return snapshot
-        changed = union_by_key(change_sets, self.keys, "last")
-        return snapshot.join(changed, self.keys, "left_anti").unionByName(changed)
+        if self.store.latest(self.name) is None:
+            width = int(self.store.spark.conf.get(KEYS_PER_PART, "1000000"))
+            self._write(rows, {"columns": rows.schema.toNullable().toDDL(), "width": width, "parts": {}})
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those of the parts that the first key's values in ``near`` fall into."""
+        manifest = self._manifest()
+        if near is None or len(manifest["parts"]) <= 1:
+            return self._read_parts(manifest, manifest["parts"])
+        wanted = {str(part) for (part,) in near.select(self._part(manifest)).distinct().collect()}
+        return self._read_parts(manifest, wanted & manifest["parts"].keys())
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace whole rows; ``rows`` has at most one per key."""
-        change_sets = self._change_sets
-        self.store.write_table(change_sets, rows)
-        if len(self.store.versions(change_sets)) >= self.max_change_sets:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the change sets into a new snapshot."""
-        self.store.write_table(self._snapshots, self.read())
+        manifest = self._write(rows, self._manifest())
+        if full := {part for part, versions in manifest["parts"].items() if len(versions) > self.max_change_sets}:
+            others = {part: versions for part, versions in manifest["parts"].items() if part not in full}
+            self._write(self._read_parts(manifest, full), manifest | {"parts": others})
+
+    def _manifest(self) -> dict:
+        return read_json(f"{self.store.current(self.name)}/{_MANIFEST}")
+
+    def _part(self, manifest: dict) -> Column:
+        return F.expr(f"pmod(coalesce({self.keys[0]}, 0) DIV {manifest['width']:d}, {MAX_PARTS})")
+
+    def _write(self, rows: DataFrame, manifest: dict) -> dict:
+        """Add the rows' files to the parts of a manifest, and make the result current."""
+        with self.store.new_version(self.name) as folder:
+            rows.withColumn("part", self._part(manifest)).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+            files, pattern = hadoop_path(f"{folder}/part=*")
+            written = [entry.getPath().getName().removeprefix("part=") for entry in files.globStatus(pattern)]
+            grown = {part: [*manifest["parts"].get(part, []), folder.rpartition("/")[2]] for part in written}
+            updated = manifest | {"parts": manifest["parts"] | grown}
+            write_json(f"{folder}/{_MANIFEST}", updated)
+        return updated
+
+    def _read_parts(self, manifest: dict, parts: Collection[str]) -> DataFrame:
+        def folders(versions: slice) -> list[str]:
+            root = self.store.path(self.name)
+            return [f"{root}/{version}/part={part}" for part in parts for version in manifest["parts"][part][versions]]
+
+        if not parts:
+            return local_table(self.store.spark, [], manifest["columns"])
+        reader = self.store.spark.read.schema(manifest["columns"])
+        base, change_sets = reader.parquet(*folders(slice(1))), folders(slice(1, None))
+        if not change_sets:
+            return base
+        version = F.regexp_extract("_metadata.file_path", r"/v(\d+)/part=\d+/[^/]+$", 1).cast("bigint")
+        changes = reader.parquet(*change_sets).withColumn("_version", version)
+        changed = keep_one(changes, self.keys, ["_version"], "last").drop("_version")
+        return base.join(changed, self.keys, "left_anti").unionByName(changed).select(*base.columns)

@@ -9,7 +9,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,20 @@ _VERSION = re.compile(r"v([0-9]{6,})")
 _COMPLETE = "_COMPLETE"
 
 
+def write_json(path: str, content: Any) -> None:
+    """Write a small, new JSON file to any file system that Spark can use."""
+    files, located = hadoop_path(path)
+    with closing(files.create(located, False)) as stream:
+        stream.write(json.dumps(content, default=str).encode())
+
+
+def read_json(path: str) -> Any:
+    """The content of a file from :func:`write_json`."""
+    files, located = hadoop_path(path)
+    with closing(files.open(located)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 class Store:
     """Reads and writes the outputs under one folder, on any file system that Spark can use.
 
@@ -94,16 +108,11 @@ class Store:
     def write_document(self, name: str, content: Any) -> None:
         """Replace a small JSON document, such as settings or a feature list."""
         with self.new_version(name) as folder:
-            files, path = hadoop_path(f"{folder}/document.json")
-            stream = files.create(path, False)
-            try:
-                stream.write(json.dumps(content, default=str).encode())
-            finally:
-                stream.close()
+            write_json(f"{folder}/document.json", content)
 
     def read_document(self, name: str) -> Any:
         """The current version of a JSON document."""
-        return json.loads(self.spark.read.text(self.current(name), wholetext=True).first().value)
+        return read_json(f"{self.current(name)}/document.json")
 
     def append_log(self, name: str, rows: DataFrame, **parameters: Any) -> DataFrame:
         """Add rows to a run log under a new ``run_id``, with the run's parameters as JSON, and return them."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from nextcover.runtime import releasing_scratch
 from nextcover.sources.store import Store
 
 BACKFILL_BATCHES = 3
@@ -33,8 +34,16 @@ def backfill(store: Store, name: str, rows: DataFrame, batches: int = BACKFILL_B
 
 
 def batch_writer(rows: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that calls ``apply(batch, batch_id)``. After a stop it may call it again with the last batch."""
-    return rows.writeStream.foreachBatch(apply).option("checkpointLocation", store.path(f"progress/{name}"))
+    """A writer that calls ``apply(batch, batch_id)``. After a stop it may call it again with the last batch.
+
+    A batch's intermediate tables are removed when it ends, so a stream can run for any time.
+    """
+
+    def apply_and_release(batch: DataFrame, batch_id: int) -> None:
+        with releasing_scratch():
+            apply(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(apply_and_release).option("checkpointLocation", store.path(f"progress/{name}"))
 
 
 def catch_up(writer: DataStreamWriter) -> None:

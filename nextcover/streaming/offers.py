@@ -42,7 +42,7 @@ def keep_offers_current(lines: DataFrame, offers: DataFrame, store: Store) -> Da
         rejected.upsert(quarantined_lines(parsed).distinct())
         good = parsed.where("problem IS NULL").select(*OFFER_COLUMNS, "line_id")
         newest = keep_one(good, ["offer_id"], ["line_id"], "last")
-        applied = table.read().where("source_line_id IS NOT NULL").select("offer_id", "source_line_id")
+        applied = table.read(near=good).where("source_line_id IS NOT NULL").select("offer_id", "source_line_id")
         newer = applied.join(newest, "offer_id", "right").where("source_line_id IS NULL OR line_id > source_line_id")
         table.upsert(newer.selectExpr(*OFFER_COLUMNS, "line_id AS source_line_id"))
 

@@ -1,6 +1,7 @@
 """Client holdings and transition counts, from a stream of party rows.
 
 The offers and roles are read when a stream starts. A party row whose offer is not a policy by then is not counted.
+Policies, counted purchases and client states are stored in ranges of their keys, and a batch reads only its own ranges.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from nextcover.operators.ordered import Previous, over_ordered
 from nextcover.operators.purchases import PURCHASE_KEY, PURCHASE_ORDER, holder_rows, policies
 from nextcover.operators.skew import Lookup, lookup, unbounded
-from nextcover.runtime import checkpoint, local_table, materialize
+from nextcover.runtime import checkpoint, local_table, scratch_path
 from nextcover.sources.keyed_table import KeyedTable
 from nextcover.sources.store import Store
 from nextcover.streaming.files import batch_writer
@@ -24,23 +25,25 @@ class PurchaseLedger:
 
     No row is too late, so no purchase may be forgotten. A stored table holds them without using executor memory,
     and unlike ``dropDuplicates`` lets a batch merge the copies of a row before it shuffles them.
+    ``keys`` are a purchase's client and offer, beginning with the one that the table is laid out by.
     """
 
-    def __init__(self, store: Store, name: str, offers: DataFrame):
-        self.issued = materialize(policies(offers).drop("policy_id"))
-        self.table = KeyedTable(store, f"ledgers/{name}", PURCHASE_KEY)
+    def __init__(self, store: Store, name: str, offers: DataFrame, keys: tuple[str, str]):
+        self.issued = KeyedTable(Store(store.spark, scratch_path(store.spark)), "policies", ["offer_id"])
+        self.issued.create_if_absent(policies(offers).drop("policy_id"))
+        self.table = KeyedTable(store, f"ledgers/{name}", keys)
         columns = "client_id BIGINT, offer_id BIGINT, product_id BIGINT, issue_date DATE, batch_id BIGINT"
         self.table.create_if_absent(local_table(store.spark, [], columns))
 
     def admit(self, holders: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Record a batch of policyholder rows. Return the purchases of earlier batches, and the new ones.
+        """Record a batch of policyholder rows. Return the earlier purchases in its key ranges, and the new ones.
 
         A batch that is repeated after a stop gets the same answer.
         """
-        known = self.table.read().where(F.col("batch_id") < batch_id).drop("batch_id")
         named = Lookup.of(holders.select(*PURCHASE_KEY).distinct())
+        known = self.table.read(near=named.table).where(F.col("batch_id") < batch_id).drop("batch_id")
         repeated = named.attach(known.select(*PURCHASE_KEY), PURCHASE_KEY, "inner")
-        purchases = named.attach(self.issued, ["offer_id"], "inner")
+        purchases = named.attach(self.issued.read(near=named.table), ["offer_id"], "inner")
         arrived = checkpoint(purchases.join(unbounded(repeated), list(PURCHASE_KEY), "left_anti"))
         self.table.upsert(_stamped(arrived, batch_id))
         return known, arrived
@@ -65,13 +68,13 @@ def keep_client_states(parties: DataFrame, offers: DataFrame, roles: DataFrame,
     columns = """client_id BIGINT, n_purchases BIGINT, first_date DATE, last_offer_id BIGINT, last_date DATE,
         last_product_id BIGINT, portfolio ARRAY<BIGINT>, batch_id BIGINT"""
     table.create_if_absent(local_table(store.spark, [], columns))
-    ledger = PurchaseLedger(store, table.name, offers)
+    ledger = PurchaseLedger(store, table.name, offers, ("offer_id", "client_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
+        _, arrived = ledger.admit(batch, batch_id)
+        current = table.read(near=arrived)
         if _has_batch(current, batch_id):
             return
-        _, arrived = ledger.admit(batch, batch_id)
         touched = lookup(current, arrived.select("client_id").distinct(), ["client_id"], "inner")
         table.upsert(_stamped(_merged_states(touched.drop("batch_id"), arrived), batch_id))
 
@@ -139,7 +142,7 @@ def keep_transition_counts(parties: DataFrame, offers: DataFrame, roles: DataFra
     if store.latest(TRANSITION_COUNTS) is None:
         columns = "from_product_id BIGINT, to_product_id BIGINT, n_pairs BIGINT, prob DOUBLE, batch_id BIGINT"
         store.write_table(TRANSITION_COUNTS, local_table(store.spark, [], columns))
-    ledger = PurchaseLedger(store, TRANSITION_COUNTS, offers)
+    ledger = PurchaseLedger(store, TRANSITION_COUNTS, offers, ("client_id", "offer_id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts = store.read_table(TRANSITION_COUNTS)

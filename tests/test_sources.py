@@ -15,7 +15,8 @@ from nextcover.plans.intake import jobs
 from nextcover.plans.intake.run import land_database_table
 from nextcover.sources import client_feed, csv_files, offer_feed
 from nextcover.sources.database import read_database_table
-from tests.books import OTHER_SCHEMAS
+from nextcover.sources.schemas import RAW_TABLES, raw_schema
+from tests.books import OTHER_SCHEMAS, write_book
 from tests.comparing import assert_same_rows, column, tuples
 
 GOOD_LINE = dict(zip(offer_feed.FIELDS, "1,2,3,2024-01-31,2025-01-31,10.5,2000,4,007,text".split(","), strict=True))
@@ -40,9 +41,7 @@ def test_csv_round_trip_changes_nothing(spark, table, tmp_path):
 
 def test_types_bind_by_name_and_all_columns_are_kept(spark, tmp_path):
     (tmp_path / "rows.csv").write_bytes(b'"extra","b","a"\r\n01,2024-05-06,7\r\n')
-    rows = csv_files.read_typed_csv(
-        spark, str(tmp_path / "rows.csv"), StructType.fromDDL("a INT, b DATE, absent INT"), "\r\n"
-    )
+    rows = csv_files.read_typed_csv(spark, str(tmp_path / "rows.csv"), StructType.fromDDL("a INT, b DATE, absent INT"))
     assert [row.asDict() for row in rows.collect()] == [{"extra": "01", "b": date(2024, 5, 6), "a": 7}]
 
 
@@ -54,6 +53,34 @@ def test_a_file_that_does_not_fit_fails_the_read(spark, tmp_path, second_file):
         csv_files.read_typed_csv(spark, str(tmp_path), StructType.fromDDL("a INT, b INT")).collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_exports_land_alike_with_either_line_end(spark, empty_book, store, tmp_path, line_end):
+    for name in RAW_TABLES:
+        (tmp_path / f"{name}.csv").write_bytes((",".join(raw_schema(name).names) + line_end).encode())
+    lines = ["role_id,description,ledger_no", '1,"one\ntwo\r\nthree\r",5', "2,plain,", ""]
+    (tmp_path / "party_roles.csv").write_bytes(line_end.join(lines).encode())
+    jobs.ingest_raw_tables(spark, empty_book, store.root, source_dir=str(tmp_path))
+    landed = store.read_table("raw/party_roles")
+    assert landed.schema == raw_schema("party_roles")
+    assert sorted(tuples(landed)) == [(1, "one\ntwo\r\nthree\r", 5), (2, "plain", None)]
+
+
+def test_a_file_that_is_large_for_one_task_is_pointed_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 3)
+    (tmp_path / "rows.csv").write_text("a\n1\n")
+    with pytest.warns(UserWarning, match="all 4 bytes"):
+        assert tuples(csv_files.read_inferred_csv(spark, str(tmp_path))) == [(1,)]
+
+
+def test_text_after_the_array_makes_a_body_corrupt_even_if_it_reads_as_keys(spark, store, tmp_path):
+    bodies = ['[{"client_id":1,"gender":2}],"total":3', '[],"next":null', '[{"client_id":1}],"records":[{"client_id":9}]']
+    payloads = [{"payload_id": n, "received_at": datetime(2026, 1, 1), "body": body} for n, body in enumerate(bodies)]
+    book = write_book(tmp_path / "book", {"client_payloads": payloads, "client_master": [{"client_id": 1, "gender": 1}]})
+    assert column(jobs.load_client_payloads(spark, book, store.root), "is_corrupt") == [True] * 3
+    assert sorted(column(store.read_table("quarantine/client_payloads"), "body")) == sorted(bodies)
+    assert tuples(jobs.upsert_client_master(spark, book).select("client_id", "gender", "status")) == [(1, 1, "unchanged")]
+
+
 def test_inference_spares_the_overridden_columns(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("id,count,price\n007,007,1.5\n")
     assert tuples(csv_files.read_inferred_csv(spark, str(tmp_path), {"id": StringType()})) == [("007", 7, 1.5)]

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from nextcover.runtime import materialize, shared_dir
+from nextcover.runtime import in_parallel, materialize, releasing_scratch, shared_dir
 from nextcover.sources.keyed_table import KeyedTable
 from nextcover.sources.store import Store
 from tests.comparing import column, tuples
@@ -60,6 +60,27 @@ def test_upserts_leave_one_current_row_per_key(table, store, max_change_sets):
     assert sorted(tuples(keyed.read())) == [(1, "start"), (2, None), (3, "second"), (4, "first"), (5, "third")]
 
 
+def test_only_a_part_with_many_change_sets_is_rewritten(spark, table, store):
+    keyed, far = KeyedTable(store, "counts", ["id"], max_change_sets=2), 5_000_000
+    keyed.create_if_absent(table([(1, 0), (2, 0), (far, 0), (-far, 0)], "id INT, n INT"))
+    for n in (1, 2):
+        keyed.upsert(table([(1, n)], "id INT, n INT"))
+    assert sorted(tuples(spark.read.parquet(store.current("counts")).drop("part"))) == [(1, 2), (2, 0)]
+    assert tuples(keyed.read(near=table([(far + 1,)], "id INT"))) == [(far, 0)]
+    assert sorted(tuples(keyed.read())) == [(-far, 0), (1, 2), (2, 0), (far, 0)]
+
+
+def test_scratch_tables_of_a_block_are_released_also_from_other_threads(spark):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    outside = materialize(spark.range(1))
+    with releasing_scratch():
+        inside = [materialize(outside), *in_parallel(spark, materialize, [outside])]
+        assert all(map(exists, inside))
+    assert exists(outside) and not any(map(exists, inside))
+
+
 def test_intermediate_and_default_outputs_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert sorted(column(stored, "id")) == [0, 1, 2]

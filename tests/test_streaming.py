@@ -1,12 +1,16 @@
 """The streams give the batch answer whatever arrives late or twice, and wherever they stop."""
 
+from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql.types import StructType
 
 from nextcover.plans.streams import jobs
+from nextcover.sources.keyed_table import KEYS_PER_PART
 from nextcover.sources.store import Store
 from nextcover.streaming import offers, purchases
 from nextcover.streaming.files import catch_up, follow_folder
@@ -59,6 +63,22 @@ def test_client_state_follows_purchase_order_and_not_arrival(deliver_holders, st
     ]
 
 
+@pytest.mark.parametrize("keep_current", [purchases.keep_client_states, purchases.keep_transition_counts])
+def test_a_small_batch_reads_and_writes_only_its_own_parts(spark, deliver_holders, store, monkeypatch, keep_current):
+    read, folders = DataFrameReader.parquet, []
+    spark.conf.set(KEYS_PER_PART, "2")
+    try:
+        deliver_holders(keep_current, (1, 1), (2, 2), (4, 4), (7, 7))
+        before = set(Path(store.root).rglob("part=*"))
+        monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: folders.extend(paths) or read(reader, *paths))
+        deliver_holders(keep_current, (2, 3))
+    finally:
+        spark.conf.unset(KEYS_PER_PART)
+    assert {folder.name for folder in before} == {"part=0", "part=1", "part=2", "part=3"}
+    assert {Path(folder).name for folder in folders if "part=" in folder} == {"part=1"}
+    assert {folder.name for folder in set(Path(store.root).rglob("part=*")) - before} == {"part=1"}
+
+
 def test_the_highest_line_wins_and_bad_lines_are_set_aside_once(deliver, table, store):
     layout = "offer_id BIGINT, policy_id BIGINT, product_id BIGINT, issue_date DATE, valid_to DATE"
     start = table(
@@ -79,23 +99,24 @@ def test_the_highest_line_wins_and_bad_lines_are_set_aside_once(deliver, table,
 @pytest.mark.parametrize(
     ("job", "written"),
     [
-        (jobs.stream_offer_upserts, "current_offers/changes"),
+        (jobs.stream_offer_upserts, "current_offers"),
         (jobs.stream_monthly_volume, offers.MONTHLY_VOLUME),
-        (jobs.stream_client_state, "client_states/changes"),
-        (jobs.stream_transitions, "ledgers/transition_counts/changes"),
+        (jobs.stream_client_state, "client_states"),
+        (jobs.stream_transitions, "ledgers/transition_counts"),
         (jobs.stream_transitions, purchases.TRANSITION_COUNTS),
     ],
 )
 def test_a_batch_that_stopped_after_writing_is_not_counted_twice(spark, small_tables, store, monkeypatch, job, written):
-    write, writes = Store.write_table, count(1)
+    new_version, writes = Store.new_version, count(1)
 
-    def write_then_stop(self, name, *arguments):
-        stored = write(self, name, *arguments)
-        if name.startswith(written) and next(writes) == 2:
+    @contextmanager
+    def write_then_stop(self, name):
+        with new_version(self, name) as folder:
+            yield folder
+        if name == written and next(writes) == 2:
             raise InterruptedError
-        return stored
 
-    monkeypatch.setattr(Store, "write_table", write_then_stop)
+    monkeypatch.setattr(Store, "new_version", write_then_stop)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         job(spark, small_tables, store.root)
     assert_same_rows(job(spark, small_tables, store.root), stated(job.__name__, small_tables))
