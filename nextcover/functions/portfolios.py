@@ -45,12 +45,3 @@ def cosine(left: str, right: str, words: Sequence[str]) -> Column:
     """Cosine similarity of two non-empty portfolios in the form of :func:`as_bits`, given the names of its words."""
     shared = sum(F.expr(f"bit_count({left}.{word} & {right}.{word})") for word in words)
     return shared / F.expr(f"sqrt({left}.size * {right}.size)")
-
-
-def proper_subsets(portfolio: str) -> Column:
-    """All subsets but the empty and the full one, each in the portfolio's order."""
-    return F.expr(
-        f"""IF(size({portfolio}) < 2, array(), transform(
-            sequence(1L, shiftleft(1L, size({portfolio})) - 2),
-            mask -> filter({portfolio}, (product, place) -> getbit(mask, place) = 1)))"""
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextcover.models.components import EMBEDDING_SIZE, product_embeddings
-from nextcover.models.segments import NO_SEGMENT, Segments, segment_shares
+from nextcover.models.segments import N_SEGMENTS, NO_SEGMENT, Segments, segment_shares
 from nextcover.operators import products, rules, transitions
 from nextcover.operators.catalogue import by_product
 from nextcover.operators.purchases import portfolios
@@ -18,8 +18,7 @@ from nextcover.runtime import in_parallel, materialize
 from nextcover.sources.store import Store
 
 EMBEDDINGS = tuple(f"embedding_{number}" for number in range(1, EMBEDDING_SIZE + 1))
-# Among under a hundred repeat clients, every subset of one fleet's wide portfolio would have 1% support.
-FEATURE_RULES = rules.RuleSettings(min_baskets=5)
+CENTRE_DISTANCES = tuple(f"centre_distance_{segment}" for segment in range(N_SEGMENTS))
 
 Tables = dict[str, DataFrame]
 
@@ -76,7 +75,7 @@ def _fit_embeddings(train: TrainingPeriod) -> Tables:
 
 
 def _fit_rules(train: TrainingPeriod) -> Tables:
-    mined = rules.association_rules(materialize(portfolios(train.purchases)), FEATURE_RULES)
+    mined = rules.association_rules(materialize(portfolios(train.purchases)))
     return {"rules": rules.index_rules(mined)}
 
 
@@ -86,9 +85,10 @@ def _fit_cooccurrence(train: TrainingPeriod) -> Tables:
 
 def _fit_segments(train: TrainingPeriod) -> Tables:
     assigned = Segments.fit(train.purchases, train.clients).assign(train.purchases, train.clients)
-    members = materialize(assigned.select("client_id", "segment"))
-    shares = _of_candidate(segment_shares(train.purchases, members), "segment", "segment_share")
-    return {"segments": members, "segment_shares": shares}
+    distances = [f"get(distances, {segment}) AS {name}" for segment, name in enumerate(CENTRE_DISTANCES)]
+    members = materialize(assigned.selectExpr("client_id", "segment", *distances))
+    shares = segment_shares(train.purchases, members.select("client_id", "segment"))
+    return {"segments": members, "segment_shares": _of_candidate(shares, "segment", "segment_share")}
 
 
 _FITTERS: dict[str, Callable[[TrainingPeriod], Tables]] = {

@@ -8,8 +8,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextcover.functions.portfolios import as_text, id_array, is_subset, proper_subsets
+from nextcover.functions.portfolios import as_text, id_array, is_subset
 from nextcover.operators.catalogue import MAX_PRODUCTS
+from nextcover.operators.cleaning import union_all
 from nextcover.operators.skew import Lookup, collect_bounded
 from nextcover.runtime import materialize
 
@@ -22,14 +23,12 @@ class RuleSettings:
     """Thresholds of rule mining. They are compared as exact fractions, so 7 baskets of 700 reach 0.01.
 
     A product in more than ``max_item_support`` of the baskets would appear in nearly every rule and is left out.
-    ``min_baskets`` is a floor under the support for books so small that a single basket would reach it.
     """
 
     min_support: float = 0.01
     max_item_support: float = 0.5
     min_confidence: float = 0.1
     min_lift: float = 0.0
-    min_baskets: int = 1
 
 
 STRONG_RULES = RuleSettings(
@@ -57,38 +56,53 @@ def frequent_itemsets(portfolios: DataFrame, settings: RuleSettings = RuleSettin
     if len(kept) < 2:
         return portfolios.limit(0).selectExpr("portfolio AS itemset", "0L AS n_baskets", "0L AS n_all")
     # FP-growth rounds support times baskets up in floating point; aiming between two counts makes that exact.
-    min_baskets = max(settings.min_baskets, math.ceil(_exact(settings.min_support) * n_all))
+    min_baskets = math.ceil(_exact(settings.min_support) * n_all)
     baskets = portfolios.select(F.array_intersect("portfolio", id_array(kept)).alias("items"))
     mined = FPGrowth(minSupport=(min_baskets - 0.5) / n_all).fit(baskets).freqItemsets
     return mined.selectExpr("sort_array(items) AS itemset", "freq AS n_baskets", f"{n_all}L AS n_all")
 
 
-def _reaches(min_confidence: float, min_lift: float) -> Column:
-    confidence, lift = _exact(min_confidence), _exact(min_lift)
+def _is_confident(min_confidence: float) -> Column:
+    part, whole = _exact(min_confidence).as_integer_ratio()
+    return F.col("n_baskets").cast("decimal(38,0)") * whole >= F.col("n_antecedent").cast("decimal(38,0)") * part
+
+
+def _lifts(min_lift: float) -> Column:
+    part, whole = _exact(min_lift).as_integer_ratio()
     both, antecedent = F.col("n_baskets").cast("decimal(38,0)"), F.col("n_antecedent").cast("decimal(38,0)")
-    return (both * confidence.denominator >= antecedent * confidence.numerator) & (
-        both * F.col("n_all") * lift.denominator >= antecedent * F.col("n_consequent") * lift.numerator
-    )
+    return both * F.col("n_all") * whole >= antecedent * F.col("n_consequent") * part
 
 
 def association_rules(portfolios: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """Every split of a frequent set into ``antecedent`` and ``consequent`` that passes the thresholds.
 
-    Unlike MLlib's rules, a consequent may hold several products.
+    Unlike MLlib's rules, a consequent may hold several products. Consequents grow by one product at a time. That can
+    only lower the confidence, so a split that falls short is grown no further.
     """
     itemsets = materialize(frequent_itemsets(portfolios, settings))
-    splits = itemsets.withColumn("antecedent", F.explode(proper_subsets("itemset"))).withColumn(
-        "consequent", F.array_except("itemset", "antecedent")
-    )
-    for side in ("antecedent", "consequent"):
-        splits = splits.join(itemsets.selectExpr(f"itemset AS {side}", f"n_baskets AS n_{side}"), side)
-    return splits.where(_reaches(settings.min_confidence, settings.min_lift)).select(
+
+    def counted(splits: DataFrame, side: str) -> DataFrame:
+        return splits.join(itemsets.selectExpr(f"itemset AS {side}", f"n_baskets AS n_{side}"), side)
+
+    def grown(splits: DataFrame) -> DataFrame:
+        movable = "filter(antecedent, product -> coalesce(product > array_max(consequent), true))"
+        moves = splits.where("size(antecedent) > 1").selectExpr("*", f"explode({movable}) AS moved")
+        sides = "array_remove(antecedent, moved) AS antecedent", "array_append(consequent, moved) AS consequent"
+        moved = counted(moves.selectExpr(*sides, "n_baskets", "n_all"), "antecedent")
+        return moved.where(_is_confident(settings.min_confidence))
+
+    levels = [grown(itemsets.withColumns({"antecedent": F.col("itemset"), "consequent": id_array([])}))]
+    for _ in range(2, itemsets.selectExpr("coalesce(max(size(itemset)), 0)").first()[0]):
+        levels[-1] = materialize(levels[-1])
+        levels.append(grown(levels[-1]))
+    passed = counted(union_all(levels), "consequent").where(_lifts(settings.min_lift))
+    return passed.select(
         "antecedent",
         "consequent",
         F.expr("n_baskets / n_all AS support"),
         F.expr("n_baskets / n_antecedent AS confidence"),
         F.expr("(n_baskets / n_antecedent) / (n_consequent / n_all) AS lift"),
-        _reaches(STRONG_CONFIDENCE, STRONG_LIFT).alias("is_strong"),
+        (_is_confident(STRONG_CONFIDENCE) & _lifts(STRONG_LIFT)).alias("is_strong"),
     )
 
 

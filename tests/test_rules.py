@@ -1,5 +1,7 @@
 """Frequent sets and rules at the edges of their thresholds."""
 
+from itertools import combinations
+
 from nextcover.operators.rules import RuleSettings, association_rules, frequent_itemsets
 from tests.books import PORTFOLIO
 from tests.comparing import column, tuples
@@ -34,3 +36,16 @@ def test_a_rule_may_suggest_several_products(table):
 def test_one_remaining_product_gives_nothing(table):
     assert frequent_itemsets(baskets(table, [[1, 9], [9], [9]])).isEmpty()
     assert association_rules(baskets(table, [])).isEmpty()
+
+
+def test_growing_consequents_finds_every_confident_split(table):
+    owned = [[1, 2, 3, 4, 5]] + [[1, 2]] * 12 + [[2, 3, 4]] * 3 + [[9]] * 30
+
+    def n_baskets(products):
+        return sum(set(products) <= set(basket) for basket in owned)
+
+    sets = [subset for size in range(1, 6) for subset in combinations(range(1, 6), size)]
+    splits = [(left, right) for left in sets for right in sets if not set(left) & set(right)]
+    expected = [(list(left), list(right)) for left, right in splits if 10 * n_baskets(left + right) >= n_baskets(left)]
+    assert 0 < len(expected) < len(splits)
+    assert sorted(tuples(association_rules(baskets(table, owned)).select("antecedent", "consequent"))) == sorted(expected)
