@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from nextcover.operators.skew import hot_keys, lookup, with_parts
 from nextcover.runtime import materialize
 
+# A range holds at most so many times the rows from which a key counts as hot.
+_PARTS_PER_RANGE = 20
+
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:
     """The frame of all rows before the current one."""
@@ -181,7 +184,9 @@ def over_ordered(rows: DataFrame, by: Sequence[str], order: Sequence[Column | st
         return _group_by_group(rows, by, order, measures)
     marked = with_parts(rows, by, hot)
     ordinary = _group_by_group(marked.where("_parts IS NULL").drop("_parts"), by, order, measures)
-    spread = _range_by_range(marked.where("_parts IS NOT NULL").drop("_parts"), by, order, measures)
+    needed = hot.selectExpr(f"ceil(sum(_parts) / {_PARTS_PER_RANGE})").first()[0]
+    n_ranges = max(needed, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spread = _range_by_range(marked.where("_parts IS NOT NULL").drop("_parts"), by, order, measures, n_ranges)
     return ordinary.unionByName(spread)
 
 
@@ -193,9 +198,8 @@ def _group_by_group(
 
 
 def _range_by_range(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure], n_ranges: int
 ) -> DataFrame:
-    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     within = Window.partitionBy(*by, "_range").orderBy(*order)
     place = F.row_number().over(within)
     # Range bounds come from a sample. Writing the rows fixes them, so that the rows and their summaries agree.

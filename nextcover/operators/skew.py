@@ -52,7 +52,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .where(f"_rows > {limit}")
         .orderBy(F.desc("_rows"))
         .limit(MAX_HOT_KEYS)
-        .select(F.struct(*keys).alias("_key"), F.expr(f"least(ceil(_rows / {limit}), {MAX_SALTS}) AS _parts"))
+        .select(F.struct(*keys).alias("_key"), F.expr(f"ceil(_rows / {limit}) AS _parts"))
     )
     found = heaviest.toArrow()
     return rows.sparkSession.createDataFrame(found, heaviest.schema) if found.num_rows else None
@@ -72,7 +72,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     hot = hot_keys(rows, on)
     if hot is None:
         return rows.join(unbounded(table), list(on), how)
-    parts = F.coalesce("_parts", F.lit(1))
+    parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(MAX_SALTS))
     content = [name for name, kind in rows.dtypes if "map<" not in kind]
     dealt = with_parts(rows, on, hot).withColumn("_salt", F.pmod(F.xxhash64(*content), parts))
     copied = with_parts(table, on, hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -100,13 +100,13 @@ def _extent(value: Column, kind: DataType) -> Column:
 class Lookup:
     """A narrow, stored table that is measured once and then joined as often as needed.
 
-    Its ``size`` counts the rows and, beyond those, the entries of any arrays and maps and the length of any text.
+    Its ``size`` counts the ``n_rows`` and, beyond those, the entries of any arrays and maps and the length of any text.
     """
 
     def __init__(self, table: DataFrame):
         extents = [_extent(F.col(f"`{field.name}`"), field.dataType) for field in table.schema]
         self.table = table
-        self.size = table.agg(F.sum(sum(extents, F.lit(1)))).collect()[0][0] or 0
+        self.n_rows, self.size = table.agg(F.count("*"), F.zeroifnull(F.sum(sum(extents, F.lit(1))))).collect()[0]
 
     @classmethod
     def of(cls, plan: DataFrame) -> Self:
