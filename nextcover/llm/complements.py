@@ -7,6 +7,7 @@ the capacity and not on the number of pieces.
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +21,13 @@ class Layout(NamedTuple):
 
 
 def choose_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Layouts that hold every piece once: first those that are exactly full, then the best fit for the rest."""
-    stock = _Stock(counts, capacity)
-    exact = list(_exact_layouts(stock, capacity))
-    return exact + _best_fit(stock.counts.tolist(), capacity)
+    """Layouts that hold every piece once.
+
+    Complements of several pieces can use up short ones that the last sequences would have needed, above all in a
+    small corpus. So the choice is made with complements of up to three, two and one piece, and the best is kept.
+    """
+    choices = (_fill(_Stock(counts, capacity), capacity, size) for size in (3, 2, 1))
+    return min(choices, key=lambda layouts: sum(layout.sequences for layout in layouts))
 
 
 class _Stock:
@@ -51,9 +55,9 @@ class _Stock:
             for rest in self.complements(gap - length, size - 1, length):
                 yield length, *rest
 
-    def take(self, pieces: Counter[int]) -> int:
-        """Remove a combination as often as it is available, and say how often that was."""
-        times = int(min(self.counts[length] // needed for length, needed in pieces.items()))
+    def take(self, pieces: Counter[int], wanted: int) -> int:
+        """Remove a combination as often as it is wanted and available, and say how often that was."""
+        times = int(min(wanted, *(self.counts[length] // needed for length, needed in pieces.items())))
         for length, needed in pieces.items() if times else ():
             self.counts[length] -= times * needed
             if not self.counts[length]:
@@ -67,31 +71,29 @@ class _Stock:
             reached -= orders * self.ways[size - uses][: len(reached)]
 
 
-def _exact_layouts(stock: _Stock, capacity: int) -> Iterator[Layout]:
-    """From the longest piece down, close its gap with as few other pieces as can fill it exactly."""
-    for longest in range(capacity, 0, -1):
-        choices = (rest for size in range(4) for rest in stock.complements(capacity - longest, size))
-        while stock.counts[longest] and (rest := next(choices, None)) is not None:
-            pieces = Counter((longest, *rest))
-            if times := stock.take(pieces):
-                yield Layout(pieces, times)
-
+def _fill(stock: _Stock, capacity: int, complement_size: int) -> list[Layout]:
+    """Put pieces, longest first, into the fullest sequences that have room, together with an exact complement.
 
-def _best_fit(counts: list[int], capacity: int) -> list[Layout]:
-    """Put pieces, longest first, into the fullest sequences that have room."""
+    Where the stock has no complement, the residual gap stays open for the best fit among the shorter pieces.
+    """
 
     def gap(layout: Layout) -> int:
         return capacity - sum(length * times for length, times in layout.pieces.items())
 
-    by_gap = [Layout(Counter(), sum(counts))]
+    def additions(length: int, room: int) -> Iterator[Counter[int]]:
+        most = int(min(room // length, stock.counts[length]))
+        for copies, size in product(range(1, most + 1), range(complement_size + 1)):
+            for complement in stock.complements(room - copies * length, size):
+                yield Counter({length: copies}) + Counter(complement)
+        yield Counter({length: most})
+
+    by_gap = [Layout(Counter(), int(stock.counts.sum()))]
     for length in range(capacity, 0, -1):
-        left = counts[length]
-        while left:
+        while stock.counts[length]:
             fullest = by_gap.pop(bisect_left(by_gap, length, key=gap))
-            each = min(gap(fullest) // length, left)
-            filled = min(fullest.sequences, left // each)
-            left -= filled * each
-            insort(by_gap, Layout(fullest.pieces + Counter({length: each}), filled), key=gap)
+            attempts = ((pieces, stock.take(pieces, fullest.sequences)) for pieces in additions(length, gap(fullest)))
+            added, filled = next(attempt for attempt in attempts if attempt[1])
+            insort(by_gap, Layout(fullest.pieces + added, filled), key=gap)
             if filled < fullest.sequences:
                 insort(by_gap, Layout(fullest.pieces, fullest.sequences - filled), key=gap)
     return [layout for layout in by_gap if layout.pieces]
