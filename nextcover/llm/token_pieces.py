@@ -1,5 +1,6 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -18,7 +19,13 @@ from nextcover.llm.workers import bounded_slices, ship_library
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 TOKEN = np.dtype("<u4")
 
-_WORDS_PER_CALL = 4096
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
+_PLAIN_MARKER = re.compile(r"<[^\s.,]+>")
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
+# First bytes that can belong neither to Unicode white space nor to an added marker.
+_OPENS_WORD = ~np.isin(np.arange(256), [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3])
+# A byte-level vocabulary writes the bytes that do not print as the characters from U+0100 on.
+_STAND_INS = {value: 0x100 + place for place, value in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def cut_into_pieces(
@@ -52,21 +59,32 @@ class TokenEncoder(WordEncoder):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        takes_spaces = any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
-        # The byte-level pattern starts a new token at the last white space before other text. These first bytes can
-        # belong neither to Unicode white space nor to an added token.
-        self._opens_word = np.zeros(256, bool)
-        self._opens_word[0x21:] = plain and tokenizer.normalizer is None and not takes_spaces
-        self._opens_word[[0xC2, 0xE1, 0xE2, 0xE3, *(token.content.encode()[0] for token in added)]] = False
+        self._model = tokenizer.model
+        self._is_plain = (
+            isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not (splitter.add_prefix_space or tokenizer.normalizer)
+            and all(_PLAIN_MARKER.fullmatch(token.content) and not (token.lstrip or token.rstrip) for token in added)
+        )
 
     def word_starts(self, data: np.ndarray) -> np.ndarray:
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        return spaces[self._opens_word[data[1:][spaces]]]
+        """The byte-level pattern cuts before the last white space of a run, after a last line feed, and after letters."""
+        if not self._is_plain:
+            return np.array([], np.int64)
+        places = np.flatnonzero(data[:-1] <= ord("."))
+        signs, before_word = data[places], _OPENS_WORD[data[places + 1]]
+        spaces, line_feeds = (places[(signs == ord(sign)) & before_word] for sign in " \n")
+        stops = places[(signs == ord(".")) | (signs == ord(","))]
+        return np.concatenate([spaces, line_feeds, line_feeds + 1, stops[_IS_LETTER[data[stops - 1]]]])
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
-        return [word.ids for call in calls for word in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+        return list(map(self._encode_word, words))
+
+    def _encode_word(self, word: str) -> list[int]:
+        if self._is_plain and _LATIN_WORD.fullmatch(word):
+            # The pattern would not split this word, and the model alone is three times as fast as the whole tokenizer.
+            return [token.id for token in self._model.tokenize(word.encode().decode("latin-1").translate(_STAND_INS))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
 
 
 @lru_cache(maxsize=2)

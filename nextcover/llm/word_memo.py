@@ -4,9 +4,10 @@ from abc import ABC, abstractmethod
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 IDS = pa.list_(pa.int32())
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 32 << 20
 
 
 class WordEncoder(ABC):
@@ -39,11 +40,16 @@ class WordEncoder(ABC):
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, ends)), ids.values)
 
     def _look_up(self, words: pa.BinaryArray) -> pa.ListArray:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = [word.decode(errors="replace") for word in coded.dictionary[known:].to_numpy(zero_copy_only=False)]
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, pa.array(self.encode_words(new), IDS)])
-        ids = self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # Probing the batch's few words with the many remembered ones keeps the hash table small.
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        slots = np.full(len(coded.dictionary), -1)
+        slots[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = coded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        encoded = pa.array(self.encode_words([word.decode(errors="replace") for word in new.to_numpy(False)]), IDS)
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, encoded])
+        ids = self._ids.take(slots).take(coded.indices)
         while self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
             # The words that were met first are mostly the frequent ones.
             kept = len(self._words) * 3 // 4

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from nextcover.runtime import hadoop_path, scratch_path
 
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 6 << 20
 """The most input that a task works on at once, unless a single row is larger."""
 
 _LIBRARY = Path(__file__).parents[1]
@@ -57,13 +57,13 @@ def per_batch(work: Callable[..., pa.Array], returns: str) -> Callable[..., Colu
     It is declared non-deterministic only so that the optimizer never copies it into a filter and runs it twice.
     """
 
-    def run(batches):
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             for columns in bounded_slices(*(batch if isinstance(batch, tuple) else [batch])):
                 yield work(*columns)
 
     ship_library()
-    return F.arrow_udf(run, returns, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(run, returns).asNondeterministic()
 
 
 def per_row(work: Callable[..., Any], returns: str) -> Callable[..., Column]:
