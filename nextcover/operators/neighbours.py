@@ -17,21 +17,19 @@ from pyspark.sql import functions as F
 
 from nextcover.functions.portfolios import as_bits, cosine, id_array
 from nextcover.operators.catalogue import MAX_PRODUCTS, owned_product_ids
+from nextcover.operators.cleaning import union_all
 from nextcover.operators.ordered import CountBefore, earlier_rows, first_rows, over_ordered
-from nextcover.operators.sampling import random_rows
-from nextcover.operators.skew import Lookup, collect_bounded, lookup, overall, right_size
+from nextcover.operators.skew import Lookup, collect_bounded, lookup, overall, right_size, unbounded
 from nextcover.runtime import materialize
 
 NEIGHBOURS = 50
 DECIMALS = 9
 
-# An approximate list serves a buyer if it has this share of the best possible similarity. The search is checked on a
-# sample of buyers, of whom enough must be served that fewer than 95% of all buyers would hardly ever pass.
-GOOD_ENOUGH = 0.9
-CHECKED_BUYERS = 500
-SERVED_SHARE = 0.98
+# The min-hash orders of each pass of the approximate search. Every pass after the first doubles their number.
+_PASSES = (range(0, 4), range(4, 8), range(8, 16), range(16, 32), range(32, 64), range(64, 128))
+SETTLED_GAIN = 0.02
+"""A group is searched no further once a pass has raised its summed similarity by less than this share."""
 
-_ORDERS_TO_TRY = (8, 24, 72)
 _REACH = 12
 _TILE_GROUPS = 512
 _CELL = ("product_id", "other_size", "other_left")
@@ -43,24 +41,30 @@ def nearest_clients(portfolios: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     Columns: ``portfolio``, ``place`` (from 1), ``neighbour_id``, ``neighbour_portfolio`` and ``similarity``.
     """
     groups = _groups(portfolios, k)
-    guess = materialize(_guess(groups, k, orders=2, reach=k // 2 + 1))
+    guess = materialize(_best(_nearby(groups, range(2), reach=k // 2 + 1).union(_fillers(groups, k)), k))
     return _members(materialize(_complete(guess, groups, k)), groups, k)
 
 
 def approx_nearest_clients(portfolios: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
-    """Like :func:`nearest_clients`, from a few hundred comparisons per distinct portfolio.
+    """Like :func:`nearest_clients`, from a number of comparisons per distinct portfolio that has a fixed bound.
 
-    Similarities are true, but some closer buyer may be missed. The exact search runs for a sample of buyers only.
-    While too few of them are served, the search takes more orders; after the last try it is completed exactly.
+    Similarities are true, but some closer buyer may be missed. Each pass keeps the earlier matches and tries further
+    orders, only for the groups whose lists the pass before it still improved.
     """
     groups = _groups(portfolios, k)
-    sample = random_rows(portfolios, ["client_id"], CHECKED_BUYERS)
-    checked = Lookup.of(groups.join(F.broadcast(sample), "portfolio").groupBy("group_id").count())
-    for orders in _ORDERS_TO_TRY:
-        guess = materialize(_guess(groups, k, orders, _REACH))
-        if _served_share(checked.attach(guess, ["group_id"], "inner"), groups, k) >= SERVED_SHARE:
-            return _members(guess, groups, k)
-    return _members(materialize(_complete(guess, groups, k)), groups, k)
+    best = materialize(_best(_nearby(groups, _PASSES[0], _REACH).union(_fillers(groups, k)), k))
+    searching, settled = groups.where("searches").select("group_id"), []
+    for orders in _PASSES[1:]:
+        if searching.isEmpty():
+            break
+        settled.append(best.join(unbounded(searching), "group_id", "left_anti"))
+        earlier = best.join(unbounded(searching), "group_id", "left_semi")
+        flags = unbounded(searching.selectExpr("group_id", "true AS searches"))
+        found = _nearby(groups.drop("searches").join(flags, "group_id", "left"), orders, _REACH)
+        best = materialize(_best(found.union(earlier.select(*found.columns)), k))
+        totals = _summed(best, "after").join(_summed(earlier, "before"), "group_id")
+        searching = materialize(totals.where(f"after > before * {1 + SETTLED_GAIN}").select("group_id"))
+    return _members(union_all([*settled, best]), groups, k)
 
 
 def similar_clients(portfolios: DataFrame, nearest: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -102,8 +106,7 @@ def _groups(portfolios: DataFrame, k: int) -> DataFrame:
             F.expr("count(*) AS n_members"),
         )
     )
-    stored = materialize(groups)
-    return materialize(stored.withColumn("bits", as_bits("portfolio", owned_product_ids(stored)))).selectExpr(
+    return materialize(groups.withColumn("bits", as_bits("portfolio", owned_product_ids(portfolios)))).selectExpr(
         "*", f"n_members <= {k:d} AS searches", "struct(group_id, bits, n_members) AS other"
     )
 
@@ -131,23 +134,24 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _guess(groups: DataFrame, k: int, orders: int, reach: int) -> DataFrame:
-    """The best matches among groups at most ``reach`` places apart in some min-hash order.
-
-    The groups of the lowest ids are compared too, because they fill any list that similarity leaves short.
-    """
-    signed = groups.selectExpr("*", f"explode(sequence(1, {orders:d})) AS ordering").withColumn(
+def _nearby(groups: DataFrame, orders: range, reach: int) -> DataFrame:
+    """The matches of each group that ``searches`` with those at most ``reach`` places away in some min-hash order."""
+    signed = groups.selectExpr("*", f"explode(sequence({orders[0]}, {orders[-1]})) AS ordering").withColumn(
         "signature", F.expr("sort_array(transform(portfolio, product -> xxhash64(ordering, product)))")
     )
     ordered = over_ordered(signed, ["ordering"], ["signature", "group_id"], spot=CountBefore())
     placed = materialize(ordered.select("group_id", "bits", "searches", "other", "ordering", "spot"))
-    probes = right_size(placed.drop("other"), ["group_id"], rows_per_task=2_000).withColumn(
-        "spot", F.expr(f"explode(IF(searches, sequence(spot - {reach:d}, spot + {reach:d}), array(spot)))")
+    probes = right_size(placed.where("searches").drop("other"), ["group_id"], rows_per_task=2_000).withColumn(
+        "spot", F.expr(f"explode(sequence(spot - {reach:d}, spot + {reach:d}))")
     )
-    near = probes.join(placed.select("ordering", "spot", "other"), ["ordering", "spot"])
+    return _matches(probes.join(placed.select("ordering", "spot", "other"), ["ordering", "spot"]))
+
+
+def _fillers(groups: DataFrame, k: int) -> DataFrame:
+    """Each group's match with itself, and with the lowest ids, which fill any list that similarity leaves short."""
     lowest = overall(groups.orderBy("group_id").limit(k + 1), F.collect_list("other"))
-    fillers = groups.where("searches").withColumn("lowest", lowest).withColumn("other", F.explode("lowest"))
-    return _best(_matches(near).union(_matches(fillers)), k)
+    others = F.expr("explode(IF(searches, array_append(lowest, other), array(other)))")
+    return _matches(groups.withColumn("lowest", lowest).withColumn("other", others))
 
 
 def _postings(rows: DataFrame, by_rarity: Column) -> DataFrame:
@@ -186,13 +190,9 @@ def _complete(guess: DataFrame, groups: DataFrame, k: int) -> DataFrame:
     return _best(found.union(guess.select(*found.columns)), k)
 
 
-def _served_share(guess: DataFrame, groups: DataFrame, k: int) -> float:
-    """The share of buyers whom a guess serves, where each group stands for ``count`` of them."""
-    without_self = F.sum(F.col("places") * F.col("similarity")) - 1
-    guessed = guess.groupBy("group_id", "count").agg(without_self.alias("guessed"))
-    possible = _complete(guess, groups, k).groupBy("group_id").agg(without_self.alias("possible"))
-    served = f"coalesce(sum(IF(guessed >= {GOOD_ENOUGH} * possible, count, 0)) / sum(count), 1)"
-    return guessed.join(possible, "group_id").selectExpr(served).first()[0]
+def _summed(best: DataFrame, name: str) -> DataFrame:
+    """The summed similarity of each group's list, without a member's own."""
+    return best.groupBy("group_id").agg(F.expr(f"sum(places * similarity) - 1 AS {name}"))
 
 
 def _members(best: DataFrame, groups: DataFrame, k: int) -> DataFrame:

@@ -72,8 +72,14 @@ def test_approximate_search_finds_nearly_all_of_the_similarity(table, n_products
     assert well_served >= 0.95 * len(portfolios)
 
 
-def test_an_approximate_search_that_serves_too_few_is_completed_exactly(table, monkeypatch):
-    monkeypatch.setattr(neighbours, "_ORDERS_TO_TRY", (1, 2))
-    monkeypatch.setattr(neighbours, "_REACH", 1)
-    portfolios = varied_portfolios(300, 60, 10)
-    assert search(table, portfolios, 5, neighbours.approx_nearest_clients) == brute_force(portfolios, 5)
+def test_comparisons_per_buyer_hardly_grow_with_the_book(table, monkeypatch):
+    compared, nearby = [], neighbours._nearby
+    monkeypatch.setattr(neighbours, "_nearby", lambda *arguments: compared.append(nearby(*arguments)) or compared[-1])
+    monkeypatch.delattr(neighbours, "_complete")
+
+    def comparisons_per_buyer(n_clients):
+        compared.clear()
+        neighbours.approx_nearest_clients(table(varied_portfolios(n_clients, 200, 20).items(), PORTFOLIO))
+        return sum(matches.count() for matches in compared) / n_clients
+
+    assert comparisons_per_buyer(2000) < 2 * comparisons_per_buyer(400)
