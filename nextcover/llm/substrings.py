@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from nextcover.llm.frames import Stage, annotate, document_key, utf8, workspace
 from nextcover.llm.workers import per_row
-from nextcover.operators.skew import Lookup, unbounded
+from nextcover.operators.skew import unbounded
 from nextcover.runtime import materialize
 
 BLOCK_WORDS = 64
@@ -60,40 +60,46 @@ def _find_repeats(texts: DataFrame, min_words: int) -> DataFrame:
     extend = per_row(partial(_extend_anchors, width=width, min_words=min_words), f"spans {_SPANS}, anchors {_ANCHORS}")
     extend_again = per_row(lambda text, *seeded: _extend(text.split(), *seeded, min_words), _SPANS)
     with workspace(texts.sparkSession) as stage:
-        seeds = _seeds(stage(texts.select("doc", winnow("text").alias("anchors"))), stage)
-        ends = seeds.selectExpr("explode(array(doc, source)) AS doc")
-        involved = stage(texts.dropDuplicates(["doc"]).join(unbounded(ends.distinct()), "doc"))
+        # A plain number stands for each row in the many anchors and seeds.
+        numbered = texts.withColumn("number", F.monotonically_increasing_id())
+        anchored = stage(numbered.select("doc", "number", winnow("text").alias("anchors")))
+        seeds = _seeds(anchored, stage)
+        ends = seeds.selectExpr("explode(array(number, source)) AS number").distinct()
+        numbers = anchored.select("doc", "number").join(unbounded(ends), "number")
+        involved = stage(texts.dropDuplicates(["doc"]).join(unbounded(numbers), "doc"))
+
         seeded = _with_sources(involved, seeds, min_words - width, min_words, stage)
-        first = stage(seeded.select("doc", extend("text", "seeds", "blocks").alias("found")).select("doc", "found.*"))
+        first = stage(seeded.withColumn("found", extend("text", "seeds", "blocks")).select("doc", "number", "found.*"))
         seeded = _with_sources(involved, _seeds(first, stage), 0, min_words, stage)
         second = seeded.select("doc", extend_again("text", "seeds", "blocks").alias("spans"))
-        both = first.select("doc", "spans").unionByName(second).where("size(spans) > 0")
-        return materialize(both.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans")))
+        spans = first.select("doc", "spans").unionByName(second).select("doc", F.explode("spans").alias("span"))
+        return materialize(spans.groupBy("doc").agg(F.collect_set("span").alias("spans")))
 
 
 def _seeds(anchored: DataFrame, stage: Stage) -> DataFrame:
-    """Join the other occurrences of each anchor that documents share to its earliest one, the ``source``."""
-    anchors = anchored.selectExpr("doc", "inline(arrays_zip(anchors.hash, anchors.at)) AS (hash, at)")
-    extremes = anchors.groupBy("hash").agg(F.expr("min(struct(doc, at)) AS first"), F.expr("max(doc.id) AS last_id"))
-    shared = extremes.where("first.doc.id < last_id").selectExpr("hash", "first.doc AS source", "first.at AS source_at")
-    joined = Lookup(stage(shared)).attach(anchors, ["hash"], "inner")
-    return stage(joined.where("doc != source OR at != source_at").drop("hash"))
+    """Join the other occurrences of each anchor that documents share to its earliest one, the ``source``.
+
+    The earliest is found by partial aggregation, and adaptive execution splits the join where an anchor is hot.
+    """
+    anchors = anchored.selectExpr("doc.id", "number", "inline(arrays_zip(anchors.hash, anchors.at)) AS (hash, at)")
+    extremes = anchors.groupBy("hash").agg(F.expr("min(struct(id, number, at)) AS first"), F.expr("max(id) AS last_id"))
+    joined = anchors.join(unbounded(stage(extremes.where("first.id < last_id").drop("last_id"))), "hash")
+    others = joined.where("number != first.number OR at != first.at")
+    return stage(others.selectExpr("number", "at", "first.number source", "first.at source_at", "first.id < id is_later"))
 
 
 def _with_sources(texts: DataFrame, seeds: DataFrame, before: int, after: int, stage: Stage) -> DataFrame:
     """Each seeded text with its ``seeds``, and the ``blocks`` of earlier documents that lie around their other ends."""
     around = f"sequence(greatest(source_at - {before}, 0) DIV {BLOCK_WORDS}, (source_at + {after - 1}) DIV {BLOCK_WORDS})"
-    wanted = seeds.where("source.id < doc.id").selectExpr("doc", "source", f"explode({around}) AS block")
-    numbers = wanted.groupBy("source").agg(F.collect_set("block").alias("numbers"))
-    sources = texts.withColumnRenamed("doc", "source").join(unbounded(numbers), "source")
+    wanted = seeds.where("is_later").selectExpr("number", "source", f"explode({around}) AS block")
+    of_source = wanted.groupBy("source").agg(F.collect_set("block").alias("wanted"))
+    sources = texts.withColumnRenamed("number", "source").join(unbounded(of_source), "source")
     cut_blocks = per_row(_blocks, "array<struct<block: long, words: binary>>")
-    blocks = sources.select("source", cut_blocks("text", "numbers").alias("cut")).select("source", F.inline("cut"))
-    fetched = Lookup(stage(blocks)).attach(wanted.distinct(), ["source", "block"], "inner")
-    return (
-        texts.join(unbounded(seeds.groupBy("doc").agg(F.expr("collect_set(struct(at, source, source_at)) seeds"))), "doc")
-        .join(unbounded(fetched.groupBy("doc").agg(F.expr("collect_list(struct(source, block, words)) blocks"))), "doc", "left")
-        .withColumn("seeds", F.sort_array("seeds"))
-    )
+    blocks = stage(sources.select("source", cut_blocks("text", "wanted").alias("cut")).select("source", F.inline("cut")))
+    fetched = wanted.distinct().join(unbounded(blocks), ["source", "block"])
+    own_blocks = fetched.groupBy("number").agg(F.expr("collect_list(struct(source, block, words)) AS blocks"))
+    own_seeds = seeds.groupBy("number").agg(F.expr("sort_array(collect_list(struct(at, source, source_at))) AS seeds"))
+    return texts.join(unbounded(own_seeds), "number").join(unbounded(own_blocks), "number", "left")
 
 
 @cache
@@ -136,9 +142,9 @@ def _extend(words: list[bytes], seeds: list[dict], blocks: list[dict] | None, mi
     sources, reached, spans = {}, {}, []
     for block in blocks or ():
         placed = enumerate(block["words"].split(), block["block"] * BLOCK_WORDS)
-        sources.setdefault(tuple(block["source"].values()), {}).update(placed)
+        sources.setdefault(block["source"], {}).update(placed)
     for seed in seeds:
-        key, shift = tuple(seed["source"].values()), seed["source_at"] - seed["at"]
+        key, shift = seed["source"], seed["source_at"] - seed["at"]
         start = stop = seed["at"]
         if key not in sources or start < reached.get((key, shift), 0):
             continue
