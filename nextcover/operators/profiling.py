@@ -1,11 +1,21 @@
 """Column profiles of whole tables, exact or from sketches, and audits of repeated keys and lossy joins."""
 
-from collections.abc import Mapping, Sequence
-from itertools import batched, count
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from itertools import batched, chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, NumericType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    NumericType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from nextcover.operators.cleaning import union_all
 from nextcover.operators.distributions import OUTLIER_REACH, is_outlier, melt, outlier_bounds, percentiles_of_counts
@@ -22,9 +32,11 @@ _COLUMNS_PER_SCAN = 12
 # 2^14 registers estimate distinct counts within about 1%; the ranks of the percentiles are within 1/10,000.
 _SKETCH_BITS = 14
 _PERCENTILE_ACCURACY = 10_000
+_DIGEST_BYTES = 32
 
 
-def _kind(field: StructField) -> str:
+def kind_of(field: StructField) -> str:
+    """Whether a column is stored as a ``number``, a ``datetime`` or ``text``."""
     if isinstance(field.dataType, NumericType):
         return "number"
     return "datetime" if isinstance(field.dataType, DateType | TimestampType | TimestampNTZType) else "text"
@@ -38,7 +50,7 @@ def _as_text(field: StructField) -> str:
 def column_layout(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: ``column_no``, ``table_name``, ``column_name``, and ``kind`` (number, datetime, text)."""
     numbers = count()
-    rows = [(next(numbers), name, field.name, _kind(field)) for name, table in tables.items() for field in table.schema]
+    rows = [(next(numbers), name, field.name, kind_of(field)) for name, table in tables.items() for field in table.schema]
     spark = next(iter(tables.values())).sparkSession
     return local_table(spark, rows, "column_no INT, table_name STRING, column_name STRING, kind STRING")
 
@@ -54,9 +66,32 @@ def _cells(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(scans).where("text IS NOT NULL")
 
 
-def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The count ``n`` of each distinct non-null ``text`` per ``column_no``. One shuffle serves all the tables."""
-    return _cells(tables).groupBy("column_no", "text").agg(F.expr("count(*) AS n"))
+def value_counts(
+    tables: Mapping[str, DataFrame], is_wrong: Callable[[str, StructField], Column] = lambda *_: F.lit(False)
+) -> DataFrame:
+    """One row per ``column_no`` and distinct non-null value: its count ``n``, and the ``value`` if it is a number.
+
+    Cells are counted in their own type, with one shuffle per type for all the tables. Long text is shuffled as the
+    SHA-256 of its whole value, so the test ``is_wrong(table, field)`` runs before the shuffle and becomes a column.
+    """
+    numbers, scans = count(), defaultdict(list)
+    for name, table in tables.items():
+        cells = defaultdict(list)
+        for field in table.schema:
+            cells[field.dataType].append((F.lit(next(numbers)), F.col(f"`{field.name}`"), is_wrong(name, field)))
+        for kind, of_kind in cells.items():
+            for some in batched(of_kind, _COLUMNS_PER_SCAN):
+                stacked = F.stack(F.lit(len(some)), *chain.from_iterable(some)).alias("column_no", "cell", "is_wrong")
+                scans[kind].append(table.select(stacked))
+
+    def counted(kind: DataType) -> DataFrame:
+        short = f"IF(octet_length(cell) < {_DIGEST_BYTES}, BINARY(cell), unhex(sha2(cell, 256)))"
+        key = F.expr(short if isinstance(kind, StringType) else "cell").alias("key")
+        counts = union_all(scans[kind]).where("cell IS NOT NULL").groupBy("column_no", key, "is_wrong").count()
+        value = "DOUBLE(key)" if isinstance(kind, NumericType) else "DOUBLE(NULL)"
+        return counts.selectExpr("column_no", "count AS n", f"{value} AS value", "is_wrong")
+
+    return union_all(map(counted, scans))
 
 
 def column_profile(tables: Mapping[str, DataFrame], counts: DataFrame, *extra: Column) -> DataFrame:
@@ -108,7 +143,7 @@ def sketched_profile(table: DataFrame) -> DataFrame:
             F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(text), {_SKETCH_BITS})) AS n_distinct"),
         )
     )
-    numeric = [field.name for field in table.schema if _kind(field) == "number"]
+    numeric = [field.name for field in table.schema if kind_of(field) == "number"]
     numbers = union_all(
         [local_table(table.sparkSession, [], "column_name STRING, value DOUBLE")]
         + [melt(table, [], names, "column_name").dropna() for names in batched(numeric, _COLUMNS_PER_SCAN // 2)]
@@ -139,7 +174,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     def measure(name: str, fields: Sequence[StructField]) -> DataFrame:
         totals = [
             f"struct('{field.name}' AS column_name, count(*) AS n_rows, count(*) - count(`{field.name}`) AS n_null, "
-            + (f"coalesce(sum(length(`{field.name}`)), 0)" if _kind(field) == "text" else "BIGINT(NULL)")
+            + (f"coalesce(sum(length(`{field.name}`)), 0)" if kind_of(field) == "text" else "BIGINT(NULL)")
             + " AS n_chars)"
             for field in fields
         ]

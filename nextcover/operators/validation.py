@@ -9,13 +9,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from nextcover.functions.text_types import DIGITS, fits_type, null_if_missing
 from nextcover.operators.cleaning import union_all
-from nextcover.operators.profiling import column_layout, column_profile, count_outliers, repeated_keys, value_counts
-from nextcover.operators.skew import lookup
+from nextcover.operators.profiling import column_profile, count_outliers, kind_of, repeated_keys, value_counts
+from nextcover.operators.skew import collect_bounded
 from nextcover.runtime import materialize
 
+MAX_DECLARED_COLUMNS = 100_000
+
 _COLUMN = ["table_name", "column_name"]
 
 # Each rule on a column: when it fires, the number that it reports, and when it is an error and not a warning.
@@ -41,25 +44,22 @@ class Validation:
     profile: DataFrame
 
 
-def _breaks_type() -> Column:
-    text, kind, declared = F.col("text"), F.col("kind"), F.col("declared_type")
-    return (
-        F.when((declared == "integer") & (kind == "number"), F.col("value") % 1 != 0)
-        .when(declared == "integer", ~text.rlike(DIGITS))
-        .when((kind == declared) | ((declared == "float") & (kind == "number")), False)
-        .otherwise(null_if_missing(text).isNotNull() & ~fits_type(text, declared))
-    )
+def _breaks_type(field: StructField, declared: str | None) -> Column:
+    cell, kind = F.col(f"`{field.name}`"), kind_of(field)
+    text = cell.cast("string")
+    if declared == "integer":
+        return cell % 1 != 0 if kind == "number" else ~text.rlike(DIGITS)
+    if declared not in ("float", "datetime") or (declared, kind) in (("float", "number"), ("datetime", "datetime")):
+        return F.lit(False)
+    return null_if_missing(text).isNotNull() & ~fits_type(text, F.lit(declared))
 
 
 def _measure_columns(tables: Mapping[str, DataFrame], specs: DataFrame) -> DataFrame:
     """One row per present or declared column, with all that the rules look at."""
     declared = specs.where(F.col("table_name").isin(*tables)).withColumn("is_declared", F.lit(True))
-    types = column_layout(tables).join(declared, _COLUMN, "left").select("column_no", "kind", "declared_type")
-    counts = materialize(
-        lookup(value_counts(tables), types, ["column_no"], "inner")
-        .withColumn("value", F.expr("IF(kind = 'number', try_cast(text AS DOUBLE), NULL)"))
-        .select("column_no", "n", "value", _breaks_type().alias("is_wrong"))
-    )
+    listed = collect_bounded(declared.select(*_COLUMN, "declared_type"), MAX_DECLARED_COLUMNS, "declared columns")
+    types = {(table, column): declared_type for table, column, declared_type in listed}
+    counts = materialize(value_counts(tables, lambda table, field: _breaks_type(field, types.get((table, field.name)))))
     profile = column_profile(
         tables,
         counts,
