@@ -1,86 +1,87 @@
 """Latent factors of clients and products from ownership, as implicit feedback, and from client traits.
 
-Traits enter the matrix as further items that a client "owns". A client without purchases so gets factors from the
-traits alone, and shares the tastes of others who have them.
+Products and traits are both *items* that a client has. A client's vector is the sum of its items' vectors, so a client
+without purchases gets one from the traits alone. Its product with a product's own vector predicts ownership by least
+squares, with that product left out of the items that predict it (Steck, "Embarrassingly Shallow Autoencoders", 2019).
 
-ALS solves each item in one task, and with a small catalogue every item has a large part of all clients. Clients are
-therefore dealt at random into shards of bounded size, each with its own copy of the items. All clients are used.
+The fit depends on the clients only through how many have each two items. Spark sums those counts with partial
+aggregation, so one model learns from any number of clients, and no product's owners meet in one task.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextcover.functions.portfolios import id_array
 from nextcover.models.traits import ownership_traits
-from nextcover.operators.catalogue import by_product, with_candidates
-from nextcover.operators.encoding import sorted_dictionary
-from nextcover.operators.ordered import CountBefore, over_ordered
-from nextcover.operators.sampling import draw
-from nextcover.operators.skew import Lookup, lookup, unbounded
-from nextcover.runtime import materialize
-from nextcover.settings import SEED
+from nextcover.operators.skew import collect_bounded, lookup, overall
+from nextcover.runtime import local_table, materialize
+
+MAX_ITEMS = 5_000
+"""The most products and trait values together. The fit solves one system of that size and refuses a larger one."""
+
+_EVERYONE = "everyone"
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """How the factors are learned.
-
-    There are about as many dimensions as items, so it is ``regularization`` that makes the model generalise.
-    """
+    """How the factors are learned. ``regularization`` counts as so many clients against each item's effect."""
 
     dimensions: int = 64
-    iterations: int = 6
-    regularization: float = 0.3
-    confidence: float = 5.0
-    clients_per_shard: int = 250_000
-    seed: int = SEED
+    regularization: float = 50.0
 
 
 def factor_scores(
     clients: DataFrame, products: Sequence[int], settings: FactorSettings = FactorSettings()
 ) -> DataFrame:
-    """Learn from each client's ``portfolio`` and ``traits``, and score every one of ``products`` for every client.
+    """Learn from each stored client's ``portfolio`` and ``traits``, and score every one of ``products`` for every client.
 
-    The result has the client's columns, ``product_id`` and a finite ``factor_score``.
+    The result has the client's columns, ``product_id`` and a finite ``factor_score``. Clients with the same items get
+    the same scores, and a product that nobody owns scores 0.
     """
-    n_clients = clients.count()
-    if not n_clients:
-        return with_candidates(clients, products, "product_id").withColumn("factor_score", F.lit(0.0))
-    n_shards = math.ceil(n_clients / settings.clients_per_shard)
-    numbered = over_ordered(clients, [], [draw(["client_id"], settings.seed), "client_id"], user=CountBefore())
-    users = materialize(numbered.selectExpr(*clients.columns, "INT(user) AS user", f"INT(user % {n_shards}) AS shard"))
-
-    owned = users.select("user", "shard", F.explode(F.concat(ownership_traits(), "traits")).alias("trait"))
-    codes = Lookup.of(sorted_dictionary(owned, "trait", "code"))
-    item = F.col("shard") * codes.size + F.col("code")
-    ratings = codes.attach(owned, ["trait"]).select("user", item.alias("item"), F.lit(1.0).alias("rating"))
-    n_blocks = max(n_shards, clients.sparkSession.sparkContext.defaultParallelism)
-    model = ALS(
-        rank=settings.dimensions,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        implicitPrefs=True,
-        alpha=settings.confidence,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=settings.seed,
-    ).fit(ratings)
-
-    product_codes = codes.table.where("startswith(trait, 'owns=')").withColumn(
-        "product_id", F.substring_index("trait", "=", -1).try_cast("bigint")
-    )
-    item_factors = model.itemFactors.selectExpr(
-        f"INT(id DIV {codes.size}) AS shard", f"id % {codes.size} AS code", "features AS of_product"
-    )
-    client_factors = users.join(unbounded(model.userFactors.toDF("user", "of_client")), "user", "left")
+    spark = clients.sparkSession
+    described = clients.withColumn("items", F.array_union(ownership_traits(), F.array_append("traits", _EVERYONE)))
+    profiles = materialize(described.groupBy("items").count())
+    had = profiles.withColumn("item", F.explode("items"))
+    items = sorted(row.item for row in collect_bounded(had.select("item").distinct(), MAX_ITEMS, "products and traits"))
+    of_items, of_products = _factorize(_shared_counts(had, items), items, products, settings)
+
+    item_vectors = local_table(spark, zip(items, of_items.tolist(), strict=True), "item STRING, vector ARRAY<DOUBLE>")
+    product_vectors = local_table(spark, [(of_products.tolist(),)], "vectors ARRAY<ARRAY<DOUBLE>>")
+    sums = ", ".join(f"sum(vector[{axis}])" for axis in range(settings.dimensions))
     dot_product = "aggregate(zip_with(of_client, of_product, (a, b) -> a * b), 0D, (total, term) -> total + term)"
-    of_shard = by_product(item_factors.join(product_codes, "code"), "shard", "product_id", "of_product", "of_products")
-    return (
-        with_candidates(lookup(client_factors, of_shard, ["shard"]), products, "product_id")
-        .withColumn("of_product", F.try_element_at("of_products", "product_id"))
-        .selectExpr(*clients.columns, "product_id", f"coalesce({dot_product}, 0) AS factor_score")
+    scores = (
+        had.join(F.broadcast(item_vectors), "item")
+        .groupBy("items")
+        .agg(F.expr(f"array({sums}) AS of_client"))
+        .withColumn("vectors", overall(product_vectors, F.first("vectors")))
+        .selectExpr("items", f"transform(vectors, of_product -> {dot_product}) AS scores")
     )
+    by_product = F.inline(F.arrays_zip(id_array(products), "scores")).alias("product_id", "factor_score")
+    return lookup(described, scores, ["items"]).select(*clients.columns, by_product)
+
+
+def _shared_counts(had: DataFrame, items: Sequence[str]) -> np.ndarray:
+    """How many clients have each two items."""
+    pairs = had.withColumn("other", F.explode("items")).groupBy("item", "other").agg(F.sum("count").alias("n")).toPandas()
+    places = {item: place for place, item in enumerate(items)}
+    counts = np.zeros((len(items), len(items)))
+    counts[pairs["item"].map(places).astype(int), pairs["other"].map(places).astype(int)] = pairs["n"]
+    return counts
+
+
+def _factorize(
+    counts: np.ndarray, items: Sequence[str], products: Sequence[int], settings: FactorSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of the items and of the products: the exact regression, reduced to its strongest directions."""
+    penalized = counts + settings.regularization * np.eye(len(items))
+    inverse = np.linalg.inv(penalized)
+    is_product = np.array(items, str)[:, None] == np.array([f"owns={product}" for product in products], str)
+    weights = (np.eye(len(items)) - inverse / np.diag(inverse)) @ is_product
+    _, directions = np.linalg.eigh(weights.T @ penalized @ weights)
+    strongest = directions[:, ::-1][:, : settings.dimensions] * is_product.any(axis=0)[:, None]
+    of_products = np.pad(strongest, [(0, 0), (0, settings.dimensions - strongest.shape[1])])
+    return weights @ of_products, of_products

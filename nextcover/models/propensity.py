@@ -5,11 +5,12 @@ the crossed traits then equals a separate one per product, at the cost of one fi
 merged into weights first, so the iterations read distinct profiles and not clients.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 
 from nextcover.operators.catalogue import product_ids, with_candidates
 from nextcover.operators.metrics import roc_auc
-from nextcover.operators.skew import right_size, lookup
+from nextcover.operators.skew import lookup, right_size
 from nextcover.runtime import checkpoint, materialize
 from nextcover.sources.store import Store
 
 # Variance of the Gaussian prior on each coefficient. It keeps rare traits, such as a small town, from being trusted.
 PRIOR_VARIANCE = 0.25
 MAX_COEFFICIENTS = 1 << 22
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 500
 
 
 def learnable_products(examples: DataFrame, min_positives: int) -> list[int]:
@@ -53,7 +54,10 @@ class Propensity:
 
     @classmethod
     def fit(cls, rows: DataFrame, products: Sequence[int], prior_variance: float = PRIOR_VARIANCE) -> Self:
-        """Fit on :func:`labelled` rows. Both classes of a product weigh as much as its rarer one has rows."""
+        """Fit on :func:`labelled` rows. Both classes of a product weigh as much as its rarer one has rows.
+
+        Every trait of every product gets a coefficient. More than ``MAX_COEFFICIENTS`` are refused.
+        """
         if not products:
             return cls([], None)
         merged = materialize(rows.groupBy("product_id", "label", "traits").count())
@@ -65,17 +69,20 @@ class Propensity:
         weighted = lookup(right_size(merged, ["traits"], rows_per_task=50_000), weights, ["product_id", "label"])
         examples = checkpoint(_crossed(weighted).selectExpr("_crossed", "label", "count * class_weight AS weight"))
         total_weight = examples.agg(F.sum("weight")).first()[0]
-        stages = [
-            CountVectorizer(inputCol="_crossed", outputCol="features", vocabSize=MAX_COEFFICIENTS),
-            LogisticRegression(
-                weightCol="weight",
-                fitIntercept=False,
-                standardization=False,
-                regParam=1 / (prior_variance * total_weight),
-                maxIter=MAX_ITERATIONS,
-            ),
-        ]
-        return cls(list(products), Pipeline(stages=stages).fit(examples))
+        encoder = CountVectorizer(inputCol="_crossed", outputCol="features", vocabSize=MAX_COEFFICIENTS + 1).fit(examples)
+        encoded = encoder.transform(examples)
+        if encoded.schema["features"].metadata["ml_attr"]["num_attrs"] > MAX_COEFFICIENTS:
+            raise ValueError(f"expected at most {MAX_COEFFICIENTS} combinations of a product and a trait")
+        classifier = LogisticRegression(
+            weightCol="weight",
+            fitIntercept=False,
+            standardization=False,
+            regParam=1 / (prior_variance * total_weight),
+            maxIter=MAX_ITERATIONS,
+        ).fit(encoded)
+        if classifier.summary.totalIterations >= MAX_ITERATIONS:
+            warnings.warn(f"the classifiers have not converged in {MAX_ITERATIONS} iterations", stacklevel=2)
+        return cls(list(products), PipelineModel([encoder, classifier]))
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability for each row's ``traits`` and ``product_id``; null for a product without a classifier."""
