@@ -23,6 +23,8 @@ _PARTY_DETAILS = (
     "activity_code",
     "municipality",
     "canton",
+    "town_code",
+    "postcode",
     "phone",
     "mail",
 )
@@ -64,6 +66,8 @@ def reconcile_clients(master: DataFrame, parties: DataFrame, as_of: date, how: s
             "coalesce(party_activity_code, activity_code) AS activity_code",
             "party_municipality AS municipality",
             "party_canton AS canton",
+            "party_town_code AS town_code",
+            "party_postcode AS postcode",
             "party_phone IS NOT NULL AS has_phone",
             "party_mail IS NOT NULL AS has_mail",
         )

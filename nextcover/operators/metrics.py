@@ -64,11 +64,13 @@ def weighted_objective(weights: Mapping[str, float]) -> Column:
     return sum(F.col(name) * weight for name, weight in weights.items())
 
 
-def intent_metrics(ranked: DataFrame, query: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def intent_metrics(
+    ranked: DataFrame, query: Sequence[str], by: Sequence[str] = (), weights: Mapping[str, float] = BALANCED_OBJECTIVE
+) -> DataFrame:
     """Quality on renewal and on cross-sell queries, and the two tuning objectives; needs ``same_as_current``.
 
-    Only queries with a positive count. ``objective`` penalises a ranker that merely repeats the current product,
-    and falls back to NDCG where there are too few cross-sells to tell.
+    Only queries with a positive count. ``objective`` mixes the metrics by ``weights``, penalises a ranker that merely
+    repeats the current product, and falls back to NDCG where there are too few cross-sells to tell.
     """
     outcomes = query_outcomes(ranked, [*by, *query], F.expr("bool_or(label = 1 AND same_as_current) AS is_renewal"))
     by_kind = [
@@ -77,7 +79,7 @@ def intent_metrics(ranked: DataFrame, query: Sequence[str], by: Sequence[str] =
         for rate in ("hr1", "hr3")
     ]
     excess_lead = F.greatest(F.lit(0.0), F.col("renewal_hr1") - F.col("cross_hr1") - TOLERATED_RENEWAL_LEAD)
-    balanced = weighted_objective(BALANCED_OBJECTIVE) - RENEWAL_LEAD_PENALTY * excess_lead
+    balanced = weighted_objective(weights) - RENEWAL_LEAD_PENALTY * excess_lead
     return (
         outcomes.where("best_rank IS NOT NULL")
         .groupBy(*by)

@@ -13,6 +13,7 @@ from nextcover.operators.skew import overall, unbounded
 from nextcover.runtime import materialize
 
 AMOUNTS = {"premium": "total_premium", "cover": "sum_insured"}
+TENURE_DETAILS = ("valid_from", "valid_to", "broker_id", "branch_id")
 
 
 def count_products() -> Column:

@@ -29,14 +29,19 @@ def product_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions.product_transitions(Book.open(spark, data_dir).purchases())
 
 
-def segment_transitions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
-    """Fit next-product probabilities per age bucket, owner type and municipality."""
-    purchases, clients = Book.open(spark, data_dir).purchases_and_clients(as_of=as_of)
+def transitions_by_segment(book: Book, as_of: date) -> DataFrame:
+    """The next-product probabilities of the book's master clients, by their clean attributes."""
+    purchases, clients = book.purchases_and_clients(as_of=as_of)
     segments = Lookup(clients.select("client_id", *transitions.SEGMENT))
     pairs = materialize(transitions.consecutive_pairs(purchases))
     return transitions.segment_transitions(segments.attach(pairs, ["client_id"], "inner"))
 
 
+def segment_transitions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
+    """Fit next-product probabilities per age bucket, owner type and municipality."""
+    return transitions_by_segment(Book.open(spark, data_dir), as_of)
+
+
 def portfolio_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the probability of a client's last product given the exact set of products held before it."""
     fitted = transitions.portfolio_transitions(Book.open(spark, data_dir).purchase_plan())
@@ -70,13 +75,17 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, *, settings: RuleSetti
     )
 
 
+def readable_rules(book: Book, settings: RuleSettings = RuleSettings()) -> DataFrame:
+    """The rules of all the book's portfolios, with both sides as text."""
+    mined = rules.association_rules(book.portfolios(), settings)
+    return mined.withColumns({side: as_text(side) for side in ("antecedent", "consequent")})
+
+
 def association_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
     """Mine and export cross-sell rules with support, confidence and lift, also those that suggest several products."""
-    mined = rules.association_rules(Book.open(spark, data_dir).portfolios(), settings)
-    readable = mined.withColumns({side: as_text(side) for side in ("antecedent", "consequent")})
-    return Store(spark, output_dir).export_csv("association_rules", readable)
+    return Store(spark, output_dir).export_csv("association_rules", readable_rules(Book.open(spark, data_dir), settings))
 
 
 def rule_scores(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF) -> DataFrame:

@@ -1,29 +1,95 @@
-"""The insurer's tables, and the views of them that most jobs start from."""
+"""The insurer's tables, and the views of them that most jobs start from.
+
+The purchase log and the clean clients are the costly views. :meth:`Book.prepared` stores them in an output folder. If
+the session setting ``spark.nextcover.preparedDir`` names that folder, every job reads them from there instead of
+deriving them again, for as long as the files of the raw tables are the ones that they were made from.
+"""
 
 from collections.abc import Callable
 from datetime import date
 from functools import cache
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nextcover.operators.clients import impute_clients, reconcile_clients
-from nextcover.operators.purchases import portfolios, purchase_log
-from nextcover.runtime import materialize, together
+from nextcover.operators.purchases import YES_NO_FLAGS, portfolios, purchase_log
+from nextcover.runtime import materialize, releasing_scratch, together
 from nextcover.settings import AS_OF
+from nextcover.sources.listing import files_version
 from nextcover.sources.schemas import RAW_TABLES
+from nextcover.sources.store import Store
+
+PREPARED_DIR = "spark.nextcover.preparedDir"
+PURCHASES, CLIENTS = "tables/purchases", "tables/clients"
+
+# All that any job needs to know of a purchase. Names, national ids, addresses and contact details are not among it.
+STORED_DETAILS = (
+    "total_premium",
+    "final_premium",
+    "sum_insured",
+    "valid_from",
+    "valid_to",
+    "broker_id",
+    "branch_id",
+    "role_id",
+    *YES_NO_FLAGS,
+)
+
+_PREPARATION = "tables/prepared_from"
+_SOURCES = ("offers", "offer_parties", "party_roles", "client_master")
+
+
+class Preparation(NamedTuple):
+    """The folders of the stored purchases and clients, and the input and the day that they were made for."""
+
+    purchases: str
+    clients: str
+    input_version: str
+    as_of: str
+
+
+def input_version(spark: SparkSession, data_dir: str) -> str:
+    """A value that changes with any file of the tables that purchases and clients are made from."""
+    return files_version(spark, *(f"{data_dir}/{name}.parquet" for name in _SOURCES))
+
+
+def _current_preparation(store: Store, data_dir: str) -> Preparation | None:
+    if store.latest(_PREPARATION) is None:
+        return None
+    stored = Preparation(**store.read_document(_PREPARATION))
+    return stored if stored.input_version == input_version(store.spark, data_dir) else None
 
 
 class Book:
     """A book of business. ``read`` returns a table by name, so ``Book(spark.table)`` works on a catalogue."""
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, read: Callable[[str], DataFrame], preparation: Preparation | None = None):
         self._read = cache(read)
+        self._preparation = preparation
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The tables stored as ``<data_dir>/<name>.parquet``."""
-        return cls(lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    def open(cls, spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> Self:
+        """The tables stored as ``<data_dir>/<name>.parquet``, with the views in ``prepared_dir`` if they are current."""
+        folder = prepared_dir or spark.conf.get(PREPARED_DIR, None)
+        preparation = _current_preparation(Store(spark, folder), data_dir) if folder else None
+        return cls(lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"), preparation)
+
+    @classmethod
+    def prepared(cls, store: Store, data_dir: str, as_of: date = AS_OF) -> Self:
+        """A book whose purchases and clients are in the store. They are written unless current ones are there."""
+        book = cls.open(store.spark, data_dir, store.root)
+        if not book._has_clients(as_of):
+            version = input_version(store.spark, data_dir)
+            with releasing_scratch():
+                together(
+                    store.spark,
+                    lambda: store.write_table(PURCHASES, book.purchase_plan(*STORED_DETAILS)),
+                    lambda: store.write_table(CLIENTS, book.clients(as_of)),
+                )
+            book._preparation = Preparation(store.current(PURCHASES), store.current(CLIENTS), version, str(as_of))
+            store.write_document(_PREPARATION, book._preparation._asdict())
+        return book
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
@@ -34,11 +100,15 @@ class Book:
 
     def purchase_plan(self, *details: str) -> DataFrame:
         """The purchase log with the named offer columns, not yet computed: for a job that reads it once."""
+        if self._has_purchases(details):
+            stored = SparkSession.active().read.parquet(self._preparation.purchases)
+            return stored.select(*stored.drop(*STORED_DETAILS).columns, *details)
         return purchase_log(self["offers"], self["offer_parties"], self["party_roles"], details)
 
     def purchases(self, *details: str) -> DataFrame:
         """The purchase log with the named offer columns, computed once."""
-        return materialize(self.purchase_plan(*details))
+        plan = self.purchase_plan(*details)
+        return plan if self._has_purchases(details) else materialize(plan)
 
     def portfolios(self) -> DataFrame:
         """Every buyer's portfolio, computed once."""
@@ -46,15 +116,24 @@ class Book:
 
     def clients(self, as_of: date = AS_OF) -> DataFrame:
         """The reconciled, repaired and imputed attributes of each master client who is named on an offer."""
+        if self._has_clients(as_of):
+            return SparkSession.active().read.parquet(self._preparation.clients)
         reconciled = reconcile_clients(self["client_master"], self["offer_parties"], as_of)
-        return impute_clients(materialize(reconciled), as_of)
+        return impute_clients(materialize(reconciled.drop("has_phone", "has_mail")), as_of)
 
     def purchases_and_clients(self, *details: str, as_of: date = AS_OF) -> list[DataFrame]:
         """:meth:`purchases` and :meth:`clients`, both computed once and side by side."""
-        spark = self["offer_parties"].sparkSession
-        return together(spark, lambda: self.purchases(*details), lambda: materialize(self.clients(as_of)))
+        if self._has_clients(as_of):
+            return [self.purchases(*details), self.clients(as_of)]
+        return together(SparkSession.active(), lambda: self.purchases(*details), lambda: materialize(self.clients(as_of)))
 
     def scores(self, *columns: str) -> DataFrame:
         """The named columns of the evaluation log, each query and candidate once. One may be ``same_as_current``."""
         log = self["ranker_scores"].selectExpr("*", "candidate_id = current_product_id AS same_as_current")
         return log.select("query_id", "candidate_id", *columns).distinct()
+
+    def _has_purchases(self, details: tuple[str, ...]) -> bool:
+        return self._preparation is not None and set(details) <= set(STORED_DETAILS)
+
+    def _has_clients(self, as_of: date) -> bool:
+        return self._preparation is not None and self._preparation.as_of == str(as_of)

@@ -16,18 +16,21 @@ from nextcover.settings import AS_OF, TRAIN_CUTOFF
 from nextcover.sources.store import Store
 
 
-def client_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Summarise each buyer's premiums, cover, products, claims and demographics in one exported row."""
-    book = Book.open(spark, data_dir)
+def buyer_profiles(book: Book) -> DataFrame:
+    """One row per buyer with the summary of their purchases and their demographics in the master."""
     purchases = book.purchase_plan("total_premium", "sum_insured", "has_claim", "has_debt", "is_replacement")
     demographics = book["client_master"].select("client_id", "owner_type", "gender")
-    described = profiles.client_profiles(purchases).join(unbounded(demographics), "client_id", "left")
-    return Store(spark, output_dir).export_csv("client_profiles", described)
+    return profiles.client_profiles(purchases).join(unbounded(demographics), "client_id", "left")
+
+
+def client_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Summarise each buyer's premiums, cover, products, claims and demographics in one exported row."""
+    return Store(spark, output_dir).export_csv("client_profiles", buyer_profiles(Book.open(spark, data_dir)))
 
 
 def client_tenure(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Give each buyer's tenure, contract lengths and usual broker and branch."""
-    purchases = Book.open(spark, data_dir).purchases("valid_from", "valid_to", "broker_id", "branch_id")
+    purchases = Book.open(spark, data_dir).purchases(*profiles.TENURE_DETAILS)
     return profiles.client_tenures(purchases, as_of)
 
 

@@ -71,7 +71,8 @@ def golden_party_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_client_attributes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Decode national ids and settle conflicts between the client master and the party rows."""
     book = Book.open(spark, data_dir)
-    return reconcile_clients(book["client_master"], book["offer_parties"], as_of).drop("has_phone", "has_mail")
+    clients = reconcile_clients(book["client_master"], book["offer_parties"], as_of)
+    return clients.drop("town_code", "postcode", "has_phone", "has_mail")
 
 
 def impute_client_attributes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:

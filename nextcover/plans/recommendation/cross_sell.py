@@ -9,12 +9,14 @@ from nextcover.functions.portfolios import collect_portfolio
 from nextcover.functions.scores import rank_by
 from nextcover.models import traits
 from nextcover.models.factors import FactorSettings, factor_scores
+from nextcover.models.ownership import ForestSettings, compare_feature_sets
 from nextcover.models.propensity import Propensity, labelled, learnable_products
 from nextcover.operators import history, metrics, recommendations
 from nextcover.operators.catalogue import owned_product_ids, with_missing_products
 from nextcover.operators.clients import reconcile_clients
 from nextcover.operators.folds import quantile_cutoff
-from nextcover.operators.purchases import PURCHASE_KEY
+from nextcover.operators.profiles import TENURE_DETAILS, client_tenures
+from nextcover.operators.purchases import PURCHASE_KEY, portfolios
 from nextcover.operators.recommendations import top_products
 from nextcover.operators.sampling import hold_out
 from nextcover.operators.skew import Lookup, overall, right_size, salted_join, unbounded
@@ -76,6 +78,23 @@ def recommend_by_profile(spark: SparkSession, data_dir: str, output_dir: str | N
     return recommended
 
 
+def compare_ownership_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Measure what segment, sales channel and tenure add to demographics in forests that predict each product's owners.
+
+    The gap between ``train_auc`` and ``test_auc`` shows how much a forest overfits. Each forest's features are stored,
+    ranked by importance.
+    """
+    book, store = Book.open(spark, data_dir), Store(spark, output_dir)
+    purchases = book.purchases(*TENURE_DETAILS)
+    clients = reconcile_clients(book["client_master"], book["offer_parties"], AS_OF, how="full")
+    buyers = portfolios(purchases).join(unbounded(client_tenures(purchases, AS_OF)), "client_id")
+    report, importances = compare_feature_sets(materialize(buyers.join(unbounded(clients), "client_id")), settings)
+    store.write_table("ownership_models/features", importances)
+    return store.write_table("ownership_models/quality", report)
+
+
 def recommend_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 5) -> DataFrame:
     """Blend neighbour and profile scores into exported recommendations for every client, also those yet to buy."""
     book = Book.open(spark, data_dir)

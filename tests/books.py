@@ -170,9 +170,8 @@ def planted_tables(n_clients: int = 2000) -> Tables:
             offers.append(
                 {"offer_id": offer, "policy_id": offer, "product_id": product, "issue_date": day(when)} | amounts
             )
-            parties.append(
-                {"offer_id": offer, "party_no": 1, "role_id": HOLDER, "client_id": client, "municipality": client % 3}
-            )
+            address = {"municipality": client % 3, "town_code": client % 9, "postcode": 70_000 + client % 27}
+            parties.append({"offer_id": offer, "party_no": 1, "role_id": HOLDER, "client_id": client} | address)
             product = circle[product % 4] if dice.random() < 0.8 else dice.randint(1, 8)
     # The first two buyers have no master row, and the last two master clients have bought nothing.
     master = [*master[2:], {"client_id": n_clients, "gender": 1}, {"client_id": n_clients + 1}]

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from nextcover.models import ownership, propensity
 from nextcover.models.factors import FactorSettings, factor_scores
 from nextcover.models.propensity import Propensity, labelled, learnable_products
 from nextcover.plans.recommendation import cross_sell, jobs
@@ -108,16 +109,55 @@ def test_factors_predict_later_purchases(spark, planted_book, owned, store):
     assert len(exported(store, "recommendations/factors")) == len(rows)
 
 
-def test_every_shard_learns_and_traits_alone_give_a_client_tastes(table):
+@pytest.mark.parametrize("dimensions", [2, 64])
+def test_equal_clients_get_equal_scores_and_traits_alone_give_tastes(table, dimensions):
     def client(number):
         side = number % 2
-        return number, [] if number < 20 else [10 * side + number % 3], [f"side={side}"]
+        return number, [] if number < 20 else [10 * side + 1, 10 * side + 2], [f"side={side}"]
 
     clients = table(map(client, range(600)), "client_id BIGINT, portfolio ARRAY<BIGINT>, traits ARRAY<STRING>")
-    scores = factor_scores(clients, [1, 11, 99], FactorSettings(clients_per_shard=200)).toPandas()
+    scores = factor_scores(clients, [1, 2, 11, 12, 99], FactorSettings(dimensions)).toPandas()
     by_product = scores.pivot(index="client_id", columns="product_id", values="factor_score")
     assert list(by_product[11] > by_product[1]) == [number % 2 == 1 for number in range(600)]
-    assert set(by_product[99]) == {0}
+    assert len(by_product.drop_duplicates()) == 4 and set(by_product[99]) == {0}
+
+
+def test_factor_scores_equal_a_regression_that_leaves_the_product_out(table):
+    owns = np.random.default_rng(1).random((200, 4)) < [0.6, 0.3, 0.2, 0.1]
+    rows = [(client, np.flatnonzero(row).tolist(), []) for client, row in enumerate(owns)]
+    clients = table(rows, "client_id BIGINT, portfolio ARRAY<BIGINT>, traits ARRAY<STRING>")
+    scores = factor_scores(clients, range(4), FactorSettings(regularization=3)).where("product_id = 0").toPandas()
+    inputs = np.column_stack([owns[:, 1:], np.ones(200)])
+    weights = np.linalg.solve(inputs.T @ inputs + 3 * np.eye(4), inputs.T @ owns[:, 0])
+    np.testing.assert_allclose(scores.sort_values("client_id").factor_score, inputs @ weights)
+
+
+def test_too_many_coefficients_are_refused_and_not_dropped(table, monkeypatch):
+    examples = table([(["a"], [1]), (["b"], []), (["c"], [])], "traits ARRAY<STRING>, targets ARRAY<BIGINT>")
+    monkeypatch.setattr(propensity, "MAX_COEFFICIENTS", 3)
+    assert len(Propensity.fit(labelled(examples, [1]), [1]).model.stages[0].vocabulary) == 3
+    monkeypatch.setattr(propensity, "MAX_COEFFICIENTS", 2)
+    with pytest.raises(ValueError, match="at most 2 combinations"):
+        Propensity.fit(labelled(examples, [1]), [1])
+
+
+def test_ownership_forests_are_measured_on_one_holdout_per_product(spark, sample_tables, store):
+    settings = ownership.ForestSettings(min_owners=400, trees=10)
+    report = cross_sell.compare_ownership_models(spark, sample_tables, store.root, settings=settings).toPandas()
+    portfolios = stated("portfolios", sample_tables).to_pandas().portfolio
+    owners, n_buyers = portfolios.explode().value_counts(), len(portfolios)
+    expected = {
+        (product, name, n_buyers, n, round(n / 5) + round((n_buyers - n) / 5))
+        for product, n in owners[owners >= 400].items()
+        for name in ownership.FEATURE_SETS
+    }
+    assert expected and {row[:5] for row in report.itertuples(index=False)} == expected
+    by_set = report.pivot(index="product_id", columns="feature_set", values=["test_auc", "gain"])
+    np.testing.assert_allclose(by_set.gain, by_set.test_auc.sub(by_set.test_auc.demographic, axis=0))
+    assert (report.train_auc > report.test_auc).mean() > 0.8 and by_set.gain.tenure.mean() > 0.05
+    for (_, name), features in store.read_table("ownership_models/features").toPandas().groupby(["product_id", "feature_set"]):
+        assert sorted(features.feature) == sorted(ownership.FEATURE_SETS[name])
+        assert features.sort_values("rank").importance.is_monotonic_decreasing
 
 
 def test_the_ensemble_blends_two_rescaled_scores(spark, planted_book, owned, store):

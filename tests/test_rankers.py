@@ -2,20 +2,24 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import combinations
+from math import comb
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from nextcover.models import dataset, tuning
 from nextcover.models.backtest import Recipe
-from nextcover.models.lookups import Lookups, TrainingPeriod
-from nextcover.models.ranker import Fusion, RankerBundle, RankerSettings, rebalanced_rows
+from nextcover.models.boosting import best_round
+from nextcover.models.lookups import CENTRE_DISTANCES, Lookups, TrainingPeriod
+from nextcover.models.ranker import Fusion, RankerBundle, RankerSettings, training_queries, training_rows
 from nextcover.operators.folds import Fold, FoldSettings
-from nextcover.operators.metrics import ranking_metrics
+from nextcover.operators.metrics import intent_metrics, ranking_metrics
 from nextcover.plans.book import Book
 from nextcover.plans.evaluation.jobs import fuse_ranks
 from nextcover.plans.modelling import jobs
-from nextcover.plans.recommendation.jobs import score_clients
+from nextcover.plans.recommendation.jobs import score_clients, tune_train_recommend
 from nextcover.settings import TRAIN_CUTOFF
 from nextcover.sources.store import Store
 from tests import books
@@ -59,6 +63,12 @@ def test_the_stored_rows_carry_exactly_the_chosen_families(spark, planted_book,
         dataset.feature_names(["horoscope"])
 
 
+def test_the_address_and_the_distances_to_the_centres_are_stored_as_features(stored_rows):
+    rows = stored_rows.where("split = 'train' AND client_id > 1").toPandas()
+    assert (rows.town_code == rows.client_id % 9).all() and (rows.postcode == 70_000 + rows.client_id % 27).all()
+    assert list(rows[list(CENTRE_DISTANCES)].to_numpy().argmin(axis=1)) == list(rows.segment)
+
+
 def test_the_fused_ranking_finds_the_planted_pattern(ranked, planted_book):
     rows = ranked.to_pandas()
     validation = stated("build_ranking_dataset", planted_book).to_pandas().query("split == 'val'")
@@ -91,10 +101,65 @@ def test_validation_purchases_change_nothing_that_is_fitted(spark, ranked, store
     assert_same_rows(rescored.select(*ranked.column_names), ranked)
 
 
-def test_training_keeps_two_fifths_of_the_renewals_and_stops_on_the_latest_queries(stored_rows):
-    train = stored_rows.where("split = 'train'")
-    n_renewals = train.where("label = 1 AND same_as_current").count()
-    examples = rebalanced_rows(train, RankerSettings(sample_negatives=True)).toPandas()
+def test_patience_outlasts_a_few_rounds_without_gain():
+    assert best_round([5, 4, 4.5, 4, 3, 3.1, 3.2, 3.3, 1], patience=3) == (5, True)
+    assert best_round([5, 4, 4.5, 4], patience=3) == (2, False)
+
+
+def test_the_tail_and_not_the_limit_ends_boosting(ranked, outputs):
+    assert 1 <= RankerBundle.load(outputs, jobs.RANKERS).ranker.n_rounds < RankerSettings().boosting_rounds / 4
+
+
+def test_one_training_query_is_learned_from_and_none_stores_no_rankers(spark, store, tmp_path):
+    def book(name, days):
+        offers = [{"offer_id": n, "policy_id": n + 1, "product_id": 1 + n // 3, "issue_date": books.day(d)} for n, d in enumerate(days)]
+        parties = [{"offer_id": n, "party_no": 1, "role_id": books.HOLDER, "client_id": 1} for n in range(len(days))]
+        return books.write_book(tmp_path / name, {"offers": offers, "offer_parties": parties, "party_roles": books.ROLES})
+
+    assert jobs.train_ranker(spark, book("late", [550, 560]), store.root, recipe=QUICK).isEmpty()
+    assert store.latest(jobs.RANKERS) is None
+    assert jobs.train_ranker(spark, book("one", [1, 2, 550, 560]), store.root, recipe=QUICK).count() == 2
+    assert store.latest(jobs.RANKERS)
+
+
+def test_contributions_are_the_shapley_values_of_the_stored_trees(spark, planted_book, ranked, stored_rows, outputs):
+    explained = jobs.explain_ranker_scores(spark, planted_book, outputs.root).toPandas()
+    rows = explained.merge(ranked.to_pandas(), on=[*KEY, "label", "score_a"])
+    assert len(rows) == len(explained) == ranked.num_rows
+    np.testing.assert_allclose(rows.base_value + rows.contributions.map(sum), rows.raw_score, atol=1e-9)
+    assert outputs.read_table("explanations/features").where("rank = 1").first().feature == "transition_prob"
+
+    ranker = RankerBundle.load(outputs, jobs.RANKERS).ranker
+    stored = spark.read.parquet(f"{outputs.current(jobs.RANKERS)}/model/stages/0_*/data").select("treeID", "nodeData.*")
+    nodes = {(node.treeID, node.id): node for node in stored.collect()}
+
+    def expected_output(tree, number, inputs, present):
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            return node.prediction
+        place, values, children = node.split.featureIndex, node.split.leftCategoriesOrThreshold, (node.leftChild, node.rightChild)
+        goes_left = inputs[place] in values if node.split.numCategories >= 0 else inputs[place] <= values[0]
+        weights = [goes_left, not goes_left] if place in present else [nodes[tree, child].impurityStats[0] for child in children]
+        return sum(w * expected_output(tree, child, inputs, present) for w, child in zip(weights, children) if w) / sum(weights)
+
+    for row in ranker.encoder.encode(stored_rows.where("split = 'val'").orderBy(*KEY).limit(2)).collect():
+        expected, inputs = np.zeros(len(row.features)), row.features.toArray().tolist()
+        for tree, weight in enumerate(ranker.model.stages[0].treeWeights):
+            used = {node.split.featureIndex for node in nodes.values() if node.treeID == tree and node.leftChild >= 0}
+            subsets = (frozenset(subset) for size in range(len(used) + 1) for subset in combinations(used, size))
+            output = {subset: weight * expected_output(tree, 0, inputs, subset) for subset in subsets}
+            for subset, place in ((subset, place) for subset in output for place in used - subset):
+                expected[place] += (output[subset | {place}] - output[subset]) / len(used) / comb(len(used) - 1, len(subset))
+        found = rows.set_index(KEY).loc[tuple(row[name] for name in KEY)]
+        by_name = dict(zip(found.features, found.contributions, strict=True))
+        assert by_name == pytest.approx(dict(zip(ranker.encoder.layout(), expected, strict=True)), abs=1e-9)
+        assert list(found.features) == sorted(by_name, key=lambda name: (-abs(by_name[name]), name))
+
+
+def test_training_keeps_two_fifths_of_the_renewals_and_stops_on_the_latest_queries(history, stored_rows):
+    n_renewals = stored_rows.where("split = 'train' AND label = 1 AND same_as_current").count()
+    data, settings = dataset.fold_dataset(history, Fold(), QUICK.families), RankerSettings(sample_negatives=True)
+    examples = training_rows(data, training_queries(data, settings), settings).toPandas()
     assert examples[examples.is_renewal].offer_id.nunique() == 2 * n_renewals // 5
     assert examples[examples.label == 0].groupby("offer_id").size().between(3, 5).all()
     assert examples[examples.is_tail].issue_date.min() > examples[~examples.is_tail].issue_date.max()
@@ -102,9 +167,9 @@ def test_training_keeps_two_fifths_of_the_renewals_and_stops_on_the_latest_queri
 
 
 def test_scoring_describes_an_anchor_exactly_as_training_does(history):
-    lookups, products = Lookups.fit(history.training_period(Fold()), dataset.DEFAULT_FAMILIES), range(1, 9)
+    lookups, products = Lookups.fit(history.training_period(Fold()), dataset.FAMILIES), range(1, 9)
     as_in_training = history.session_anchors().where("next_date IS NULL AND n_before > 0")
-    columns = ["client_id", "offer_id", *dataset.feature_names()]
+    columns = ["client_id", "offer_id", *dataset.feature_names(dataset.FAMILIES)]
     assert_same_rows(
         dataset.candidate_rows(history.last_anchors(), products, lookups).select(*columns),
         dataset.candidate_rows(
@@ -120,12 +185,13 @@ def test_lookups_can_be_kept_away_from_the_training_labels(history):
     assert queries.agg(F.min("issue_date")).first()[0] == fold.lookups_until
 
 
-def test_one_wide_portfolio_in_a_small_book_makes_no_rules(table):
-    owned = {0: range(40)} | dict.fromkeys(range(1, 7), (1, 2)) | dict.fromkeys(range(7, 20), (50,))
+def test_a_single_basket_makes_a_rule_feature_if_it_reaches_the_support(table):
+    owned = {0: (3, 4)} | dict.fromkeys(range(1, 7), (1, 2)) | dict.fromkeys(range(7, 20), (50,))
     rows = [(client, 100 * client + product, product, books.day(0)) for client in owned for product in owned[client]]
     purchases = table(rows, books.PURCHASE).withColumn("previous_product_id", F.lit(None).cast("bigint"))
     fitted = Lookups.fit(TrainingPeriod(purchases, purchases.select("client_id"), TRAIN_CUTOFF), ["rules"])
-    assert sorted(tuples(fitted.tables["rules"].table.select("antecedent", "consequent"))) == [([1], [2]), ([2], [1])]
+    rules = fitted.tables["rules"].table.select("antecedent", "consequent")
+    assert sorted(tuples(rules)) == [([1], [2]), ([2], [1]), ([3], [4]), ([4], [3])]
 
 
 def test_fusion_weights_are_scaled_to_sum_to_one(table):
@@ -178,20 +244,48 @@ def test_backtest_refits_every_fold_and_keeps_the_holdouts_models(spark, planted
     assert logged.count() == 8 * report.n_queries.sum()
 
 
-def test_tuning_logs_every_trial_off_the_holdout_and_stores_the_winner(spark, planted_book, store):
-    trials = jobs.tune_ranker(spark, planted_book, store.root, n_models=2, folds=THREE_FOLDS, recipe=QUICK).toPandas()
+def test_tuning_logs_every_trial_off_the_holdout_and_its_winner_is_reused(spark, planted_book, store):
+    settings = {"search": tuning.Search(n_models=3, objective_weights={"hr3": 1.0}), "folds": THREE_FOLDS, "recipe": QUICK}
+    trials = jobs.tune_ranker(spark, planted_book, store.root, **settings).toPandas()
     log = store.read_log("logs/tuning_trials").toPandas()
-    assert set(log.fold) == {1, 2} and len(trials) == 18
+    assert log.fold.value_counts().to_dict() == {1: 3 * 27, 2: 2 * 27} and len(trials) == 3 * 27
+    assert list(log.objective) == pytest.approx(list(log.hr3))
     assert log.groupby("trial").objective.mean().to_dict() == pytest.approx(
         trials.set_index("trial").objective.to_dict()
     )
 
     (best,) = trials[trials.is_best].to_dict("records")
-    assert best["objective"] == pytest.approx(trials.objective.max())
+    assert best["n_folds"] == 2 and best["objective"] == pytest.approx(trials.query("n_folds == 2").objective.max())
     winner = tuning.tuned_recipe(store)
     assert winner.ranker == replace(QUICK.ranker, **{name: best[name] for name in tuning.SEARCHED})
     assert (winner.fusion.weights["score_a"], winner.fusion.smoothing) == (best["weight_a"], best["smoothing"])
 
+    report = tune_train_recommend(spark, planted_book, store.root, **settings).toPandas().set_index(["fold", "metric"])
+    assert len(store.versions("logs/tuning_trials")) == 1 and set(report.trial) == {best["trial"]}
+    assert RankerBundle.load(store, jobs.RANKERS).fusion == winner.fusion
+    assert set(report.n_recommendations) == {store.read_table("recommendations/rankers").count()}
+    assert (report.model_value > report.popularity_value).all() and len(report) == 15
+    for _, tuned in log[log.trial == best["trial"]].iterrows():
+        assert report.model_value[tuned.fold, "ndcg3"] == pytest.approx(tuned.ndcg3)
+    for benchmark in jobs.backtest_transitions(spark, planted_book, folds=THREE_FOLDS).collect():
+        measured = report.transition_value[benchmark.fold].to_dict()
+        assert measured == pytest.approx({metric: benchmark[metric] for metric in measured})
+
+
+def test_transitions_win_fusion_weight_where_only_they_know_the_answer(spark, table):
+    noise = np.random.default_rng(2).random((60, 6, 2)).tolist()
+    rows = [
+        (query, query, candidate, int(candidate == query % 6), False, *noise[query][candidate], float(candidate == query % 6))
+        for query in range(60)
+        for candidate in range(6)
+    ]
+    columns = "client_id INT, offer_id INT, candidate_id INT, label INT, same_as_current BOOLEAN"
+    scored = table(rows, f"{columns}, score_a DOUBLE, score_b DOUBLE, transition_prob DOUBLE")
+    trials = tuning.trial_table(spark, [RankerSettings()], has_rules=False)
+    results = trials.join(intent_metrics(tuning.positive_ranks(scored, trials), dataset.QUERY, ["trial"]), "trial")
+    winner = tuning.winner_of(tuning.summarize_trials(results.withColumn("n_rounds", F.lit(1))), QUICK, "")
+    assert winner.recipe.fusion.weights["transition_prob"] == max(tuning.TRANSITION_WEIGHTS)
+
 
 def test_tuning_without_a_usable_fold_changes_nothing(spark, small_tables, store):
     assert jobs.tune_ranker(spark, small_tables, store.root, folds=FoldSettings(min_train=10**6)).isEmpty()
