@@ -48,8 +48,10 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of :func:`pack_documents`: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
-    gathered = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
+    """One row per packed ``sequence_id``: its ``ids``, and its ``doc_ids`` with their ``offsets``."""
+    gathered = packed.groupBy("sequence_id").agg(
+        F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts")
+    )
     return gathered.selectExpr(
         "sequence_id",
         "aggregate(parts.ids, binary(''), (joined, part) -> concat(joined, part)) AS ids",

@@ -135,7 +135,9 @@ def _first_of_group(docs: DataFrame, shingle_words: int, max_distance: int, id_c
         labelled = stage(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
         firsts = stage(labelled.groupBy("component").agg(F.min("first").alias("first")))
         groups = stage(Lookup(firsts).attach(labelled.drop("first"), ["component"]).drop("component"))
-        return materialize(Lookup(groups).attach(prints, ["fingerprint"]).select("doc", "fingerprint", "first").distinct())
+        return materialize(
+            Lookup(groups).attach(prints, ["fingerprint"]).select("doc", "fingerprint", "first").distinct()
+        )
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

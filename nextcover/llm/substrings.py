@@ -85,7 +85,9 @@ def _seeds(anchored: DataFrame, stage: Stage) -> DataFrame:
     extremes = anchors.groupBy("hash").agg(F.expr("min(struct(id, number, at)) AS first"), F.expr("max(id) AS last_id"))
     joined = anchors.join(unbounded(stage(extremes.where("first.id < last_id").drop("last_id"))), "hash")
     others = joined.where("number != first.number OR at != first.at")
-    return stage(others.selectExpr("number", "at", "first.number source", "first.at source_at", "first.id < id is_later"))
+    return stage(
+        others.selectExpr("number", "at", "first.number source", "first.at source_at", "first.id < id is_later")
+    )
 
 
 def _with_sources(texts: DataFrame, seeds: DataFrame, before: int, after: int, stage: Stage) -> DataFrame:
@@ -95,7 +97,9 @@ def _with_sources(texts: DataFrame, seeds: DataFrame, before: int, after: int, s
     of_source = wanted.groupBy("source").agg(F.collect_set("block").alias("wanted"))
     sources = texts.withColumnRenamed("number", "source").join(unbounded(of_source), "source")
     cut_blocks = per_row(_blocks, "array<struct<block: long, words: binary>>")
-    blocks = stage(sources.select("source", cut_blocks("text", "wanted").alias("cut")).select("source", F.inline("cut")))
+    blocks = stage(
+        sources.select("source", cut_blocks("text", "wanted").alias("cut")).select("source", F.inline("cut"))
+    )
     fetched = wanted.distinct().join(unbounded(blocks), ["source", "block"])
     own_blocks = fetched.groupBy("number").agg(F.expr("collect_list(struct(source, block, words)) AS blocks"))
     own_seeds = seeds.groupBy("number").agg(F.expr("sort_array(collect_list(struct(at, source, source_at))) AS seeds"))

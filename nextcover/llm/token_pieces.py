@@ -68,7 +68,7 @@ class TokenEncoder(WordEncoder):
         )
 
     def word_starts(self, data: np.ndarray) -> np.ndarray:
-        """The byte-level pattern cuts before the last white space of a run, after a last line feed, and after letters."""
+        """Cut before the last white space of a run, after a last line feed, and between a letter and a stop."""
         if not self._is_plain:
             return np.array([], np.int64)
         places = np.flatnonzero(data[:-1] <= ord("."))

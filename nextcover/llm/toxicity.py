@@ -80,7 +80,9 @@ def fit_toxicity(
         if not features:
             return ToxicityModel({}, float(np.log(prior / (1 - prior))))
         weights, bias = fit_non_negative_risk(_encoded(examples, features), len(features), prior)
-    return ToxicityModel({name: weight for name, weight in zip(features, weights.tolist(), strict=True) if weight}, bias)
+    return ToxicityModel(
+        {name: weight for name, weight in zip(features, weights.tolist(), strict=True) if weight}, bias
+    )
 
 
 def text_features(text: bytes) -> set[str]:
@@ -119,4 +121,6 @@ def _encoded(examples: DataFrame, features: list[str]) -> Examples:
     table = examples.select("id", "is_positive", encode("text").alias("features")).toArrow()
     table = table.sort_by([("id", "ascending"), ("is_positive", "ascending")])
     present = table["features"].combine_chunks()
-    return Examples(present.value_parent_indices().to_numpy(), present.flatten().to_numpy(), table["is_positive"].to_numpy())
+    return Examples(
+        present.value_parent_indices().to_numpy(), present.flatten().to_numpy(), table["is_positive"].to_numpy()
+    )

@@ -43,7 +43,9 @@ def test_a_workspace_removes_its_tables_and_restores_the_session(spark):
 @pytest.mark.parametrize("hot_keys", [False, True])
 def test_annotating_keeps_columns_of_any_name(table, as_if_huge, hot_keys):
     names = ["k", "key", "row", "_salt", "_key", "a.b", "fact"]
-    rows = table([(number % 2, *"uvwxyz") for number in range(60)], ", ".join(["k int", *(f"`{n}` string" for n in names[1:])]))
+    rows = table(
+        [(number % 2, *"uvwxyz") for number in range(60)], ", ".join(["k int", *(f"`{n}` string" for n in names[1:])])
+    )
     found = annotate(rows, F.col("k"), table([(1, 5)], "k int, fact int"), lambda row: row, hot_keys)
     assert found.columns == names
     assert sorted(map(tuple, found.collect())) == [(0, *"uvwxy", None)] * 30 + [(1, *"uvwxy", 5)] * 30

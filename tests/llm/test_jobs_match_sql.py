@@ -10,7 +10,9 @@ from tests.comparing import assert_same_rows, sql_rows
 
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(jobs.nearest_vectors, "nearest_vectors"), (jobs.url_verdicts, "site_rules"), (jobs.quality_verdicts, "text_measures")],
+    [(
+        jobs.nearest_vectors, "nearest_vectors"
+    ), (jobs.url_verdicts, "site_rules"), (jobs.quality_verdicts, "text_measures")],
 )
 def test_a_job_returns_what_its_sql_states(spark, sample_tables, job, statement):
     expected = sql_rows((files("nextcover.llm") / f"{statement}.sql").read_text(), sample_tables)

@@ -47,13 +47,19 @@ def test_size_bounds_lose_no_match(table, choose, as_if_huge, threshold):
 
     templates = [(f"L{number:02}", stretch()) for number in range(12)]
     texts = [choose.choice(["\n", "\n\n"]).join(stretch() for _ in range(choose.randint(1, 3))) for _ in range(200)]
-    scanned = scan_licenses(table(enumerate(texts), DOCUMENTS), table(templates, "license string, template string"), threshold)
+    scanned = scan_licenses(
+        table(enumerate(texts), DOCUMENTS), table(templates, "license string, template string"), threshold
+    )
     sets = [(name, bigrams(template)) for name, template in templates]
-    assert {row.doc_id: row[2:] for row in scanned.collect()} == {n: brute_force(t, sets, threshold) for n, t in enumerate(texts)}
+    assert {row.doc_id: row[2:] for row in scanned.collect()} == {
+        n: brute_force(t, sets, threshold) for n, t in enumerate(texts)
+    }
 
 
 def test_odd_rows_ties_and_clashing_columns(table):
-    templates = table([("B", "a b"), ("A", "a, b"), (None, "a b"), ("C", None), ("D", "one")], "license string, template string")
+    templates = table(
+        [("B", "a b"), ("A", "a, b"), (None, "a b"), ("C", None), ("D", "one")], "license string, template string"
+    )
     rows = [(None, text, 1, 2) for text in [*ODD_TEXTS[:5], "A B", "A B"]]
     scanned = scan_licenses(table(rows, f"{DOCUMENTS}, license int, words int"), templates).collect()
     expected = [(None, text, None, 2, None, []) for text in ODD_TEXTS[:5]] + [(None, "A B", "A", 2, 1.0, ["A"])] * 2

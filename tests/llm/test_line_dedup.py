@@ -43,7 +43,9 @@ def test_families_near_the_threshold_are_resolved_exactly(table, choose, as_if_h
     chain = [prose(choose, 16)]
     for _ in range(25):
         chain.append(edited(choose, chain[-1], 1))
-    pool = [edited(choose, base, choose.randint(0, 4)) for base in bases for _ in range(60)] + chain + ["", " ", "ab"] * 5
+    pool = [
+        edited(choose, base, choose.randint(0, 4)) for base in bases for _ in range(60)
+    ] + chain + ["", " ", "ab"] * 5
     pool += [prose(choose, 10) for _ in range(100)]
     choose.shuffle(pool)
     texts = ["\n".join(pool[start : start + 4]) for start in range(0, len(pool), 4)]

@@ -1,4 +1,4 @@
-"""Packing: the ids against the tokenizer, the layout against its rules, and the number of sequences against its bound."""
+"""Packing: the ids against the tokenizer, the layout against its rules, and its size against the lower bound."""
 
 import zlib
 from collections import Counter, defaultdict

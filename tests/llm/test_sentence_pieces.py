@@ -49,7 +49,9 @@ def test_any_ids_get_the_text_of_the_library(codec, library, ids):
 
 
 def test_a_unigram_model_takes_the_likeliest_path_and_breaks_ties_as_the_library(choose):
-    pieces = {"▁", *"abc"} | {choose.choice(["▁", ""]) + "".join(choose.choices("abc", k=3))[: n % 3 + 1] for n in range(60)}
+    pieces = {"▁", *"abc"} | {
+        choose.choice(["▁", ""]) + "".join(choose.choices("abc", k=3))[: n % 3 + 1] for n in range(60)
+    }
     model = unigram_model({piece: -choose.randint(1, 4) for piece in sorted(pieces)})
     texts = ["".join(choose.choices("aaabbbccc  xé", k=choose.randint(0, 30))) for _ in range(500)]
     found = PieceCodec(model).encode_texts([text.encode() for text in texts])
@@ -59,7 +61,9 @@ def test_a_unigram_model_takes_the_likeliest_path_and_breaks_ties_as_the_library
 def test_each_prefix_is_scored_once(library, monkeypatch):
     codec, steps = PieceCodec(library.serialized_model_proto()), []
     step = codec._best_step
-    monkeypatch.setattr(codec, "_best_step", lambda word, end, forward: steps.append(word[:end]) or step(word, end, forward))
+    monkeypatch.setattr(
+        codec, "_best_step", lambda word, end, forward: steps.append(word[:end]) or step(word, end, forward)
+    )
     words = ["▁interest", "▁other", "▁internal", "▁inter", "▁interested"]
     codec.encode_words(words)
     assert steps == sorted({word[:end] for word in words for end in range(1, len(word) + 1)})
@@ -81,7 +85,9 @@ def test_odd_and_repeated_rows_come_back_and_result_columns_replace_their_namesa
     rows = [(None, text, "old", "kept") for text in ODD_TEXTS * 2]
     encoded = encode_pieces(table(rows, f"{DOCUMENTS}, ids string, model string"), model_path)
     found = decode_pieces(encoded, model_path).collect()
-    assert [tuple(row) for row in found] == [(None, text or "", library.encode(text or ""), "kept") for text in ODD_TEXTS * 2]
+    assert [tuple(row) for row in found] == [
+        (None, text or "", library.encode(text or ""), "kept") for text in ODD_TEXTS * 2
+    ]
 
 
 def test_null_and_foreign_ids_decode_as_unknown(table, model_path, library):
@@ -96,5 +102,7 @@ def test_no_rows(table, model_path):
 def test_the_sample_corpus_matches_the_library_and_round_trips(spark, sample_tables, library):
     texts = dict(jobs.read_table(spark, sample_tables, "documents").select("doc_id", "text").collect())
     found = jobs.sentence_piece_ids(spark, sample_tables).toArrow().to_pylist()
-    assert {row["doc_id"]: row["ids"] for row in found} == {number: library.encode(text) for number, text in texts.items()}
+    assert {row["doc_id"]: row["ids"] for row in found} == {
+        number: library.encode(text) for number, text in texts.items()
+    }
     assert all(row["round_trip"] and row["decoded"] == texts[row["doc_id"]] for row in found)

@@ -20,7 +20,9 @@ def simhash(text: str | None) -> int:
 
 def brute_force(rows: list[tuple[int, str]]) -> dict[int, tuple[int, int]]:
     prints = {number: simhash(text) for number, text in rows}
-    group = components_of(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2])
+    group = components_of(
+        prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
+    )
     return {number: (prints[number], min(group[number])) for number in prints}
 
 
@@ -31,8 +33,12 @@ def test_the_pivot_table_loses_no_pair_also_in_crowded_cells(spark, table, choos
     unsigned = {choose.choice(centres) ^ flip for flip in flips} | {choose.getrandbits(64) for _ in range(100)}
     signed = sorted(value - (value >> 63 << 64) for value in unsigned)
     with workspace(spark) as stage:
-        found = close_pairs(table([(value,) for value in signed], "fingerprint long"), max_distance, stage, 16).collect()
-    assert set(map(tuple, found)) == {(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance}
+        found = close_pairs(
+            table([(value,) for value in signed], "fingerprint long"), max_distance, stage, 16
+        ).collect()
+    assert set(map(tuple, found)) == {
+        (a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance
+    }
 
 
 def test_a_drifting_text_and_odd_texts_form_the_groups_of_brute_force(table, choose, as_if_huge):
@@ -53,7 +59,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(table):
     assert sorted((row.component_id for row in grouped.collect()), key=str) == [2] * 5 + [8, 8, None]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(((row.doc_id, *row[2:]) for row in kept.collect()), key=str) == [(n, 1, "x", "y") for n in (2, 8, None)]
+    assert sorted(
+        ((row.doc_id, *row[2:]) for row in kept.collect()), key=str
+    ) == [(n, 1, "x", "y") for n in (2, 8, None)]
 
 
 def test_no_rows(table):
@@ -63,4 +71,6 @@ def test_no_rows(table):
 def test_the_sample_corpus_matches_brute_force(spark, sample_tables):
     expected = brute_force(jobs.read_table(spark, sample_tables, "documents").select("doc_id", "text").collect())
     found = jobs.near_duplicate_groups(spark, sample_tables).collect()
-    assert sorted(map(tuple, found)) == [(number, f"{bits:016x}", first) for number, (bits, first) in sorted(expected.items())]
+    assert sorted(map(tuple, found)) == [
+        (number, f"{bits:016x}", first) for number, (bits, first) in sorted(expected.items())
+    ]

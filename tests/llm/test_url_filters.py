@@ -53,7 +53,9 @@ def test_the_index_finds_what_trying_every_pattern_finds(table, rules, choose, a
     def text(signs: str, most: int) -> str:
         return "".join(choose.choices(["ab", "b", "Cd", "7", *signs], k=choose.randint(2, most)))
 
-    patterns = {choose.choice(["", "", "|", "||"]) + text("./^^*_+(", 6) + choose.choice(["", "", "|"]) for _ in range(300)}
+    patterns = {
+        choose.choice(["", "", "|", "||"]) + text("./^^*_+(", 6) + choose.choice(["", "", "|"]) for _ in range(300)
+    }
     verdicts = {pattern: choose.choice(["allow", "block"]) for pattern in sorted(patterns)}
     addresses = [f"{text('..', 5).lower()}/{text('/._+(?', 6)}" for _ in range(300)]
     compiled = rules(patterns=[(verdict, pattern) for pattern, verdict in verdicts.items()])
@@ -72,10 +74,16 @@ def test_a_rule_is_indexed_under_its_rarest_whole_token(table, rules):
 
 
 def test_repeated_rows_odd_rules_and_clashing_columns(table, rules, as_if_huge):
-    pages = table([(None, "http://a.net/x", 1, 2, 3)] * 50, "page_id long, url string, token int, address int, rule int")
-    sites = [("block", "a.net", None), ("allow", "A.net", ""), ("block", None, "/"), (None, "a.net", "/x"), ("block", "", "")]
+    pages = table(
+        [(None, "http://a.net/x", 1, 2, 3)] * 50, "page_id long, url string, token int, address int, rule int"
+    )
+    sites = [
+        ("block", "a.net", None), ("allow", "A.net", ""), ("block", None, "/"), (None, "a.net", "/x"), ("block", "", "")
+    ]
     judged = filter_urls(pages, rules(sites, [("block", None), ("block", "")]), default="block")
-    assert list(map(tuple, judged.collect())) == [(None, "http://a.net/x", 1, 2, "a.net", "a.net", "/x", "site", "allow")] * 50
+    assert list(map(tuple, judged.collect())) == [
+        (None, "http://a.net/x", 1, 2, "a.net", "a.net", "/x", "site", "allow")
+    ] * 50
 
 
 def test_no_rows_or_no_rules(table, rules):
