@@ -37,7 +37,7 @@ class FactorSettings:
 def factor_scores(
     clients: DataFrame, products: Sequence[int], settings: FactorSettings = FactorSettings()
 ) -> DataFrame:
-    """Learn from each stored client's ``portfolio`` and ``traits``, and score every one of ``products`` for every client.
+    """Learn from each stored client's ``portfolio`` and ``traits``, and score all ``products`` for every client.
 
     The result has the client's columns, ``product_id`` and a finite ``factor_score``. Clients with the same items get
     the same scores, and a product that nobody owns scores 0.
@@ -66,7 +66,9 @@ def factor_scores(
 
 def _shared_counts(had: DataFrame, items: Sequence[str]) -> np.ndarray:
     """How many clients have each two items."""
-    pairs = had.withColumn("other", F.explode("items")).groupBy("item", "other").agg(F.sum("count").alias("n")).toPandas()
+    pairs = had.withColumn(
+        "other", F.explode("items")
+    ).groupBy("item", "other").agg(F.sum("count").alias("n")).toPandas()
     places = {item: place for place, item in enumerate(items)}
     counts = np.zeros((len(items), len(items)))
     counts[pairs["item"].map(places).astype(int), pairs["other"].map(places).astype(int)] = pairs["n"]

@@ -71,11 +71,15 @@ def compare_feature_sets(buyers: DataFrame, settings: ForestSettings = ForestSet
         product_id, name = classifier
         share, features = owner_shares[product_id], FEATURE_SETS[name]
         weight = F.when(F.col("label") == 1, 1 - share).otherwise(share).alias("weight")
-        own = rows.where(F.col("product_id") == product_id).select("product_id", "is_test", "label", weight, _vector(rows, features, n_codes))
+        own = rows.where(F.col("product_id") == product_id).select(
+            "product_id", "is_test", "label", weight, _vector(rows, features, n_codes)
+        )
         forest = RandomForestClassifier(weightCol="weight", **learner).fit(own.where("NOT is_test"))
         score = vector_to_array("probability")[1].alias("score")
         scored = forest.transform(own).select("product_id", F.lit(name).alias("feature_set"), "is_test", "label", score)
-        ranked = sorted(zip(features, forest.featureImportances.toArray().tolist(), strict=True), key=lambda pair: -pair[1])
+        ranked = sorted(
+            zip(features, forest.featureImportances.toArray().tolist(), strict=True), key=lambda pair: -pair[1]
+        )
         return materialize(scored), [(*classifier, rank, *pair) for rank, pair in enumerate(ranked, start=1)]
 
     fitted = in_parallel(spark, fit, product(products, FEATURE_SETS))
@@ -109,7 +113,9 @@ def _with_codes(buyers: DataFrame, fewest: int) -> tuple[DataFrame, dict[str, in
 def _vector(rows: DataFrame, features: Sequence[str], n_codes: Mapping[str, int]) -> Column:
     nominal = [{"idx": place, "num_vals": n_codes[name]} for place, name in enumerate(features) if name in n_codes]
     attributes = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(features)}}
-    return array_to_vector(conform_features(rows, features, if_null=MISSING_VALUE)).alias("features", metadata=attributes)
+    return array_to_vector(
+        conform_features(rows, features, if_null=MISSING_VALUE)
+    ).alias("features", metadata=attributes)
 
 
 def _report(scores: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ def _as_text(field: StructField) -> str:
 def column_layout(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: ``column_no``, ``table_name``, ``column_name``, and ``kind`` (number, datetime, text)."""
     numbers = count()
-    rows = [(next(numbers), name, field.name, kind_of(field)) for name, table in tables.items() for field in table.schema]
+    rows = [
+        (next(numbers), name, field.name, kind_of(field)) for name, table in tables.items() for field in table.schema
+    ]
     spark = next(iter(tables.values())).sparkSession
     return local_table(spark, rows, "column_no INT, table_name STRING, column_name STRING, kind STRING")
 

@@ -85,7 +85,9 @@ def association_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
     """Mine and export cross-sell rules with support, confidence and lift, also those that suggest several products."""
-    return Store(spark, output_dir).export_csv("association_rules", readable_rules(Book.open(spark, data_dir), settings))
+    return Store(spark, output_dir).export_csv(
+        "association_rules", readable_rules(Book.open(spark, data_dir), settings)
+    )
 
 
 def rule_scores(spark: SparkSession, data_dir: str, *, cutoff: date = TRAIN_CUTOFF) -> DataFrame:

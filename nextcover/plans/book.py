@@ -70,7 +70,7 @@ class Book:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> Self:
-        """The tables stored as ``<data_dir>/<name>.parquet``, with the views in ``prepared_dir`` if they are current."""
+        """The tables stored as ``<data_dir>/<name>.parquet``, with any current views in ``prepared_dir``."""
         folder = prepared_dir or spark.conf.get(PREPARED_DIR, None)
         preparation = _current_preparation(Store(spark, folder), data_dir) if folder else None
         return cls(lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"), preparation)
@@ -125,7 +125,9 @@ class Book:
         """:meth:`purchases` and :meth:`clients`, both computed once and side by side."""
         if self._has_clients(as_of):
             return [self.purchases(*details), self.clients(as_of)]
-        return together(SparkSession.active(), lambda: self.purchases(*details), lambda: materialize(self.clients(as_of)))
+        return together(
+            SparkSession.active(), lambda: self.purchases(*details), lambda: materialize(self.clients(as_of))
+        )
 
     def scores(self, *columns: str) -> DataFrame:
         """The named columns of the evaluation log, each query and candidate once. One may be ``same_as_current``."""

@@ -44,7 +44,9 @@ def refresh_purchase_tables(
         "recommend_next_products": lambda: likeliest_next_products(book.purchases(), book["product_types"]),
     }
     with releasing_scratch():
-        derived = in_parallel(spark, lambda name: (name, store.write_table(f"tables/{name}", derivations[name]())), derivations)
+        derived = in_parallel(
+            spark, lambda name: (name, store.write_table(f"tables/{name}", derivations[name]())), derivations
+        )
     tables = {"purchases": book.purchases(*STORED_DETAILS), "clients": book.clients(as_of)} | dict(derived)
     return union_all(_control_totals(name, rows) for name, rows in tables.items())
 
@@ -52,4 +54,6 @@ def refresh_purchase_tables(
 def _control_totals(name: str, rows: DataFrame) -> DataFrame:
     n_clients = "count(DISTINCT client_id)" if "client_id" in rows.columns else "BIGINT(NULL)"
     total = f"coalesce(DOUBLE(sum({TOTALLED[name]})), 0)"
-    return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows", f"{n_clients} AS n_clients", f"{total} AS total")
+    return rows.selectExpr(
+        f"'{name}' AS table_name", "count(*) AS n_rows", f"{n_clients} AS n_clients", f"{total} AS total"
+    )

@@ -119,7 +119,7 @@ def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 @contextmanager
 def releasing_scratch() -> Iterator[None]:
-    """Remove every table that :func:`materialize` writes in this block when it ends: for work that stores its results."""
+    """When the block ends, remove what :func:`materialize` wrote in it. For work that stores its results."""
     with scratch_tables() as stage:
         outer = _scope.set(stage)
         try:

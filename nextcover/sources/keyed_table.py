@@ -18,7 +18,7 @@ _MANIFEST = "_manifest.json"
 
 
 class KeyedTable:
-    """Parquet files in parts, by ranges of the first key, which is an integer. Beyond ``MAX_PARTS``, ranges share parts.
+    """Parquet files in parts, by ranges of the first key, an integer. Beyond ``MAX_PARTS``, ranges share parts.
 
     A part is one base and the change sets written since. An upsert writes only the changed rows, and a part that has
     gathered ``max_change_sets`` is folded into a new base on its own. Each write stores a manifest of the files that
@@ -61,7 +61,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, manifest: dict) -> dict:
         """Add the rows' files to the parts of a manifest, and make the result current."""
         with self.store.new_version(self.name) as folder:
-            rows.withColumn("part", self._part(manifest)).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+            rows.withColumn(
+                "part", self._part(manifest)
+            ).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
             files, pattern = hadoop_path(f"{folder}/part=*")
             written = [entry.getPath().getName().removeprefix("part=") for entry in files.globStatus(pattern)]
             grown = {part: [*manifest["parts"].get(part, []), folder.rpartition("/")[2]] for part in written}

@@ -155,7 +155,9 @@ def test_ownership_forests_are_measured_on_one_holdout_per_product(spark, sample
     by_set = report.pivot(index="product_id", columns="feature_set", values=["test_auc", "gain"])
     np.testing.assert_allclose(by_set.gain, by_set.test_auc.sub(by_set.test_auc.demographic, axis=0))
     assert (report.train_auc > report.test_auc).mean() > 0.8 and by_set.gain.tenure.mean() > 0.05
-    for (_, name), features in store.read_table("ownership_models/features").toPandas().groupby(["product_id", "feature_set"]):
+    for (_, name), features in store.read_table("ownership_models/features").toPandas().groupby(
+        ["product_id", "feature_set"]
+    ):
         assert sorted(features.feature) == sorted(ownership.FEATURE_SETS[name])
         assert features.sort_values("rank").importance.is_monotonic_decreasing
 

@@ -112,9 +112,13 @@ def test_the_tail_and_not_the_limit_ends_boosting(ranked, outputs):
 
 def test_one_training_query_is_learned_from_and_none_stores_no_rankers(spark, store, tmp_path):
     def book(name, days):
-        offers = [{"offer_id": n, "policy_id": n + 1, "product_id": 1 + n // 3, "issue_date": books.day(d)} for n, d in enumerate(days)]
+        offers = [{
+            "offer_id": n, "policy_id": n + 1, "product_id": 1 + n // 3, "issue_date": books.day(d)
+        } for n, d in enumerate(days)]
         parties = [{"offer_id": n, "party_no": 1, "role_id": books.HOLDER, "client_id": 1} for n in range(len(days))]
-        return books.write_book(tmp_path / name, {"offers": offers, "offer_parties": parties, "party_roles": books.ROLES})
+        return books.write_book(
+            tmp_path / name, {"offers": offers, "offer_parties": parties, "party_roles": books.ROLES}
+        )
 
     assert jobs.train_ranker(spark, book("late", [550, 560]), store.root, recipe=QUICK).isEmpty()
     assert store.latest(jobs.RANKERS) is None
@@ -137,10 +141,16 @@ def test_contributions_are_the_shapley_values_of_the_stored_trees(spark, planted
         node = nodes[tree, number]
         if node.leftChild < 0:
             return node.prediction
-        place, values, children = node.split.featureIndex, node.split.leftCategoriesOrThreshold, (node.leftChild, node.rightChild)
+        place, values, children = node.split.featureIndex, node.split.leftCategoriesOrThreshold, (
+            node.leftChild, node.rightChild
+        )
         goes_left = inputs[place] in values if node.split.numCategories >= 0 else inputs[place] <= values[0]
-        weights = [goes_left, not goes_left] if place in present else [nodes[tree, child].impurityStats[0] for child in children]
-        return sum(w * expected_output(tree, child, inputs, present) for w, child in zip(weights, children) if w) / sum(weights)
+        weights = [goes_left, not goes_left] if place in present else [
+            nodes[tree, child].impurityStats[0] for child in children
+        ]
+        return sum(
+            w * expected_output(tree, child, inputs, present) for w, child in zip(weights, children) if w
+        ) / sum(weights)
 
     for row in ranker.encoder.encode(stored_rows.where("split = 'val'").orderBy(*KEY).limit(2)).collect():
         expected, inputs = np.zeros(len(row.features)), row.features.toArray().tolist()
@@ -149,7 +159,9 @@ def test_contributions_are_the_shapley_values_of_the_stored_trees(spark, planted
             subsets = (frozenset(subset) for size in range(len(used) + 1) for subset in combinations(used, size))
             output = {subset: weight * expected_output(tree, 0, inputs, subset) for subset in subsets}
             for subset, place in ((subset, place) for subset in output for place in used - subset):
-                expected[place] += (output[subset | {place}] - output[subset]) / len(used) / comb(len(used) - 1, len(subset))
+                expected[place] += (
+                    output[subset | {place}] - output[subset]
+                ) / len(used) / comb(len(used) - 1, len(subset))
         found = rows.set_index(KEY).loc[tuple(row[name] for name in KEY)]
         by_name = dict(zip(found.features, found.contributions, strict=True))
         assert by_name == pytest.approx(dict(zip(ranker.encoder.layout(), expected, strict=True)), abs=1e-9)
@@ -245,7 +257,9 @@ def test_backtest_refits_every_fold_and_keeps_the_holdouts_models(spark, planted
 
 
 def test_tuning_logs_every_trial_off_the_holdout_and_its_winner_is_reused(spark, planted_book, store):
-    settings = {"search": tuning.Search(n_models=3, objective_weights={"hr3": 1.0}), "folds": THREE_FOLDS, "recipe": QUICK}
+    settings = {
+        "search": tuning.Search(n_models=3, objective_weights={"hr3": 1.0}), "folds": THREE_FOLDS, "recipe": QUICK
+    }
     trials = jobs.tune_ranker(spark, planted_book, store.root, **settings).toPandas()
     log = store.read_log("logs/tuning_trials").toPandas()
     assert log.fold.value_counts().to_dict() == {1: 3 * 27, 2: 2 * 27} and len(trials) == 3 * 27
@@ -275,7 +289,9 @@ def test_tuning_logs_every_trial_off_the_holdout_and_its_winner_is_reused(spark,
 def test_transitions_win_fusion_weight_where_only_they_know_the_answer(spark, table):
     noise = np.random.default_rng(2).random((60, 6, 2)).tolist()
     rows = [
-        (query, query, candidate, int(candidate == query % 6), False, *noise[query][candidate], float(candidate == query % 6))
+        (query, query, candidate, int(
+            candidate == query % 6
+        ), False, *noise[query][candidate], float(candidate == query % 6))
         for query in range(60)
         for candidate in range(6)
     ]

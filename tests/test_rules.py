@@ -48,4 +48,6 @@ def test_growing_consequents_finds_every_confident_split(table):
     splits = [(left, right) for left in sets for right in sets if not set(left) & set(right)]
     expected = [(list(left), list(right)) for left, right in splits if 10 * n_baskets(left + right) >= n_baskets(left)]
     assert 0 < len(expected) < len(splits)
-    assert sorted(tuples(association_rules(baskets(table, owned)).select("antecedent", "consequent"))) == sorted(expected)
+    assert sorted(
+        tuples(association_rules(baskets(table, owned)).select("antecedent", "consequent"))
+    ) == sorted(expected)

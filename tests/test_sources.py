@@ -73,12 +73,18 @@ def test_a_file_that_is_large_for_one_task_is_pointed_out(spark, tmp_path, monke
 
 
 def test_text_after_the_array_makes_a_body_corrupt_even_if_it_reads_as_keys(spark, store, tmp_path):
-    bodies = ['[{"client_id":1,"gender":2}],"total":3', '[],"next":null', '[{"client_id":1}],"records":[{"client_id":9}]']
+    bodies = [
+        '[{"client_id":1,"gender":2}],"total":3', '[],"next":null', '[{"client_id":1}],"records":[{"client_id":9}]'
+    ]
     payloads = [{"payload_id": n, "received_at": datetime(2026, 1, 1), "body": body} for n, body in enumerate(bodies)]
-    book = write_book(tmp_path / "book", {"client_payloads": payloads, "client_master": [{"client_id": 1, "gender": 1}]})
+    book = write_book(
+        tmp_path / "book", {"client_payloads": payloads, "client_master": [{"client_id": 1, "gender": 1}]}
+    )
     assert column(jobs.load_client_payloads(spark, book, store.root), "is_corrupt") == [True] * 3
     assert sorted(column(store.read_table("quarantine/client_payloads"), "body")) == sorted(bodies)
-    assert tuples(jobs.upsert_client_master(spark, book).select("client_id", "gender", "status")) == [(1, 1, "unchanged")]
+    assert tuples(
+        jobs.upsert_client_master(spark, book).select("client_id", "gender", "status")
+    ) == [(1, 1, "unchanged")]
 
 
 def test_inference_spares_the_overridden_columns(spark, tmp_path):

@@ -70,7 +70,9 @@ def test_a_small_batch_reads_and_writes_only_its_own_parts(spark, deliver_holder
     try:
         deliver_holders(keep_current, (1, 1), (2, 2), (4, 4), (7, 7))
         before = set(Path(store.root).rglob("part=*"))
-        monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: folders.extend(paths) or read(reader, *paths))
+        monkeypatch.setattr(
+            DataFrameReader, "parquet", lambda reader, *paths: folders.extend(paths) or read(reader, *paths)
+        )
         deliver_holders(keep_current, (2, 3))
     finally:
         spark.conf.unset(KEYS_PER_PART)
