@@ -18,7 +18,7 @@ LINKS_PER_TASK = 200_000
 def connected_components(links: DataFrame, stage: Stage, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label each ``node`` of the links, two columns of longs, with its ``component``: one of the nodes in it.
 
-    Links are dealt to tasks by their content, so a hub is spread like any other node, and each task unites the nodes
+    Links are dealt evenly to the tasks, so a hub is spread like any other node, and each task unites the nodes
     of its own links. A node that got different roots in different tasks links those roots. That smaller graph is
     solved in the same way until one task holds all that is left. Roots are chosen in a scrambled order of the nodes,
     which contracts long chains in a logarithmic number of steps.

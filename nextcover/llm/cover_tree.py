@@ -131,7 +131,8 @@ class DualSearch:
         """The nodes with unscored points that could reach the worst ``k``-th score among the group's queries."""
         queries, data = self._queries, self._data
         nodes = nodes[data.stop[nodes] - data.start[nodes] > 1]
-        query, centres, spread, radii = queries.start[group], data.start[nodes], queries.radius[group], data.radius[nodes]
+        query, spread = queries.start[group], queries.radius[group]
+        centres, radii = data.start[nodes], data.radius[nodes]
         query_reach, data_reach = self._query_norms[query] + spread, self._data_norms[centres] + radii
         gain = spread * self._data_norms[centres] + radii * query_reach
         bound = self._data_points[centres] @ self._query_points[query] + gain + _SLACK * query_reach * data_reach

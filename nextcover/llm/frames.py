@@ -52,9 +52,8 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace columns of the same names, in place."""
     spare = f"_{uuid.uuid4().hex}"
     extended = rows.withColumn(spare, result)
-    return extended.withColumns(
-        {name: F.col(spare)[name] for name in extended.schema[spare].dataType.names}
-    ).drop(spare)
+    fields = {name: F.col(spare)[name] for name in extended.schema[spare].dataType.names}
+    return extended.withColumns(fields).drop(spare)
 
 
 def annotate(

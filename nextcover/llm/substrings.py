@@ -92,7 +92,8 @@ def _seeds(anchored: DataFrame, stage: Stage) -> DataFrame:
 
 def _with_sources(texts: DataFrame, seeds: DataFrame, before: int, after: int, stage: Stage) -> DataFrame:
     """Each seeded text with its ``seeds``, and the ``blocks`` of earlier documents that lie around their other ends."""
-    around = f"sequence(greatest(source_at - {before}, 0) DIV {BLOCK_WORDS}, (source_at + {after - 1}) DIV {BLOCK_WORDS})"
+    first, last = f"greatest(source_at - {before}, 0)", f"(source_at + {after - 1})"
+    around = f"sequence({first} DIV {BLOCK_WORDS}, {last} DIV {BLOCK_WORDS})"
     wanted = seeds.where("is_later").selectExpr("number", "source", f"explode({around}) AS block")
     of_source = wanted.groupBy("source").agg(F.collect_set("block").alias("wanted"))
     sources = texts.withColumnRenamed("number", "source").join(unbounded(of_source), "source")

@@ -71,10 +71,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", defaul
         tokens = addresses.select("address", F.explode(own_tokens).alias("token"))
         candidates = Lookup(stage(index_rules(rules, tokens))).attach(tokens, ["token"], "inner")
         precedence = F.expr("struct(rule_kind = 'site', length(rule), verdict = 'allow', rule, rule_kind, verdict)")
-        fitting = candidates.where("regexp_like(address, regex)").groupBy("address").agg(
-            F.max(precedence).alias("best")
-        )
-        decided = materialize(fitting.select("address", "best.rule", "best.rule_kind", "best.verdict"))
+        fitting = candidates.where("regexp_like(address, regex)")
+        chosen = fitting.groupBy("address").agg(F.max(precedence).alias("best"))
+        decided = materialize(chosen.select("address", "best.rule", "best.rule_kind", "best.verdict"))
 
     def result(found: Column) -> Column:
         verdict = F.coalesce(found["verdict"], F.lit(default))

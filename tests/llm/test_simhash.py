@@ -53,7 +53,8 @@ def test_a_drifting_text_and_odd_texts_form_the_groups_of_brute_force(table, cho
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(table):
-    rows = [(2, "a b", 1), (2, "a b", 1), (2, "A  b", 1), (5, "a B", 1), (None, "a b", 1), (None, "alone", 1), (9, None, 1), (8, "", 1)]
+    rows = [(2, "a b", 1), (2, "a b", 1), (2, "A  b", 1), (5, "a B", 1), (None, "a b", 1)]
+    rows += [(None, "alone", 1), (9, None, 1), (8, "", 1)]
     docs = table(rows, f"{DOCUMENTS}, fingerprint int").selectExpr("*", "'x' AS place", "'y' AS doc")
     grouped = group_near_duplicates(docs)
     assert sorted((row.component_id for row in grouped.collect()), key=str) == [2] * 5 + [8, 8, None]
