@@ -66,9 +66,8 @@ def factor_scores(
 
 def _shared_counts(had: DataFrame, items: Sequence[str]) -> np.ndarray:
     """How many clients have each two items."""
-    pairs = had.withColumn(
-        "other", F.explode("items")
-    ).groupBy("item", "other").agg(F.sum("count").alias("n")).toPandas()
+    paired = had.withColumn("other", F.explode("items"))
+    pairs = paired.groupBy("item", "other").agg(F.sum("count").alias("n")).toPandas()
     places = {item: place for place, item in enumerate(items)}
     counts = np.zeros((len(items), len(items)))
     counts[pairs["item"].map(places).astype(int), pairs["other"].map(places).astype(int)] = pairs["n"]

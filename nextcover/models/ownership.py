@@ -113,9 +113,8 @@ def _with_codes(buyers: DataFrame, fewest: int) -> tuple[DataFrame, dict[str, in
 def _vector(rows: DataFrame, features: Sequence[str], n_codes: Mapping[str, int]) -> Column:
     nominal = [{"idx": place, "num_vals": n_codes[name]} for place, name in enumerate(features) if name in n_codes]
     attributes = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(features)}}
-    return array_to_vector(
-        conform_features(rows, features, if_null=MISSING_VALUE)
-    ).alias("features", metadata=attributes)
+    numbers = conform_features(rows, features, if_null=MISSING_VALUE)
+    return array_to_vector(numbers).alias("features", metadata=attributes)
 
 
 def _report(scores: DataFrame) -> DataFrame:

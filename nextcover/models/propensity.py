@@ -69,9 +69,8 @@ class Propensity:
         weighted = lookup(right_size(merged, ["traits"], rows_per_task=50_000), weights, ["product_id", "label"])
         examples = checkpoint(_crossed(weighted).selectExpr("_crossed", "label", "count * class_weight AS weight"))
         total_weight = examples.agg(F.sum("weight")).first()[0]
-        encoder = CountVectorizer(
-            inputCol="_crossed", outputCol="features", vocabSize=MAX_COEFFICIENTS + 1
-        ).fit(examples)
+        counter = CountVectorizer(inputCol="_crossed", outputCol="features", vocabSize=MAX_COEFFICIENTS + 1)
+        encoder = counter.fit(examples)
         encoded = encoder.transform(examples)
         if encoded.schema["features"].metadata["ml_attr"]["num_attrs"] > MAX_COEFFICIENTS:
             raise ValueError(f"expected at most {MAX_COEFFICIENTS} combinations of a product and a trait")

@@ -61,9 +61,8 @@ class KeyedTable:
     def _write(self, rows: DataFrame, manifest: dict) -> dict:
         """Add the rows' files to the parts of a manifest, and make the result current."""
         with self.store.new_version(self.name) as folder:
-            rows.withColumn(
-                "part", self._part(manifest)
-            ).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+            placed = rows.withColumn("part", self._part(manifest))
+            placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
             files, pattern = hadoop_path(f"{folder}/part=*")
             written = [entry.getPath().getName().removeprefix("part=") for entry in files.globStatus(pattern)]
             grown = {part: [*manifest["parts"].get(part, []), folder.rpartition("/")[2]] for part in written}

@@ -20,7 +20,8 @@ def test_derived_tables_and_other_jobs_read_the_stored_log_until_the_input_chang
         assert_same_rows(store.read_table(f"tables/{name}"), expected)
         assert totals[name].n_rows == expected.num_rows
         assert totals[name].total == pytest.approx(expected.to_pandas()[TOTALLED[name]].sum())
-    assert totals["purchases"].n_clients == totals["client_profile"].n_rows and totals["association_rules"].n_clients is None
+    assert totals["purchases"].n_clients == totals["client_profile"].n_rows
+    assert totals["association_rules"].n_clients is None
 
     read, paths = DataFrameReader.parquet, []
     monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, path: paths.append(path) or read(reader, path))
