@@ -10,7 +10,7 @@ from nextcover.llm.licenses import scan_licenses
 from nextcover.llm.line_dedup import remove_duplicate_lines
 from nextcover.llm.packing import pack_documents
 from nextcover.llm.quality import judge_quality
-from nextcover.llm.sentence_pieces import decode_pieces, encode_pieces
+from nextcover.llm.sentence_pieces import encode_pieces
 from nextcover.llm.simhash import group_near_duplicates
 from nextcover.llm.substrings import remove_repeats
 from nextcover.llm.top_k import quantize, top_k_inner_products
@@ -61,10 +61,9 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, the text that they decode to, and whether that is the original."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model, decoded_col="decoded")
     round_trip = (F.col("decoded") == text_or_empty("text")).alias("round_trip")
-    decoded = decode_pieces(encoded, model, text_col="decoded")
-    return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "decoded", round_trip)
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "decoded", round_trip)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -90,7 +89,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity. A quarter of the documents is ``held_out``: neither its labels nor its texts are learned.
+    """Each document's toxicity. A quarter is ``held_out``: neither its labels nor its texts are learned from.
 
     The other labels give the confirmed toxic examples, and their share is the class prior.
     """

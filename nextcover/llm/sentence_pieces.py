@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from nextcover.llm.frames import utf8
+from nextcover.llm.frames import utf8, with_fields
 from nextcover.llm.word_memo import WordEncoder
 from nextcover.llm.workers import per_batch
 
@@ -34,15 +34,25 @@ _Piece = ModelProto.SentencePiece
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None
+) -> DataFrame:
     """Add the piece ids of each text, without start and end ids. Null and empty texts have none.
 
     Characters outside the vocabulary become bytes if the model has byte pieces, and otherwise one unknown id per run.
     Between paths of equal score the one with the longer last piece wins. Each row is encoded on its own.
+    With ``decoded_col``, the same pass also adds what :func:`decode_pieces` makes of the ids.
     """
     model = _broadcast_model(docs.sparkSession, model_path)
-    encode = per_batch(lambda texts: _codec(model.value).encode_texts(texts.to_pylist()), "array<int>")
-    return docs.withColumn(ids_col, encode(utf8(text_col)))
+    kinds = {ids_col: "array<int>"} | ({decoded_col: "string"} if decoded_col else {})
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        codec = _codec(model.value)
+        ids = codec.encode_texts(texts.to_pylist())
+        return pa.StructArray.from_arrays([ids, codec.decode(ids)] if decoded_col else [ids], list(kinds))
+
+    returns = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
+    return with_fields(docs, per_batch(encode, returns)(utf8(text_col)))
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -84,10 +94,13 @@ class PieceCodec(WordEncoder):
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
         byte_pieces = [f"<0x{value:02X}>" for value in range(256)] if proto.trainer_spec.byte_fallback else []
         self._byte_numbers = [self._processor.piece_to_id(piece) for piece in byte_pieces]
-        self._cuts_lines = bool(byte_pieces) and not any("\n" in piece[1:] for piece in self._scores)
+        # With byte pieces, a word can also be cut before a line feed or a punctuation mark that no piece joins to it.
+        self._never_joined = np.full((256, 256), bool(byte_pieces))
+        for spelling in map(str.encode, self._scores):
+            self._never_joined[list(spelling[:-1]), list(spelling[1:])] = False
         self._surfaces = pa.array([_surface(piece, proto.trainer_spec) for piece in proto.pieces], pa.binary())
         self._prefix = MARK if proto.normalizer_spec.add_dummy_prefix else ""
-        self._stays_apart = lru_cache(1 << 19)(self._stays_apart)
+        self._stays_apart = lru_cache(1 << 17)(self._stays_apart)
 
     def encode_texts(self, texts: list[bytes]) -> pa.ListArray:
         """The ids of each text."""
@@ -105,7 +118,8 @@ class PieceCodec(WordEncoder):
         first, second, third = MARK.encode()
         marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
         starts = marks[np.diff(marks, prepend=-1) != len(MARK.encode())]
-        return np.concatenate([starts, np.flatnonzero(data == ord("\n"))]) if self._cuts_lines else starts
+        signs = np.flatnonzero(data[1:] < ord("0")) + 1
+        return np.concatenate([starts, signs[self._never_joined[data[signs - 1], data[signs]]]])
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         encoded, previous = {}, ""
