@@ -6,6 +6,7 @@ treated as the stage's operator in :mod:`nextcover.llm` describes, and no rows i
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from nextcover.llm.packing import pack_documents
 from nextcover.llm.quality import judge_quality
 from nextcover.llm.simhash import drop_near_duplicates
 from nextcover.llm.substrings import remove_repeats
-from nextcover.runtime import scratch_tables
+from nextcover.runtime import releasing_scratch, scratch_tables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,13 +57,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each hands its result on as Parquet in the cluster's shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to a folder's documents.
+
+    Each hands its result on as Parquet in the cluster's shared folder, where it stays until the next one is stored.
+    """
+    docs, stored_input = read_table(spark, sf_dir, "documents"), ExitStack()
     *cleaning, (_, pack) = STAGES
-    with scratch_tables() as store:
-        for _, clean in cleaning:
-            docs = store(clean(spark, docs, sf_dir))
-        # Packing stores its pieces before it returns, so its result no longer reads the tables of this block.
+    for _, clean in cleaning:
+        with stored_input, releasing_scratch(), ExitStack() as stored_output:
+            store = stored_output.enter_context(scratch_tables())
+            docs, stored_input = store(clean(spark, docs, sf_dir)), stored_output.pop_all()
+    with stored_input:
+        # Packing stores its pieces before it returns, so its result no longer reads its input.
         return pack(spark, docs, sf_dir)
 
 
