@@ -123,4 +123,5 @@ def rebalance_queries(
 
 def kept_rows(rows: DataFrame, queries: DataFrame, query: Sequence[str]) -> DataFrame:
     """All rows of the queries that :func:`rebalance_queries` kept, with ``is_renewal`` and their ``weight``."""
-    return lookup(rows, queries.where("is_kept").select(*query, "is_renewal", "weight"), query, "inner")
+    kept = queries.where("is_kept").select(*query, "is_renewal", "weight")
+    return lookup(rows, kept, query, "inner", may_be_hot=False)

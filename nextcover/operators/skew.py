@@ -113,16 +113,23 @@ class Lookup:
         """Compute and measure a table that is not stored yet."""
         return cls(checkpoint(plan))
 
-    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-        """Join the table to ``rows``: by broadcast if it is small, otherwise by a salted shuffle."""
+    def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left", may_be_hot: bool = True) -> DataFrame:
+        """Join the table to ``rows``: by broadcast if it is small, otherwise by a shuffle.
+
+        That shuffle is salted after a search for hot keys, unless the caller knows that there can be none.
+        """
         if self.size <= _setting(rows, BROADCAST_ROWS):
             return rows.join(F.broadcast(self.table), list(on), how)
-        return salted_join(rows, self.table, on, how)
+        if may_be_hot:
+            return salted_join(rows, self.table, on, how)
+        return rows.join(unbounded(self.table), list(on), how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", may_be_hot: bool = True
+) -> DataFrame:
     """Compute ``table`` and join it to ``rows`` in the way that its measured size allows."""
-    return Lookup.of(table).attach(rows, on, how)
+    return Lookup.of(table).attach(rows, on, how, may_be_hot)
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
