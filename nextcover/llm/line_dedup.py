@@ -8,6 +8,7 @@ anything, and those are all verified, tile by tile.
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import groupby
 from math import ceil
 
 import numpy as np
@@ -28,6 +29,7 @@ TILE_BYTES = 256 << 10
 
 _OCCURRENCES = "doc struct<id: long, digest: long>, start int, length int, line long, proof long"
 _DIGEST = ("line", "proof")
+_TILE = ("bucket", "row", "column")
 
 
 def remove_duplicate_lines(
@@ -74,16 +76,21 @@ def _find_removals(texts: DataFrame, banding: Banding, tile_bytes: int) -> DataF
     with workspace(texts.sparkSession) as stage:
         listed = texts.mapInArrow(_list_lines, _OCCURRENCES)
         occurrences = stage(listed.selectExpr(*_DIGEST, "struct(doc, start, length) AS place"))
-        merged = occurrences.groupBy(*_DIGEST).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        lines = stage(merged)
-        repeated = Lookup(lines.where("copies > 1").drop("copies"))
-        exact = repeated.attach(occurrences, _DIGEST, "inner").where("place != first").select("place.*")
-
-        shards = max(1, ceil(lines.count() * banding.bands / ENTRIES_PER_SHARD))
+        shards = max(1, ceil(occurrences.count() * banding.bands / ENTRIES_PER_SHARD))
         packed = texts.select("text").mapInArrow(partial(_band_lines, banding=banding, shards=shards), PACKED_ENTRIES)
         members = stage(shared_buckets(packed))
-        firsts = lines.join(unbounded(members.select("line").distinct()), "line").groupBy("line")
-        candidates = stage(_with_content(texts, firsts.agg(F.min("first").alias("first"))))
+
+        # Most lines are neither repeated nor in a shared bucket, and go no further. Adaptive execution splits hot ones.
+        mentions = occurrences.selectExpr("line", "false AS is_member").union(members.selectExpr("line", "true"))
+        counted = mentions.groupBy("line").agg(
+            F.count("*").alias("mentions"), F.bool_or("is_member").alias("is_member")
+        )
+        notable = stage(occurrences.join(unbounded(stage(counted.where("mentions > 1").drop("mentions"))), "line"))
+        lines = stage(notable.groupBy(*_DIGEST, "is_member").agg(F.min("place").alias("first")))
+        exact = notable.join(unbounded(lines), list(_DIGEST)).where("place != first").select("place.*")
+
+        candidates = lines.where("is_member").groupBy("line").agg(F.min("first").alias("first"))
+        candidates = stage(_with_content(texts, candidates))
         components = _components(members, candidates.drop("first"), banding, tile_bytes, stage)
         linked = candidates.select("line", "first").join(unbounded(components), "line")
         winners = stage(linked.groupBy("component").agg(F.min("first").alias("winner")))
@@ -113,7 +120,9 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if found := list(_lines(texts)):
             rows, starts, lines = zip(*found, strict=True)
             ranges = np.array([starts, list(map(len, lines))], np.int32)
-            yield pa.record_batch([docs.take(list(rows)), *ranges, *_digests(lines)], ["doc", "start", "length", *_DIGEST])
+            yield pa.record_batch(
+                [docs.take(list(rows)), *ranges, *_digests(lines)], ["doc", "start", "length", *_DIGEST]
+            )
 
 
 def _band_lines(batches: Iterator[pa.RecordBatch], banding: Banding, shards: int) -> Iterator[pa.RecordBatch]:
@@ -126,8 +135,9 @@ def _band_lines(batches: Iterator[pa.RecordBatch], banding: Banding, shards: int
 def _with_content(texts: DataFrame, lines: DataFrame) -> DataFrame:
     """Read the ``content`` of each ``line`` from the place where it ``first`` occurs."""
     wanted = lines.groupBy(F.col("first.doc").alias("doc")).agg(F.expr("collect_list(struct(line, first)) AS wanted"))
-    found = texts.join(unbounded(wanted), "doc").dropDuplicates(["doc"]).select("text", F.inline("wanted"))
-    return found.selectExpr("line", "first", "substring(text, first.start + 1, first.length) AS content")
+    found = texts.join(unbounded(wanted), "doc").select("doc", "text", F.inline("wanted"))
+    cut = found.selectExpr("doc", "line", "first", "substring(text, first.start + 1, first.length) AS content")
+    return cut.distinct().drop("doc")
 
 
 def _components(members: DataFrame, contents: DataFrame, banding: Banding, tile_bytes: int, stage: Stage) -> DataFrame:
@@ -141,8 +151,8 @@ def _components(members: DataFrame, contents: DataFrame, banding: Banding, tile_
 
     labelled = followers.where("size > 2").join(unbounded(united), "line", "left")
     labelled = stage(labelled.selectExpr("bucket", "line", "coalesce(component, line) AS component"))
-    tiles = _tiles(labelled, contents, tile_bytes, stage).groupBy("bucket", "row", "column")
-    missed = stage(tiles.applyInArrow(lambda tile: _link_tile(tile, banding), "line long, component long"))
+    tiles = _tiles(labelled, contents, tile_bytes, stage).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    missed = stage(tiles.mapInArrow(partial(_link_tiles, banding=banding), "line long, component long"))
     return united if missed.isEmpty() else connected_components(united.union(missed), stage).toDF("line", "component")
 
 
@@ -168,31 +178,39 @@ def _tiles(members: DataFrame, contents: DataFrame, tile_bytes: int, stage: Stag
     as_probe = "transform(sequence(0L, columns - 1), column -> struct(pmod(xxhash64(line), rows), column, true))"
     kind = "array<struct<row: long, column: long, is_probe: boolean>>"
     roles = F.concat(F.expr(as_target).cast(kind), F.expr(f"if(component = largest, array(), {as_probe})").cast(kind))
-    return placed.select("bucket", "component", "content", F.inline(roles))
+    return placed.select("bucket", F.inline(roles), "component", "content")
 
 
 def _are_alike(firsts: pa.Array, seconds: pa.Array, banding: Banding) -> pa.Array:
-    shingles = lru_cache(8)(lambda content: banding.shingles(content.decode(errors="replace")))
+    shingles = lru_cache(8)(banding.shingles)
     pairs = zip(firsts.to_pylist(), seconds.to_pylist(), strict=True)
     return pa.array([banding.are_alike(shingles(first), shingles(second)) for first, second in pairs], pa.bool_())
 
 
-def _link_tile(tile: pa.Table, banding: Banding) -> pa.Table:
-    """One link for each two components that a probe and a target of this tile unite."""
-    parent, sides, links = {}, ([], []), []
-    for content, component, is_probe in zip(*(tile[name].to_pylist() for name in ("content", "component", "is_probe"))):
-        parent[component] = component
-        sides[is_probe].append((component, banding.shingles(content.decode(errors="replace"))))
+def _link_tiles(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[pa.RecordBatch]:
+    """The links found in the rows of :func:`_tiles`, which arrive tile by tile."""
+    rows = (row for batch in batches for row in zip(*(column.to_numpy(False).tolist() for column in batch.columns)))
+    shingles = lru_cache(256)(banding.shingles)
+    links = set()
+    for _, tile in groupby(rows, lambda row: row[: len(_TILE)]):
+        targets, probes = sides = [], []
+        for *_, is_probe, component, content in tile:
+            sides[is_probe].append((component, shingles(content)))
+        links.update(_link_tile(probes, targets, banding))
+    yield pa.record_batch(list(np.array(list(links), np.int64).reshape(-1, 2).T), names=["line", "component"])
+
+
+def _link_tile(probes: list[tuple], targets: list[tuple], banding: Banding) -> Iterator[tuple[int, int]]:
+    """One link for each two components that a probe and a target unite."""
+    parent = {component: component for component, _ in probes + targets}
 
     def root(node: int) -> int:
         while parent[node] != node:
             parent[node] = node = parent[parent[node]]
         return node
 
-    targets, probes = sides
     for probe, probe_shingles in probes:
         for target, target_shingles in targets:
             if root(probe) != root(target) and banding.are_alike(probe_shingles, target_shingles):
                 parent[root(probe)] = root(target)
-                links.append((probe, target))
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["line", "component"])
+                yield probe, target

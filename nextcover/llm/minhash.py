@@ -12,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 PACKED_ENTRIES = "shard long, entries binary"
 ENTRIES_PER_SHARD = 250_000
 
-_CHARACTERS_AT_ONCE = 1 << 16
+_CHARACTERS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -37,15 +37,21 @@ class Banding:
         """The number of bands."""
         return ceil(log(1 - self.recall) / log(1 - self.threshold**self.rows)) if self.threshold < 1 else 1
 
-    def shingles(self, line: str) -> set[str]:
-        """The shingles of a line. A shorter line is its own shingle."""
-        size = self.shingle_chars
-        return {line[start : start + size] for start in range(max(1, len(line) - size + 1))}
-
-    def are_alike(self, first: set[str], second: set[str]) -> bool:
-        """The exact test on two sets of shingles."""
-        shared = len(first & second)
-        return shared / (len(first) + len(second) - shared) >= self.threshold
+    def shingles(self, line: bytes) -> np.ndarray:
+        """The distinct shingles of a line as sorted 64-bit codes. A shorter line is its own shingle."""
+        text = line.decode(errors="replace").ljust(self.shingle_chars, "\n")
+        codes = np.correlate(np.frombuffer(text.encode("utf-32-le"), "<u4"), self._place_values)
+        codes.sort()
+        return np.concatenate([codes[:1], codes[1:][codes[1:] != codes[:-1]]])
+
+    def are_alike(self, first: np.ndarray, second: np.ndarray) -> bool:
+        """Whether the Jaccard similarity of two whole sets of :meth:`shingles` reaches the threshold."""
+        if min(len(first), len(second)) / max(len(first), len(second)) < self.threshold:
+            return False
+        merged = np.concatenate([first, second])
+        merged.sort(kind="stable")
+        shared = np.count_nonzero(merged[1:] == merged[:-1])
+        return shared / (len(merged) - shared) >= self.threshold
 
     def band_keys(self, lines: list[str]) -> np.ndarray:
         """One 64-bit key for each line and band, computed for as many lines at a time as fit the processor's cache."""
@@ -57,22 +63,32 @@ class Banding:
             keys[start:stop] = weighted.sum(axis=1).T
         return keys
 
+    @cached_property
+    def _place_values(self) -> np.ndarray:
+        return np.array([xxh3_64_intdigest(b"place", seed) | 1 for seed in range(self.shingle_chars)], np.uint64)
+
     @cached_property
     def _odd_numbers(self) -> np.ndarray:
         numbers = [xxh3_64_intdigest(b"permutation", seed) | 1 for seed in range(self.bands * self.rows)]
         return np.array(numbers, np.uint64).reshape(self.bands, self.rows, 1)
 
     def _signatures(self, lines: list[str]) -> np.ndarray:
-        """The minima by band, row and line. A band hashes shingles to odd 16-bit numbers, which its rows permute."""
+        """The minima by band, row and line.
+
+        A row hashes shingles to odd 16-bit numbers. One band permutes those, and the next uses the reverse order.
+        """
         hashes, starts = self._shingle_hashes(lines)
         minima = np.empty((self.bands, self.rows, len(lines)), np.uint16)
-        wide, narrow, permuted = np.empty_like(hashes), *np.empty((2, len(hashes)), np.uint16)
-        for band, numbers in zip(minima, self._odd_numbers[..., 0], strict=True):
+        wide, narrow, permuted = np.empty(len(hashes), "<u4"), *np.empty((2, len(hashes)), np.uint16)
+        for row, numbers in enumerate(self._odd_numbers[..., 0].T):
             np.multiply(hashes, np.uint32(int(numbers[0]) >> 32 | 1), out=wide)
             narrow[:] = np.right_shift(wide, np.uint32(16), out=wide)
             narrow |= np.uint16(1)
-            for row, factor in zip(band, numbers.astype(np.uint16), strict=True):
-                np.minimum.reduceat(np.multiply(narrow, factor, out=permuted), starts, out=row)
+            for band, factor in enumerate(numbers.astype(np.uint16)):
+                if band % 2:
+                    np.maximum.reduceat(permuted, starts, out=minima[band, row])
+                else:
+                    np.minimum.reduceat(np.multiply(narrow, factor, out=permuted), starts, out=minima[band, row])
         return minima
 
     def _shingle_hashes(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -86,9 +102,10 @@ class Banding:
             hashes *= np.uint32(0x9E3779B1)
         hashes ^= hashes >> np.uint32(15)
         ends = np.cumsum([len(line) for line in padded])
-        is_whole = np.ones(len(hashes), bool)
-        is_whole[ends[:, None] - np.arange(1, size)] = False
-        return hashes[is_whole], np.append(0, ends[:-1]) - (size - 1) * np.arange(len(lines))
+        starts = np.append(0, ends[:-1])
+        # The hashes that reach into the next line become repeats of their own line's first, which changes no minimum.
+        hashes[ends[:, None] - np.arange(1, size)] = hashes[starts, None]
+        return hashes, starts
 
 
 def pack_entries(keys: np.ndarray, lines: np.ndarray, shards: int) -> pa.RecordBatch:
