@@ -141,11 +141,14 @@ def _with_content(texts: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _components(members: DataFrame, contents: DataFrame, banding: Banding, tile_bytes: int, stage: Stage) -> DataFrame:
-    """The ``component`` of each ``line`` that is like another one in one of its buckets."""
+    """The ``component`` of each ``line`` that is like another one in one of its buckets.
+
+    Adaptive execution splits the joins on a crowded bucket and on its leader.
+    """
     leaders = stage(members.groupBy("bucket").agg(F.min("line").alias("leader"), F.count("*").alias("size")))
-    followers = stage(Lookup(leaders).attach(members, ["bucket"], "inner").where("line != leader"))
-    pairs = stage(followers.select("line", "leader").distinct())
-    pairs = Lookup(contents.toDF("leader", "led")).attach(pairs, ["leader"], "inner").join(unbounded(contents), "line")
+    followers = stage(members.join(unbounded(leaders), "bucket").where("line != leader"))
+    led = followers.select("line", "leader").distinct().join(unbounded(contents.toDF("leader", "led")), "leader")
+    pairs = led.join(unbounded(contents), "line")
     alike = per_batch(partial(_are_alike, banding=banding), "boolean")("led", "content")
     united = connected_components(pairs.where(alike).select("line", "leader"), stage).toDF("line", "component")
 

@@ -112,14 +112,14 @@ def pack_entries(keys: np.ndarray, lines: np.ndarray, shards: int) -> pa.RecordB
     """The band keys of some distinct lines as rows of ``PACKED_ENTRIES``, one for each shard of the keys.
 
     Nearly all keys are alone in their bucket, so they are shuffled as packed arrays and become rows only if shared.
-    No batch sends more than three entries of one key to that key's shard.
+    No batch sends more than five entries of one key to that key's shard.
     """
     order = np.argsort(keys.view(np.int64), axis=None)
     keys, lines = keys.view(np.int64).ravel()[order], lines[order // keys.shape[1]]
     shard = ((keys >> 32) + (1 << 31)) * shards >> 32
-    # Of four or more equal keys two are enough to show that the key is shared. The others show it to each other.
-    crowded = np.flatnonzero(keys[3:] == keys[:-3])
-    surplus = np.union1d(crowded + 2, crowded + 3)
+    # Of six or more equal keys, three show the key's shard that it has a crowd. The others show that to each other.
+    crowded = np.flatnonzero(keys[5:] == keys[:-5])
+    surplus = np.unique(crowded[:, None] + np.arange(3, 6))
     shard[surplus] = (shard[surplus] + xxh3_64_intdigest(lines[surplus].tobytes()) % shards) % shards
     order = np.argsort(shard, kind="stable")
     entries, shard = np.stack([keys[order], lines[order]], axis=1), shard[order]
@@ -130,7 +130,10 @@ def pack_entries(keys: np.ndarray, lines: np.ndarray, shards: int) -> pa.RecordB
 
 
 def shared_buckets(packed: DataFrame) -> DataFrame:
-    """From the rows of :func:`pack_entries`, each ``bucket`` that several lines share with each ``line`` in it."""
+    """From the rows of :func:`pack_entries`, each ``bucket`` that several lines share with each ``line`` in it.
+
+    Two near copies share many bands. A bucket of just two lines is named after them, so that it is listed only once.
+    """
     return packed.groupBy("shard").applyInArrow(_shared_entries, "bucket long, line long").distinct()
 
 
@@ -140,4 +143,8 @@ def _shared_entries(shard: pa.Table) -> pa.Table:
     # A line comes once from every batch that holds it, and at least once next to another line of its bucket.
     meetings = np.flatnonzero((keys[1:] == keys[:-1]) & (lines[1:] != lines[:-1]))
     shared = np.union1d(meetings, meetings + 1)
-    return pa.table({"bucket": keys[shared], "line": lines[shared]})
+    buckets, members = np.unique(np.stack([keys[shared], lines[shared]]), axis=1)
+    _, firsts, sizes = np.unique(buckets, return_index=True, return_counts=True)
+    pairs = firsts[sizes == 2]
+    buckets[pairs] = buckets[pairs + 1] = members[pairs] ^ members[pairs + 1]
+    return pa.table({"bucket": buckets, "line": members})

@@ -1,6 +1,6 @@
 """Line deduplication, against comparing every two lines."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -91,10 +91,15 @@ def test_pairs_just_over_the_threshold_share_a_band_and_strangers_do_not(choose,
     assert len(np.unique(keys)) == keys.size
 
 
-def test_every_entry_of_a_shared_key_is_found_once_however_hot_the_key(table, choose):
-    keys = [(-5 if line % 3 == 0 else choose.getrandbits(62), choose.randrange(-150, 150) << 55) for line in range(600)]
-    batches = [np.arange(first, first + 200) for first in (0, 150, 300, 400)]
-    packed = [row.values() for lines in batches for row in pack_entries(np.array(keys)[lines], lines, 12).to_pylist()]
-    counts = Counter(key for pair in keys for key in pair)
-    expected = [(key, line) for line, pair in enumerate(keys) for key in pair if counts[key] > 1]
-    assert sorted(map(tuple, shared_buckets(table(packed, PACKED_ENTRIES)).collect())) == sorted(expected)
+def test_every_shared_bucket_is_found_whole_however_hot_its_key(table, choose):
+    lines = np.array([choose.getrandbits(63) for _ in range(600)])
+    hot = [-5 if row % 3 == 0 else choose.getrandbits(62) for row in range(600)]
+    keys = np.array([(hot[row], choose.randrange(1, 250) << 55, row // 2, -10 - row // 2) for row in range(600)])
+    batches = [pack_entries(keys[first : first + 200], lines[first : first + 200], 12) for first in (0, 150, 300, 400)]
+    found, expected = defaultdict(list), defaultdict(list)
+    packed = table([row.values() for batch in batches for row in batch.to_pylist()], PACKED_ENTRIES)
+    for bucket, line in sorted(shared_buckets(packed).collect()):
+        found[bucket].append(line)
+    for key, line in sorted(zip(keys.ravel().tolist(), lines.repeat(4).tolist(), strict=True)):
+        expected[key].append(line)
+    assert sorted(map(tuple, found.values())) == sorted({tuple(group) for group in expected.values() if len(group) > 1})
