@@ -8,7 +8,7 @@ anything, and those are all verified, tile by tile.
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import groupby
+from itertools import compress, groupby
 from math import ceil
 
 import numpy as np
@@ -100,14 +100,20 @@ def _find_removals(texts: DataFrame, banding: Banding, tile_bytes: int) -> DataF
         return materialize(exact.unionByName(near).groupBy("doc").agg(cuts))
 
 
-def _lines(texts: pa.Array) -> Iterator[tuple[int, int, bytes]]:
-    """Each line that is not blank, after its text's row and the byte at which it starts."""
-    for row, text in enumerate(texts.to_pylist()):
-        start = 0
-        for line in text.split(b"\n"):
-            if line and not line.isspace():
-                yield row, start, line
-            start += len(line) + 1
+def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The lines that are not blank, after their texts' rows and the bytes at which they start there."""
+    whole = texts.to_pylist()
+    lines = b"\n".join(whole).split(b"\n")
+    is_filled = [bool(line) and not line.isspace() for line in lines]
+    text_starts, starts = _starts(whole), _starts(lines)[is_filled]
+    rows = np.searchsorted(text_starts, starts, "right") - 1
+    return rows, starts - text_starts[rows], list(compress(lines, is_filled))
+
+
+def _starts(parts: list[bytes]) -> np.ndarray:
+    """Where each part starts once they are joined by line feeds."""
+    steps = np.fromiter(map(len, parts), np.int64, len(parts)) + 1
+    return np.cumsum(steps) - steps
 
 
 def _digests(lines: Iterable[bytes]) -> np.ndarray:
@@ -117,17 +123,15 @@ def _digests(lines: Iterable[bytes]) -> np.ndarray:
 
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs, texts in (columns for batch in batches for columns in bounded_slices(*batch.columns)):
-        if found := list(_lines(texts)):
-            rows, starts, lines = zip(*found, strict=True)
+        rows, starts, lines = _lines(texts)
+        if lines:
             ranges = np.array([starts, list(map(len, lines))], np.int32)
-            yield pa.record_batch(
-                [docs.take(list(rows)), *ranges, *_digests(lines)], ["doc", "start", "length", *_DIGEST]
-            )
+            yield pa.record_batch([docs.take(rows), *ranges, *_digests(lines)], ["doc", "start", "length", *_DIGEST])
 
 
 def _band_lines(batches: Iterator[pa.RecordBatch], banding: Banding, shards: int) -> Iterator[pa.RecordBatch]:
     for (texts,) in (columns for batch in batches for columns in bounded_slices(*batch.columns)):
-        if lines := dict.fromkeys(line for _, _, line in _lines(texts)):
+        if lines := dict.fromkeys(_lines(texts)[-1]):
             keys = banding.band_keys([line.decode(errors="replace") for line in lines])
             yield pack_entries(keys, _digests(lines)[0], shards)
 
@@ -181,7 +185,7 @@ def _tiles(members: DataFrame, contents: DataFrame, tile_bytes: int, stage: Stag
     as_probe = "transform(sequence(0L, columns - 1), column -> struct(pmod(xxhash64(line), rows), column, true))"
     kind = "array<struct<row: long, column: long, is_probe: boolean>>"
     roles = F.concat(F.expr(as_target).cast(kind), F.expr(f"if(component = largest, array(), {as_probe})").cast(kind))
-    return placed.select("bucket", F.inline(roles), "component", "content")
+    return placed.select("bucket", F.inline(roles), F.expr("component = largest AS is_largest"), "component", "content")
 
 
 def _are_alike(firsts: pa.Array, seconds: pa.Array, banding: Banding) -> pa.Array:
@@ -197,23 +201,27 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator
     links = set()
     for _, tile in groupby(rows, lambda row: row[: len(_TILE)]):
         targets, probes = sides = [], []
-        for *_, is_probe, component, content in tile:
-            sides[is_probe].append((component, shingles(content)))
+        for *_, is_probe, is_largest, component, content in tile:
+            sides[is_probe].append((component, is_largest, shingles(content)))
         links.update(_link_tile(probes, targets, banding))
     yield pa.record_batch(list(np.array(list(links), np.int64).reshape(-1, 2).T), names=["line", "component"])
 
 
 def _link_tile(probes: list[tuple], targets: list[tuple], banding: Banding) -> Iterator[tuple[int, int]]:
-    """One link for each two components that a probe and a target unite."""
-    parent = {component: component for component, _ in probes + targets}
+    """One link for each two components that a probe and a target unite.
+
+    Two lines outside the largest component meet twice in their grid, and are verified at one of those meetings.
+    """
+    parent = {component: component for component, *_ in probes + targets}
 
     def root(node: int) -> int:
         while parent[node] != node:
             parent[node] = node = parent[parent[node]]
         return node
 
-    for probe, probe_shingles in probes:
-        for target, target_shingles in targets:
-            if root(probe) != root(target) and banding.are_alike(probe_shingles, target_shingles):
+    for probe, _, probe_shingles in probes:
+        for target, is_largest, target_shingles in targets:
+            is_open = (is_largest or probe < target) and root(probe) != root(target)
+            if is_open and banding.are_alike(probe_shingles, target_shingles):
                 parent[root(probe)] = root(target)
                 yield probe, target

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from math import ceil, log
 
 import numpy as np
@@ -12,7 +13,8 @@ from xxhash import xxh3_64_intdigest
 PACKED_ENTRIES = "shard long, entries binary"
 ENTRIES_PER_SHARD = 250_000
 
-_CHARACTERS_AT_ONCE = 1 << 17
+_CHARACTERS_AT_ONCE = 1 << 18
+_VECTOR_LANES = 32
 
 
 @dataclass(frozen=True)
@@ -54,13 +56,18 @@ class Banding:
         return shared / (len(merged) - shared) >= self.threshold
 
     def band_keys(self, lines: list[str]) -> np.ndarray:
-        """One 64-bit key for each line and band, computed for as many lines at a time as fit the processor's cache."""
+        """One 64-bit key for each line and band.
+
+        Lines of about one length are hashed together, as many at a time as fit the processor's cache.
+        """
         keys = np.empty((len(lines), self.bands), np.uint64)
-        parts = np.cumsum([len(line) + self.shingle_chars for line in lines], dtype=np.int64) // _CHARACTERS_AT_ONCE
-        cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
-        for start, stop in zip(cuts, cuts[1:]):
-            weighted = (self._signatures(lines[start:stop]) + np.uint64(1)) * self._odd_numbers
-            keys[start:stop] = weighted.sum(axis=1).T
+        lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+        order = np.argsort(lengths)
+        parts = np.cumsum(lengths[order] + _VECTOR_LANES) // _CHARACTERS_AT_ONCE
+        for start, stop in pairwise(np.flatnonzero(np.diff(parts, prepend=-1, append=-1))):
+            chosen = order[start:stop]
+            signatures = self._signatures([lines[place] for place in chosen.tolist()])
+            keys[chosen] = np.einsum("brl,br->lb", signatures + np.uint64(1), self._odd_numbers)
         return keys
 
     @cached_property
@@ -70,7 +77,7 @@ class Banding:
     @cached_property
     def _odd_numbers(self) -> np.ndarray:
         numbers = [xxh3_64_intdigest(b"permutation", seed) | 1 for seed in range(self.bands * self.rows)]
-        return np.array(numbers, np.uint64).reshape(self.bands, self.rows, 1)
+        return np.array(numbers, np.uint64).reshape(self.bands, self.rows)
 
     def _signatures(self, lines: list[str]) -> np.ndarray:
         """The minima by band, row and line.
@@ -79,32 +86,38 @@ class Banding:
         """
         hashes, starts = self._shingle_hashes(lines)
         minima = np.empty((self.bands, self.rows, len(lines)), np.uint16)
-        wide, narrow, permuted = np.empty(len(hashes), "<u4"), *np.empty((2, len(hashes)), np.uint16)
-        for row, numbers in enumerate(self._odd_numbers[..., 0].T):
+        wide, permuted = np.empty(len(hashes), np.uint32), np.empty(len(hashes), np.uint16)
+        for row, numbers in enumerate(self._odd_numbers.T):
             np.multiply(hashes, np.uint32(int(numbers[0]) >> 32 | 1), out=wide)
-            narrow[:] = np.right_shift(wide, np.uint32(16), out=wide)
-            narrow |= np.uint16(1)
+            permuted[:] = np.right_shift(wide, np.uint32(16), out=wide)
+            permuted |= np.uint16(1)
             for band, factor in enumerate(numbers.astype(np.uint16)):
                 if band % 2:
                     np.maximum.reduceat(permuted, starts, out=minima[band, row])
                 else:
-                    np.minimum.reduceat(np.multiply(narrow, factor, out=permuted), starts, out=minima[band, row])
+                    permuted *= factor
+                    np.minimum.reduceat(permuted, starts, out=minima[band, row])
         return minima
 
     def _shingle_hashes(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A 32-bit hash of each shingle of the lines in turn, and where each line's hashes start."""
+        """A 32-bit hash of each shingle of the lines in turn, and where each line's hashes start.
+
+        Each line gets room for one hash and then whole processor vectors, of which NumPy finds a minimum fastest. The
+        spare room repeats the line's first hash, which changes no minimum.
+        """
         size = self.shingle_chars
-        padded = [line.ljust(size, "\n") for line in lines]
+        lengths = np.fromiter(map(len, lines), np.int64, len(lines)).clip(size)
+        room, used = lengths + (1 - lengths) % _VECTOR_LANES, lengths - size + 1
+        padded = [line.ljust(width, "\n") for line, width in zip(lines, room.tolist(), strict=True)]
         points = np.frombuffer("".join([*padded, "\n" * size]).encode("utf-32-le"), "<u4")
         hashes = np.zeros(len(points) - size, np.uint32)
         for shift in range(size):
             hashes += points[shift : shift - size]
             hashes *= np.uint32(0x9E3779B1)
         hashes ^= hashes >> np.uint32(15)
-        ends = np.cumsum([len(line) for line in padded])
-        starts = np.append(0, ends[:-1])
-        # The hashes that reach into the next line become repeats of their own line's first, which changes no minimum.
-        hashes[ends[:, None] - np.arange(1, size)] = hashes[starts, None]
+        starts = np.cumsum(room) - room
+        is_spare = np.tile([False, True], len(lines)).repeat(np.column_stack([used, room - used]).ravel())
+        hashes[is_spare] = hashes[starts].repeat(room - used)
         return hashes, starts
 
 
@@ -139,11 +152,13 @@ def shared_buckets(packed: DataFrame) -> DataFrame:
 
 def _shared_entries(shard: pa.Table) -> pa.Table:
     entries = np.frombuffer(b"".join(shard["entries"].to_pylist()), np.int64).reshape(-1, 2)
-    keys, lines = entries[np.argsort(entries[:, 0])].T
+    keys, lines = entries.take(np.argsort(entries[:, 0]), axis=0).T
     # A line comes once from every batch that holds it, and at least once next to another line of its bucket.
     meetings = np.flatnonzero((keys[1:] == keys[:-1]) & (lines[1:] != lines[:-1]))
-    shared = np.union1d(meetings, meetings + 1)
-    buckets, members = np.unique(np.stack([keys[shared], lines[shared]]), axis=1)
+    shared = np.concatenate([meetings, meetings + 1])
+    shared = shared[np.lexsort([lines[shared], keys[shared]])]
+    repeats = np.flatnonzero((np.diff(keys[shared]) == 0) & (np.diff(lines[shared]) == 0))
+    buckets, members = np.delete(keys[shared], repeats), np.delete(lines[shared], repeats)
     _, firsts, sizes = np.unique(buckets, return_index=True, return_counts=True)
     pairs = firsts[sizes == 2]
     buckets[pairs] = buckets[pairs + 1] = members[pairs] ^ members[pairs + 1]

@@ -43,10 +43,8 @@ def test_families_near_the_threshold_are_resolved_exactly(table, choose, as_if_h
     chain = [prose(choose, 16)]
     for _ in range(25):
         chain.append(edited(choose, chain[-1], 1))
-    pool = [
-        edited(choose, base, choose.randint(0, 4)) for base in bases for _ in range(60)
-    ] + chain + ["", " ", "ab"] * 5
-    pool += [prose(choose, 10) for _ in range(100)]
+    pool = [edited(choose, base, choose.randint(0, 4)) for base in bases for _ in range(60)]
+    pool += chain + ["", " ", "ab"] * 5 + [prose(choose, 10) for _ in range(100)]
     choose.shuffle(pool)
     texts = ["\n".join(pool[start : start + 4]) for start in range(0, len(pool), 4)]
     found = remove_duplicate_lines(table(enumerate(texts), DOCUMENTS), NEVER_MISSING, tile_bytes=12_000)
@@ -91,6 +89,13 @@ def test_pairs_just_over_the_threshold_share_a_band_and_strangers_do_not(choose,
     assert len(np.unique(keys)) == keys.size
 
 
+def test_band_keys_depend_on_the_set_of_shingles_alone(choose):
+    banding, text = Banding(), prose(choose, 40)
+    lines = [ODD_TEXTS[-1], "é" * 300_000, *(text[:length] for length in range(100, 0, -1))]
+    assert (banding.band_keys(lines) == [banding.band_keys([line])[0] for line in lines]).all()
+    assert len(np.unique(banding.band_keys(["abc" * repeats for repeats in range(3, 60)]), axis=0)) == 1
+
+
 def test_every_shared_bucket_is_found_whole_however_hot_its_key(table, choose):
     lines = np.array([choose.getrandbits(63) for _ in range(600)])
     hot = [-5 if row % 3 == 0 else choose.getrandbits(62) for row in range(600)]
