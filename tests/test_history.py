@@ -106,9 +106,9 @@ def test_later_purchases_never_change_a_feature(spark, small_tables, features):
 
 def test_the_wide_matrix_holds_the_sparse_one(spark, awkward_book):
     sparse = stated("interaction_matrix", awkward_book).to_pandas()
-    expected = sparse.pivot(
-        index="client_id", columns="product_id", values="n_purchases"
-    ).fillna(0).add_prefix("product_")
+    expected = (
+        sparse.pivot(index="client_id", columns="product_id", values="n_purchases").fillna(0).add_prefix("product_")
+    )
     for measure, values in (("n_purchases", expected), ("is_owned", expected > 0)):
         wide = ownership_matrix(spark, awkward_book, measure=measure).toPandas().set_index("client_id")
         assert wide.to_dict() == values.to_dict()

@@ -112,9 +112,10 @@ def test_the_tail_and_not_the_limit_ends_boosting(ranked, outputs):
 
 def test_one_training_query_is_learned_from_and_none_stores_no_rankers(spark, store, tmp_path):
     def book(name, days):
-        offers = [{
-            "offer_id": n, "policy_id": n + 1, "product_id": 1 + n // 3, "issue_date": books.day(d)
-        } for n, d in enumerate(days)]
+        offers = [
+            {"offer_id": n, "policy_id": n + 1, "product_id": 1 + n // 3, "issue_date": books.day(d)}
+            for n, d in enumerate(days)
+        ]
         parties = [{"offer_id": n, "party_no": 1, "role_id": books.HOLDER, "client_id": 1} for n in range(len(days))]
         return books.write_book(
             tmp_path / name, {"offers": offers, "offer_parties": parties, "party_roles": books.ROLES}
@@ -240,9 +241,11 @@ def test_scoring_trains_first_if_it_must_and_copes_with_odd_rows(spark, awkward_
 
 
 def test_backtest_refits_every_fold_and_keeps_the_holdouts_models(spark, planted_book, store):
-    report = jobs.backtest_rankers(
-        spark, planted_book, store.root, folds=THREE_FOLDS, recipe=QUICK
-    ).orderBy("fold").toPandas()
+    report = (
+        jobs.backtest_rankers(spark, planted_book, store.root, folds=THREE_FOLDS, recipe=QUICK)
+        .orderBy("fold")
+        .toPandas()
+    )
     benchmark = jobs.backtest_transitions(spark, planted_book, store.root, folds=THREE_FOLDS).orderBy("fold").toPandas()
     layout = ["fold", "cutoff", "is_holdout", "n_queries"]
     assert report[layout].equals(benchmark[layout]) and list(report.is_holdout) == [False, False, True]
@@ -289,9 +292,15 @@ def test_tuning_logs_every_trial_off_the_holdout_and_its_winner_is_reused(spark,
 def test_transitions_win_fusion_weight_where_only_they_know_the_answer(spark, table):
     noise = np.random.default_rng(2).random((60, 6, 2)).tolist()
     rows = [
-        (query, query, candidate, int(
-            candidate == query % 6
-        ), False, *noise[query][candidate], float(candidate == query % 6))
+        (
+            query,
+            query,
+            candidate,
+            int(candidate == query % 6),
+            False,
+            *noise[query][candidate],
+            float(candidate == query % 6),
+        )
         for query in range(60)
         for candidate in range(6)
     ]

@@ -54,9 +54,9 @@ def test_a_picked_share_is_exact_and_ignores_order_and_partitioning(spark, as_if
     def picked(source, seed=42):
         return sorted(
             tuples(
-                sampling.pick_share(
-                    source, ["id"], 0.2, ["stratum"], seed=seed
-                ).where("is_picked").select("id", "stratum")
+                sampling.pick_share(source, ["id"], 0.2, ["stratum"], seed=seed)
+                .where("is_picked")
+                .select("id", "stratum")
             )
         )
 
