@@ -14,6 +14,8 @@ STEPS = 600
 LEARNING_RATE = 0.2
 SPARSITY = 0.0002
 """The cost of one unit of weight, relative to the positives' share of the risk."""
+MAX_COST_IN_POSITIVES = 0.1
+"""The most positives that a unit of weight may cost. A fixed share would price out a large vocabulary at any size."""
 
 
 class Examples(NamedTuple):
@@ -38,7 +40,8 @@ def fit_non_negative_risk(examples: Examples, n_features: int, prior: float) ->
     as_positive = np.where(is_positive, prior / is_positive.sum(), 0.0)
     as_negative = np.where(is_positive, 0.0, 1 / (~is_positive).sum()) - as_positive
     parameters = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
-    penalty = np.append(np.full(n_features, SPARSITY * prior), 0.0)
+    sparsity = min(SPARSITY, MAX_COST_IN_POSITIVES / is_positive.sum())
+    penalty = np.append(np.full(n_features, sparsity * prior), 0.0)
     momentum, energy = np.zeros((2, len(parameters)))
     for step in range(1, STEPS + 1):
         scores = sigmoid(np.bincount(rows, parameters[features], len(is_positive)) + parameters[-1])

@@ -20,7 +20,6 @@ from nextcover.llm.positive_unlabelled import Examples, fit_non_negative_risk, s
 from nextcover.llm.workers import bounded_slices, per_row, ship_library
 
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 500
 STEM_LENGTHS = range(3, 8)
 MIN_EVIDENCE = 6.0
 """The log likelihood ratio by which a feature must be commoner in toxic than in unlabelled text."""
@@ -49,15 +48,14 @@ def fit_toxicity(
     unlabelled: DataFrame,
     prior: float,
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Learn from the ids of confirmed ``toxic`` documents and the ``unlabelled`` corpus that holds their texts.
 
     ``prior`` is the share of toxic documents in the corpus. The fit sees at most ``max_examples`` documents of each
-    kind, chosen by a hash of the id, and at most ``max_features`` features of each. Only those reach the machine that
-    submitted the job.
+    kind, chosen by a hash of the id, and every feature that passes the evidence test on them. Only those features reach
+    the machine that submitted the job; if they exceed ``spark.driver.maxResultSize``, the fit fails and drops none.
 
     Rows with a null id are not learned from, and of rows that share an id only the first text in alphabetical order.
     Without toxic examples, or with a prior of 0 or 1, every text scores the prior.
@@ -76,7 +74,7 @@ def fit_toxicity(
     texts = unlabelled.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     with workspace(unlabelled.sparkSession) as stage:
         examples = stage(texts.join(chosen, "id").groupBy("id", "is_positive").agg(F.expr("binary(min(text)) AS text")))
-        features = _telling_features(examples, max_features)
+        features = _telling_features(examples)
         if not features:
             return ToxicityModel({}, float(np.log(prior / (1 - prior))))
         weights, bias = fit_non_negative_risk(_encoded(examples, features), len(features), prior)
@@ -91,8 +89,8 @@ def text_features(text: bytes) -> set[str]:
     return words.union(word[:length] for word in words for length in STEM_LENGTHS)
 
 
-def _telling_features(examples: DataFrame, limit: int) -> list[str]:
-    """The features with the most evidence of being at least twice as common in the toxic examples."""
+def _telling_features(examples: DataFrame) -> list[str]:
+    """All features with enough evidence of being at least twice as common in the toxic examples."""
     n_toxic, n_all = examples.selectExpr("count_if(is_positive)", "count(*)").first()
     if not 0 < n_toxic < n_all:
         return []
@@ -101,7 +99,7 @@ def _telling_features(examples: DataFrame, limit: int) -> list[str]:
     toxic, other, share = F.col("toxic"), F.col("other") + 0.5, n_toxic / n_all
     evidence = toxic * F.log(toxic / (toxic + other) / share) + other * F.log(other / (toxic + other) / (1 - share))
     telling = counts.where((toxic / share >= 2 * other / (1 - share)) & (evidence >= MIN_EVIDENCE))
-    return [row.feature for row in telling.orderBy(evidence.desc(), "feature").take(limit)]
+    return [row.feature for row in telling.orderBy(evidence.desc(), "feature").select("feature").collect()]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,6 +29,19 @@ def test_toxic_documents_hidden_among_the_unlabelled_are_found(table, choose, ma
     assert min(scores[: len(unseen)]) > 0.5 and max(scores[len(unseen) :]) < 0.3
 
 
+@pytest.mark.parametrize("n_insults", [400, 1200])
+def test_every_word_of_a_large_toxic_vocabulary_is_learned(table, choose, n_insults):
+    # Random letters, made up to stand for unrelated insults.
+    insults = ["".join(choose.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(n_insults)]
+    toxic = [f"some {insult} words" for insult in insults]
+    texts = toxic * 15 + ["some plain words"] * (135 * n_insults)
+    confirmed = table([(number,) for number in range(15 * n_insults)], "doc_id long")
+    model = fit_toxicity(confirmed, table(enumerate(texts), DOCUMENTS), prior=0.1, max_examples=len(texts))
+    unseen = [f"{prose(choose, 5)} {insult}" for insult in insults]
+    scores = [row.score for row in model.score(table(enumerate([*unseen, "other plain words"]), DOCUMENTS)).collect()]
+    assert min(scores[:-1]) > 0.5 and scores[-1] < 0.3
+
+
 def test_memorising_the_positives_cannot_push_the_negative_risk_below_zero():
     # Each of 20 positives has a feature of its own, and no unlabelled example has any.
     examples = Examples(np.arange(20), np.arange(20), np.arange(120) < 20)
