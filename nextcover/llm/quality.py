@@ -2,6 +2,8 @@
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,8 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 REPEAT_WINDOW = 8
 PRIOR_STRENGTHS = (2.0, 1000.0)
 """The fewest and the most documents that the prior may count as."""
+CLEAR_STANDARD_ERRORS = 2
+"""How far above zero a host's rate for one rule must lie for that rule to be enforced there."""
 
 _SYMBOLS = b"#*$%&|<>"
 _BLANKS_AND_CONTINUATIONS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -23,7 +27,7 @@ _BLANKS_AND_CONTINUATIONS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The base rules reject a document anywhere. The strict ones count against its host."""
+    """The base rules reject a document anywhere. The strict ones do so on hosts that are known to break them."""
 
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -38,14 +42,18 @@ class QualityRules:
         words = F.col("n_words")
         return (words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * words)
 
-    def strict_failed(self) -> Column:
-        """Whether measured text has too many symbols or repeated lines, or words of an unlikely length."""
+    def strict_failures(self) -> dict[str, Column]:
+        """By rule, whether measured text has too many symbols or repeated lines, or words of an unlikely length."""
         words, (shortest, longest) = F.col("n_words"), self.mean_word_lengths
-        return (
-            (100 * F.col("n_symbols") > self.max_symbol_percent * words)
-            | (100 * F.col("n_dup_lines") > self.max_dup_lines_per_100_words * words)
-            | ~F.col("word_chars").between(shortest * words, longest * words)
-        )
+        return {
+            "symbols": 100 * F.col("n_symbols") > self.max_symbol_percent * words,
+            "dup_lines": 100 * F.col("n_dup_lines") > self.max_dup_lines_per_100_words * words,
+            "word_length": ~F.col("word_chars").between(shortest * words, longest * words),
+        }
+
+    def strict_failed(self) -> Column:
+        """Whether measured text fails any strict rule."""
+        return reduce(or_, self.strict_failures().values())
 
 
 def judge_quality(
@@ -54,7 +62,8 @@ def judge_quality(
     """Add the text's measures, ``base_failed``, ``strict_failed``, ``host_rate``, ``host_verdict`` and ``kept``.
 
     A document that fails a base rule is never kept. Otherwise its host decides, as :func:`judge_hosts` found it: a
-    ``trusted`` host keeps it, a ``suspect`` one keeps it if it passes the strict rules, and a ``blocked`` one does not.
+    ``blocked`` host keeps nothing, a ``suspect`` one enforces all strict rules, and a ``trusted`` one enforces each
+    strict rule for which its shrunk rate of failures is clearly above zero.
 
     Null and empty texts measure zero and fail. A null host has no rate or verdict, so only the base rules apply.
     Copies of a text on one host count once for that host, and every copy gets the same result.
@@ -66,11 +75,16 @@ def judge_quality(
         failures = {"base_failed": rules.base_failed(), "strict_failed": rules.strict_failed()}
         measured = stage(measure_texts(texts).drop("text").distinct().withColumns(failures))
         hosted = measured.withColumn("host", F.col("key.host"))
-        counts = hosted.where("host IS NOT NULL").groupBy("host")
-        counts = counts.agg(F.expr("count(*) AS n_docs"), F.expr("count_if(base_failed OR strict_failed) AS n_failed"))
-        verdicts = judge_hosts(stage(counts), rules).select("host", "host_rate", "host_verdict")
+        strict = rules.strict_failures()
+        counted = {"n_docs": F.lit(True), "n_failed": F.expr("base_failed OR strict_failed"), **strict}
+        totals = [F.count_if(holds).alias(name) for name, holds in counted.items()]
+        counts = stage(hosted.where("host IS NOT NULL").groupBy("host").agg(*totals))
+        enforced = record(**{rule: _clearly_broken(counts, rule) for rule in strict}).alias("enforced")
+        verdicts = judge_hosts(counts, rules).select("host", "host_rate", "host_verdict", enforced)
         rejected = F.expr("base_failed OR host_verdict <=> 'blocked' OR (host_verdict <=> 'suspect' AND strict_failed)")
-        judged = materialize(Lookup(verdicts).attach(hosted, ["host"]).drop("host").withColumn("kept", ~rejected))
+        rejected |= reduce(or_, (failed & F.expr(f"enforced.{rule} <=> true") for rule, failed in strict.items()))
+        judged = Lookup(verdicts).attach(hosted, ["host"]).withColumn("kept", ~rejected)
+        judged = materialize(judged.drop("host", "enforced"))
     return annotate(docs, key, judged, lambda found: found)
 
 
@@ -80,13 +94,23 @@ def judge_hosts(counts: DataFrame, rules: QualityRules = QualityRules()) -> Data
     The rate is the posterior mean under a beta prior fitted to all hosts, so a few failures do not condemn a small
     host. Nor does the prior alone: a limit is crossed only if the host's own rate crosses it too.
     """
-    alpha, beta = fit_beta_prior(counts)
-    shrunk = (F.col("n_failed") + alpha) / (F.col("n_docs") + alpha + beta)
-    evident = F.least(shrunk, F.col("n_failed") / F.col("n_docs"))
+    shrunk, evident = _rates(counts, "n_failed")
     verdict = F.when(evident > rules.blocked_rate, "blocked").when(evident > rules.suspect_rate, "suspect")
     return counts.withColumns({"host_rate": shrunk, "host_verdict": verdict.otherwise("trusted")})
 
 
+def _rates(counts: DataFrame, failures: str) -> tuple[Column, Column]:
+    """Each host's shrunk rate of the counted ``failures``, and the lower of that and its own rate."""
+    alpha, beta = fit_beta_prior(counts.select("n_docs", F.col(failures).alias("n_failed")))
+    shrunk = (F.col(failures) + alpha) / (F.col("n_docs") + alpha + beta)
+    return shrunk, F.least(shrunk, F.col(failures) / F.col("n_docs"))
+
+
+def _clearly_broken(counts: DataFrame, rule: str) -> Column:
+    _, rate = _rates(counts, rule)
+    return rate > CLEAR_STANDARD_ERRORS * F.sqrt(rate * (1 - rate) / F.col("n_docs"))
+
+
 def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
     """Alpha and beta by the method of moments, from the variance between hosts that sampling does not explain.
 

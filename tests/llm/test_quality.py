@@ -50,6 +50,20 @@ def test_hosts_decide_but_a_small_host_is_given_the_benefit_of_the_doubt(table,
     }
 
 
+def test_a_trusted_host_enforces_the_rule_that_it_clearly_breaks(table, choose):
+    # Junk made up for the test, one kind for each strict rule.
+    junk = {
+        "symbols": lambda: prose(choose, 30).replace(" ", "&&& "),
+        "lines": lambda: prose(choose, 30) + "\nmenu" * 4,
+        "lengths": lambda: " ".join(prose(choose, 9).replace(" ", "") for _ in range(30)),
+    }
+    rows = [(host, prose(choose, 30), "clean") for host in junk for _ in range(90)]
+    rows += [(host, junk[kind](), kind) for host in junk for kind in junk for _ in range(8 if kind == host else 1)]
+    judged = judge_quality(table(rows, f"{SOURCED}, kind string")).collect()
+    assert {row.host_verdict for row in judged} == {"trusted"} and not any(row.base_failed for row in judged)
+    assert all(row.kept == (row.kind != row.source) for row in judged)
+
+
 def test_the_prior_recovers_the_distribution_of_the_rates(table):
     draw = np.random.default_rng(5)
     sizes = draw.integers(1, 200, 4000)
