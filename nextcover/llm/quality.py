@@ -66,25 +66,26 @@ def judge_quality(
     strict rule for which its shrunk rate of failures is clearly above zero.
 
     Null and empty texts measure zero and fail. A null host has no rate or verdict, so only the base rules apply.
-    Copies of a text on one host count once for that host, and every copy gets the same result.
+    Every copy of a text counts for its host, and the copies on one host get the same result.
     """
     place = (F.col(host) if isinstance(host, str) else host).cast("string")
     key = record(host=place, digest=F.unhex(F.md5(text_or_empty(text_col))))
     with workspace(docs.sparkSession) as stage:
         texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
         failures = {"base_failed": rules.base_failed(), "strict_failed": rules.strict_failed()}
-        measured = stage(measure_texts(texts).drop("text").distinct().withColumns(failures))
+        measured = measure_texts(texts).drop("text")
+        measured = stage(measured.groupBy(*measured.columns).agg(F.expr("count(*) AS copies")).withColumns(failures))
         hosted = measured.withColumn("host", F.col("key.host"))
         strict = rules.strict_failures()
         counted = {"n_docs": F.lit(True), "n_failed": F.expr("base_failed OR strict_failed"), **strict}
-        totals = [F.count_if(holds).alias(name) for name, holds in counted.items()]
+        totals = [F.sum(F.when(holds, F.col("copies")).otherwise(0)).alias(name) for name, holds in counted.items()]
         counts = stage(hosted.where("host IS NOT NULL").groupBy("host").agg(*totals))
         enforced = record(**{rule: _clearly_broken(counts, rule) for rule in strict}).alias("enforced")
         verdicts = judge_hosts(counts, rules).select("host", "host_rate", "host_verdict", enforced)
         rejected = F.expr("base_failed OR host_verdict <=> 'blocked' OR (host_verdict <=> 'suspect' AND strict_failed)")
         rejected |= reduce(or_, (failed & F.expr(f"enforced.{rule} <=> true") for rule, failed in strict.items()))
         judged = Lookup(verdicts).attach(hosted, ["host"]).withColumn("kept", ~rejected)
-        judged = materialize(judged.drop("host", "enforced"))
+        judged = materialize(judged.drop("host", "copies", "enforced"))
     return annotate(docs, key, judged, lambda found: found)
 
 

@@ -77,12 +77,20 @@ def test_a_bad_corpus_does_not_condemn_a_clean_host(table):
     assert judged.host_rate > 0.5 and judged.host_verdict == "trusted"
 
 
-def test_odd_and_repeated_rows_and_clashing_columns(table, choose):
+def test_every_copy_counts_for_its_host(table, choose):
+    rows = [("a", prose(choose, 30)) for _ in range(100)] + [("a", "one short page")] * 5000
+    ((rate, verdict),) = judge_quality(table(rows, SOURCED)).select("host_rate", "host_verdict").distinct().collect()
+    assert rate == pytest.approx(5000 / 5100) and verdict == "blocked"
+
+
+@pytest.mark.parametrize(("hot_host", "keeps_good"), [("a", False), ("b", True)])
+def test_odd_and_repeated_rows_and_clashing_columns(table, choose, hot_host, keeps_good):
     good = [prose(choose, count) for count in [*[30] * 40, 50_000]]
-    rows = [("a", text, "h", "k") for text in [*ODD_TEXTS, *good, *["a hot short copy"] * 100, good[0]]]
+    rows = [("a", text, "h", "k") for text in [*ODD_TEXTS, *good, good[0]]]
+    rows += [(hot_host, "a hot short copy", "h", "k")] * 100
     judged = judge_quality(table(rows, f"{SOURCED}, host string, kept string")).collect()
     assert len(judged) == len(rows) and {row.host for row in judged} == {"h"}
-    assert sorted(row.text for row in judged if row.kept) == sorted([*good, good[0]])
+    assert sorted(row.text for row in judged if row.kept) == (sorted([*good, good[0]]) if keeps_good else [])
 
 
 def test_no_rows(table):
