@@ -1,6 +1,6 @@
 """Wordings by which common licences announce themselves, under their SPDX identifiers.
 
-Each is a line or a paragraph of the licence's public text or of its customary notice.
+Each is a line, a paragraph or the whole of the licence's public text or of its customary notice.
 """
 
 # The names by which notices call each licence.
@@ -69,8 +69,50 @@ _PARAGRAPHS = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
+_MIT_TERMS = (
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+    'of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING'
+    " BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. "
+    "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, "
+    "WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE "
+    "OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_ISC_DISCLAIMER = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
+    "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR "
+    "ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, "
+    "DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+    "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+    "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other"
+    " materials provided with the distribution."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED '
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+    "PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+    "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER "
+    "CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR"
+    " OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH "
+    "DAMAGE."
+)
+
+# The licences that are short enough to be pasted whole into a file.
+_FULL_TEXTS = [
+    ("BSD-2-Clause", f"{_BSD_TERMS} {_BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{_BSD_TERMS} 3. {dict(_PARAGRAPHS)['BSD-3-Clause']} {_BSD_DISCLAIMER}"),
+    ("ISC", f"{dict(_PARAGRAPHS)['ISC']} {_ISC_DISCLAIMER}"),
+    ("MIT", f"{dict(_PARAGRAPHS)['MIT']} {_MIT_TERMS}"),
+]
+
 LICENSE_TEMPLATES = [
     *((spdx, f"{opening} {name}.") for spdx, names in _NAMES.items() for name in names for opening in _OPENINGS),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
     *_PARAGRAPHS,
+    *_FULL_TEXTS,
 ]

@@ -8,7 +8,10 @@ from nextcover.llm.license_templates import LICENSE_TEMPLATES
 from nextcover.operators.skew import Lookup
 from nextcover.runtime import local_table, materialize
 
-_SIZE_CLASSES_PER_DOUBLING = 8
+_WORD = r"[\p{L}\p{N}]+"
+# What stands between two words at the end of a line, of a paragraph and of a sentence.
+_BREAKS = (r"\n", r"\n[^\n]*\n", r"[.!?][\"')]?\s|\n[^\n]*\n")
+_BLOCK_WORDS = 32
 _ROUNDING = 1e-9
 
 
@@ -21,14 +24,16 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the best ``license`` found in each document, its ``dice`` coefficient, and all its ``licenses`` in order.
 
-    ``templates`` has the columns ``license`` and ``template``, by default those of ``LICENSE_TEMPLATES``. Each line,
-    each paragraph and the whole text is a passage. Passages and templates are put in lower case and reduced to their
-    words, which are runs of letters and digits. A passage shows the licence whose template has the highest Dice
-    coefficient over distinct word bigrams, if that reaches ``threshold``. Sets of ``a`` and ``b`` bigrams cannot score
-    over ``2 min(a, b) / (a + b)``, so a passage meets only the templates of a fitting size.
+    ``templates`` has the columns ``license`` and ``template``, by default those of ``LICENSE_TEMPLATES``. Texts and
+    templates are put in lower case and reduced to their words, which are runs of letters and digits. A template is
+    compared with each line, sentence and paragraph, the whole text, and every run of as many words as it has itself.
+    Lines without words end a paragraph. A passage matches if the Dice coefficient over distinct word bigrams reaches
+    ``threshold``. Sets of ``a`` and ``b`` bigrams cannot score over ``2 min(a, b) / (a + b)``, so a document meets only
+    the templates that it shares enough bigrams with, and a passage only those of a fitting size.
 
-    Ties go to the first licence in alphabetical order. A document without a match, such as a null or empty one, gets
-    null, null and an empty list. A template of fewer than two words or without a licence matches nothing.
+    A match gives way to a better one of another licence that overlaps it: one with a higher coefficient, or else a
+    longer one. Other ties go to the first licence in alphabetical order. A document without a match, such as a null or
+    empty one, gets null, null and an empty list. Templates of under two words or without a licence match nothing.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -36,14 +41,13 @@ def scan_licenses(
         templates = local_table(docs.sparkSession, LICENSE_TEMPLATES, "license string, template string")
     key = document_key(id_col, text_col)
     with workspace(docs.sparkSession) as stage:
-        index = Lookup(stage(_by_size_class(templates, threshold)))
-        passages = _with_bigrams(_passages(docs.select(key.alias("doc"), text_or_empty(text_col).alias("text"))))
-        passages = passages.withColumn("size_class", _size_class(F.size("bigrams")))
-        pairs = index.attach(passages, ["size_class"], "inner").where("size(bigrams) BETWEEN fewest AND most")
-        dice = F.expr("2 * size(array_intersect(bigrams, expected)) / (size(bigrams) + size(expected))")
-        matches = pairs.select("doc", "passage", "license", dice.alias("dice")).where(F.col("dice") >= threshold)
+        known = stage(_with_bounds(templates, threshold))
+        texts = docs.select(key.alias("doc"), text_or_empty(text_col).alias("text"))
+        likely = Lookup(stage(_candidates(texts, known))).attach(texts, ["doc"], "inner")
+        pairs = _with_passages(_with_bigrams(likely)).withColumn("template", F.explode("templates"))
+        pairs = Lookup(known).attach(pairs.drop("text", "templates"), ["template"], "inner")
+        shown = _unbeaten(_matches(pairs, threshold))
         best = [F.expr("min_by(license, struct(-dice, license)) AS license"), F.expr("max(dice) AS dice")]
-        shown = matches.groupBy("doc", "passage").agg(*best)
         found = materialize(shown.groupBy("doc").agg(*best, F.expr("array_sort(collect_set(license)) AS licenses")))
 
     def result(row: Column) -> Column:
@@ -52,36 +56,86 @@ def scan_licenses(
     return annotate(docs, key, found, result)
 
 
-def _passages(texts: DataFrame) -> DataFrame:
-    """The distinct lines, paragraphs and whole texts, numbered within each document."""
-    cuts = F.concat(F.split("text", "\n"), F.split("text", r"\n\h*\r?\n"), F.array("text"))
-    return texts.select("doc", F.posexplode(F.array_distinct(cuts)).alias("passage", "text"))
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column by exploding a one-element array, so that later steps cannot inline it and compute it again."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by the 64-bit hashes of its distinct ``bigrams``, and drop the rows that have none.
-
-    Exploding a one-element array makes each value a column that later filters cannot inline and compute again.
-    """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """Add the 64-bit hashes of the ``bigrams`` of ``text`` in order, and drop the rows that have none."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     pairs = "transform(slice(words, 2, size(words) - 1), (word, before) -> xxhash64(words[before], word))"
-    worded = rows.withColumn("words", F.explode(F.array(words))).where("size(words) > 1")
-    return worded.withColumn("bigrams", F.explode(F.array(F.array_distinct(F.expr(pairs))))).drop("text", "words")
-
-
-def _size_class(size: Column) -> Column:
-    return F.floor(F.log2(size) * _SIZE_CLASSES_PER_DOUBLING)
+    worded = _with_once(rows, "words", words).where("size(words) > 1")
+    return _with_once(worded, "bigrams", F.expr(pairs)).drop("words")
 
 
-def _by_size_class(templates: DataFrame, threshold: float) -> DataFrame:
-    """Each template's ``expected`` bigrams, under every size class from the ``fewest`` to the ``most`` of a match."""
+def _with_bounds(templates: DataFrame, threshold: float) -> DataFrame:
+    """Each template's ``width`` in bigrams, its ``expected`` ones, and the ``fewest`` and ``most`` that a match has."""
     ratio = threshold / (2 - threshold)
     named = templates.where("license IS NOT NULL").selectExpr("license", "template AS text")
-    bounded = _with_bigrams(named).select(
+    expected = F.array_distinct("bigrams")
+    return _with_bigrams(named).select(
+        F.xxhash64("license", "text").alias("template"),
         "license",
-        F.col("bigrams").alias("expected"),
-        F.ceil(F.size("bigrams") * ratio * (1 - _ROUNDING)).alias("fewest"),
-        F.floor(F.size("bigrams") / ratio * (1 + _ROUNDING)).alias("most"),
+        F.size("bigrams").alias("width"),
+        expected.alias("expected"),
+        F.ceil(F.size(expected) * ratio * (1 - _ROUNDING)).cast("int").alias("fewest"),
+        F.floor(F.size(expected) / ratio * (1 + _ROUNDING)).alias("most"),
     )
-    classes = F.sequence(_size_class(F.col("fewest")), _size_class(F.col("most")))
-    return bounded.withColumn("size_class", F.explode(classes))
+
+
+def _candidates(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Each document's possible ``templates``. A match shares at least the ``fewest`` bigrams, and so does its text."""
+    index = Lookup(known.select(F.explode("expected").alias("bigram"), "template", "fewest"))
+    present = _with_bigrams(texts).select("doc", F.explode(F.array_distinct("bigrams")).alias("bigram"))
+    shared = index.attach(present, ["bigram"], "inner").groupBy("doc", "template", "fewest").count()
+    return shared.where("count >= fewest").groupBy("doc").agg(F.collect_set("template").alias("templates"))
+
+
+def _with_passages(rows: DataFrame) -> DataFrame:
+    """Add the lines, paragraphs, sentences and whole text as ``passages``: ranges of bigrams and their set sizes."""
+
+    def between(pattern: str) -> Column:
+        places = F.sequence(F.lit(1), F.size("bigrams"))
+        breaks = F.filter(places, lambda place: F.col("gaps")[place].rlike(pattern))
+        starts, ends = F.array_prepend(breaks, 0), F.array_append(breaks, F.size("bigrams") + 1)
+        return F.zip_with(starts, ends, lambda start, end: record(start=start, length=end - start - 1))
+
+    def sized(span: Column) -> Column:
+        distinct = F.array_distinct(F.slice("bigrams", span["start"] + 1, span["length"]))
+        return record(span=span, size=F.size(distinct))
+
+    whole = F.array(record(start=F.lit(0), length=F.size("bigrams")))
+    gapped = _with_once(rows, "gaps", F.split(F.lower("text"), _WORD))
+    return _with_once(gapped, "passages", F.transform(F.concat(whole, *map(between, _BREAKS)), sized)).drop("gaps")
+
+
+def _matches(pairs: DataFrame, threshold: float) -> DataFrame:
+    """The ``start``, ``length`` and ``dice`` of each passage or window that matches the template of its pair.
+
+    Only windows that hold the ``fewest`` hits can match. Each of those is listed under its first hit.
+    """
+    hits = "filter(sequence(0, size(bigrams) - 1), place -> array_contains(expected, bigrams[place]))"
+    starts = """transform(slice(hits, fewest, size(hits)), (last_hit, n) -> named_struct(
+        'low', greatest(if(n = 0, 0, hits[n - 1] + 1), last_hit - width + 1),
+        'high', least(hits[n], size(bigrams) - width)))"""
+    windows = f"""transform(
+        flatten(transform(filter({starts}, run -> run.low <= run.high), run -> sequence(run.low, run.high))),
+        place -> named_struct('start', place, 'length', width))"""
+    fitting = "filter(passages, passage -> passage.size >= fewest AND passage.size <= most).span"
+    found = "slice(bigrams, span.start + 1, span.length)"
+    dice = f"2 * size(array_intersect({found}, expected)) / (size(array_distinct({found})) + size(expected))"
+    scored = f"transform(concat({fitting}, {windows}), span -> named_struct('span', span, 'dice', {dice}))"
+    matches = _with_once(pairs, "hits", F.expr(hits)).select("doc", "license", F.inline(F.expr(scored)))
+    return matches.where(F.col("dice") >= threshold).select("doc", "license", "span.*", "dice").distinct()
+
+
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """The matches that no better one of another licence overlaps. Rivals meet in the blocks of words they share."""
+    blocks = f"sequence(start DIV {_BLOCK_WORDS}, (start + length - 1) DIV {_BLOCK_WORDS})"
+    rivals = "collect_list(struct(license, start, length, rank)) OVER (PARTITION BY doc, block)"
+    beaten = """exists(rivals, rival -> rival.license != license AND rival.rank < rank
+        AND rival.start < start + length AND start < rival.start + rival.length)"""
+    placed = matches.selectExpr("*", "struct(-dice, -length, license) AS rank", f"explode({blocks}) AS block")
+    contested = placed.withColumn("rivals", F.expr(rivals)).withColumn("beaten", F.expr(beaten))
+    return contested.groupBy(*matches.columns).agg(F.expr("bool_or(beaten) AS beaten")).where("NOT beaten")

@@ -2,25 +2,42 @@
 
 import re
 import textwrap
+from itertools import accumulate, pairwise
 
 import pytest
 
 from nextcover.llm import jobs
 from nextcover.llm.license_templates import LICENSE_TEMPLATES
 from nextcover.llm.licenses import scan_licenses
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, runs_python
-
-
-def bigrams(text: str) -> set[tuple[str, str]]:
-    words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:]))
-
-
-def brute_force(text: str, templates: list[tuple[str, set]], threshold: float) -> tuple:
-    shown = []
-    for found in map(bigrams, {*text.split("\n"), *text.split("\n\n"), text}):
-        best = min((-2 * len(found & expected) / (len(found) + len(expected)), name) for name, expected in templates)
-        shown += [best] * (-best[0] >= threshold)
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, runs_python
+
+
+def words_in(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def bigrams(text: str) -> list[tuple[str, str]]:
+    return list(pairwise(words_in(text)))
+
+
+def brute_force(text: str, templates: list[tuple[str, list]], threshold: float) -> tuple:
+    pairs, matches = bigrams(text), set()
+    passages, present = {(0, len(pairs))}, set(pairs)
+    for cut in (r"\n", r"\n[\W_]*\n", r"[.!?][\"')]?\s|\n[\W_]*\n"):
+        edges = accumulate((len(words_in(piece)) for piece in re.split(cut, text)), initial=0)
+        passages |= {(start, end - 1) for start, end in pairwise(edges) if end > start}
+    for name, template in templates:
+        if (expected := set(template)) & present:
+            windows = {(end - len(template), end) for end in range(len(template), len(pairs) + 1)}
+            for start, end in passages | windows:
+                found = set(pairs[start:end])
+                if (dice := 2 * len(found & expected) / (len(found) + len(expected))) >= threshold:
+                    matches.add(((-dice, start - end, name), start, end))
+    shown = [
+        (rank[0], rank[2])
+        for rank, start, end in matches
+        if not any(rival[2] != rank[2] and rival < rank and low < end and start < high for rival, low, high in matches)
+    ]
     return (min(shown)[1], -min(shown)[0], sorted({name for _, name in shown})) if shown else (None, None, [])
 
 
@@ -40,6 +57,31 @@ def test_notices_are_found_in_lines_and_wrapped_paragraphs(table, staged):
     assert not any(map(runs_python, [scanned, *staged]))
 
 
+def test_notices_are_found_amid_other_text(table, choose):
+    def longest(spdx: str) -> str:
+        return max((template for name, template in LICENSE_TEMPLATES if name == spdx), key=len)
+
+    def header(notice: str, mark: str) -> str:
+        parts = [prose(choose, 60), notice, prose(choose, 60)]
+        return f"\n{mark}\n".join(textwrap.indent(textwrap.fill(part, 60), f"{mark} ") for part in parts)
+
+    # The copyright holder is made up for the test.
+    expected = {
+        "Copyright 2024 Acme. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+        f"{prose(choose, 40)} released under the MIT license {prose(choose, 40)}": ["MIT"],
+        "Note that this work is licensed under the GNU General Public License, version 3 from now on": ["GPL-3.0"],
+        "This work is licensed under the\nMozilla Public License, Version 2.0": ["MPL-2.0"],
+        "Code licensed under the ISC License and text released under CC BY-SA 4.0 here": ["CC-BY-SA-4.0", "ISC"],
+        header(longest("MIT"), "#"): ["MIT"],
+        header(longest("GPL-2.0"), " *"): ["GPL-2.0"],
+    }
+    for spdx in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"):
+        assert "AS IS" in longest(spdx)
+        expected[textwrap.fill(f"{prose(choose, 200)} {longest(spdx)}", 70)] = [spdx]
+    scanned = scan_licenses(table(enumerate(expected), DOCUMENTS))
+    assert {row.text: row.licenses for row in scanned.collect()} == expected
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_size_bounds_lose_no_match(table, choose, as_if_huge, threshold):
     def stretch() -> str:
