@@ -289,6 +289,20 @@ def test_tuning_logs_every_trial_off_the_holdout_and_its_winner_is_reused(spark,
         assert measured == pytest.approx({metric: benchmark[metric] for metric in measured})
 
 
+def test_the_search_tries_deep_and_slow_boosting_and_leaves_its_end_to_patience():
+    base, *variations = tuning.random_settings(200)
+    assert {settings.boosting_rounds for settings in variations} == {base.boosting_rounds}
+    assert {settings.boosting_depth for settings in variations} == set(range(3, 11))
+    assert min(settings.learning_rate for settings in variations) < 0.12
+
+
+def test_a_search_over_other_models_has_another_origin(monkeypatch):
+    settings = ("input", tuning.Search(), THREE_FOLDS, QUICK)
+    before = jobs.search_origin(*settings)
+    monkeypatch.setattr(tuning, "random_settings", lambda n_models, base: [base] * n_models)
+    assert jobs.search_origin(*settings) != before
+
+
 def test_transitions_win_fusion_weight_where_only_they_know_the_answer(spark, table):
     noise = np.random.default_rng(2).random((60, 6, 2)).tolist()
     rows = [
