@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextcover.llm.approximate_search import nearest_by_cosine
 from nextcover.llm.frames import text_or_empty
 from nextcover.llm.licenses import scan_licenses
 from nextcover.llm.line_dedup import remove_duplicate_lines
@@ -78,6 +79,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k=5)
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest cosine that the hash tables find."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_by_cosine(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k=5).rows
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed, and the site ``rule`` or else the ``pattern`` that decided it."""
     sites = site_rules(local_table(spark, SITE_RULES, "verdict string, host string, path string"))
