@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from nextcover.operators.skew import lookup, overall
 
+MISSING_VALUE = -1e9
+"""Trees cannot take nulls. A value below all real ones lets a split set the missing ones apart."""
+
 Pick = Literal["first", "last"]
 _PICKERS = {"first": "min_by", "last": "max_by"}
 

@@ -84,6 +84,22 @@ class CountBefore(SumBefore):
         super().__init__(F.lit(1) if condition is None else condition.cast("int"))
 
 
+class MaxBefore(Measure):
+    """Largest value of the earlier rows; null if they have none."""
+
+    def local(self, rows):
+        return F.max(self.value).over(earlier_rows(rows))
+
+    def summary(self):
+        return F.max(self.value)
+
+    def carry(self, summary, ranges):
+        return F.max(summary).over(earlier_rows(ranges))
+
+    def merge(self, local, carry):
+        return F.greatest(local, carry)
+
+
 class Total(Measure):
     """Sum of the value over the whole group."""
 

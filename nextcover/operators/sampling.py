@@ -31,16 +31,16 @@ def pick_share(
     keys: Sequence[str],
     share: float,
     strata: Sequence[str] = (),
-    rounding: Literal["nearest", "down"] = "nearest",
+    rounding: Literal["nearest", "down", "up"] = "nearest",
     seed: int = SEED,
 ) -> DataFrame:
     """Choose an exact share of each stratum. Adds ``n_stratum``, ``n_picked`` and ``is_picked``."""
     part, whole = Fraction(share).limit_denominator(10**6).as_integer_ratio()
-    half = whole if rounding == "nearest" else 0
+    added = {"down": 0, "nearest": whole, "up": 2 * whole - 1}[rounding]
     order = [draw([*strata, *keys], seed), *keys]
     return (
         over_ordered(rows, strata, order, _ahead=CountBefore(), n_stratum=GroupSize())
-        .withColumn("n_picked", F.expr(f"({2 * part} * n_stratum + {half}) DIV {2 * whole}"))
+        .withColumn("n_picked", F.expr(f"({2 * part} * n_stratum + {added}) DIV {2 * whole}"))
         .withColumn("is_picked", F.expr("_ahead < n_picked"))
         .drop("_ahead")
     )

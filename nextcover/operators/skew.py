@@ -12,6 +12,7 @@ decide how such keys are treated. They change plans, never results:
 from collections.abc import Sequence
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -145,6 +146,13 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
+def collect_if_small(rows: DataFrame) -> pa.Table | None:
+    """A stored table of numbers if it is small enough to be broadcast, and otherwise None."""
+    limit = _setting(rows, BROADCAST_ROWS)
+    collected = rows.limit(limit + 1).toArrow()
+    return collected if len(collected) <= limit else None
+
+
 def partitions_for(rows: DataFrame, rows_per_task: int) -> int:
     """How many tasks should share work that is large for the bytes of these stored rows.
 

@@ -1,14 +1,19 @@
 """The Spark session, the cluster's shared folder, and running independent jobs side by side."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
+from pathlib import Path
+from threading import Lock
 from typing import Any, TypeVar
 
+import numpy as np
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext, inheritable_thread_target
@@ -22,7 +27,7 @@ Result = TypeVar("Result")
 PARALLEL_JOBS = "spark.nextcover.parallelJobs"
 """How many fits or other independent steps run at once, 8 by default. Each fit caches its own training data."""
 
-_scope: ContextVar[Callable[[DataFrame], DataFrame] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[Callable[..., DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -40,6 +45,15 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For frames that are partitioned and sorted already. Adaptive execution would hide both from their later plans.
+_FIXED_PLANS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+_LIBRARY = Path(__file__).parent
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings. The jobs also run on any other session."""
@@ -87,18 +101,19 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_dir(shared_dir(spark), spark.sparkContext.applicationId)}/{uuid.uuid4().hex}"
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _written(rows: DataFrame, folder: str, folders_by: Sequence[str]) -> DataFrame:
+    rows.write.partitionBy(*folders_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, where they outlive any executor.
 
     Unlike a cache this cuts the lineage, and later steps read only the columns and row groups that they need.
+    The columns ``folders_by`` come last, and a filter on them opens no other files.
     """
     stage = _scope.get()
-    return stage(rows) if stage else _written(rows, scratch_path(rows.sparkSession))
+    return stage(rows, folders_by) if stage else _written(rows, scratch_path(rows.sparkSession), folders_by)
 
 
 @contextmanager
@@ -106,9 +121,9 @@ def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a :func:`materialize` whose tables are removed when the block ends. No result may still read them."""
     folders = []
 
-    def stage(rows: DataFrame) -> DataFrame:
+    def stage(rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
         folders.append(folder := scratch_path(rows.sparkSession))
-        return _written(rows, folder)
+        return _written(rows, folder, folders_by)
 
     try:
         yield stage
@@ -134,6 +149,55 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@cache
+def _fixed_plan_session(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for name, value in (_FIXED_PLANS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}).items():
+        session.conf.set(name, value)
+    return session
+
+
+def partitioned(rows: DataFrame, keys: Sequence[str], order: str, n_partitions: int) -> DataFrame:
+    """Checkpoint rows by ``keys``, with their ``place`` from 0 in each key's ``order``, for an iterative job.
+
+    Groups, windows and joins on the keys then need no shuffle, and neither do those of the checkpoints made from them.
+    For that, the result belongs to a sibling of the session, in which adaptive execution is off.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    handed_over = _fixed_plan_session(spark).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) - 1 AS place"
+    # A single partition does not count as partitioned by the keys.
+    return checkpoint(handed_over.repartition(max(2, n_partitions), *keys).selectExpr("*", place))
+
+
+def ship_library() -> None:
+    """Let the Python workers import this library, so that executors need only its dependencies installed."""
+    if _LIBRARY.is_dir():
+        _ship_to(SparkSession.active().sparkContext.applicationId)
+
+
+@cache
+def _ship_to(application: str) -> None:
+    spark = SparkSession.active()
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in _LIBRARY.rglob("*.py"):
+            archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
+    files, path = hadoop_path(f"{scratch_path(spark)}.zip")
+    stream = files.create(path)
+    stream.write(packed.getvalue())
+    stream.close()
+    spark.sparkContext.addPyFile(files.makeQualified(path).toString())
+
+
+def storage_bytes(spark: SparkSession) -> int:
+    """The memory that all executors together have for cached data."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() for executor in executors)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows of settings or metadata as a frame. Going through Arrow avoids starting Python workers."""
     schema = StructType.fromDDL(columns)
@@ -141,17 +205,37 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def vector_table(spark: SparkSession, keys: Sequence, vectors: np.ndarray) -> DataFrame:
+    """The rows of a matrix of fitted values as a frame of ``key`` and ``vector``."""
+    rows = pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1]).cast(pa.list_(pa.float64()))
+    return spark.createDataFrame(pa.table({"key": keys, "vector": rows}))
+
+
 def empty_like(rows: DataFrame) -> DataFrame:
     """A batch frame without rows that has the columns of a batch or a stream."""
     return local_table(rows.sparkSession, [], rows.schema.toDDL())
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def computed_once(compute: Callable[..., Result]) -> Callable[..., Result]:
+    """Remember a function's results. Threads that ask with equal arguments wait for the first one's."""
+    locks, remembered = {}, cache(compute)
+
+    def wait_or_compute(*arguments: Any) -> Result:
+        with locks.setdefault(arguments, Lock()):
+            return remembered(*arguments)
+
+    return wait_or_compute
+
+
+def in_parallel(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_most: int | None = None
+) -> list[Result]:
     """Submit the Spark jobs of ``work(item)`` for several items at once; results keep the items' order.
 
     Model fits and small aggregates are chains of short stages that leave most cores idle when run in turn.
     """
-    with ThreadPoolExecutor(int(spark.conf.get(PARALLEL_JOBS, "8"))) as pool:
+    allowed = int(spark.conf.get(PARALLEL_JOBS, "8"))
+    with ThreadPoolExecutor(min(allowed, at_most or allowed)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

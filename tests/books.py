@@ -49,6 +49,19 @@ def write_book(folder: Path, tables: Tables) -> str:
     return str(folder)
 
 
+def tables_of(purchases: Sequence[tuple[int, int, int]]) -> Tables:
+    """The offers and parties behind purchases that are given as client, product and day number."""
+    offers = [
+        {"offer_id": offer, "policy_id": offer, "product_id": product, "issue_date": day(number)}
+        for offer, (_, product, number) in enumerate(purchases, start=1)
+    ]
+    parties = [
+        {"offer_id": offer, "party_no": 1, "role_id": HOLDER, "client_id": client}
+        for offer, (client, _, _) in enumerate(purchases, start=1)
+    ]
+    return {"offers": offers, "offer_parties": parties, "party_roles": ROLES}
+
+
 def awkward_tables() -> Tables:
     """A third of the rows on one client and many on one date, with ties, nulls, copies and unknown ids.
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from functools import partial
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from nextcover.operators.skew import BROADCAST_ROWS, HOT_KEY_ROWS
@@ -64,6 +65,14 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def fitted_rounds(monkeypatch) -> list[int]:
+    """The rounds of every block that MLlib is asked to boost during the test."""
+    rounds, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda trees, rows: rounds.append(trees.getMaxIter()) or fit(trees, rows))
+    return rounds
+
+
 @contextmanager
 def treating_tables_as_huge(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths meant for huge ones: keys are hot early and no lookup is broadcast."""
@@ -81,3 +90,18 @@ def treating_tables_as_huge(spark: SparkSession) -> Iterator[None]:
 def as_if_huge(spark) -> Iterator[None]:
     with treating_tables_as_huge(spark):
         yield
+
+
+@pytest.fixture
+def small_splits(spark) -> Callable:
+    """``with small_splits(n)`` gives each task that reads a file only ``n`` bytes of it."""
+
+    @contextmanager
+    def reading(n_bytes: int = 100) -> Iterator[None]:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", n_bytes)
+        try:
+            yield
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    return reading
