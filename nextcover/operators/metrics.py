@@ -16,6 +16,7 @@ from nextcover.runtime import materialize
 
 HIT_RATES = ("hr1", "hr3", "hr5")
 METRICS = (*HIT_RATES, "mrr3", "mrr5", "ndcg3", "ndcg5")
+INTENT_RATES = ("renewal_hr1", "renewal_hr3", "cross_hr1", "cross_hr3")
 
 # The objectives' weights, and the penalty for being much better at renewals than at cross-selling.
 BALANCED_OBJECTIVE = {"hr1": 0.4, "cross_hr1": 0.2, "renewal_hr1": 0.2, "ndcg3": 0.2}
@@ -57,17 +58,24 @@ def ranking_metrics(ranked: DataFrame, query: Sequence[str], by: Sequence[str] =
     return outcomes.groupBy(*by).agg(F.expr("count(*) AS n_queries"), *[F.avg(name).alias(name) for name in METRICS])
 
 
-def weighted_objective(weights: Mapping[str, float]) -> Column:
-    """A weighted mean of metric columns. The weights must sum to 1."""
+def check_weights(weights: Mapping[str, float]) -> None:
+    """An objective's weights must name ``METRICS`` or ``INTENT_RATES``, and sum to 1."""
+    if unknown := weights.keys() - {*METRICS, *INTENT_RATES}:
+        raise ValueError(f"unknown metrics {sorted(unknown)}; choose from {(*METRICS, *INTENT_RATES)}")
     if not math.isclose(sum(weights.values()), 1):
         raise ValueError(f"the weights of an objective must sum to 1: {dict(weights)}")
+
+
+def weighted_objective(weights: Mapping[str, float]) -> Column:
+    """A weighted mean of metric columns."""
+    check_weights(weights)
     return sum(F.col(name) * weight for name, weight in weights.items())
 
 
 def intent_metrics(
     ranked: DataFrame, query: Sequence[str], by: Sequence[str] = (), weights: Mapping[str, float] = BALANCED_OBJECTIVE
 ) -> DataFrame:
-    """Quality on renewal and on cross-sell queries, and the two tuning objectives; needs ``same_as_current``.
+    """Every metric, the hit rates on renewals and on cross-sells, and the two objectives; needs ``same_as_current``.
 
     Only queries with a positive count. ``objective`` mixes the metrics by ``weights``, penalises a ranker that merely
     repeats the current product, and falls back to NDCG where there are too few cross-sells to tell.
@@ -89,7 +97,7 @@ def intent_metrics(
             F.expr("avg(hr1) AS hr1"),
             F.expr("avg(hr3) AS hr3"),
             *by_kind,
-            F.expr("avg(ndcg3) AS ndcg3"),
+            *[F.avg(name).alias(name) for name in METRICS if name not in ("hr1", "hr3")],
         )
         .withColumns(
             {

@@ -80,7 +80,8 @@ def ranking_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def metrics_by_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare ranking quality on renewal and cross-sell queries and compute the tuning objectives."""
-    return metrics.intent_metrics(_ranked(Book.open(spark, data_dir), "same_as_current"), QUERY, ["fold"])
+    measured = metrics.intent_metrics(_ranked(Book.open(spark, data_dir), "same_as_current"), QUERY, ["fold"])
+    return measured.drop("hr5", "mrr3", "mrr5", "ndcg5")
 
 
 def compare_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
