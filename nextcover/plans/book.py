@@ -2,7 +2,7 @@
 
 The purchase log and the clean clients are the costly views. :meth:`Book.prepared` stores them in an output folder. If
 the session setting ``spark.nextcover.preparedDir`` names that folder, every job reads them from there instead of
-deriving them again, for as long as the files of the raw tables are the ones that they were made from.
+deriving them again, for as long as the files of the raw tables hold what they were made from.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from nextcover.operators.clients import impute_clients, reconcile_clients
 from nextcover.operators.purchases import YES_NO_FLAGS, portfolios, purchase_log
 from nextcover.runtime import materialize, releasing_scratch, together
 from nextcover.settings import AS_OF
-from nextcover.sources.listing import files_version
+from nextcover.sources.listing import content_version
 from nextcover.sources.schemas import RAW_TABLES
 from nextcover.sources.store import Store
 
@@ -50,15 +50,16 @@ class Preparation(NamedTuple):
 
 
 def input_version(spark: SparkSession, data_dir: str) -> str:
-    """A value that changes with any file of the tables that purchases and clients are made from."""
-    return files_version(spark, *(f"{data_dir}/{name}.parquet" for name in _SOURCES))
+    """A value that changes with the content of any file of the tables that purchases and clients are made from."""
+    return content_version(spark, *(f"{data_dir}/{name}.parquet" for name in _SOURCES))
 
 
-def _current_preparation(store: Store, data_dir: str) -> Preparation | None:
-    if store.latest(_PREPARATION) is None:
-        return None
-    stored = Preparation(**store.read_document(_PREPARATION))
-    return stored if stored.input_version == input_version(store.spark, data_dir) else None
+def _stored_preparation(store: Store) -> Preparation | None:
+    return Preparation(**store.read_document(_PREPARATION)) if store.latest(_PREPARATION) else None
+
+
+def _table_reader(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
+    return lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 class Book:
@@ -72,15 +73,16 @@ class Book:
     def open(cls, spark: SparkSession, data_dir: str, prepared_dir: str | None = None) -> Self:
         """The tables stored as ``<data_dir>/<name>.parquet``, with any current views in ``prepared_dir``."""
         folder = prepared_dir or spark.conf.get(PREPARED_DIR, None)
-        preparation = _current_preparation(Store(spark, folder), data_dir) if folder else None
-        return cls(lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"), preparation)
+        stored = _stored_preparation(Store(spark, folder)) if folder else None
+        is_current = stored and stored.input_version == input_version(spark, data_dir)
+        return cls(_table_reader(spark, data_dir), stored if is_current else None)
 
     @classmethod
     def prepared(cls, store: Store, data_dir: str, as_of: date = AS_OF) -> Self:
         """A book whose purchases and clients are in the store. They are written unless current ones are there."""
-        book = cls.open(store.spark, data_dir, store.root)
+        stored, version = _stored_preparation(store), input_version(store.spark, data_dir)
+        book = cls(_table_reader(store.spark, data_dir), stored if stored and stored.input_version == version else None)
         if not book._has_clients(as_of):
-            version = input_version(store.spark, data_dir)
             with releasing_scratch():
                 together(
                     store.spark,
@@ -91,6 +93,11 @@ class Book:
             store.write_document(_PREPARATION, book._preparation._asdict())
         return book
 
+    @property
+    def prepared_version(self) -> str | None:
+        """The :func:`input_version` that the stored views were checked against, if the book has any."""
+        return self._preparation and self._preparation.input_version
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
 

@@ -1,14 +1,32 @@
-"""What the file system says about the files of a table, without reading them."""
+"""The files of a table: what the file system says about them, and a digest of what they hold."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+WHOLE_FILE_BYTES = 64 << 20
+"""The largest file that one task reads at once to digest it."""
+
+
+def _read_files(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+
 
 def list_files(spark: SparkSession, *paths: str) -> DataFrame:
     """The ``path``, ``length`` and ``modificationTime`` of every data file at or under the paths."""
-    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
+    return _read_files(spark, *paths).drop("content")
+
 
+def content_version(spark: SparkSession, *tables: str) -> str:
+    """A value that changes whenever a file of the Parquet tables is added, removed, renamed or given other content.
 
-def files_version(spark: SparkSession, *paths: str) -> str:
-    """A value that changes whenever a file under the paths is added, removed, renamed or written again."""
-    digest = "sum(CAST(xxhash64(path, length, modificationTime) AS DECIMAL(38)))"
-    return list_files(spark, *paths).selectExpr(f"concat_ws(':', count(*), {digest})").first()[0]
+    Modification times play no part, so writing the same bytes again keeps it. Executors digest the files, and only the
+    sum of the digests is collected. A large file is digested row group by row group, in as many tasks.
+    """
+    files = _read_files(spark, *tables)
+    digests = files.where(f"length <= {WHOLE_FILE_BYTES}").selectExpr("xxhash64(path, content) AS digest")
+    if not files.where(f"length > {WHOLE_FILE_BYTES}").isEmpty():
+        for table in tables:
+            rows = spark.read.parquet(table).where(f"_metadata.file_size > {WHOLE_FILE_BYTES}")
+            # The hash skips nulls, so it is also told which values they are.
+            values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in rows.columns)
+            digests = digests.union(rows.selectExpr(f"xxhash64(_metadata.file_path, _metadata.row_index, {values})"))
+    return digests.selectExpr("concat_ws(':', count(*), sum(CAST(digest AS DECIMAL(38))))").first()[0]

@@ -1,11 +1,16 @@
 """Purchases and clients are stored once, reused while their input is unchanged, and never after that."""
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
-from nextcover.plans.book import PREPARED_DIR, PURCHASES
+from nextcover.plans.book import PREPARED_DIR, PURCHASES, Book
 from nextcover.plans.insights.jobs import client_tenure
 from nextcover.plans.preparation.derived import TOTALLED, refresh_purchase_tables
+from nextcover.sources import listing
 from tests import books
 from tests.comparing import assert_same_rows, stated
 
@@ -40,3 +45,40 @@ def test_derived_tables_and_other_jobs_read_the_stored_log_until_the_input_chang
         spark.conf.unset(PREPARED_DIR)
     purchases = refresh_purchase_tables(spark, book, store.root).where("table_name = 'purchases'").first()
     assert purchases.total == purchases.n_rows == totals["purchases"].n_rows
+
+
+def rewrite_in_disguise(path, rows):
+    """Give a file other rows, but the size and the modification time that it had."""
+    before = path.stat()
+    pq.write_table(rows, path, compression="none")
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert path.stat().st_size == before.st_size
+
+
+def test_an_edit_of_equal_size_and_time_refreshes_the_store_and_a_mere_touch_does_not(store, tmp_path):
+    book, path = books.write_book(tmp_path / "book", books.tables_of([(1, 5, 0)])), tmp_path / "book/offers.parquet"
+    offers = pq.read_table(path)
+
+    def with_premium(amount):
+        return offers.set_column(offers.schema.get_field_index("total_premium"), "total_premium", [[amount]])
+
+    def stored_premium():
+        return Book.prepared(store, book).purchases("total_premium").first().total_premium
+
+    pq.write_table(with_premium(12.5), path, compression="none")
+    assert stored_premium() == 12.5
+    os.utime(path, (1e9, 1e9))
+    assert stored_premium() == 12.5 and len(store.versions(PURCHASES)) == 1
+    rewrite_in_disguise(path, with_premium(-12.5))
+    assert stored_premium() == -12.5
+
+
+def test_a_large_file_is_digested_by_its_rows_in_any_number_of_tasks(spark, tmp_path, monkeypatch, small_splits):
+    monkeypatch.setattr(listing, "WHOLE_FILE_BYTES", 10)
+    path, numbers = tmp_path / "table.parquet", {"a": [1, None] * 50, "b": [None, 1] * 50}
+    pq.write_table(pa.table(numbers), path, compression="none")
+    before = listing.content_version(spark, str(path))
+    with small_splits():
+        assert listing.content_version(spark, str(path)) == before
+    rewrite_in_disguise(path, pa.table({"a": numbers["b"], "b": numbers["a"]}))
+    assert listing.content_version(spark, str(path)) != before
