@@ -2,20 +2,30 @@
 
 The dialect is comma-separated UTF-8 with a header. Quotes are doubled and a backslash is ordinary text. Nothing
 between two commas is null, and ``""`` is empty text. Lines end as the header does, in LF or in CRLF.
+
+Values may hold line breaks, so Spark's reader gives each file to one task. Files that are larger than a task's usual
+share, ``spark.sql.files.maxPartitionBytes``, are therefore cut into records first and parsed in many tasks.
 """
 
 import uuid
 import warnings
 from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from nextcover.operators.cleaning import union_all
+from nextcover.operators.skew import collect_bounded
+from nextcover.sources.csv_records import WELL_QUOTED, read_records
 from nextcover.sources.listing import list_files
 
-# Values may hold line breaks, so a file is read by one task. Bounded files keep the readers busy and even.
 ROWS_PER_FILE = 250_000
-LARGE_FILE_BYTES = 1 << 30
+MAX_FILES = 2_000_000
+_TASK_BYTES = "spark.sql.files.maxPartitionBytes"
 
 # Left alone, the second escape character is NUL, which would then vanish beside a quote.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -40,17 +50,74 @@ def _line_end(spark: SparkSession, path: str) -> str:
     return "\r\n" if header and header.value.endswith("\r") else "\n"
 
 
-def _warn_of_large_files(spark: SparkSession, path: str) -> None:
-    if large := list_files(spark, path).where(f"length > {LARGE_FILE_BYTES}").first():
-        warnings.warn(f"one task must parse all {large.length} bytes of {large.path}; export it in parts", stacklevel=3)
-
-
-def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
+def _options(line_end: str) -> dict[str, str]:
     # Spark reads an unquoted empty field as `nullValue` and then nulls all text equal to that. A marker that no file
     # can hold leaves quoted empty text alone.
-    return spark.read.options(
-        **_DIALECT, lineSep=line_end, multiLine=True, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST"
-    )
+    strict = {"multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
+    return {name: str(value) for name, value in (_DIALECT | strict | {"lineSep": line_end}).items()}
+
+
+def _padded(record: str) -> Column:
+    """A record behind one more field, since the parser would drop a byte order mark at its very start."""
+    return F.concat(F.lit("0,"), record)
+
+
+def _fields(schema: StructType, options: Mapping[str, str]) -> list[Column]:
+    """The typed values of a ``record``."""
+    kinds = ", ".join(f"_{place} {field.dataType.simpleString()}" for place, field in enumerate(schema))
+    parsed = F.from_csv(_padded("record"), f"padding STRING, {kinds}", options)
+    return [parsed[f"_{place}"].alias(name) for place, name in enumerate(schema.names)]
+
+
+@dataclass(frozen=True)
+class _Export:
+    """The files under one path: the ``records`` of those that were cut, and the paths of the ``whole`` ones."""
+
+    spark: SparkSession
+    options: dict[str, str]
+    header: StructType
+    whole: list[str]
+    records: DataFrame | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, cut_all: bool = False) -> Self:
+        """Cut the large files or, with ``cut_all``, every file if one is large.
+
+        A file with stray quotes or another header stays whole, so that it is read just as a small one would be.
+        """
+        options = _options(_line_end(spark, path))
+        names = spark.read.options(**options).csv(path).columns
+        header = StructType([StructField(name, StringType()) for name in names])
+        share = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_TASK_BYTES))
+        lengths = dict(collect_bounded(list_files(spark, path).select("path", "length"), MAX_FILES, "files"))
+        if max(lengths.values(), default=0) <= share:
+            return cls(spark, options, header, [path])
+        cut = {file for file, length in lengths.items() if cut_all or length > share}
+        records = read_records(spark, sorted(cut), options["lineSep"])
+        has_names = F.array(*_fields(header, options | {"mode": "PERMISSIVE"})) == F.lit(names)
+        is_sound = F.col("record").rlike(WELL_QUOTED) & F.when(F.col("is_header"), has_names).otherwise(True)
+        unsound = [row.file for row in records.where(~is_sound).select("file").distinct().take(len(cut))]
+        for file in unsound:
+            warnings.warn(f"one task must parse all of {file}, which has stray quotes or another header", stacklevel=3)
+        whole = [*(lengths.keys() - cut), *map(unquote, unsound)]
+        return cls(spark, options, header, whole, records.where(~F.col("is_header") & ~F.col("file").isin(unsound)))
+
+    def rows(self, schema: StructType) -> DataFrame:
+        """The rows of all files."""
+        parts = [self.spark.read.options(**self.options).schema(schema).csv(self.whole)] if self.whole else []
+        if self.records is not None:
+            parts.append(self.records.select(*_fields(schema, self.options)))
+        return union_all(parts)
+
+    def inferred_schema(self, path: str) -> StructType:
+        """The types that all values support. If any file is whole, Spark's reader must see them all to agree on one."""
+        reader = self.spark.read.options(**self.options, inferSchema=True)
+        if self.whole or self.records.isEmpty():
+            return reader.csv(path).schema
+        # Only the JVM side can infer from a column of records without passing them through Python.
+        records = getattr(self.records.select(_padded("record"))._jdf, "as")(self.spark._jvm.Encoders.STRING())
+        inferred = DataFrame(reader.option("header", False)._jreader.csv(records), self.spark).schema[1:]
+        return _retyped(self.header, dict(zip(self.header.names, (field.dataType for field in inferred), strict=True)))
 
 
 def _retyped(found: StructType, types: Mapping[str, DataType]) -> StructType:
@@ -63,15 +130,11 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     Undeclared columns are kept as text and absent ones stay absent, for validation to report. A value that breaks
     its type, or a file whose header differs from the others, fails the read instead of turning into null.
     """
-    _warn_of_large_files(spark, path)
-    line_end = _line_end(spark, path)
-    header = StructType([StructField(name, StringType()) for name in _reader(spark, line_end).csv(path).columns])
-    return _reader(spark, line_end).schema(_retyped(header, {field.name: field.dataType for field in schema})).csv(path)
+    export = _Export.open(spark, path)
+    return export.rows(_retyped(export.header, {field.name: field.dataType for field in schema}))
 
 
 def read_inferred_csv(spark: SparkSession, path: str, overrides: Mapping[str, DataType] | None = None) -> DataFrame:
     """Read CSV files with inferred types, except for ``overrides`` such as ids whose leading zeros matter."""
-    _warn_of_large_files(spark, path)
-    line_end = _line_end(spark, path)
-    inferred = _reader(spark, line_end).option("inferSchema", True).csv(path).schema
-    return _reader(spark, line_end).schema(_retyped(inferred, overrides or {})).csv(path)
+    export = _Export.open(spark, path, cut_all=True)
+    return export.rows(_retyped(export.inferred_schema(path), overrides or {}))

@@ -65,11 +65,44 @@ def test_exports_land_alike_with_either_line_end(spark, empty_book, store, tmp_p
     assert sorted(tuples(landed)) == [(1, "one\ntwo\r\nthree\r", 5), (2, "plain", None)]
 
 
-def test_a_file_that_is_large_for_one_task_is_pointed_out(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 3)
-    (tmp_path / "rows.csv").write_text("a\n1\n")
-    with pytest.warns(UserWarning, match="all 4 bytes"):
-        assert tuples(csv_files.read_inferred_csv(spark, str(tmp_path))) == [(1,)]
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_with_quoted_line_breaks(spark, tmp_path, small_splits, recwarn, line_end):
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "#", "a", "\U0001f697", "\ufeff", "\0"]
+    texts = ["", f"a line{line_end}" * 2000, *tricky_texts(pieces)]
+
+    def field(text):
+        return '"' + text.replace('"', '""') + '"' if not text or set(text) & set('",\r\n') else text
+
+    records = ["\ufefffirst,n,last", "", ",-1,", *(f"{field(text)},{n},{field(text)}" for n, text in enumerate(texts))]
+    (tmp_path / "a large file.csv").write_bytes(line_end.join(records).encode())
+    (tmp_path / "small one.csv").write_bytes(f"first,n,last{line_end}x,-2,{line_end}".encode())
+    expected = [("x", -2, None), (None, -1, None), *((text, n, text) for n, text in enumerate(texts))]
+    with small_splits(8000):
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
+        rows = csv_files.read_typed_csv(spark, str(tmp_path), StructType.fromDDL("n INT"))
+    assert [name.rpartition("/")[2] for name in rows.inputFiles() if name.endswith(".csv")] == ["small%20one.csv"]
+    assert sorted(tuples(rows), key=lambda row: row[1]) == expected
+    assert not [warning for warning in recwarn if "one task" in str(warning.message)]
+
+
+def test_a_cut_file_gets_the_same_types_and_fails_on_the_same_values(spark, tmp_path, small_splits):
+    lines = ["id,count,price,day,note", *['007,1,2,2024-05-06,"a\nb"'] * 300, "008,,2.5,,"]
+    (tmp_path / "rows.csv").write_text("\n".join(lines))
+    with small_splits(4000):
+        cut = csv_files.read_inferred_csv(spark, str(tmp_path), {"id": StringType()})
+        broken = csv_files.read_typed_csv(spark, str(tmp_path), StructType.fromDDL("price INT"))
+    whole = csv_files.read_inferred_csv(spark, str(tmp_path), {"id": StringType()})
+    assert cut.dtypes == whole.dtypes and cut.inputFiles() != whole.inputFiles()
+    assert_same_rows(cut, whole)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        broken.collect()
+
+
+def test_a_large_file_with_a_stray_quote_is_read_whole_and_pointed_out(spark, tmp_path, small_splits):
+    (tmp_path / "stray quotes.csv").write_text('item,n\n5" disk,1\n' + '"two\nlines",2\n' * 400)
+    with small_splits(4000), pytest.warns(UserWarning, match="stray quotes or"):
+        rows = csv_files.read_inferred_csv(spark, str(tmp_path))
+    assert sorted(tuples(rows)) == [('5" disk', 1), *[("two\nlines", 2)] * 400]
 
 
 def test_text_after_the_array_makes_a_body_corrupt_even_if_it_reads_as_keys(spark, store, tmp_path):
