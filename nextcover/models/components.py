@@ -1,6 +1,6 @@
 """Low-dimensional views of ownership: principal components of product mixes, and product embeddings.
 
-Spark reduces the clients to a product-by-product matrix. Only that matrix is collected and decomposed.
+Spark reduces the clients to a product-by-product matrix. It is sparse, and only its leading vectors are worked out.
 """
 
 from dataclasses import dataclass
@@ -10,34 +10,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextcover.models.spectrum import SymmetricMatrix
 from nextcover.operators.products import co_ownership
 from nextcover.operators.profiles import interactions
-from nextcover.operators.skew import collect_bounded
+from nextcover.operators.skew import Lookup
 from nextcover.runtime import local_table
 
 N_COMPONENTS = 5
 EMBEDDING_SIZE = 8
-MAX_PRODUCT_PAIRS = 1_000_000
 
-
-def _symmetric_matrix(upper_cells: DataFrame) -> tuple[list[int], np.ndarray]:
-    """The ascending products and their matrix, from rows of (product, equal or higher product, value)."""
-    cells = collect_bounded(upper_cells, MAX_PRODUCT_PAIRS, "product pairs")
-    products = sorted({first for first, _, _ in cells})
-    place = {product: number for number, product in enumerate(products)}
-    matrix = np.zeros((len(products), len(products)))
-    for first, second, value in cells:
-        matrix[place[first], place[second]] = matrix[place[second], place[first]] = value
-    return products, matrix
-
-
-def _with_fixed_signs(vectors: np.ndarray) -> np.ndarray:
-    """Flip each column so that its largest absolute entry, the first of several, is positive."""
-    if not vectors.size:
-        return vectors
-    magnitudes = np.abs(vectors)
-    leading = (magnitudes >= magnitudes.max(axis=0) - 1e-12).argmax(axis=0)
-    return vectors * np.sign(vectors[leading, np.arange(vectors.shape[1])])
+# Added to every axis alike, it changes none. It keeps the variances above rounding error if all clients are the same.
+_LEAST_VARIANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -54,7 +37,7 @@ class PortfolioComponents:
     @classmethod
     def fit(cls, purchases: DataFrame, n_components: int = N_COMPONENTS) -> Self:
         """Find the axes by falling variance: ``n_components``, or one per product if that is fewer."""
-        products, moments = _symmetric_matrix(
+        moments = SymmetricMatrix.of(
             interactions(purchases)
             .groupBy("client_id")
             .agg(F.expr("sort_array(collect_list(struct(product_id, share))) AS mix"))
@@ -63,39 +46,44 @@ class PortfolioComponents:
             .groupBy(F.expr("a.product_id AS product_a"), F.expr("b.product_id AS product_b"))
             .agg(F.expr("sum(a.share * b.share)"))
         )
-        if not products:
+        if not len(moments.products):
             return cls([], [], [])
         # A client's shares sum to 1, so the second moments also hold the number of clients and the mean shares.
-        moments /= moments.sum()
-        mean = moments.sum(axis=1)
-        _, ascending = np.linalg.eigh(moments - np.outer(mean, mean))
-        axes = _with_fixed_signs(ascending[:, ::-1][:, :n_components])
-        return cls(products, axes.tolist(), (mean @ axes).tolist())
+        sums = moments.times(np.ones((len(moments.products), 1)))[:, 0]
+        n_clients, mean = sums.sum(), sums / sums.sum()
+
+        def times_covariance(columns: np.ndarray) -> np.ndarray:
+            return moments.times(columns) / n_clients - np.outer(mean, mean @ columns) + _LEAST_VARIANCE * columns
+
+        _, axes = SymmetricMatrix(moments.products, times_covariance).leading_eigenpairs(n_components)
+        return cls(moments.products.tolist(), axes.tolist(), (mean @ axes).tolist())
 
     def with_loadings(self, purchases: DataFrame) -> DataFrame:
         """Give each purchase its product's ``loadings``, which are null for a product that training never saw."""
         rows = zip(self.products, self.loadings, strict=True)
         table = local_table(purchases.sparkSession, rows, "product_id BIGINT, loadings ARRAY<DOUBLE>")
-        return purchases.join(F.broadcast(table), "product_id", "left")
+        return Lookup(table).attach(purchases, ["product_id"])
 
     def projections(self) -> list[Column]:
         """Aggregates over a client's rows of :meth:`with_loadings`: the client's place on each axis."""
         return [F.expr(f"coalesce(avg(loadings[{axis}]), 0)") - origin for axis, origin in enumerate(self.origin)]
 
 
-def product_embeddings(portfolios: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
-    """Each product's ``embedding`` from the truncated SVD of log co-ownership, and the ``singular_values``.
+def embed(matrix: SymmetricMatrix, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest singular values, and each product's row of the singular vectors scaled by them.
 
     There are ``size`` components, or one fewer than products if that is less.
     """
-    products, together = _symmetric_matrix(co_ownership(portfolios))
-    np.fill_diagonal(together, 0)
-    vectors, strengths, _ = np.linalg.svd(np.log1p(together))
-    kept = max(0, min(size, len(products) - 1))
-    embeddings = _with_fixed_signs(vectors[:, :kept]) * strengths[:kept]
-    rows = [
-        (product, row, strengths[:kept].tolist()) for product, row in zip(products, embeddings.tolist(), strict=True)
-    ]
+    values, vectors = matrix.leading_eigenpairs(min(size, len(matrix.products) - 1))
+    return np.abs(values), vectors * np.abs(values)
+
+
+def product_embeddings(portfolios: DataFrame, size: int = EMBEDDING_SIZE) -> DataFrame:
+    """Each product's ``embedding`` from the truncated SVD of log co-ownership, and the ``singular_values``."""
+    cells = co_ownership(portfolios).selectExpr("product_a", "product_b", "IF(product_a = product_b, 0, log1p(n_both))")
+    matrix = SymmetricMatrix.of(cells)
+    strengths, embeddings = (part.tolist() for part in embed(matrix, size))
+    rows = [(product, row, strengths) for product, row in zip(matrix.products.tolist(), embeddings, strict=True)]
     return local_table(
         portfolios.sparkSession, rows, "product_id BIGINT, embedding ARRAY<DOUBLE>, singular_values ARRAY<DOUBLE>"
     )
