@@ -3,11 +3,13 @@
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextcover.models import running
 from nextcover.models.components import EMBEDDING_SIZE, product_embeddings
 from nextcover.models.segments import N_SEGMENTS, NO_SEGMENT, Segments, segment_shares
 from nextcover.operators import products, rules, transitions
@@ -19,6 +21,7 @@ from nextcover.sources.store import Store
 
 EMBEDDINGS = tuple(f"embedding_{number}" for number in range(1, EMBEDDING_SIZE + 1))
 CENTRE_DISTANCES = tuple(f"centre_distance_{segment}" for segment in range(N_SEGMENTS))
+_AXES = [f"get(embedding, {axis}) AS {name}" for axis, name in enumerate(EMBEDDINGS)]
 
 Tables = dict[str, DataFrame]
 
@@ -70,8 +73,7 @@ def _fit_value(train: TrainingPeriod) -> Tables:
 
 
 def _fit_embeddings(train: TrainingPeriod) -> Tables:
-    axes = [f"get(embedding, {axis}) AS {name}" for axis, name in enumerate(EMBEDDINGS)]
-    return {"embeddings": _of_candidate(product_embeddings(portfolios(train.purchases)), *axes)}
+    return {"embeddings": _of_candidate(product_embeddings(portfolios(train.purchases)), *_AXES)}
 
 
 def _fit_rules(train: TrainingPeriod) -> Tables:
@@ -103,6 +105,16 @@ _FITTERS: dict[str, Callable[[TrainingPeriod], Tables]] = {
     "peer_transitions": _fit_peer_transitions,
 }
 
+# The families that can be kept running: how each one's table is made, and the features that it gives.
+_RUNNING = {
+    "embeddings": (running.running_embeddings, _AXES),
+    "popularity": (running.running_popularity, ["share AS popularity"]),
+    "regional": (partial(running.running_popularity, by=["municipality"]), ["share AS regional_share"]),
+    "transitions": (running.running_transitions, ["share AS transition_prob"]),
+    "peer_transitions": (partial(running.running_transitions, by=["peer_group"]), ["share AS peer_transition_prob"]),
+}
+FIXED_FAMILIES = tuple(family for family in _FITTERS if family not in _RUNNING)
+
 # The join key of each table that is no larger than the catalogue times a few codes, in the order of joining.
 _CANDIDATE_KEYS = {
     "popularity": ("candidate_id",),
@@ -126,9 +138,13 @@ _DEFAULTS = {"regional_share": "popularity"}
 
 @dataclass(frozen=True)
 class Lookups:
-    """The fitted tables of some feature families. Popularity and transitions are always among them."""
+    """The fitted tables of some feature families. Popularity and transitions are always among them.
+
+    *Running* tables have a row per ``day`` up to ``running_until``, which also serves all later days.
+    """
 
     tables: Mapping[str, Lookup]
+    running_until: date | None = None
 
     @classmethod
     def fit(cls, train: TrainingPeriod, families: Collection[str]) -> Self:
@@ -141,6 +157,21 @@ class Lookups:
         fitted = in_parallel(train.purchases.sparkSession, fit_family, wanted)
         return cls({name: table for tables in fitted for name, table in tables.items()})
 
+    @classmethod
+    def fit_running(cls, train: TrainingPeriod, families: Collection[str]) -> Self:
+        """Fit the tables as they were known before each training day, and before the cutoff."""
+        if fixed := [family for family in FIXED_FAMILIES if family in families]:
+            raise ValueError(f"the feature families {fixed} cannot be kept running; leave them out")
+        known, dated = running.known_purchases(train.purchases), F.array("issue_date", F.lit(train.cutoff))
+        days = train.purchases.withColumn("day", F.explode(dated))
+
+        def fit_family(family: str) -> tuple[str, Lookup]:
+            fit, features = _RUNNING[family]
+            return family, Lookup.of(fit(known, days).selectExpr("day", *_CANDIDATE_KEYS[family], *features))
+
+        wanted = [family for family in _RUNNING if family in {"popularity", "transitions", *families}]
+        return cls(dict(in_parallel(known.sparkSession, fit_family, wanted)), train.cutoff)
+
     def attach_to_queries(self, queries: DataFrame) -> DataFrame:
         """Join what grows with the clients, their segments and portfolio scores, before queries become candidates."""
 
@@ -159,8 +190,11 @@ class Lookups:
 
     def attach_to_candidates(self, rows: DataFrame) -> DataFrame:
         """Add every table's features to the candidate rows of queries from :meth:`attach_to_queries`."""
-        for name, keys in _CANDIDATE_KEYS.items():
+        dated = {"day": F.least("issue_date", F.lit(self.running_until))} if self.running_until else {}
+        rows = rows.withColumns(dated)
+        for name in _CANDIDATE_KEYS:
             if table := self.tables.get(name):
+                keys = [*dated, *_CANDIDATE_KEYS[name]]
                 features = [column for column in table.table.columns if column not in keys]
                 rows = table.attach(rows, keys).withColumns(
                     {feature: F.expr(f"coalesce({feature}, {_DEFAULTS.get(feature, 0)})") for feature in features}
@@ -175,10 +209,13 @@ class Lookups:
         return rows.withColumns(derived)
 
     def save(self, store: Store) -> None:
-        """Store every table, and the list of their names."""
+        """Store every table, and the list of their names. Of running tables, scoring needs only the last day."""
 
         def write(name: str) -> None:
-            store.write_table(f"lookups/{name}", self.tables[name].table)
+            table = self.tables[name].table
+            if self.running_until:
+                table = table.where(F.col("day") == self.running_until).drop("day")
+            store.write_table(f"lookups/{name}", table)
 
         in_parallel(store.spark, write, self.tables)
         store.write_document("lookups/names", list(self.tables))

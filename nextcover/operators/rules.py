@@ -48,16 +48,16 @@ def frequent_itemsets(portfolios: DataFrame, settings: RuleSettings = RuleSettin
     """
     n_all = portfolios.count()
     owners = portfolios.selectExpr("explode(portfolio) AS product_id").groupBy("product_id").count()
-    kept = [
-        product
-        for product, n_owners in collect_bounded(owners, MAX_PRODUCTS, "products")
-        if n_owners <= _exact(settings.max_item_support) * n_all
-    ]
-    if len(kept) < 2:
-        return portfolios.limit(0).selectExpr("portfolio AS itemset", "0L AS n_baskets", "0L AS n_all")
-    # FP-growth rounds support times baskets up in floating point; aiming between two counts makes that exact.
     min_baskets = math.ceil(_exact(settings.min_support) * n_all)
+    allowed = owners.where(F.col("count") <= math.floor(_exact(settings.max_item_support) * n_all))
+    # Rare products can be in no frequent set, so however many they are, they are only counted.
+    frequent = F.when(F.col("count") >= min_baskets, F.col("product_id"))
+    counted = dict(collect_bounded(allowed.groupBy(frequent).count(), MAX_PRODUCTS, "frequent products"))
+    kept = [product for product in counted if product is not None]
+    if sum(counted.values()) < 2:
+        return portfolios.limit(0).selectExpr("portfolio AS itemset", "0L AS n_baskets", "0L AS n_all")
     baskets = portfolios.select(F.array_intersect("portfolio", id_array(kept)).alias("items"))
+    # FP-growth rounds support times baskets up in floating point; aiming between two counts makes that exact.
     mined = FPGrowth(minSupport=(min_baskets - 0.5) / n_all).fit(baskets).freqItemsets
     return mined.selectExpr("sort_array(items) AS itemset", "freq AS n_baskets", f"{n_all}L AS n_all")
 
