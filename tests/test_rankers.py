@@ -1,9 +1,12 @@
 """The rankers learn a planted pattern from the training period alone, and score the same after being stored."""
 
+from collections import defaultdict
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from itertools import combinations
-from math import comb
+from math import ceil, comb
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,11 +14,10 @@ from pyspark.sql import functions as F
 
 from nextcover.models import dataset, tuning
 from nextcover.models.backtest import Recipe
-from nextcover.models.boosting import best_round
 from nextcover.models.lookups import CENTRE_DISTANCES, Lookups, TrainingPeriod
 from nextcover.models.ranker import Fusion, RankerBundle, RankerSettings, training_queries, training_rows
 from nextcover.operators.folds import Fold, FoldSettings
-from nextcover.operators.metrics import intent_metrics, ranking_metrics
+from nextcover.operators.metrics import METRICS, intent_metrics, ranking_metrics
 from nextcover.plans.book import Book
 from nextcover.plans.evaluation.jobs import fuse_ranks
 from nextcover.plans.modelling import jobs
@@ -101,11 +103,6 @@ def test_validation_purchases_change_nothing_that_is_fitted(spark, ranked, store
     assert_same_rows(rescored.select(*ranked.column_names), ranked)
 
 
-def test_patience_outlasts_a_few_rounds_without_gain():
-    assert best_round([5, 4, 4.5, 4, 3, 3.1, 3.2, 3.3, 1], patience=3) == (5, True)
-    assert best_round([5, 4, 4.5, 4], patience=3) == (2, False)
-
-
 def test_the_tail_and_not_the_limit_ends_boosting(ranked, outputs):
     assert 1 <= RankerBundle.load(outputs, jobs.RANKERS).ranker.n_rounds < RankerSettings().boosting_rounds / 4
 
@@ -145,9 +142,9 @@ def test_contributions_are_the_shapley_values_of_the_stored_trees(spark, planted
         place, values, children = node.split.featureIndex, node.split.leftCategoriesOrThreshold, (
             node.leftChild, node.rightChild
         )
-        goes_left = inputs[place] in values if node.split.numCategories >= 0 else inputs[place] <= values[0]
+        goes_left = inputs[place] <= values[0]
         weights = [goes_left, not goes_left] if place in present else [
-            nodes[tree, child].impurityStats[0] for child in children
+            nodes[tree, child].rawCount for child in children
         ]
         return sum(
             w * expected_output(tree, child, inputs, present) for w, child in zip(weights, children) if w
@@ -173,7 +170,7 @@ def test_training_keeps_two_fifths_of_the_renewals_and_stops_on_the_latest_queri
     n_renewals = stored_rows.where("split = 'train' AND label = 1 AND same_as_current").count()
     data, settings = dataset.fold_dataset(history, Fold(), QUICK.families), RankerSettings(sample_negatives=True)
     examples = training_rows(data, training_queries(data, settings), settings).toPandas()
-    assert examples[examples.is_renewal].offer_id.nunique() == 2 * n_renewals // 5
+    assert examples[examples.is_renewal].offer_id.nunique() == ceil(2 * n_renewals / 5)
     assert examples[examples.label == 0].groupby("offer_id").size().between(3, 5).all()
     assert examples[examples.is_tail].issue_date.min() > examples[~examples.is_tail].issue_date.max()
     assert examples.is_tail.mean() == pytest.approx(0.15, abs=0.01)
@@ -289,6 +286,48 @@ def test_tuning_logs_every_trial_off_the_holdout_and_its_winner_is_reused(spark,
         assert measured == pytest.approx({metric: benchmark[metric] for metric in measured})
 
 
+def test_a_stopped_search_goes_on_from_its_log_and_refits_nothing(history, store, fitted_rounds, monkeypatch):
+    recipe = replace(QUICK, ranker=replace(QUICK.ranker, block_rounds=1, boosting_rounds=2, forest_trees=1))
+    search, dataset_of = tuning.Search(n_models=2, first_rounds=1, fewest_kept=1), partial(recipe.dataset, history)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tuning.Trials, "_best", Mock(side_effect=InterruptedError))
+        tuning.Trials(store, dataset_of, recipe, search).run([Fold()])
+    assert fitted_rounds == [1, 1]
+
+    resumed = tuning.Trials(store, dataset_of, recipe, search).run([Fold()])
+    assert fitted_rounds == [1, 1, 1]
+    assert set(tuples(resumed.select("is_pruned", "rounds_fitted"))) == {(True, 1), (False, 2)}
+    assert_same_rows(tuning.Trials(store, Mock(side_effect=AssertionError), recipe, search).run([Fold()]), resumed)
+
+
+def test_the_default_search_gives_a_hundred_rounds_to_its_heats_and_finishes_only_the_leaders(store, monkeypatch):
+    steps, folds = [], [Fold(number=number) for number in (1, 2, 3)]
+
+    def advance(trials, fold, model, rounds):
+        steps.append((fold.number, model, rounds))
+        return [defaultdict(int, objective=model / 16)]
+
+    monkeypatch.setattr(tuning.TrainingSet, "prepare", Mock())
+    monkeypatch.setattr(tuning.Trials, "_prepare", Mock(return_value=1))
+    monkeypatch.setattr(tuning.Trials, "_advance", advance)
+    tuning.Trials(store, Mock(), Recipe(), tuning.Search()).run(folds)
+    reached = {(fold, model): rounds for fold, model, rounds in steps if rounds}
+    assert len(reached) == 16 and sum(reached.values()) == 100
+    assert [step[:2] for step in steps if not step[2]] == [(fold, model) for fold in (1, 2, 3) for model in (15, 14)]
+
+
+def test_each_of_the_seven_metrics_can_be_weighted(table):
+    rows = [(query, False, 1, query % 7 + 1 + extra) for query in range(28) for extra in range(1 + query % 2)]
+    ranks = table(rows, "query INT, same_as_current BOOLEAN, label INT, rank INT")
+    weights = {metric: 2**number / 127 for number, metric in enumerate(METRICS)}
+    means = ranking_metrics(ranks, ["query"]).first()
+    objective = intent_metrics(ranks, ["query"], weights=tuning.Search(objective_weights=weights).objective_weights)
+    assert objective.first().objective == pytest.approx(sum(means[metric] * weights[metric] for metric in METRICS))
+    for unusable, problem in (({"hr2": 1.0}, "hr2"), ({"hr5": 0.5}, "sum to 1")):
+        with pytest.raises(ValueError, match=problem):
+            tuning.Search(objective_weights=unusable)
+
+
 def test_the_search_tries_deep_and_slow_boosting_and_leaves_its_end_to_patience():
     base, *variations = tuning.random_settings(200)
     assert {settings.boosting_rounds for settings in variations} == {base.boosting_rounds}
@@ -322,7 +361,8 @@ def test_transitions_win_fusion_weight_where_only_they_know_the_answer(spark, ta
     scored = table(rows, f"{columns}, score_a DOUBLE, score_b DOUBLE, transition_prob DOUBLE")
     trials = tuning.trial_table(spark, [RankerSettings()], has_rules=False)
     results = trials.join(intent_metrics(tuning.positive_ranks(scored, trials), dataset.QUERY, ["trial"]), "trial")
-    winner = tuning.winner_of(tuning.summarize_trials(results.withColumn("n_rounds", F.lit(1))), QUICK, "")
+    summary = tuning.summarize_trials(results.selectExpr("*", "1 AS n_rounds", "false AS is_pruned"))
+    winner = tuning.winner_of(summary, QUICK, "")
     assert winner.recipe.fusion.weights["transition_prob"] == max(tuning.TRANSITION_WEIGHTS)
 
 
