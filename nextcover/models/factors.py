@@ -1,88 +1,183 @@
-"""Latent factors of clients and products from ownership, as implicit feedback, and from client traits.
+"""Latent factors of clients and products, trained to rank what a client owns before what the client does not.
 
 Products and traits are both *items* that a client has. A client's vector is the sum of its items' vectors, so a client
-without purchases gets one from the traits alone. Its product with a product's own vector predicts ownership by least
-squares, with that product left out of the items that predict it (Steck, "Embarrassingly Shallow Autoencoders", 2019).
+without purchases gets one from the traits alone, and no parameter belongs to a single client (Kabbur et al., "FISM",
+2013). A product's score is that vector times the product's own. Each owned product is left out of its client's items,
+and compared with the unowned ones under the pairwise logistic loss (Rendle et al., "BPR", 2009).
 
-The fit depends on the clients only through how many have each two items. Spark sums those counts with partial
-aggregation, so one model learns from any number of clients, and no product's owners meet in one task.
+In an epoch, tasks sum the gradient over their share of the distinct clients, Spark adds up the sums, and Adam takes one
+step. The vectors grow with the catalogue and the trait values, but not with the clients.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from math import ceil
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextcover.functions.portfolios import id_array
 from nextcover.models.traits import ownership_traits
-from nextcover.operators.skew import collect_bounded, lookup, overall
-from nextcover.runtime import local_table, materialize
+from nextcover.operators.skew import Lookup, collect_bounded, lookup, overall, right_size
+from nextcover.runtime import checkpoint, local_table, materialize, ship_library, vector_table
+from nextcover.settings import SEED
 
-MAX_ITEMS = 5_000
-"""The most products and trait values together. The fit solves one system of that size and refuses a larger one."""
+MAX_ITEMS = 250_000
+"""The most products and trait values together. Their vectors go to every task, so more are refused."""
 
 _EVERYONE = "everyone"
+_OWNS = "owns="
+_FIRST_SPREAD = 0.01
+_MOMENT_DECAYS = 0.8, 0.99
+_CLIENTS_AT_ONCE = 2_000
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """How the factors are learned. ``regularization`` counts as so many clients against each item's effect."""
+    """How the factors are learned.
+
+    The loss is summed over all owned products, and ``regularization`` times half the vectors' squared length is added.
+    Each epoch deals the catalogue into random pools of at most ``rivals``, and compares each client with one pool.
+    """
 
     dimensions: int = 64
-    regularization: float = 50.0
+    regularization: float = 5.0
+    epochs: int = 30
+    learning_rate: float = 0.03
+    rivals: int = 256
+    seed: int = SEED
+
+
+class Epoch(NamedTuple):
+    """All ``vectors``, and the ``pools`` of product numbers.
+
+    Items are numbered from 0 with the products first. The products' own vectors are the last ``n_products`` rows.
+    """
+
+    vectors: np.ndarray
+    n_products: int
+    pools: list[np.ndarray]
+
+    def add_gradient(self, clients: pa.RecordBatch, pool: np.ndarray, gradient: np.ndarray) -> None:
+        """Add the gradient of the clients' loss against one ascending pool. They have ``numbers`` and a ``count``."""
+        items, holder = clients["numbers"].flatten().to_numpy(), clients["numbers"].value_parent_indices().to_numpy()
+        of_clients = np.zeros((len(clients), self.vectors.shape[1]))
+        np.add.at(of_clients, holder, self.vectors[items])
+        owned, owner = items[items < self.n_products], holder[items < self.n_products]
+        is_rival, is_pooled = np.ones((len(clients), len(pool))), np.isin(owned, pool)
+        is_rival[owner[is_pooled], np.searchsorted(pool, owned[is_pooled])] = 0
+        weights = is_rival * (clients["count"].to_numpy() / np.maximum(1, is_rival.sum(axis=1)))[:, None]
+
+        tastes = of_clients[owner] - self.vectors[owned]
+        of_owned, of_rivals = self.vectors[owned - self.n_products], self.vectors[pool - self.n_products]
+        leads = tastes @ of_rivals.T - (tastes * of_owned).sum(axis=1, keepdims=True)
+        errors = weights[owner] * (1 + np.tanh(leads / 2)) / 2
+        total_errors = errors.sum(axis=1, keepdims=True)
+        gradient[pool - self.n_products] += errors.T @ tastes
+        np.subtract.at(gradient, owned - self.n_products, total_errors * tastes)
+        by_taste, by_client = errors @ of_rivals - total_errors * of_owned, np.zeros_like(of_clients)
+        np.add.at(by_client, owner, by_taste)
+        np.add.at(gradient, items, by_client[holder])
+        np.subtract.at(gradient, owned, by_taste)
+
+
+def _with_items(clients: DataFrame) -> DataFrame:
+    return clients.withColumn("items", F.array_union(ownership_traits(), F.array_append("traits", _EVERYONE)))
+
+
+def _gradient_cells(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The non-zero cells of one task's part of the gradient."""
+    epoch = shared.value
+    gradient = np.zeros(epoch.vectors.shape)
+    for batch in batches:
+        drawn = batch["draw"].to_numpy() % len(epoch.pools)
+        for pool in np.unique(drawn):
+            members = np.flatnonzero(drawn == pool)
+            for some in np.array_split(members, ceil(len(members) / _CLIENTS_AT_ONCE)):
+                epoch.add_gradient(batch.take(some), epoch.pools[pool], gradient)
+    cells = np.flatnonzero(gradient)
+    yield pa.record_batch({"cell": cells, "slope": gradient.ravel()[cells]})
+
+
+def loss_gradient(profiles: DataFrame, epoch: Epoch) -> np.ndarray:
+    """The gradient of the loss over all profiles: rows of item ``numbers``, a client ``count`` and a ``draw``."""
+    ship_library()
+    shared, gradient = profiles.sparkSession.sparkContext.broadcast(epoch), np.zeros(epoch.vectors.size)
+    parts = profiles.mapInArrow(partial(_gradient_cells, shared), "cell BIGINT, slope DOUBLE")
+    cells, slopes = parts.groupBy("cell").sum("slope").toArrow().columns
+    shared.destroy()
+    gradient[cells.to_numpy()] = slopes.to_numpy()
+    return gradient.reshape(epoch.vectors.shape)
+
+
+def _descend(profiles: DataFrame, n_items: int, n_products: int, settings: FactorSettings) -> np.ndarray:
+    choose = np.random.default_rng(settings.seed)
+    vectors = choose.normal(scale=_FIRST_SPREAD, size=(n_items + n_products, settings.dimensions))
+    means = np.zeros((len(_MOMENT_DECAYS), *vectors.shape))
+    for step in range(1, settings.epochs + 1):
+        dealt = np.array_split(choose.permutation(n_products), ceil(n_products / settings.rivals))
+        pools = [np.sort(pool) for pool in dealt]
+        gradient = loss_gradient(profiles, Epoch(vectors, n_products, pools)) + settings.regularization * vectors
+        for power, (mean, decay) in enumerate(zip(means, _MOMENT_DECAYS, strict=True), start=1):
+            mean += (gradient**power - mean) * (1 - decay) / (1 - decay**step)
+        vectors = vectors - settings.learning_rate * means[0] / (np.sqrt(means[1]) + 1e-9)
+    return vectors
+
+
+@dataclass(frozen=True)
+class Factors:
+    """The ``vector`` of every ``item``, and the own vector of every product that somebody owns."""
+
+    of_items: Lookup
+    of_products: dict[int, np.ndarray]
+    dimensions: int
+
+    @classmethod
+    def fit(cls, clients: DataFrame, settings: FactorSettings = FactorSettings()) -> Self:
+        """Learn from each stored client's ``portfolio`` and ``traits``. Clients with equal items are merged first."""
+        spark, profiles = clients.sparkSession, materialize(_with_items(clients).groupBy("items").count())
+        had = profiles.withColumn("item", F.explode("items"))
+        found = {row.item for row in collect_bounded(had.select("item").distinct(), MAX_ITEMS, "products and traits")}
+        items = sorted(found | {_EVERYONE}, key=lambda item: (not item.startswith(_OWNS), item))
+        products = [int(item.removeprefix(_OWNS)) for item in items if item.startswith(_OWNS)]
+        vectors = np.zeros((len(items), settings.dimensions))
+        if products:
+            numbers = Lookup(local_table(spark, enumerate(items), "number INT, item STRING")).attach(had, ["item"])
+            numbered = numbers.groupBy("items", "count").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
+            stored = checkpoint(numbered.selectExpr("numbers", "count", "xxhash64(items) AS draw"))
+            vectors = _descend(checkpoint(right_size(stored, ["draw"], 5_000)), len(items), len(products), settings)
+        of_items = Lookup(vector_table(spark, items, vectors[: len(items)]).toDF("item", "vector"))
+        return cls(of_items, dict(zip(products, vectors[len(items) :], strict=True)), settings.dimensions)
+
+    def score(self, clients: DataFrame, products: Sequence[int]) -> DataFrame:
+        """Repeat each client once per ``product_id``, with a finite ``factor_score``.
+
+        Clients with the same items get the same scores. An unknown item adds nothing, and an unknown product scores 0.
+        """
+        described, unknown = _with_items(clients), np.zeros(self.dimensions)
+        vectors = [self.of_products.get(product, unknown).tolist() for product in products]
+        product_vectors = local_table(clients.sparkSession, [(vectors,)], "vectors ARRAY<ARRAY<DOUBLE>>")
+        sums = ", ".join(f"sum(vector[{axis}])" for axis in range(self.dimensions))
+        dot_product = "aggregate(zip_with(of_client, of_product, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+        had = described.select("items").distinct().withColumn("item", F.explode("items"))
+        scores = (
+            self.of_items.attach(had, ["item"], "inner")
+            .groupBy("items")
+            .agg(F.expr(f"array({sums}) AS of_client"))
+            .withColumn("vectors", overall(product_vectors, F.first("vectors")))
+            .selectExpr("items", f"transform(vectors, of_product -> {dot_product}) AS scores")
+        )
+        by_product = F.inline(F.arrays_zip(id_array(products), "scores")).alias("product_id", "factor_score")
+        return lookup(described, scores, ["items"]).select(*clients.columns, by_product)
 
 
 def factor_scores(
     clients: DataFrame, products: Sequence[int], settings: FactorSettings = FactorSettings()
 ) -> DataFrame:
-    """Learn from each stored client's ``portfolio`` and ``traits``, and score all ``products`` for every client.
-
-    The result has the client's columns, ``product_id`` and a finite ``factor_score``. Clients with the same items get
-    the same scores, and a product that nobody owns scores 0.
-    """
-    spark = clients.sparkSession
-    described = clients.withColumn("items", F.array_union(ownership_traits(), F.array_append("traits", _EVERYONE)))
-    profiles = materialize(described.groupBy("items").count())
-    had = profiles.withColumn("item", F.explode("items"))
-    items = sorted(row.item for row in collect_bounded(had.select("item").distinct(), MAX_ITEMS, "products and traits"))
-    of_items, of_products = _factorize(_shared_counts(had, items), items, products, settings)
-
-    item_vectors = local_table(spark, zip(items, of_items.tolist(), strict=True), "item STRING, vector ARRAY<DOUBLE>")
-    product_vectors = local_table(spark, [(of_products.tolist(),)], "vectors ARRAY<ARRAY<DOUBLE>>")
-    sums = ", ".join(f"sum(vector[{axis}])" for axis in range(settings.dimensions))
-    dot_product = "aggregate(zip_with(of_client, of_product, (a, b) -> a * b), 0D, (total, term) -> total + term)"
-    scores = (
-        had.join(F.broadcast(item_vectors), "item")
-        .groupBy("items")
-        .agg(F.expr(f"array({sums}) AS of_client"))
-        .withColumn("vectors", overall(product_vectors, F.first("vectors")))
-        .selectExpr("items", f"transform(vectors, of_product -> {dot_product}) AS scores")
-    )
-    by_product = F.inline(F.arrays_zip(id_array(products), "scores")).alias("product_id", "factor_score")
-    return lookup(described, scores, ["items"]).select(*clients.columns, by_product)
-
-
-def _shared_counts(had: DataFrame, items: Sequence[str]) -> np.ndarray:
-    """How many clients have each two items."""
-    paired = had.withColumn("other", F.explode("items"))
-    pairs = paired.groupBy("item", "other").agg(F.sum("count").alias("n")).toPandas()
-    places = {item: place for place, item in enumerate(items)}
-    counts = np.zeros((len(items), len(items)))
-    counts[pairs["item"].map(places).astype(int), pairs["other"].map(places).astype(int)] = pairs["n"]
-    return counts
-
-
-def _factorize(
-    counts: np.ndarray, items: Sequence[str], products: Sequence[int], settings: FactorSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of the items and of the products: the exact regression, reduced to its strongest directions."""
-    penalized = counts + settings.regularization * np.eye(len(items))
-    inverse = np.linalg.inv(penalized)
-    is_product = np.array(items, str)[:, None] == np.array([f"owns={product}" for product in products], str)
-    weights = (np.eye(len(items)) - inverse / np.diag(inverse)) @ is_product
-    _, directions = np.linalg.eigh(weights.T @ penalized @ weights)
-    strongest = directions[:, ::-1][:, : settings.dimensions] * is_product.any(axis=0)[:, None]
-    of_products = np.pad(strongest, [(0, 0), (0, settings.dimensions - strongest.shape[1])])
-    return weights @ of_products, of_products
+    """Fit :class:`Factors` on the stored clients, and score all ``products`` for every one of them."""
+    return Factors.fit(clients, settings).score(clients, products)

@@ -1,122 +1,61 @@
 """Forests that learn who owns each product, from three growing sets of features."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextcover.models.propensity import labelled, learnable_products
-from nextcover.models.ranker import MISSING_VALUE
+from nextcover.models.forests import ForestSettings, ProductExamples, ProductForests
+from nextcover.models.recommenders import DEMOGRAPHIC, MIN_PROFILE_OWNERS, PLACES, ownership_rows
 from nextcover.models.segments import fit_centres, with_nearest_centre
-from nextcover.models.traits import BELIEVABLE_AGES
-from nextcover.operators.cleaning import conform_features, union_all
-from nextcover.operators.encoding import Scaler, sorted_dictionary
+from nextcover.models.traits import usable_attributes
+from nextcover.operators.cleaning import union_all
+from nextcover.operators.encoding import Scaler
 from nextcover.operators.metrics import roc_auc
 from nextcover.operators.sampling import hold_out
-from nextcover.operators.skew import Lookup, right_size
-from nextcover.runtime import checkpoint, in_parallel, local_table, materialize
-from nextcover.settings import SEED
+from nextcover.runtime import local_table, materialize
 
 N_DEMOGRAPHIC_SEGMENTS = 5
-DEMOGRAPHIC = ("age", "gender", "owner_type", "municipality", "canton", "has_phone", "has_mail", "has_licence")
 CHANNEL = ("segment", "usual_broker_id", "usual_branch_id")
 TENURE = ("mean_duration", "max_duration", "days_since_first")
 FEATURE_SETS = {"demographic": DEMOGRAPHIC, "channel": DEMOGRAPHIC + CHANNEL, "tenure": DEMOGRAPHIC + CHANNEL + TENURE}
 
-_CATEGORICAL = ("municipality", "canton", *CHANNEL)
 _CLASSIFIER = ["product_id", "feature_set"]
-_SCORES = "product_id BIGINT, feature_set STRING, is_test BOOLEAN, label INT, score DOUBLE"
 _IMPORTANCES = "product_id BIGINT, feature_set STRING, rank INT, feature STRING, importance DOUBLE"
-_MIN_BINS = 32
 
 
 @dataclass(frozen=True)
-class ForestSettings:
-    """The size of each forest. Categories with fewer than ``min_leaf_rows`` buyers share one code with the unknown."""
+class OwnershipSettings(ForestSettings):
+    """The size of each forest, and the fewest owners for which a product gets one."""
 
-    min_owners: int = 50
-    trees: int = 30
-    depth: int = 6
-    min_leaf_rows: int = 20
-    seed: int = SEED
+    min_owners: int = MIN_PROFILE_OWNERS
 
 
-def compare_feature_sets(buyers: DataFrame, settings: ForestSettings = ForestSettings()) -> tuple[DataFrame, DataFrame]:
+def compare_feature_sets(buyers: DataFrame, settings: OwnershipSettings) -> tuple[DataFrame, DataFrame]:
     """Fit one class-balanced forest per product and feature set; return their AUCs, and their ranked features.
 
     ``buyers`` is a stored table of portfolios, reconciled attributes and tenures. A fifth of each product's owners and
-    of its non-owners is held out from all three of its forests.
+    of its non-owners is held out from all three of its forests, and from the encoding of places and channels.
     """
-    spark = buyers.sparkSession
-    encoded, n_codes = _with_codes(_with_segments(buyers), settings.min_leaf_rows)
-    # A forest draws its bootstrap by row position, so fixed partitions and order make a fit repeatable.
-    ordered = right_size(materialize(encoded), ["client_id"], rows_per_task=25_000).sortWithinPartitions("client_id")
-    examples = checkpoint(ordered.selectExpr("client_id", "portfolio AS targets", *FEATURE_SETS["tenure"]))
-    products = learnable_products(examples, settings.min_owners)
-    rows = hold_out(labelled(examples, products), ["client_id"], strata=["product_id", "label"])
-    owner_shares = dict(rows.where("NOT is_test").groupBy("product_id").avg("label").take(len(products)))
-    learner = {
-        "numTrees": settings.trees,
-        "maxDepth": settings.depth,
-        "minInstancesPerNode": settings.min_leaf_rows,
-        "maxBins": max(_MIN_BINS, *n_codes.values()),
-        "seed": settings.seed,
-    }
-
-    def fit(classifier: tuple[int, str]) -> tuple[DataFrame, list[tuple]]:
-        product_id, name = classifier
-        share, features = owner_shares[product_id], FEATURE_SETS[name]
-        weight = F.when(F.col("label") == 1, 1 - share).otherwise(share).alias("weight")
-        own = rows.where(F.col("product_id") == product_id).select(
-            "product_id", "is_test", "label", weight, _vector(rows, features, n_codes)
-        )
-        forest = RandomForestClassifier(weightCol="weight", **learner).fit(own.where("NOT is_test"))
-        score = vector_to_array("probability")[1].alias("score")
-        scored = forest.transform(own).select("product_id", F.lit(name).alias("feature_set"), "is_test", "label", score)
-        ranked = sorted(
-            zip(features, forest.featureImportances.toArray().tolist(), strict=True), key=lambda pair: -pair[1]
-        )
-        return materialize(scored), [(*classifier, rank, *pair) for rank, pair in enumerate(ranked, start=1)]
-
-    fitted = in_parallel(spark, fit, product(products, FEATURE_SETS))
-    scores = union_all([local_table(spark, [], _SCORES), *(scored for scored, _ in fitted)])
-    return _report(scores), local_table(spark, [row for _, ranked in fitted for row in ranked], _IMPORTANCES)
+    described = materialize(_with_segments(buyers).select("client_id", "portfolio", *FEATURE_SETS["tenure"]))
+    rows = hold_out(ownership_rows(described, settings.min_owners), ["client_id"], strata=["product_id", "label"])
+    examples, scores, importances = ProductExamples.prepare(rows, (*PLACES, *CHANNEL)), [], []
+    for name, features in FEATURE_SETS.items():
+        forests = ProductForests.fit(examples, features, settings)
+        scores.append(forests.score_encoded(examples.rows, "is_test", "label").withColumn("feature_set", F.lit(name)))
+        importances += [(product, name, *ranked) for product, *ranked in forests.importances()]
+    return _report(union_all(scores)), local_table(buyers.sparkSession, importances, _IMPORTANCES)
 
 
 def _with_segments(buyers: DataFrame) -> DataFrame:
     """Add the ``segment`` by standardised demographics, in which a missing value stands at the mean."""
-    age = F.when(F.col("age").between(*BELIEVABLE_AGES), F.col("age"))
-    known = buyers.withColumns({"age": age, "has_licence": F.isnotnull("licence_date")})
+    known = buyers.withColumns(usable_attributes())
     numbers = known.withColumns({name: F.col(name).cast("double") for name in DEMOGRAPHIC})
     scaler = Scaler.fit(numbers, DEMOGRAPHIC)
     located = numbers.withColumn("features", F.array(*(F.zeroifnull(scaler.z_score(name)) for name in DEMOGRAPHIC)))
     return with_nearest_centre(located, fit_centres(located, N_DEMOGRAPHIC_SEGMENTS)).drop("features", "distances")
 
 
-def _with_codes(buyers: DataFrame, fewest: int) -> tuple[DataFrame, dict[str, int]]:
-    """Replace the categories by codes from 0, and say how many codes each column has."""
-
-    def fit(name: str) -> Lookup:
-        return Lookup.of(sorted_dictionary(buyers.groupBy(name).count().where(F.col("count") >= fewest), name, "code"))
-
-    dictionaries = dict(zip(_CATEGORICAL, in_parallel(buyers.sparkSession, fit, _CATEGORICAL), strict=True))
-    encoded = buyers
-    for name, dictionary in dictionaries.items():
-        encoded = dictionary.attach(encoded, [name]).withColumn(name, F.expr("coalesce(code + 1, 0)")).drop("code")
-    return encoded, {name: max(2, dictionary.n_rows + 1) for name, dictionary in dictionaries.items()}
-
-
-def _vector(rows: DataFrame, features: Sequence[str], n_codes: Mapping[str, int]) -> Column:
-    nominal = [{"idx": place, "num_vals": n_codes[name]} for place, name in enumerate(features) if name in n_codes]
-    attributes = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(features)}}
-    numbers = conform_features(rows, features, if_null=MISSING_VALUE)
-    return array_to_vector(numbers).alias("features", metadata=attributes)
-
-
 def _report(scores: DataFrame) -> DataFrame:
     sides = roc_auc(scores, "score", [*_CLASSIFIER, "is_test"]).groupBy(*_CLASSIFIER)
     measured = sides.agg(

@@ -3,14 +3,12 @@
 An unknown value is a trait like any other, so missing attributes drop nobody.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nextcover.functions.codes import ACTIVITY_BANDS, ACTIVITY_STEPS, AGE_BAND_STEPS, AGE_BANDS, UNKNOWN, band
-from nextcover.functions.portfolios import collect_portfolio
-from nextcover.operators.history import holding_totals
 
 BELIEVABLE_AGES = (16, 100)
 
@@ -21,6 +19,12 @@ def traits(values: Mapping[str, Column]) -> Column:
     return F.array(*[F.concat(F.lit(f"{name}="), text) for name, text in texts.items()])
 
 
+def usable_attributes() -> dict[str, Column]:
+    """A reconciled client's ``age`` if it can be believed, and ``has_licence``: for models that take plain values."""
+    age = F.when(F.col("age").between(*BELIEVABLE_AGES), F.col("age"))
+    return {"age": age, "has_licence": F.isnotnull("licence_date")}
+
+
 def demographic_traits() -> Column:
     """Gender, owner type, age band and municipality of a reconciled client."""
     age_band = F.when(F.col("age").between(*BELIEVABLE_AGES), band("age", AGE_BAND_STEPS, AGE_BANDS))
@@ -41,23 +45,3 @@ def ownership_traits(portfolio: str = "portfolio") -> Column:
 def activity_trait(n_purchases: str) -> Column:
     """Whether the client has bought once, a few times or often."""
     return traits({"activity": band(n_purchases, ACTIVITY_STEPS, ACTIVITY_BANDS)})
-
-
-def _magnitudes(*amounts: str) -> Column:
-    """Each amount's band on a scale that steps by factors of four; amounts up to 1 share the lowest."""
-    return traits({name: F.floor(F.log(4.0, F.greatest(name, F.lit(1.0)))) for name in amounts})
-
-
-def purchase_traits(purchases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per client: the ``portfolio``, and ``of_purchases``, the traits of its holdings, premiums and cover."""
-    of_product = F.transform(_magnitudes("premium", "cover"), lambda trait: F.concat_ws(":", trait, "product_id"))
-    of_client = F.concat(
-        _magnitudes("premium_all", "cover_all"), traits({"claim": F.col("any_claim")}), activity_trait("n_history")
-    )
-    amounts = F.concat(F.any_value(of_client), F.sort_array(F.flatten(F.collect_list(of_product))))
-    return (
-        holding_totals(purchases, keep)
-        .groupBy("client_id", *keep)
-        .agg(collect_portfolio().alias("portfolio"), amounts.alias("of_purchases"))
-        .withColumn("of_purchases", F.concat(ownership_traits(), "of_purchases"))
-    )

@@ -1,17 +1,18 @@
 """Jobs that learn which products a client lacks but is likely to want, and export them for the brokers."""
 
-from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextcover.functions.portfolios import collect_portfolio
 from nextcover.functions.scores import rank_by
-from nextcover.models import traits
+from nextcover.models import recommenders
 from nextcover.models.factors import FactorSettings, factor_scores
-from nextcover.models.ownership import ForestSettings, compare_feature_sets
+from nextcover.models.forests import ForestSettings, ProductExamples, ProductForests
+from nextcover.models.ownership import OwnershipSettings, compare_feature_sets
 from nextcover.models.propensity import Propensity, labelled, learnable_products
-from nextcover.operators import history, metrics, recommendations
+from nextcover.operators import metrics, recommendations
 from nextcover.operators.catalogue import owned_product_ids, with_missing_products
 from nextcover.operators.clients import reconcile_clients
 from nextcover.operators.folds import quantile_cutoff
@@ -19,67 +20,69 @@ from nextcover.operators.profiles import TENURE_DETAILS, client_tenures
 from nextcover.operators.purchases import PURCHASE_KEY, portfolios
 from nextcover.operators.recommendations import top_products
 from nextcover.operators.sampling import hold_out
-from nextcover.operators.skew import Lookup, overall, right_size, salted_join, unbounded
+from nextcover.operators.skew import Lookup, overall, unbounded
 from nextcover.plans.book import Book
 from nextcover.runtime import materialize
 from nextcover.settings import AS_OF
 from nextcover.sources.store import Store
 
-# The fewest positives that a product needs to get a classifier, by method.
-MIN_PROFILE_OWNERS = 50
-MIN_HYBRID_OWNERS = 20
-MIN_LAST_PURCHASES = 15
-MIN_NEXT_PURCHASES = 20
-
 REVIEWED_ATTRIBUTES = ("age", "gender", "owner_type", "municipality")
 _CLIENT = ("client_id",)
 _LACKS_PRODUCT = "NOT array_contains(portfolio, product_id)"
 
 
 def _profiles(book: Book) -> DataFrame:
-    """Every client in the master or on a party row, with the traits of their ``profile`` and ``demographics``."""
+    """The profile of every client in the master or on a party row."""
     clients = reconcile_clients(book["client_master"], book["offer_parties"], AS_OF, how="full")
-    described = {"profile": traits.profile_traits(), "demographics": traits.demographic_traits()}
-    return unbounded(materialize(clients.withColumns(described).select("client_id", *REVIEWED_ATTRIBUTES, *described)))
-
-
-def _stored(rows: DataFrame, keys: Sequence[str] = _CLIENT) -> DataFrame:
-    """Store rows that are about to be repeated per product and scored."""
-    return right_size(materialize(rows), keys, rows_per_task=2_000)
+    return recommenders.client_profiles(clients)
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
     return scored.withColumn("rank", rank_by("score", _CLIENT, tie="product_id"))
 
 
-def _best_missing(clients: DataFrame, model: Propensity, auc: DataFrame, k: int) -> DataFrame:
-    scored = model.score(with_missing_products(clients, model.products))
-    best = top_products(scored.select("client_id", "product_id", "score"), k)
-    return Lookup(auc).attach(best, ["product_id"]).select("client_id", "rank", "product_id", "score", "product_auc")
+def _product_auc(held_out: DataFrame) -> DataFrame:
+    return materialize(metrics.roc_auc(held_out, "score", ["product_id"]).withColumnRenamed("auc", "product_auc"))
+
+
+def _best(scored: DataFrame, auc: DataFrame, k: int) -> DataFrame:
+    best = Lookup(auc).attach(top_products(scored, k), ["product_id"])
+    return best.select("client_id", "rank", "product_id", "score", "product_auc")
 
 
-def recommend_by_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 5) -> DataFrame:
+def recommend_by_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 5,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
     """Learn who owns each product from demographics alone, and export each buyer's best missing products.
 
-    The classifiers are stored, and a sheet of 30 random clients is exported for brokers to review.
+    The forests are stored, and a sheet of 30 random clients is exported for brokers to review.
     """
     book, store = Book.open(spark, data_dir), Store(spark, output_dir)
-    buyers = _stored(book.portfolios().join(_profiles(book), "client_id").withColumnRenamed("profile", "traits"))
-    examples = buyers.selectExpr("client_id", "traits", "portfolio AS targets")
-    products = learnable_products(examples, MIN_PROFILE_OWNERS)
-    rows = hold_out(labelled(examples, products), _CLIENT, strata=["product_id", "label"])
-    model = Propensity.fit(rows.where("NOT is_test"), products)
+    buyers = recommenders.described_buyers(book.purchase_plan(), _profiles(book))
+    rows = hold_out(recommenders.ownership_rows(buyers), _CLIENT, strata=["product_id", "label"])
+    examples = ProductExamples.prepare(rows, recommenders.PLACES)
+    model = ProductForests.fit(examples, recommenders.DEMOGRAPHIC, settings)
     model.save(store, "profile_classifiers")
 
-    auc = materialize(model.held_out_auc(rows.where("is_test")))
-    recommended = store.export_csv("recommendations/profile", _best_missing(buyers, model, auc, k))
+    scored = model.score_encoded(examples.rows, "is_test", "label")
+    best = _best(scored.where("label = 0"), _product_auc(scored.where("is_test")), k)
+    recommended = store.export_csv("recommendations/profile", best)
     reviewed = buyers.select("client_id", *REVIEWED_ATTRIBUTES, "portfolio")
     store.export_csv("review_sheet", recommendations.review_sheet(recommended, reviewed))
     return recommended
 
 
 def compare_ownership_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    settings: OwnershipSettings = OwnershipSettings(),
 ) -> DataFrame:
     """Measure what segment, sales channel and tenure add to demographics in forests that predict each product's owners.
 
@@ -98,16 +101,16 @@ def compare_ownership_models(
 def recommend_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 5) -> DataFrame:
     """Blend neighbour and profile scores into exported recommendations for every client, also those yet to buy."""
     book = Book.open(spark, data_dir)
-    owners, profiles = book.portfolios(), _profiles(book).selectExpr("client_id", "profile AS traits")
-    examples = _stored(owners.join(profiles, "client_id").withColumnRenamed("portfolio", "targets"))
-    products = learnable_products(examples, MIN_HYBRID_OWNERS)
-    model = Propensity.fit(labelled(examples, products), products)
+    profiles = _profiles(book)
+    buyers = recommenders.described_buyers(book.purchase_plan(), profiles)
+    owners, model = buyers.select("client_id", "portfolio"), recommenders.content_model(buyers)
 
-    clients = _stored(
+    clients = recommenders.stored(
         book["client_master"]
+        .select("client_id")
         .join(profiles, "client_id")
         .join(unbounded(owners), "client_id", "left")
-        .selectExpr("client_id", "traits", "coalesce(portfolio, array()) AS portfolio")
+        .selectExpr("client_id", "profile AS traits", "coalesce(portfolio, array()) AS portfolio")
     )
     candidates = model.score(recommendations.with_neighbour_scores(clients, owners), "content_score")
     best = top_products(recommendations.hybrid_scores(candidates), k)
@@ -116,31 +119,30 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def recommend_by_sequence(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    k: int = 5,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Learn each repeat client's last purchase from the earlier ones, then export their best missing products.
 
     Hit rate at 5 and mean AUC on a held-out fifth of the clients are logged.
     """
     book, store = Book.open(spark, data_dir), Store(spark, output_dir)
-    purchases, profiles = book.purchases("final_premium", "sum_insured", "has_claim"), _profiles(book)
-
-    def described(bought: DataFrame, *keep: str) -> DataFrame:
-        clients = traits.purchase_traits(bought, keep).join(profiles, "client_id")
-        return clients.select("client_id", "portfolio", F.concat("profile", "of_purchases").alias("traits"), *keep)
+    purchases, profiles = book.purchases(*recommenders.PURCHASE_DETAILS), _profiles(book)
+    rows = recommenders.last_purchase_rows(hold_out(recommenders.last_purchase_examples(purchases, profiles), _CLIENT))
+    examples = ProductExamples.prepare(rows, recommenders.SEQUENCE_CATEGORIES)
+    model = ProductForests.fit(examples, recommenders.SEQUENCE, settings)
 
-    earlier = described(history.before_last_purchase(purchases), "target_product_id")
-    examples = hold_out(_stored(earlier.withColumn("targets", F.array("target_product_id"))), _CLIENT)
-    products = learnable_products(examples, MIN_LAST_PURCHASES)
-    model = Propensity.fit(labelled(examples.where("NOT is_test"), products), products)
-
-    held_out = labelled(examples.where("is_test"), products)
-    auc = materialize(model.held_out_auc(held_out))
-    hits = metrics.ranking_metrics(_ranked(model.score(held_out)), _CLIENT).select("n_queries", "hr5")
+    held_out = model.score_encoded(examples.rows.where("is_test"), "label")
+    auc, hits = _product_auc(held_out), metrics.ranking_metrics(_ranked(held_out), _CLIENT).select("n_queries", "hr5")
     store.append_log("logs/recommend_by_sequence", hits.withColumn("mean_auc", overall(auc, F.avg("product_auc"))))
 
-    repeaters = _stored(described(history.keep_repeat_clients(purchases)))
-    return store.export_csv("recommendations/sequence", _best_missing(repeaters, model, auc, k))
+    repeaters = recommenders.histories(purchases, profiles).where("n_history >= 2")
+    scored = model.score(recommenders.with_own_holding(with_missing_products(repeaters, model.products)))
+    return store.export_csv("recommendations/sequence", _best(scored, auc, k))
 
 
 def recommend_by_factors(
@@ -189,25 +191,37 @@ def recommend_ensemble(
     Each classifier's AUC on a held-out fifth of the examples is logged.
     """
     book, store = Book.open(spark, data_dir), Store(spark, output_dir)
-    purchases, profiles = book.purchases(), _profiles(book).select("client_id", "profile")
-    so_far = F.concat("profile", traits.ownership_traits(), traits.activity_trait("n_before"))
-
-    prefixes = salted_join(materialize(history.prefix_examples(purchases)), profiles, _CLIENT).select(
-        *PURCHASE_KEY, so_far.alias("traits"), F.array("target_product_id").alias("targets")
-    )
-    examples = hold_out(_stored(prefixes, PURCHASE_KEY), PURCHASE_KEY)
-    products = learnable_products(examples, MIN_NEXT_PURCHASES)
+    purchases, profiles = book.purchases(), _profiles(book)
+    examples = hold_out(recommenders.next_purchase_examples(purchases, profiles), PURCHASE_KEY)
+    products = learnable_products(examples, recommenders.MIN_NEXT_PURCHASES)
     model = Propensity.fit(labelled(examples.where("NOT is_test"), products), products)
     store.append_log("logs/recommend_ensemble", model.held_out_auc(labelled(examples.where("is_test"), products)))
 
-    buyers = materialize(
-        purchases.groupBy("client_id")
-        .agg(collect_portfolio().alias("portfolio"), F.expr("count(*) AS n_before"))
-        .join(profiles, "client_id")
-    )
-    ownership_only = buyers.withColumn("traits", F.array().cast("array<string>"))
-    by_factors = factor_scores(ownership_only, owned_product_ids(buyers), settings)
-    blended = recommendations.ensemble_scores(model.score(by_factors.withColumn("traits", so_far), "classifier_score"))
-    best = top_products(blended.where(_LACKS_PRODUCT), k)
+    buyers = recommenders.described_buyers(purchases, profiles)
+    best = top_products(recommenders.ensemble_scores(buyers, buyers, model, settings), k)
     columns = ("client_id", "rank", "product_id", "factor_score", "classifier_score", "score")
     return store.export_csv("recommendations/ensemble", best.select(*columns))
+
+
+def compare_recommenders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    forests: ForestSettings = ForestSettings(),
+    factors: FactorSettings = FactorSettings(),
+) -> DataFrame:
+    """Backtest all cross-sell recommenders and plain popularity, to see which best predicts the new products bought.
+
+    Each learns from the first 80% of the purchases by date, and ranks the products of that time that a client lacked.
+    There is one row per recommender and client who later bought some of them, but not all. Each recommender's mean
+    precision at 3, hit rate at 5 and AUC are logged.
+    """
+    book = Book.open(spark, data_dir)
+    purchases = book.purchases(*recommenders.PURCHASE_DETAILS)
+    judged = materialize(recommenders.backtest(purchases, _profiles(book), forests, factors))
+    means = ("count(*) n_clients", "avg(precision3) precision3", "avg(INT(is_hit)) hr5", "avg(auc) mean_auc")
+    report = judged.groupBy("recommender").agg(*map(F.expr, means))
+    parameters = {"forests": asdict(forests), "factors": asdict(factors)}
+    Store(spark, output_dir).append_log("logs/compare_recommenders", report, **parameters)
+    return judged

@@ -7,7 +7,8 @@ import pandas as pd
 import pytest
 
 from nextcover.models import ownership, propensity
-from nextcover.models.factors import FactorSettings, factor_scores
+from nextcover.models.factors import Epoch, Factors, FactorSettings, factor_scores, loss_gradient
+from nextcover.models.forests import ForestSettings
 from nextcover.models.propensity import Propensity, labelled, learnable_products
 from nextcover.plans.recommendation import cross_sell, jobs
 from tests.comparing import assert_ranked, assert_same_rows, stated, tuples
@@ -122,14 +123,47 @@ def test_equal_clients_get_equal_scores_and_traits_alone_give_tastes(table, dime
     assert len(by_product.drop_duplicates()) == 4 and set(by_product[99]) == {0}
 
 
-def test_factor_scores_equal_a_regression_that_leaves_the_product_out(table):
-    owns = np.random.default_rng(1).random((200, 4)) < [0.6, 0.3, 0.2, 0.1]
-    rows = [(client, np.flatnonzero(row).tolist(), []) for client, row in enumerate(owns)]
-    clients = table(rows, "client_id BIGINT, portfolio ARRAY<BIGINT>, traits ARRAY<STRING>")
-    scores = factor_scores(clients, range(4), FactorSettings(regularization=3)).where("product_id = 0").toPandas()
-    inputs = np.column_stack([owns[:, 1:], np.ones(200)])
-    weights = np.linalg.solve(inputs.T @ inputs + 3 * np.eye(4), inputs.T @ owns[:, 0])
-    np.testing.assert_allclose(scores.sort_values("client_id").factor_score, inputs @ weights)
+def test_the_summed_gradient_is_that_of_the_plain_ranking_loss(table):
+    # Items 0 to 3 are products, and the last client owns all of its pool.
+    clients = [([0, 4], 3, 0), ([0, 2, 3, 5], 1, 1), ([4, 5], 2, 0), ([1, 3, 4], 1, -1), ([0, 2, 4], 1, 0)]
+    vectors, pools = np.random.default_rng(1).normal(size=(10, 2)), [np.array([0, 2]), np.array([1, 3])]
+
+    def loss(vectors):
+        total = 0
+        for items, count, draw in clients:
+            rivals = [rival for rival in pools[draw % 2] if rival not in items]
+            for owned, rival in ((item, rival) for item in items if item < 4 for rival in rivals):
+                taste = sum(vectors[item] for item in items if item != owned)
+                total += count / len(rivals) * np.log1p(np.exp(taste @ (vectors[6 + rival] - vectors[6 + owned])))
+        return total
+
+    nudges = 1e-6 * np.eye(vectors.size).reshape(-1, *vectors.shape)
+    slopes = [(loss(vectors + nudge) - loss(vectors - nudge)) / 2e-6 for nudge in nudges]
+    found = loss_gradient(table(clients, "numbers ARRAY<INT>, count BIGINT, draw BIGINT"), Epoch(vectors, 4, pools))
+    np.testing.assert_allclose(found.ravel(), slopes, atol=1e-7)
+
+
+def test_one_model_learns_six_thousand_products(spark):
+    bundles = spark.range(30_000).selectExpr("id AS client_id", "id % 3000 * 2 AS first", "array_repeat('', 0) traits")
+    clients = bundles.selectExpr("*", "array(first, first + 1) AS portfolio")
+    model = Factors.fit(clients, FactorSettings(dimensions=32, regularization=0.1, epochs=5))
+    asking = bundles.where("client_id < 20").selectExpr("*", "array(first) AS portfolio")
+    scores = model.score(asking, range(200)).toPandas()
+    best = scores.loc[scores.groupby("client_id").factor_score.idxmax()]
+    assert len(model.of_products) == 6000 and (best.product_id == best["first"] + 1).mean() >= 0.9
+
+
+def test_all_recommenders_are_judged_on_the_same_clients_and_candidates(spark, planted_book, store):
+    settings = {"forests": ForestSettings(trees=5, depth=3), "factors": FactorSettings(epochs=6)}
+    judged = cross_sell.compare_recommenders(spark, planted_book, store.root, **settings)
+    unlearned = judged.where("recommender IN ('popularity', 'neighbours')")
+    assert_same_rows(unlearned, stated("unlearned_rankings", planted_book))
+    rows = judged.toPandas().assign(candidates=lambda rows: rows.ranking.map(lambda ranking: tuple(sorted(ranking))))
+    assert set(rows.groupby(["client_id", "n_positives", "candidates"]).recommender.nunique()) == {7}
+    logged = store.read_log("logs/compare_recommenders").toPandas().set_index("recommender").sort_index()
+    means = rows.groupby("recommender")[["precision3", "is_hit", "auc"]].mean()
+    np.testing.assert_allclose(logged[["precision3", "hr5", "mean_auc"]], means)
+    assert means.auc.drop(["popularity", "neighbours"]).min() > max(0.65, means.auc.popularity + 0.1)
 
 
 def test_too_many_coefficients_are_refused_and_not_dropped(table, monkeypatch):
@@ -142,7 +176,7 @@ def test_too_many_coefficients_are_refused_and_not_dropped(table, monkeypatch):
 
 
 def test_ownership_forests_are_measured_on_one_holdout_per_product(spark, sample_tables, store):
-    settings = ownership.ForestSettings(min_owners=400, trees=10)
+    settings = ownership.OwnershipSettings(min_owners=400, trees=10)
     report = cross_sell.compare_ownership_models(spark, sample_tables, store.root, settings=settings).toPandas()
     portfolios = stated("portfolios", sample_tables).to_pandas().portfolio
     owners, n_buyers = portfolios.explode().value_counts(), len(portfolios)
