@@ -19,11 +19,11 @@ from pyspark.sql.types import FloatType
 
 from nextcover.llm.cross_polytope import CrossPolytopes
 from nextcover.llm.frames import Stage, workspace
-from nextcover.llm.workers import per_batch, ship_library
+from nextcover.llm.workers import per_batch
 from nextcover.operators.ordered import first_rows
 from nextcover.operators.sampling import random_rows
 from nextcover.operators.skew import Lookup, unbounded
-from nextcover.runtime import local_table, materialize
+from nextcover.runtime import local_table, materialize, ship_library
 from nextcover.settings import SEED
 
 _PAIRS = "query_id long, vec_id long, score double"
@@ -237,7 +237,7 @@ def _search(
 def _tiles(
     queries: DataFrame, data: DataFrame, layout: Layout, tables: tuple[int, ...], tile_rows: int, stage: Stage
 ) -> DataFrame:
-    """Both sides in their buckets. A crowded bucket is cut into a grid, in which each pair meets in exactly one tile."""
+    """Both sides in their buckets. A crowded bucket is cut into a grid, where each pair meets in just one tile."""
     sides = [
         side.withColumns({"is_query": F.lit(side is queries), "buckets": _buckets(layout.hashes, tables, probes)})
         for side, probes in ((queries, layout.probes), (data, 1))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextcover.llm.frames import Stage
-from nextcover.llm.workers import ship_library
 from nextcover.operators.skew import Lookup
+from nextcover.runtime import ship_library
 
 LINKS_PER_TASK = 200_000
 

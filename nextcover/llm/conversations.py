@@ -20,10 +20,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from nextcover.llm.frames import Stage, text_or_empty, workspace
 from nextcover.llm.role_grammar import DELETE, INSERT, KEEP, NEW_ROLES, STACKS, Costs, Repair, Turn, cheapest_repairs
-from nextcover.llm.workers import per_row, ship_library
+from nextcover.llm.workers import per_row
 from nextcover.operators.ordered import CountBefore, Previous, SumBefore, Total, over_ordered
 from nextcover.operators.skew import hot_keys, unbounded
-from nextcover.runtime import materialize
+from nextcover.runtime import materialize, ship_library
 
 BLOCK_BYTES = 1 << 20
 TURN_BYTES = 1 << 10
@@ -109,7 +109,7 @@ def _sha256(lines: Iterator[pa.BinaryScalar]) -> str:
 
 
 def _diagnosed(turns: DataFrame, stage: Stage) -> DataFrame:
-    """Add each row's ``offset`` among the bytes of its conversation, its ``fault``, and what the row before it holds."""
+    """Add each row's ``offset`` among the bytes of its conversation, its ``fault``, and facts of the row before."""
     order = ["turn", "role", "text"]
     if hot_keys(turns, ["conv_id"]) is not None:
         # A stored number tells the copies of a row apart, so that even they can be spread over several tasks.

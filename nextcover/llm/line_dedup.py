@@ -20,9 +20,9 @@ from xxhash import xxh3_128_digest
 from nextcover.llm.components import connected_components
 from nextcover.llm.frames import Stage, annotate, document_key, utf8, workspace
 from nextcover.llm.minhash import ENTRIES_PER_SHARD, PACKED_ENTRIES, Banding, pack_entries, shared_buckets
-from nextcover.llm.workers import bounded_slices, per_batch, ship_library
+from nextcover.llm.workers import bounded_slices, per_batch
 from nextcover.operators.skew import Lookup, unbounded
-from nextcover.runtime import materialize
+from nextcover.runtime import materialize, ship_library
 
 TILE_BYTES = 256 << 10
 """The size of one side of a tile, with each line counted as a kilobyte more than it has."""

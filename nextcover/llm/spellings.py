@@ -93,14 +93,13 @@ def _near_pairs(words: DataFrame, stage: Stage, bucket_words: int) -> DataFrame:
     pending, pairs = pending.withColumn("bucket", F.expr("string(length(rest) - shift)")), []
     while True:
         signatures = _signatures(pending)
-        crowded = Lookup(
-            stage(
-                signatures.groupBy("bucket")
-                .agg(F.expr("count(*) AS n"), F.expr("max(length(rest) - shift) AS width"), F.expr("min(shift) AS least"))
-                .where(f"(n > {bucket_words:d} AND width > 1) OR (n > 1 AND width > {_LONGEST_VERIFIED})")
-                .selectExpr("bucket", "least = 0 AS has_chunk")
-            )
+        buckets = signatures.groupBy("bucket").agg(
+            F.expr("count(*) AS n"),
+            F.expr("max(length(rest) - shift) AS width"),
+            F.expr("bool_or(shift = 0) AS has_chunk"),
         )
+        is_crowded = f"(n > {bucket_words:d} AND width > 1) OR (n > 1 AND width > {_LONGEST_VERIFIED})"
+        crowded = Lookup(stage(buckets.where(is_crowded).select("bucket", "has_chunk")))
         marked = stage(crowded.attach(signatures, ["bucket"]))
         pairs.append(stage(_verified(marked.where("has_chunk IS NULL"))))
         if not crowded.n_rows:

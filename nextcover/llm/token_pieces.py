@@ -14,7 +14,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from nextcover.llm.frames import utf8
 from nextcover.llm.word_memo import WordEncoder
-from nextcover.llm.workers import bounded_slices, ship_library
+from nextcover.llm.workers import bounded_slices
+from nextcover.runtime import ship_library
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 TOKEN = np.dtype("<u4")

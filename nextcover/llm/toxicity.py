@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from nextcover.llm.frames import text_or_empty, utf8, workspace
 from nextcover.llm.positive_unlabelled import Examples, fit_non_negative_risk, sigmoid
-from nextcover.llm.workers import bounded_slices, per_row, ship_library
+from nextcover.llm.workers import bounded_slices, per_row
+from nextcover.runtime import ship_library
 
 MAX_EXAMPLES = 20_000
 STEM_LENGTHS = range(3, 8)

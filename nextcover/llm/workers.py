@@ -1,45 +1,19 @@
 """Running this package's NumPy and Arrow code inside Spark tasks."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from nextcover.runtime import hadoop_path, scratch_path
+from nextcover.runtime import ship_library
 
 BATCH_BYTES = 6 << 20
 """The most input that a task works on at once, unless a single row is larger."""
 
-_LIBRARY = Path(__file__).parents[1]
-
-
-def ship_library() -> None:
-    """Let the Python workers import this library, so that executors need only its dependencies installed."""
-    if _LIBRARY.is_dir():
-        _ship_to(SparkSession.active().sparkContext.applicationId)
-
-
-@cache
-def _ship_to(application: str) -> None:
-    spark = SparkSession.active()
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in _LIBRARY.rglob("*.py"):
-            archive.writestr(module.relative_to(_LIBRARY.parent).as_posix(), module.read_bytes())
-    files, path = hadoop_path(f"{scratch_path(spark)}.zip")
-    stream = files.create(path)
-    stream.write(packed.getvalue())
-    stream.close()
-    spark.sparkContext.addPyFile(files.makeQualified(path).toString())
-
 
 def bounded_slices(*columns: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
     """Cut the columns of a batch into consecutive slices of at most ``BATCH_BYTES``, or of one row."""

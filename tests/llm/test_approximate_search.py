@@ -86,7 +86,8 @@ def test_copies_and_crowded_buckets_change_nothing(table, as_if_huge):
 def test_odd_rows_take_no_part_and_even_opposite_vectors_fill_a_short_list(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1e300, 0.0]), (2, [3e-320]), (3, [-2.0, 0.0, 0.0]), (4, [0.0, 1.0]), (4, [5.0, 5.0]), (None, [1.0])]
-    data = table([(*row, "x", 0) for row in [*rows, rows[0], *enumerate(unusable, 10)]], f"{VECTORS}, id string, score int")
+    rows += [rows[0], *enumerate(unusable, 10)]
+    data = table([(*row, "x", 0) for row in rows], f"{VECTORS}, id string, score int")
     found = nearest_by_cosine(data.where("vec_id = 1 OR vec_id >= 10"), data).rows
     assert sorted(tuples(found)) == [(1, 1, 2, 1.0), (1, 2, 4, 0.0), (1, 3, 3, -1.0)]
     with_self = nearest_by_cosine(data.where("vec_id = 2"), data, 9, False, settings=IndexSettings(recall=0.1)).rows
