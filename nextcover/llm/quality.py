@@ -9,17 +9,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextcover.llm.frames import annotate, record, text_or_empty, utf8, with_fields, workspace
+from nextcover.llm.frames import annotate, record, utf8, with_fields, workspace
 from nextcover.llm.workers import per_row
-from nextcover.operators.skew import Lookup
 from nextcover.runtime import materialize
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 REPEAT_WINDOW = 8
 PRIOR_STRENGTHS = (2.0, 1000.0)
 """The fewest and the most documents that the prior may count as."""
-CLEAR_STANDARD_ERRORS = 2
-"""How far above zero a host's rate for one rule must lie for that rule to be enforced there."""
 
 _SYMBOLS = b"#*$%&|<>"
 _BLANKS_AND_CONTINUATIONS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -34,6 +31,7 @@ class QualityRules:
     max_symbol_percent: int = 10
     max_dup_lines_per_100_words: int = 3
     mean_word_lengths: tuple[int, int] = (2, 15)
+    tolerated_rate: float = 0.02
     suspect_rate: float = 0.25
     blocked_rate: float = 0.5
 
@@ -63,30 +61,29 @@ def judge_quality(
 
     A document that fails a base rule is never kept. Otherwise its host decides, as :func:`judge_hosts` found it: a
     ``blocked`` host keeps nothing, a ``suspect`` one enforces all strict rules, and a ``trusted`` one enforces each
-    strict rule for which its shrunk rate of failures is clearly above zero.
+    strict rule for which both its shrunk and its own rate of failures exceed the ``tolerated_rate``.
 
     Null and empty texts measure zero and fail. A null host has no rate or verdict, so only the base rules apply.
     Every copy of a text counts for its host, and the copies on one host get the same result.
     """
     place = (F.col(host) if isinstance(host, str) else host).cast("string")
-    key = record(host=place, digest=F.unhex(F.md5(text_or_empty(text_col))))
+    strict = rules.strict_failures()
+    counted = {"n_docs": F.lit(True), "n_failed": rules.base_failed() | rules.strict_failed(), **strict}
+    hosted = measure_texts(docs.select(place.alias("host"), F.col(text_col).alias("text")).where("host IS NOT NULL"))
     with workspace(docs.sparkSession) as stage:
-        texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+        counts = stage(hosted.groupBy("host").agg(*(F.count_if(holds).alias(name) for name, holds in counted.items())))
+        enforced = [(_rates(counts, rule)[1] > rules.tolerated_rate).alias(rule) for rule in strict]
+        hosts = materialize(judge_hosts(counts, rules).select("host", "host_rate", "host_verdict", *enforced))
+
+    def result(found: Column) -> Column:
+        verdict = found["host_verdict"]
+        broken = (failed & (found[rule] | (verdict == "suspect")) for rule, failed in strict.items())
+        rejected = rules.base_failed() | reduce(or_, broken, verdict == "blocked").eqNullSafe(True)
         failures = {"base_failed": rules.base_failed(), "strict_failed": rules.strict_failed()}
-        measured = measure_texts(texts).drop("text")
-        measured = stage(measured.groupBy(*measured.columns).agg(F.expr("count(*) AS copies")).withColumns(failures))
-        hosted = measured.withColumn("host", F.col("key.host"))
-        strict = rules.strict_failures()
-        counted = {"n_docs": F.lit(True), "n_failed": F.expr("base_failed OR strict_failed"), **strict}
-        totals = [F.sum(F.when(holds, F.col("copies")).otherwise(0)).alias(name) for name, holds in counted.items()]
-        counts = stage(hosted.where("host IS NOT NULL").groupBy("host").agg(*totals))
-        enforced = record(**{rule: _clearly_broken(counts, rule) for rule in strict}).alias("enforced")
-        verdicts = judge_hosts(counts, rules).select("host", "host_rate", "host_verdict", enforced)
-        rejected = F.expr("base_failed OR host_verdict <=> 'blocked' OR (host_verdict <=> 'suspect' AND strict_failed)")
-        rejected |= reduce(or_, (failed & F.expr(f"enforced.{rule} <=> true") for rule, failed in strict.items()))
-        judged = Lookup(verdicts).attach(hosted, ["host"]).withColumn("kept", ~rejected)
-        judged = materialize(judged.drop("host", "copies", "enforced"))
-    return annotate(docs, key, judged, lambda found: found)
+        return record(**failures, host_rate=found["host_rate"], host_verdict=verdict, kept=~rejected)
+
+    # Measuring the texts again leaves them where they are. Joining the first measures back would shuffle them all.
+    return annotate(measure_texts(docs, text_col), place, hosts, result, hot_keys=True)
 
 
 def judge_hosts(counts: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -107,11 +104,6 @@ def _rates(counts: DataFrame, failures: str) -> tuple[Column, Column]:
     return shrunk, F.least(shrunk, F.col(failures) / F.col("n_docs"))
 
 
-def _clearly_broken(counts: DataFrame, rule: str) -> Column:
-    _, rate = _rates(counts, rule)
-    return rate > CLEAR_STANDARD_ERRORS * F.sqrt(rate * (1 - rate) / F.col("n_docs"))
-
-
 def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
     """Alpha and beta by the method of moments, from the variance between hosts that sampling does not explain.
 

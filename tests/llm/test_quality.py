@@ -1,10 +1,20 @@
 """Quality measures by hand, and verdicts on made-up hosts."""
 
+from collections import Counter
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from nextcover.llm.quality import PRIOR_STRENGTHS, fit_beta_prior, judge_hosts, judge_quality, measure_texts
-from tests.llm.corpus import ODD_TEXTS, prose
+from nextcover.llm.quality import (
+    PRIOR_STRENGTHS,
+    QualityRules,
+    fit_beta_prior,
+    judge_hosts,
+    judge_quality,
+    measure_texts,
+)
+from tests.llm.corpus import ODD_TEXTS, prose, words_of
 
 SOURCED = "source string, text string"
 COUNTS = "n_docs long, n_failed long"
@@ -39,7 +49,7 @@ def test_hosts_decide_but_a_small_host_is_given_the_benefit_of_the_doubt(table,
 
     usual = [row for number in range(100) for row in host(f"usual{number}", 18, 1)]
     rows = [*usual, *host("spam", 10, 89), *host("mixed", 60, 39), *host("tiny", 1, 1)]
-    judged = judge_quality(table(rows, SOURCED)).where("NOT base_failed").collect()
+    judged = judge_quality(table(rows, SOURCED), QualityRules(tolerated_rate=0.1)).where("NOT base_failed").collect()
     outcomes = {(row.source.rstrip("0123456789"), row.host_verdict, row.strict_failed, row.kept) for row in judged}
     assert outcomes == {
         *((name, "trusted", strict, True) for name in ("usual", "tiny") for strict in (False, True)),
@@ -50,7 +60,7 @@ def test_hosts_decide_but_a_small_host_is_given_the_benefit_of_the_doubt(table,
     }
 
 
-def test_a_trusted_host_enforces_the_rule_that_it_clearly_breaks(table, choose):
+def test_a_trusted_host_enforces_the_rule_that_it_breaks_too_often(table, choose):
     # Junk made up for the test, one kind for each strict rule.
     junk = {
         "symbols": lambda: prose(choose, 30).replace(" ", "&&& "),
@@ -64,6 +74,51 @@ def test_a_trusted_host_enforces_the_rule_that_it_clearly_breaks(table, choose):
     assert all(row.kept == (row.kind != row.source) for row in judged)
 
 
+def test_the_rate_of_failures_decides_and_not_their_number(table, choose):
+    clean, junk = prose(choose, 30), prose(choose, 30).replace(" ", "&&& ")
+    rows = [("large", clean)] * 20_000 + [("large", junk)] * 60 + [("small", clean)] * 40 + [("small", junk)] * 3
+    judged = judge_quality(table(rows, SOURCED)).where("strict_failed").select("source", "kept").distinct()
+    assert dict(judged.collect()) == {"large": True, "small": False}
+
+
+def test_every_column_equals_a_plain_computation(table, choose):
+    def text(junk_share):
+        good = prose(choose, 30)
+        junk = [None, "short", f"{good} {good}", good.replace(" ", " # "), good + "\nx" * 5, " ".join(good)]
+        return choose.choice(junk) if choose.random() < junk_share else good
+
+    def measures(text):
+        words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+        windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+        times, letters = Counter(windows), "".join(words)
+        repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(8)}
+        n_symbols = sum(map(letters.count, "#*$%&|<>"))
+        return len(words), len(letters), n_symbols, len(lines) - len(set(lines)), len(repeated)
+
+    rows = [(f"h{host}", text((host / 24) ** 4)) for host in range(24) for _ in range(choose.randint(2, 90))]
+    hosts = pd.Series(host for host, _ in rows)
+    words, chars, symbols, lines, repeats = np.transpose([measures(text) for _, text in rows])
+
+    def rates(failed):
+        own, n = pd.Series(failed).groupby(hosts).mean(), hosts.value_counts()
+        spread, noise = own.mean() * (1 - own.mean()), (1 / n).mean()
+        strength = np.clip(spread * (1 - noise) / max(own.var(ddof=0) - spread * noise, 1e-12) - 1, *PRIOR_STRENGTHS)
+        shrunk = (own * n + own.mean() * strength) / (n + strength)
+        return shrunk[hosts].to_numpy(), np.minimum(shrunk, own)[hosts].to_numpy()
+
+    base = (words < 20) | (10 * repeats > 3 * words)
+    strict = np.array([10 * symbols > words, 100 * lines > 3 * words, (chars < 2 * words) | (chars > 15 * words)])
+    shrunk, evident = rates(base | strict.any(axis=0))
+    verdicts = np.select([evident > 0.5, evident > 0.25], ["blocked", "suspect"], "trusted")
+    broken = np.any([failed & ((rates(failed)[1] > 0.02) | (evident > 0.25)) for failed in strict], axis=0)
+    kept = ~(base | broken | (evident > 0.5))
+    expected = [words, chars, symbols, lines, repeats, base, strict.any(axis=0), shrunk, kept]
+    numbered = table([(n, *row) for n, row in enumerate(rows)], f"n int, {SOURCED}")
+    judged = judge_quality(numbered).orderBy("n").toPandas()
+    assert list(judged.pop("host_verdict")) == list(verdicts) and len(set(verdicts)) == 3
+    np.testing.assert_allclose(judged.iloc[:, 3:].to_numpy(float), np.transpose(expected))
+
+
 def test_the_prior_recovers_the_distribution_of_the_rates(table):
     draw = np.random.default_rng(5)
     sizes = draw.integers(1, 200, 4000)
