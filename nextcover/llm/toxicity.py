@@ -1,31 +1,37 @@
 """Scoring texts for toxicity with a classifier learned from confirmed toxic examples and unlabelled text.
 
-No document is ever taken to be clean. A text's features are the distinct words of the whole text and their first few
-letters, so a stem is recognised under endings that training never saw.
+No document is ever taken to be clean. A text's features are the distinct words of the whole text, their first few
+letters, and their short runs of letters from every position. A term is therefore recognised under new endings, and can
+also be learned from compounds and from scripts that are written without spaces.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from math import fsum, inf
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextcover.llm.frames import text_or_empty, utf8, workspace
+from nextcover.llm.frames import Stage, text_or_empty, utf8, workspace
 from nextcover.llm.positive_unlabelled import Examples, fit_non_negative_risk, sigmoid
 from nextcover.llm.workers import bounded_slices, per_row
+from nextcover.operators.skew import overall
 from nextcover.runtime import ship_library
 
 MAX_EXAMPLES = 20_000
 STEM_LENGTHS = range(3, 8)
-MIN_EVIDENCE = 6.0
-"""The log likelihood ratio by which a feature must be commoner in toxic than in unlabelled text."""
+ENOUGH_EVIDENCE = 6.0
+"""A feature is fitted if the log likelihood ratio of its being commoner in toxic text reaches this, or half the best
+feature's ratio. The second lets a model be learned from examples that are too few for the first."""
 
 _WORD = re.compile(r"\w+")
+# From U+2E80 on, a character is a syllable or a whole word, and two of them say as much as five letters.
+_INNER_RUN = re.compile(r"(?=([\u2e80-\U0010ffff]{2}|\w{5}))")
 
 
 @dataclass(frozen=True)
@@ -37,11 +43,27 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
         """Add each row's probability of being toxic. Null and empty texts get the lowest one that the model gives."""
-        return docs.withColumn(score_col, per_row(self._probability, "double")(utf8(text_col)))
+        finder, weights, bias = FeatureFinder(self.weights), list(self.weights.values()), self.bias
 
-    def _probability(self, text: bytes) -> float:
-        present = text_features(text).intersection(self.weights)
-        return float(sigmoid(self.bias + fsum(map(self.weights.get, present))))
+        def probability(text: bytes) -> float:
+            return float(sigmoid(bias + fsum(weights[number] for number in finder.numbers_in(text))))
+
+        return docs.withColumn(score_col, per_row(probability, "double")(utf8(text_col)))
+
+
+class FeatureFinder:
+    """Finds some known features in one pass over a text, without listing all of the text's own."""
+
+    def __init__(self, features: Collection[str]):
+        self._automaton = ahocorasick.Automaton()
+        for number, feature in enumerate(features):
+            self._automaton.add_word(feature, number)
+        self._automaton.make_automaton()
+
+    def numbers_in(self, text: bytes) -> list[int]:
+        """The ascending numbers of those features that :func:`text_features` would list."""
+        found = self._automaton.iter(f" {' '.join(_words(text))} ") if len(self._automaton) else ()
+        return sorted({number for _, number in found})
 
 
 def fit_toxicity(
@@ -59,7 +81,8 @@ def fit_toxicity(
     the machine that submitted the job; if they exceed ``spark.driver.maxResultSize``, the fit fails and drops none.
 
     Rows with a null id are not learned from, and of rows that share an id only the first text in alphabetical order.
-    Without toxic examples, or with a prior of 0 or 1, every text scores the prior.
+    Every text scores the prior if that is 0 or 1, if there are no toxic examples, or if nothing tells them apart
+    because none of their features is even twice as common as in the corpus.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be from 0 to 1")
@@ -75,7 +98,7 @@ def fit_toxicity(
     texts = unlabelled.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     with workspace(unlabelled.sparkSession) as stage:
         examples = stage(texts.join(chosen, "id").groupBy("id", "is_positive").agg(F.expr("binary(min(text)) AS text")))
-        features = _telling_features(examples)
+        features = _telling_features(examples, stage)
         if not features:
             return ToxicityModel({}, float(np.log(prior / (1 - prior))))
         weights, bias = fit_non_negative_risk(_encoded(examples, features), len(features), prior)
@@ -85,12 +108,17 @@ def fit_toxicity(
 
 
 def text_features(text: bytes) -> set[str]:
-    """The words in lower case, each with a closing space, and their stems."""
-    words = {f"{word} " for word in set(_WORD.findall(text.decode(errors="replace").lower()))}
-    return words.union(word[:length] for word in words for length in STEM_LENGTHS)
+    """The words in lower case between spaces, their stems after a space, and their inner runs of letters."""
+    words = {f" {word} " for word in _words(text)}
+    stems = (word[: length + 1] for word in words for length in STEM_LENGTHS)
+    return words.union(stems, _INNER_RUN.findall("".join(words)))
+
+
+def _words(text: bytes) -> set[str]:
+    return set(_WORD.findall(text.decode(errors="replace").lower()))
 
 
-def _telling_features(examples: DataFrame) -> list[str]:
+def _telling_features(examples: DataFrame, stage: Stage) -> list[str]:
     """All features with enough evidence of being at least twice as common in the toxic examples."""
     n_toxic, n_all = examples.selectExpr("count_if(is_positive)", "count(*)").first()
     if not 0 < n_toxic < n_all:
@@ -99,7 +127,8 @@ def _telling_features(examples: DataFrame) -> list[str]:
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     toxic, other, share = F.col("toxic"), F.col("other") + 0.5, n_toxic / n_all
     evidence = toxic * F.log(toxic / (toxic + other) / share) + other * F.log(other / (toxic + other) / (1 - share))
-    telling = counts.where((toxic / share >= 2 * other / (1 - share)) & (evidence >= MIN_EVIDENCE))
+    commoner = stage(counts.where(toxic / share >= 2 * other / (1 - share)))
+    telling = commoner.where(evidence >= overall(commoner, F.least(F.lit(ENOUGH_EVIDENCE), F.max(evidence) / 2)))
     return [row.feature for row in telling.orderBy(evidence.desc(), "feature").select("feature").collect()]
 
 
@@ -115,8 +144,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _encoded(examples: DataFrame, features: list[str]) -> Examples:
-    numbers = {name: number for number, name in enumerate(features)}
-    encode = per_row(lambda text: sorted(map(numbers.get, text_features(text).intersection(numbers))), "array<int>")
+    encode = per_row(FeatureFinder(features).numbers_in, "array<int>")
     table = examples.select("id", "is_positive", encode("text").alias("features")).toArrow()
     table = table.sort_by([("id", "ascending"), ("is_positive", "ascending")])
     present = table["features"].combine_chunks()

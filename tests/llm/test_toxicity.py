@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from nextcover.llm import jobs
+from nextcover.llm import jobs, positive_unlabelled
 from nextcover.llm.positive_unlabelled import Examples, fit_non_negative_risk, sigmoid
-from nextcover.llm.toxicity import ToxicityModel, fit_toxicity
+from nextcover.llm.toxicity import FeatureFinder, ToxicityModel, fit_toxicity, text_features
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 
 # Made-up words that stand for insults in these tests.
@@ -42,6 +42,46 @@ def test_every_word_of_a_large_toxic_vocabulary_is_learned(table, choose, n_insu
     assert min(scores[:-1]) > 0.5 and scores[-1] < 0.3
 
 
+@pytest.mark.parametrize(("letters", "term"), [(range(0x4E00, 0x5A00), "\u9f98\u9f99"), (range(97, 123), STEMS[0])])
+def test_a_term_is_found_inside_unspaced_text(table, choose, letters, term):
+    # Random characters around a made-up term that stands for an insult.
+    def sentence(middle):
+        return middle.join("".join(map(chr, choose.choices(letters, k=20))) for _ in range(2))
+
+    rows = [(number, sentence("" if number % 5 else term)) for number in range(500)]
+    confirmed = table([(number,) for number in range(0, 500, 10)], "doc_id long")
+    unseen = table(enumerate(map(sentence, ["", term] * 50)), DOCUMENTS)
+    scored = fit_toxicity(confirmed, table(rows, DOCUMENTS), prior=0.2).score(unseen).collect()
+    assert [row.score >= 0.3 for row in scored] == [False, True] * 50
+
+
+def test_the_finder_finds_exactly_the_listed_features(choose):
+    texts = [prose(choose, 300).encode() for _ in range(5)]
+    known = sorted(set().union(*map(text_features, texts)))
+    for text in texts:
+        assert {known[number] for number in FeatureFinder(known).numbers_in(text)} == text_features(text)
+
+
+def test_a_handful_of_examples_still_gives_a_fitted_model(spark, small_tables):
+    assert {row.predicted for row in jobs.toxicity_scores(spark, small_tables).collect()} == {0, 1}
+
+
+def test_the_fit_minimises_the_plainly_computed_risk():
+    draw = np.random.default_rng(1)
+    is_toxic, is_positive = np.arange(600) < 200, np.arange(600) < 100
+    present = draw.random((600, 2)) < np.where(is_toxic[:, None], [0.8, 0.3], [0.05, 0.3])
+
+    def risk(*parameters):
+        scores = sigmoid(present @ parameters[:2] + parameters[2])
+        on_negatives = scores[~is_positive].mean() - 0.2 * scores[is_positive].mean()
+        penalty = 0.2 * positive_unlabelled.SPARSITY * sum(parameters[:2])
+        return 0.2 * (1 - scores[is_positive].mean()) + max(0, on_negatives) + penalty
+
+    weights, bias = fit_non_negative_risk(Examples(*np.nonzero(present), is_positive), 2, prior=0.2)
+    searched = min(risk(first, second, -offset) for first in range(20) for second in range(6) for offset in range(12))
+    assert risk(*weights, bias) < searched + 1e-3
+
+
 def test_memorising_the_positives_cannot_push_the_negative_risk_below_zero():
     # Each of 20 positives has a feature of its own, and no unlabelled example has any.
     examples = Examples(np.arange(20), np.arange(20), np.arange(120) < 20)
