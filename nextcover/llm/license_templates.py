@@ -3,23 +3,41 @@
 Each is a line, a paragraph or the whole of the licence's public text or of its customary notice.
 """
 
+# The Creative Commons licences: their conditions in short and in full, and their versions with what each is called.
+_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_EDITIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# The GNU licences: the name and the version of each, and what its customary header calls the work.
+_GNU = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "program"),
+    "GPL-2.0": ("GNU General Public License", "2", "program"),
+    "GPL-3.0": ("GNU General Public License", "3", "program"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "library"),
+}
+
 # The names by which notices call each licence.
 _NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC0-1.0": ["CC0 1.0 Universal"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
     "ISC": ["the ISC License"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
+    **{spdx: [f"the {name}, version {version}"] for spdx, (name, version, _) in _GNU.items()},
+    **{
+        f"CC-{short}-{version}": [f"CC {short} {version}", f"a Creative Commons {full} {version} {edition} License"]
+        for short, full in _CONDITIONS.items()
+        for version, edition in _EDITIONS.items()
+    },
 }
 _OPENINGS = ["Licensed under", "Released under", "This work is licensed under"]
 
@@ -35,17 +53,14 @@ _PARAGRAPHS = [
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission.",
     ),
-    (
-        "GPL-2.0",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-        "option) any later version.",
-    ),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
+    *(
+        (
+            spdx,
+            f"This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as "
+            f"published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+            "any later version.",
+        )
+        for spdx, (name, version, work) in _GNU.items()
     ),
     (
         "ISC",
@@ -116,3 +131,6 @@ LICENSE_TEMPLATES = [
     *_PARAGRAPHS,
     *_FULL_TEXTS,
 ]
+
+# The words that tell a licence from its siblings, besides the digits of its version.
+DECIDING_WORDS = ["affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike"]

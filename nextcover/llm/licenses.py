@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextcover.llm.frames import annotate, document_key, record, text_or_empty, workspace
-from nextcover.llm.license_templates import LICENSE_TEMPLATES
+from nextcover.llm.license_templates import DECIDING_WORDS, LICENSE_TEMPLATES
 from nextcover.operators.skew import Lookup
 from nextcover.runtime import local_table, materialize
 
+UNKNOWN_VARIANT = "LicenseRef-Unknown-Variant"
+
+_DIGITS = list("123456789")
 _WORD = r"[\p{L}\p{N}]+"
 # What stands between two words at the end of a line, of a paragraph and of a sentence.
 _BREAKS = (r"\n", r"\n[^\n]*\n", r"[.!?][\"')]?\s|\n[^\n]*\n")
@@ -31,9 +34,13 @@ def scan_licenses(
     ``threshold``. Sets of ``a`` and ``b`` bigrams cannot score over ``2 min(a, b) / (a + b)``, so a document meets only
     the templates that it shares enough bigrams with, and a passage only those of a fitting size.
 
-    A match gives way to a better one of another licence that overlaps it: one with a higher coefficient, or else a
-    longer one. Other ties go to the first licence in alphabetical order. A document without a match, such as a null or
-    empty one, gets null, null and an empty list. Templates of under two words or without a licence match nothing.
+    Sibling licences differ in a word or two. If a licence has a version, a passage must therefore also agree with its
+    template in the digits and the ``DECIDING_WORDS``, and is otherwise reported as an ``UNKNOWN_VARIANT``.
+
+    A match gives way to a better one of another licence that overlaps it: a known one, then one with a higher
+    coefficient, then a longer one. Other ties go to the first licence in alphabetical order. A document without a
+    match, such as a null or empty one, gets null, null and an empty list. Templates of under two words or without a
+    licence match nothing.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -62,11 +69,15 @@ def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Add the 64-bit hashes of the ``bigrams`` of ``text`` in order, and drop the rows that have none."""
+    """Add the 64-bit hashes of the ``bigrams`` of ``text`` in order, and drop the rows that have none.
+
+    ``marks`` has each digit and deciding word in its place, and null for other words.
+    """
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     pairs = "transform(slice(words, 2, size(words) - 1), (word, before) -> xxhash64(words[before], word))"
     worded = _with_once(rows, "words", words).where("size(words) > 1")
-    return _with_once(worded, "bigrams", F.expr(pairs)).drop("words")
+    marks = F.transform("words", lambda word: F.when(word.isin(*_DIGITS, *DECIDING_WORDS), word))
+    return _with_once(worded, "bigrams", F.expr(pairs)).withColumn("marks", marks).drop("words")
 
 
 def _with_bounds(templates: DataFrame, threshold: float) -> DataFrame:
@@ -79,6 +90,8 @@ def _with_bounds(templates: DataFrame, threshold: float) -> DataFrame:
         "license",
         F.size("bigrams").alias("width"),
         expected.alias("expected"),
+        F.when(F.col("license").rlike(r"\d\.\d"), F.array_compact("marks")).alias("deciding"),
+        F.element_at("marks", -1).isin(_DIGITS).eqNullSafe(True).alias("ends_in_digit"),
         F.ceil(F.size(expected) * ratio * (1 - _ROUNDING)).cast("int").alias("fewest"),
         F.floor(F.size(expected) / ratio * (1 + _ROUNDING)).alias("most"),
     )
@@ -125,9 +138,13 @@ def _matches(pairs: DataFrame, threshold: float) -> DataFrame:
     fitting = "filter(passages, passage -> passage.size >= fewest AND passage.size <= most).span"
     found = "slice(bigrams, span.start + 1, span.length)"
     dice = f"2 * size(array_intersect({found}, expected)) / (size(array_distinct({found})) + size(expected))"
-    scored = f"transform(concat({fitting}, {windows}), span -> named_struct('span', span, 'dice', {dice}))"
+    # A version at the end of a template may go on in the text, as 2 does in 2.1.
+    agrees = "array_compact(slice(marks, span.start + 1, span.length + 1 + int(ends_in_digit))) = deciding"
+    judged = f"named_struct('span', span, 'dice', {dice}, 'agrees', coalesce({agrees}, true))"
+    scored = f"transform(concat({fitting}, {windows}), span -> {judged})"
     matches = _with_once(pairs, "hits", F.expr(hits)).select("doc", "license", F.inline(F.expr(scored)))
-    return matches.where(F.col("dice") >= threshold).select("doc", "license", "span.*", "dice").distinct()
+    named = F.when(F.col("agrees"), F.col("license")).otherwise(UNKNOWN_VARIANT).alias("license")
+    return matches.where(F.col("dice") >= threshold).select("doc", named, "span.*", "dice").distinct()
 
 
 def _unbeaten(matches: DataFrame) -> DataFrame:
@@ -136,6 +153,7 @@ def _unbeaten(matches: DataFrame) -> DataFrame:
     rivals = "collect_list(struct(license, start, length, rank)) OVER (PARTITION BY doc, block)"
     beaten = """exists(rivals, rival -> rival.license != license AND rival.rank < rank
         AND rival.start < start + length AND start < rival.start + rival.length)"""
-    placed = matches.selectExpr("*", "struct(-dice, -length, license) AS rank", f"explode({blocks}) AS block")
+    rank = f"struct(license = '{UNKNOWN_VARIANT}', -dice, -length, license) AS rank"
+    placed = matches.selectExpr("*", rank, f"explode({blocks}) AS block")
     contested = placed.withColumn("rivals", F.expr(rivals)).withColumn("beaten", F.expr(beaten))
     return contested.groupBy(*matches.columns).agg(F.expr("bool_or(beaten) AS beaten")).where("NOT beaten")

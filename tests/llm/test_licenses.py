@@ -8,7 +8,7 @@ import pytest
 
 from nextcover.llm import jobs
 from nextcover.llm.license_templates import LICENSE_TEMPLATES
-from nextcover.llm.licenses import scan_licenses
+from nextcover.llm.licenses import UNKNOWN_VARIANT, scan_licenses
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, runs_python
 
 
@@ -82,6 +82,34 @@ def test_notices_are_found_amid_other_text(table, choose):
     assert {row.text: row.licenses for row in scanned.collect()} == expected
 
 
+def test_sibling_licences_get_their_own_names_or_none(table):
+    def header(work: str, name: str, version: str) -> str:
+        return (
+            f" * {work} is free software; you can redistribute it and/or modify\n"
+            f" * it under the terms of the GNU {name} Public License as published by\n"
+            f" * the Free Software Foundation; either version {version} of the License, or\n"
+            " * (at your option) any later version.\n"
+        )
+
+    expected = {
+        header("This program", "Affero General", "3"): "AGPL-3.0",
+        header("This program", "Lesser General", "3"): "LGPL-3.0",
+        header("Foobar", "Lesser General", "2.1"): "LGPL-2.1",
+        header("This library", "General", "2"): "GPL-2.0",
+        header("This program", "General", "1"): UNKNOWN_VARIANT,
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "Licensed under the GNU General Public License, version 2.1": UNKNOWN_VARIANT,
+        "Part 5 is licensed under the GNU General Public License, version 3.0, since 2007": "GPL-3.0",
+        "This work is licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "This work is licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 3.0 International License": "CC-BY-3.0",
+        "This work is licensed under a Creative Commons Attribution 2.5 Generic License": UNKNOWN_VARIANT,
+        "This work is licensed under the Apache License, Version 1.1": UNKNOWN_VARIANT,
+    }
+    scanned = scan_licenses(table(enumerate(expected), DOCUMENTS))
+    assert {row.text: row.licenses for row in scanned.collect()} == {text: [name] for text, name in expected.items()}
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_size_bounds_lose_no_match(table, choose, as_if_huge, threshold):
     def stretch() -> str:
