@@ -37,8 +37,9 @@ def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of 50 or more words that an earlier document holds. Every document stays."""
-    return _edit_texts(docs, lambda texts: remove_repeats(texts, min_words=50))
+    """Cut the passages of 50 or more words that an earlier document holds. Documents without words left go."""
+    cut = _edit_texts(docs, lambda texts: remove_repeats(texts, min_words=50))
+    return cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
