@@ -17,6 +17,7 @@ def test_each_stage_takes_effect_and_clean_text_arrives_unchanged(spark, table,
     texts_and_results = [
         (f"{own[0]}\n{footer}", f"{own[0]}\n{footer}"),
         (f"{own[1]}\n{footer}!", own[1]),
+        (own[0], None),
         ("too short", None),
         (None, None),
         (" ".join(story), " ".join(story)),
@@ -33,6 +34,11 @@ def test_each_stage_takes_effect_and_clean_text_arrives_unchanged(spark, table,
     assert found == {number: result for number, (_, result) in enumerate(texts_and_results) if result}
 
 
+def test_an_empty_table_gives_no_pieces(spark, table, tmp_path):
+    table([], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_extra_columns_and_no_rows(spark, table, choose, name, stage):
     good = prose(choose, 60)
