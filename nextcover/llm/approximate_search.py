@@ -20,6 +20,7 @@ from pyspark.sql.types import FloatType
 from nextcover.llm.cross_polytope import CrossPolytopes
 from nextcover.llm.frames import Stage, workspace
 from nextcover.llm.workers import per_batch
+from nextcover.operators.cleaning import union_all
 from nextcover.operators.ordered import first_rows
 from nextcover.operators.sampling import random_rows
 from nextcover.operators.skew import Lookup, unbounded
@@ -27,7 +28,7 @@ from nextcover.runtime import local_table, materialize, ship_library
 from nextcover.settings import SEED
 
 _PAIRS = "query_id long, vec_id long, score double"
-_LARGEST_PROBED_SHARE = 1 / 16
+_BUCKETS_PER_PROBE = 16
 _ROUNDING = 1e-9
 _VALUES_AT_ONCE = 1 << 21
 
@@ -36,7 +37,7 @@ _VALUES_AT_ONCE = 1 << 21
 class IndexSettings:
     """How the index is laid out.
 
-    Tables have about ``bucket_rows`` vectors per bucket, and a query visits up to ``probes`` buckets of each. Tables
+    Tables have about ``bucket_rows`` vectors per bucket, and a query visits ``probes`` buckets of each. Tables
     are added until they find a share ``recall`` of the true neighbours of at most ``sample_queries`` queries. If
     ``max_tables`` do not, the probes are doubled. ``tables_per_pass`` bounds the copies of the data that are shuffled
     at once, and ``tile_rows`` the vectors of either side that a task compares at once; neither changes the result.
@@ -138,8 +139,10 @@ class _Ranking:
     k: int
     exclude_self: bool
 
-    def rerank(self, queries: pa.Table, data: pa.Table, dimensions: int) -> pa.Table:
-        """The best pairs of two small tables of ``id`` and ``vector``.
+    def rerank(
+        self, queries: pa.Table, data: pa.Table, dimensions: int, floors: np.ndarray | float = -np.inf
+    ) -> pa.Table:
+        """The best pairs of two small tables of ``id`` and ``vector``, but none below its query's floor.
 
         The last digits of a matrix product depend on its shape. It therefore only picks the contenders, whose scores
         are summed again in a fixed order and so are the same in every bucket.
@@ -151,7 +154,7 @@ class _Ranking:
         if self.exclude_self:
             rough[query_ids[:, None] == data_ids] = -np.inf
         worst = np.partition(rough, -self.k, axis=1)[:, [-self.k]] if len(data_ids) > self.k else -np.inf
-        rows, columns = np.nonzero(rough > worst - _ROUNDING)
+        rows, columns = np.nonzero(rough > np.maximum(worst, floors) - _ROUNDING)
         parts = np.array_split(np.arange(len(rows)), len(rows) * dimensions // _VALUES_AT_ONCE + 1)
         products = np.concatenate([(asked[rows[part]] * offered[columns[part]]).sum(axis=1) for part in parts])
         scores = products / scale[rows, columns] + 0.0
@@ -174,14 +177,14 @@ def _fit_layout(
     if not n_rows or not len(sample):
         return None
     dimensions = 1 << ceil(log2(width))
-    bits = max(dimensions.bit_length(), round(log2(n_rows / settings.bucket_rows)))
+    bits = round(log2(max(n_rows / settings.bucket_rows, settings.probes * _BUCKETS_PER_PROBE)))
     hashes = CrossPolytopes(dimensions, bits, settings.seed)
     truth = _true_neighbours(sample, data, dimensions, ranking, settings.tile_rows, stage)
     if not len(truth):
         return None
     asked, wanted = _units(sample["vector"], dimensions), _units(truth["vector"], dimensions)
     asker = np.searchsorted(sample["id"].to_numpy(), truth["query_id"].to_numpy())
-    probes = min(settings.probes, ceil(2**bits * _LARGEST_PROBED_SHARE))
+    probes = settings.probes
     while True:
         is_found = np.zeros(len(truth), bool)
         for table in range(settings.max_tables):
@@ -209,15 +212,24 @@ def _true_neighbours(
 def _search(
     queries: DataFrame, data: DataFrame, layout: Layout, ranking: _Ranking, settings: IndexSettings, stage: Stage
 ) -> DataFrame:
-    """Probe the tables a few at a time. Queries that are still short of neighbours then probe ever more buckets."""
+    """Probe the tables a few at a time. Queries that are still short of neighbours then probe ever more buckets.
+
+    A query carries its ``k``-th score so far as a floor, so later buckets pass on only what could improve its list.
+    """
 
     def rerank(tile: pa.Table) -> pa.Table:
         is_query = tile["is_query"].to_numpy()
-        return ranking.rerank(tile.filter(is_query), tile.filter(~is_query), layout.hashes.dimensions)
+        floors = tile["floor"].to_numpy()[is_query, None]
+        return ranking.rerank(tile.filter(is_query), tile.filter(~is_query), layout.hashes.dimensions, floors)
+
+    def served(found: DataFrame) -> DataFrame:
+        lists = found.groupBy(F.col("query_id").alias("id")).agg(F.count("*").alias("n"), F.min("score").alias("floor"))
+        return unbounded(lists.where(F.col("n") == ranking.k).drop("n"))
 
     def improved(found: DataFrame, asking: DataFrame, layout: Layout, tables: tuple[int, ...]) -> DataFrame:
         with workspace(data.sparkSession) as stage_briefly:
-            tiles = _tiles(asking, data, layout, tables, settings.tile_rows, stage_briefly)
+            floored = asking.join(served(found), "id", "left")
+            tiles = _tiles(floored, data, layout, tables, settings.tile_rows, stage_briefly)
             met = tiles.groupBy("bucket", "query_tile", "data_tile").applyInArrow(rerank, _PAIRS)
             return stage(ranking.best(found.union(met)))
 
@@ -225,11 +237,10 @@ def _search(
     for tables in batched(range(layout.tables), settings.tables_per_pass):
         found = improved(found, queries, layout, tables)
     while layout.probes < 2**layout.hashes.bits:
-        served = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") == ranking.k)
-        queries = stage(queries.join(unbounded(served), "id", "anti"))
+        queries = stage(queries.join(served(found), "id", "anti"))
         if queries.isEmpty():
             break
-        layout = replace(layout, probes=round(layout.probes / _LARGEST_PROBED_SHARE))
+        layout = replace(layout, probes=layout.probes * _BUCKETS_PER_PROBE)
         found = improved(found, queries, layout, (0,))
     return found
 
@@ -242,7 +253,8 @@ def _tiles(
         side.withColumns({"is_query": F.lit(side is queries), "buckets": _buckets(layout.hashes, tables, probes)})
         for side, probes in ((queries, layout.probes), (data, 1))
     ]
-    entries = stage(sides[0].union(sides[1])).selectExpr("id", "vector", "is_query", "explode(buckets) AS bucket")
+    hashed = stage(union_all(sides)).fillna(-np.inf, "floor")
+    entries = hashed.selectExpr("id", "vector", "floor", "is_query", "explode(buckets) AS bucket")
     grids = entries.groupBy("bucket").agg(
         F.expr(f"ceil(count_if(is_query) / {tile_rows:d}) AS query_tiles"),
         F.expr(f"ceil(count_if(NOT is_query) / {tile_rows:d}) AS data_tiles"),
