@@ -73,6 +73,38 @@ class CoverTree:
         return np.repeat(self.first_child[nodes], counts) + place, place > 0
 
 
+def farthest_first(points: np.ndarray, count: int) -> np.ndarray:
+    """At most ``count`` points that form a level of a cover tree: they cover all within their least distance."""
+    chosen, distances = [0], np.square(points - points[0]).sum(axis=1)
+    while len(chosen) < count and distances.max() > 0:
+        chosen.append(distances.argmax())
+        np.minimum(distances, np.square(points - points[chosen[-1]]).sum(axis=1), out=distances)
+    return points[chosen]
+
+
+def reachable_balls(queries: CoverTree, floors: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """The balls in which some query could reach its floor. Each query node first prunes against its worst floor."""
+    width, norms = min(queries.points.shape[1], centres.shape[1]), np.linalg.norm(centres, axis=1)
+    is_reached, pending = np.zeros(len(centres), bool), [(0, np.arange(len(centres)))]
+    while pending and not is_reached.all():
+        group, balls = pending.pop()
+        start, stop = queries.start[group], queries.stop[group]
+        query, balls = queries.points[start].astype(np.float64), balls[~is_reached[balls]]
+        gain = _most_gain(np.linalg.norm(query), queries.radius[group], norms[balls], radii[balls])
+        balls = balls[centres[balls, :width] @ query[:width] + gain >= floors[start:stop].min()]
+        if stop - start == 1:
+            is_reached[balls] = True
+        elif len(balls):
+            pending += [(child, balls) for child in range(queries.first_child[group], queries.first_child[group + 1])]
+    return np.flatnonzero(is_reached)
+
+
+def _most_gain(query_norm: float, spread: float, norms: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """By how much points within ``spread`` of a query and within ``radii`` of some centres can outscore those."""
+    query_reach = query_norm + spread
+    return spread * norms + radii * query_reach + _SLACK * query_reach * (norms + radii)
+
+
 def _nearest_in_net(offsets: np.ndarray, squares: np.ndarray, reach: float) -> np.ndarray:
     """Make the farthest point a centre until all are within ``reach`` of one; give each point's nearest centre."""
     nearest, distances = np.zeros(len(offsets), np.int64), squares.copy()
@@ -87,11 +119,15 @@ def _nearest_in_net(offsets: np.ndarray, squares: np.ndarray, reach: float) -> n
 class DualSearch:
     """The ``k`` data points with the largest inner product for each query, ties going to the smaller id.
 
+    ``floors`` are scores that the queries are known to reach ``k`` times; all below them is pruned from the start.
     ``scored`` counts the inner products of a query and a point that could not be pruned.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, exclude_self: bool):
+    def __init__(
+        self, queries: CoverTree, data: CoverTree, k: int, exclude_self: bool, floors: np.ndarray | None = None
+    ):
         self._queries, self._data, self._k, self._exclude_self = queries, data, k, exclude_self
+        self._floors = np.full(len(queries.ids), -np.inf) if floors is None else floors
         width = min(queries.points.shape[1], data.points.shape[1])
         self._query_points, self._data_points = (tree.points[:, :width].astype(np.float64) for tree in (queries, data))
         self._query_norms = np.linalg.norm(self._query_points, axis=1)
@@ -109,9 +145,14 @@ class DualSearch:
         root = np.array([0])
         self._score(0, root)
         self._descend(0, root)
-        rows, places = np.nonzero(self._scores > self._nothing)
+        rows, places = np.nonzero((self._scores > self._nothing) & (self._scores >= self._floors[:, None]))
         return self._queries.ids[rows], self._ids[rows, places], self._scores[rows, places]
 
+    def floors(self) -> np.ndarray:
+        """After :meth:`run`, each query's ``k``-th score less a margin for rounding, or else minus infinity."""
+        last = self._scores[:, -1]
+        return np.where(last > self._nothing, last - _SLACK * self._query_norms * self._data_norms.max(), -np.inf)
+
     def _descend(self, group: int, nodes: np.ndarray) -> None:
         """Finish a query node against data nodes whose centres it has been scored with."""
         queries, data = self._queries, self._data
@@ -131,12 +172,11 @@ class DualSearch:
         """The nodes with unscored points that could reach the worst ``k``-th score among the group's queries."""
         queries, data = self._queries, self._data
         nodes = nodes[data.stop[nodes] - data.start[nodes] > 1]
-        query, spread = queries.start[group], queries.radius[group]
-        centres, radii = data.start[nodes], data.radius[nodes]
-        query_reach, data_reach = self._query_norms[query] + spread, self._data_norms[centres] + radii
-        gain = spread * self._data_norms[centres] + radii * query_reach
-        bound = self._data_points[centres] @ self._query_points[query] + gain + _SLACK * query_reach * data_reach
-        return nodes[bound >= self._scores[query : queries.stop[group], -1].min()]
+        query, centres = queries.start[group], data.start[nodes]
+        rows, spread = slice(query, queries.stop[group]), queries.radius[group]
+        gain = _most_gain(self._query_norms[query], spread, self._data_norms[centres], data.radius[nodes])
+        worst = np.maximum(self._scores[rows, -1], self._floors[rows]).min()
+        return nodes[self._data_points[centres] @ self._query_points[query] + gain >= worst]
 
     def _score(self, group: int, points: np.ndarray) -> None:
         rows = slice(self._queries.start[group], self._queries.stop[group])

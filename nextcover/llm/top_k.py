@@ -1,7 +1,9 @@
 """Exact search for the vectors with the largest inner products."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import ceil
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from nextcover.llm.cover_tree import CoverTree, DualSearch
+from nextcover.llm.cover_tree import CoverTree, DualSearch, reachable_balls
+from nextcover.llm.vector_cells import CellIndex, choose_centres, per_cell
 from nextcover.operators.ordered import first_rows
-from nextcover.operators.skew import unbounded
 from nextcover.runtime import materialize, ship_library
 
 BLOCK_ROWS = 4096
 BLOCK_PAIRS_PER_TASK = 16
 
 _LARGEST_SQUARE = {"long": 2.0**62, "double": 1e300}
+_VISITS = "block long, rows long, tree binary, floors array<double>, cells array<int>"
+_MEETING = ("cell", "part", "share")
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
@@ -41,8 +45,10 @@ def top_k_inner_products(
 ) -> DataFrame:
     """For each query its ``k`` best data vectors, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both sides are dealt into blocks of about ``block_rows``, and each block is indexed once as a cover tree. Each
-    query tree is then searched together with each data tree, and tasks pass on only their ``k`` best per query.
+    Queries and data share the top level of a cover tree, and below it are indexed in blocks of about ``block_rows``.
+    A query block takes its first ``k``-th scores from the most promising data block, and then visits only the cells
+    whose covering radii let them reach those. Tasks pass on at most their ``k`` best per query. Evenly spread vectors
+    of many dimensions leave nothing to prune, and cost queries times rows.
 
     Scores are exact longs if both sides hold integers, and otherwise doubles. Ties go to the smaller id. With
     ``exclude_self`` a query skips the vector that has its own id. Shorter vectors are padded with zeros. Rows take no
@@ -54,42 +60,95 @@ def top_k_inner_products(
     ship_library()
     components = [side.select(vector_col).schema[0].dataType.elementType for side in (queries, data)]
     kind = "long" if all(isinstance(component, IntegralType) for component in components) else "double"
-    query_trees, query_blocks = _index(_usable(queries, id_col, vector_col, kind), block_rows)
-    data_trees, data_blocks = _index(_usable(data, id_col, vector_col, kind), block_rows)
-    left = query_trees.selectExpr("block AS i", f"explode(sequence(0L, {data_blocks - 1})) AS j", "tree AS queries")
-    right = data_trees.selectExpr(f"explode(sequence(0L, {query_blocks - 1})) AS i", "block AS j", "tree AS data")
-    pairs = query_blocks * data_blocks
-    tasks = max(min(pairs, data.sparkSession.sparkContext.defaultParallelism), ceil(pairs / BLOCK_PAIRS_PER_TASK))
-    paired = left.repartition(tasks, "i", "j").join(unbounded(right.repartition(tasks, "i", "j")), ["i", "j"])
+    sides = (_usable(side, id_col, vector_col, kind) for side in (queries, data))
+    route = SearchRoute.find(*sides, k, exclude_self, block_rows)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in zip(batch["queries"], batch["data"], strict=True):
-                trees = (CoverTree.from_bytes(tree.as_py()) for tree in pair)
-                yield pa.record_batch([*DualSearch(*trees, k, exclude_self).run()], ["query_id", "vec_id", "score"])
+        for visit, *trees in _tree_pairs(batches):
+            pairs = DualSearch(*trees, k, exclude_self, visit["floors"][0].values.to_numpy()).run()
+            yield pa.record_batch([*pairs], ["query_id", "vec_id", "score"])
 
-    found = paired.mapInArrow(search, f"query_id long, vec_id long, score {kind}")
+    meetings = _meetings(route.visits, route.data.trees, route.data.parts, block_rows)
+    found = meetings.mapInArrow(search, f"query_id long, vec_id long, score {kind}")
     best = first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
 
+@dataclass(frozen=True)
+class SearchRoute:
+    """The indexed ``data``, and the stored ``visits``: each query block with its ``floors`` and unpruned ``cells``."""
+
+    data: CellIndex
+    visits: DataFrame
+
+    @classmethod
+    def find(cls, queries: DataFrame, vectors: DataFrame, k: int, exclude_self: bool, block_rows: int) -> Self:
+        """Index two tables of ``id`` and ``vector``, and prune the pairs of a query block and a cell."""
+        centres = choose_centres(vectors, block_rows)
+        asked, data = (CellIndex.build(side, centres, block_rows) for side in (queries, vectors))
+        filled = np.flatnonzero(data.rows).astype(np.int32)
+        balls = centres[filled], data.radii[filled]
+
+        def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for visit, query_tree, data_tree in _tree_pairs(batches):
+                search = DualSearch(query_tree, data_tree, k, exclude_self)
+                search.run()
+                floors = search.floors()
+                cells = filled[reachable_balls(query_tree, floors, *balls)]
+                block = visit.select(["block", "rows", "tree"])
+                yield block.append_column("floors", pa.array([floors])).append_column("cells", pa.array([cells]))
+
+        # A cell of a few outliers would give low floors, or none.
+        usual = np.flatnonzero(data.rows >= data.rows.mean() / 2)
+        first = per_cell(usual[(centres @ centres[usual].T).argmax(axis=1)]).cast("int")
+        blocks = asked.trees.withColumns({"block": F.xxhash64("cell", "part"), "cells": F.array(first)})
+        blocks = blocks.selectExpr("block", "rows", "tree", "cast(NULL AS array<double>) AS floors", "cells")
+        meetings = _meetings(blocks, data.trees, data.parts.clip(max=1), block_rows)
+        return cls(data, materialize(meetings.mapInArrow(prune, _VISITS)))
+
+    def joined_share(self) -> float:
+        """The share of all pairs of a query block and a data block that the search still has to join."""
+        cells = self.visits.selectExpr("explode(cells) AS cell")
+        joined = cells.agg(F.sum(per_cell(self.data.parts))).first()[0]
+        return joined / (self.visits.count() * int(self.data.parts.sum())) if joined else 0.0
+
+
 def _usable(rows: DataFrame, id_col: str, vector_col: str, kind: str) -> DataFrame:
     vectors = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast(f"array<{kind}>")).toDF("id", "vector")
     square = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * double(x))")
     return vectors.where(F.col("id").isNotNull() & (square < _LARGEST_SQUARE[kind]))
 
 
-def _index(vectors: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """A stored ``tree`` for each ``block``, and the number of blocks."""
-    blocks = max(1, ceil(vectors.count() / block_rows))
-    once = vectors.groupBy("id").agg(F.min("vector").alias("vector"))
-    dealt = once.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    return materialize(dealt.groupBy("block").applyInArrow(_build_tree, "block long, tree binary")), blocks
+def _meetings(visits: DataFrame, trees: DataFrame, parts: np.ndarray, block_rows: int) -> DataFrame:
+    """The first ``parts`` data blocks of each cell, each followed in its partition by the query blocks that visit it.
 
-
-def _build_tree(block: pa.Table) -> pa.Table:
-    vectors = block["vector"].combine_chunks()
-    values, lengths = vectors.flatten().to_numpy(), vectors.value_lengths().to_numpy()
-    points = np.zeros((len(vectors), lengths.max()), values.dtype)
-    points[np.arange(points.shape[1]) < lengths[:, None]] = values
-    return pa.table({"block": block["block"][:1], "tree": [CoverTree.build(block["id"].to_numpy(), points).to_bytes()]})
+    A data block is shuffled once, unless it has visitors for several tasks: those are dealt into shares.
+    """
+    visitors = visits.selectExpr("explode(cells) AS cell", "block", "rows", "tree", "floors")
+    load = np.zeros(len(parts))
+    for cell, rows in visitors.groupBy("cell").sum("rows").collect():
+        load[cell] = rows / (block_rows * BLOCK_PAIRS_PER_TASK)
+    shares = np.ceil(load).astype(np.int64)
+
+    def each_below(counts: np.ndarray) -> Column:
+        return F.explode(F.sequence(F.lit(0), per_cell(counts) - 1))
+
+    visitors = visitors.where(per_cell(parts) > 0).withColumn("part", each_below(parts))
+    visitors = visitors.withColumn("share", F.pmod("block", per_cell(shares)))
+    hosts = trees.where((F.col("part") < per_cell(parts)) & (per_cell(shares) > 0))
+    hosts = hosts.withColumn("share", each_below(shares))
+    meetings, cores = int(shares @ parts), trees.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(meetings, cores), ceil(load @ parts), ceil(meetings / BLOCK_PAIRS_PER_TASK))
+    together = hosts.unionByName(visitors, allowMissingColumns=True).repartition(tasks, *_MEETING)
+    return together.sortWithinPartitions(*_MEETING, F.asc_nulls_first("block"))
+
+
+def _tree_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, CoverTree, CoverTree]]:
+    """From the rows of :func:`_meetings`, each visitor's row and tree with the data tree that it visits."""
+    hosted = host = None
+    for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+        meeting, tree = [row[name][0] for name in _MEETING], CoverTree.from_bytes(row["tree"][0].as_py())
+        if not row["block"][0].is_valid:
+            hosted, host = meeting, tree
+        elif meeting == hosted:
+            yield row, tree, host
