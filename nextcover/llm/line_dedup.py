@@ -3,7 +3,8 @@
 Equal lines are merged first, and MinHash bands put the distinct ones into buckets. Comparing all lines of a bucket
 with each other would be quadratic for a large family of near copies. So each is first verified against one line, the
 bucket's leader, which unites such a family. After that only pairs that are still in different components can change
-anything, and those are all verified, tile by tile.
+anything. Buckets that still hold many components are split by their lines' rarest shingles, which loses no alike pair,
+and the pairs that remain are all verified, tile by tile.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from nextcover.llm.components import connected_components
+from nextcover.llm.crowded_buckets import CROWD_COMPONENTS, split_crowds
 from nextcover.llm.frames import Stage, annotate, document_key, utf8, workspace
 from nextcover.llm.minhash import ENTRIES_PER_SHARD, PACKED_ENTRIES, Banding, pack_entries, shared_buckets
 from nextcover.llm.workers import bounded_slices, per_batch
@@ -38,6 +40,7 @@ def remove_duplicate_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     tile_bytes: int = TILE_BYTES,
+    crowd: int = CROWD_COMPONENTS,
 ) -> DataFrame:
     """Keep only the first line of each component of alike lines, and add ``n_removed_lines``.
 
@@ -49,7 +52,7 @@ def remove_duplicate_lines(
     stays null.
     """
     key = document_key(id_col, text_col)
-    removals = _find_removals(docs.select(key.alias("doc"), utf8(text_col).alias("text")), banding, tile_bytes)
+    removals = _find_removals(docs.select(key.alias("doc"), utf8(text_col).alias("text")), banding, tile_bytes, crowd)
 
     def result(found: Column) -> Column:
         cuts, text = found["cuts"], F.col(text_col).cast("string")
@@ -70,7 +73,7 @@ def _without_lines(text: Column, cuts: Column) -> Column:
     return F.array_join(F.zip_with(starts, stops, stretch), "\n")
 
 
-def _find_removals(texts: DataFrame, banding: Banding, tile_bytes: int) -> DataFrame:
+def _find_removals(texts: DataFrame, banding: Banding, tile_bytes: int, crowd: int) -> DataFrame:
     """The ``cuts`` of each ``doc`` that loses lines."""
     ship_library()
     with workspace(texts.sparkSession) as stage:
@@ -91,7 +94,7 @@ def _find_removals(texts: DataFrame, banding: Banding, tile_bytes: int) -> DataF
 
         candidates = lines.where("is_member").groupBy("line").agg(F.min("first").alias("first"))
         candidates = stage(_with_content(texts, candidates))
-        components = _components(members, candidates.drop("first"), banding, tile_bytes, stage)
+        components = _components(members, candidates.drop("first"), banding, tile_bytes, crowd, stage)
         linked = candidates.select("line", "first").join(unbounded(components), "line")
         winners = stage(linked.groupBy("component").agg(F.min("first").alias("winner")))
         near = Lookup(winners).attach(linked, ["component"]).where("first != winner").select("first.*")
@@ -144,7 +147,9 @@ def _with_content(texts: DataFrame, lines: DataFrame) -> DataFrame:
     return cut.distinct().drop("doc")
 
 
-def _components(members: DataFrame, contents: DataFrame, banding: Banding, tile_bytes: int, stage: Stage) -> DataFrame:
+def _components(
+    members: DataFrame, contents: DataFrame, banding: Banding, tile_bytes: int, crowd: int, stage: Stage
+) -> DataFrame:
     """The ``component`` of each ``line`` that is like another one in one of its buckets.
 
     Adaptive execution splits the joins on a crowded bucket and on its leader.
@@ -157,35 +162,27 @@ def _components(members: DataFrame, contents: DataFrame, banding: Banding, tile_
     united = connected_components(pairs.where(alike).select("line", "leader"), stage).toDF("line", "component")
 
     labelled = followers.where("size > 2").join(unbounded(united), "line", "left")
-    labelled = stage(labelled.selectExpr("bucket", "line", "coalesce(component, line) AS component"))
-    tiles = _tiles(labelled, contents, tile_bytes, stage).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    labelled = labelled.selectExpr("bucket", "line", "coalesce(component, line) AS component", "true AS is_early")
+    sized = stage(labelled.join(unbounded(contents.selectExpr("line", "length(content) + 1024 AS bytes")), "line"))
+    tiles = _tiles(*split_crowds(sized, contents, banding, stage, crowd), contents, tile_bytes)
+    tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
     missed = stage(tiles.mapInArrow(partial(_link_tiles, banding=banding), "line long, component long"))
     return united if missed.isEmpty() else connected_components(united.union(missed), stage).toDF("line", "component")
 
 
-def _tiles(members: DataFrame, contents: DataFrame, tile_bytes: int, stage: Stage) -> DataFrame:
-    """Lay out each bucket of several components as a grid in which every pair across components meets.
-
-    The rows hold the *probes*, all lines outside the bucket's largest component. The columns hold all its lines.
-    """
-    sized = members.join(unbounded(contents.selectExpr("line", "length(content) + 1024 AS bytes")), "line")
-    grids = (
-        sized.groupBy("bucket", "component")
-        .agg(F.sum("bytes").alias("bytes"))
-        .groupBy("bucket")
-        .agg(
-            F.expr("max_by(component, bytes) AS largest"),
-            F.expr(f"ceil((sum(bytes) - max(bytes)) / {tile_bytes:d}) AS rows"),
-            F.expr(f"ceil(sum(bytes) / {tile_bytes:d}) AS columns"),
-        )
-        .where("rows > 0")
-    )
-    placed = Lookup(stage(grids)).attach(members, ["bucket"], "inner").join(unbounded(contents), "line")
+def _tiles(members: DataFrame, loads: DataFrame, contents: DataFrame, tile_bytes: int) -> DataFrame:
+    """Lay out each bucket of ``loads`` as a grid whose rows hold its probes, and whose columns hold all its lines."""
+    grid = {
+        "rows": F.ceil(F.col("probe_bytes") / tile_bytes),
+        "columns": F.ceil(F.col("all_bytes") / tile_bytes),
+        "is_passive": F.expr("if(probes_are_early, NOT is_early, component = largest)"),
+    }
+    placed = Lookup(loads).attach(members, ["bucket"], "inner").withColumns(grid).join(unbounded(contents), "line")
     as_target = "transform(sequence(0L, rows - 1), row -> struct(row, pmod(xxhash64(line), columns), false))"
     as_probe = "transform(sequence(0L, columns - 1), column -> struct(pmod(xxhash64(line), rows), column, true))"
     kind = "array<struct<row: long, column: long, is_probe: boolean>>"
-    roles = F.concat(F.expr(as_target).cast(kind), F.expr(f"if(component = largest, array(), {as_probe})").cast(kind))
-    return placed.select("bucket", F.inline(roles), F.expr("component = largest AS is_largest"), "component", "content")
+    roles = F.concat(F.expr(as_target).cast(kind), F.expr(f"if(is_passive, array(), {as_probe})").cast(kind))
+    return placed.select("bucket", F.inline(roles), "is_passive", "component", "content")
 
 
 def _are_alike(firsts: pa.Array, seconds: pa.Array, banding: Banding) -> pa.Array:
@@ -201,8 +198,8 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator
     links = set()
     for _, tile in groupby(rows, lambda row: row[: len(_TILE)]):
         targets, probes = sides = [], []
-        for *_, is_probe, is_largest, component, content in tile:
-            sides[is_probe].append((component, is_largest, shingles(content)))
+        for *_, is_probe, is_passive, component, content in tile:
+            sides[is_probe].append((component, is_passive, shingles(content)))
         links.update(_link_tile(probes, targets, banding))
     yield pa.record_batch(list(np.array(list(links), np.int64).reshape(-1, 2).T), names=["line", "component"])
 
@@ -210,7 +207,7 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator
 def _link_tile(probes: list[tuple], targets: list[tuple], banding: Banding) -> Iterator[tuple[int, int]]:
     """One link for each two components that a probe and a target unite.
 
-    Two lines outside the largest component meet twice in their grid, and are verified at one of those meetings.
+    Two lines that are both probes meet twice in their grid, and are verified at one of those meetings.
     """
     parent = {component: component for component, *_ in probes + targets}
 
@@ -220,8 +217,8 @@ def _link_tile(probes: list[tuple], targets: list[tuple], banding: Banding) -> I
         return node
 
     for probe, _, probe_shingles in probes:
-        for target, is_largest, target_shingles in targets:
-            is_open = (is_largest or probe < target) and root(probe) != root(target)
+        for target, is_passive, target_shingles in targets:
+            is_open = (is_passive or probe < target) and root(probe) != root(target)
             if is_open and banding.are_alike(probe_shingles, target_shingles):
                 parent[root(probe)] = root(target)
                 yield probe, target

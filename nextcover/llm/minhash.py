@@ -13,8 +13,8 @@ from xxhash import xxh3_64_intdigest
 PACKED_ENTRIES = "shard long, entries binary"
 ENTRIES_PER_SHARD = 250_000
 
-_CHARACTERS_AT_ONCE = 1 << 18
-_VECTOR_LANES = 32
+_CHARACTERS_AT_ONCE = 1 << 17
+_VECTOR_LANES = 16
 
 
 @dataclass(frozen=True)
@@ -82,16 +82,13 @@ class Banding:
     def _signatures(self, lines: list[str]) -> np.ndarray:
         """The minima by band, row and line.
 
-        A row hashes shingles to odd 16-bit numbers. One band permutes those, and the next uses the reverse order.
+        One band permutes the 32-bit hashes of the shingles, and the next uses the reverse order. With fewer bits, all
+        very long lines would have the same minima.
         """
-        hashes, starts = self._shingle_hashes(lines)
-        minima = np.empty((self.bands, self.rows, len(lines)), np.uint16)
-        wide, permuted = np.empty(len(hashes), np.uint32), np.empty(len(hashes), np.uint16)
+        permuted, starts = self._shingle_hashes(lines)
+        minima = np.empty((self.bands, self.rows, len(lines)), np.uint32)
         for row, numbers in enumerate(self._odd_numbers.T):
-            np.multiply(hashes, np.uint32(int(numbers[0]) >> 32 | 1), out=wide)
-            permuted[:] = np.right_shift(wide, np.uint32(16), out=wide)
-            permuted |= np.uint16(1)
-            for band, factor in enumerate(numbers.astype(np.uint16)):
+            for band, factor in enumerate(numbers.astype(np.uint32)):
                 if band % 2:
                     np.maximum.reduceat(permuted, starts, out=minima[band, row])
                 else:

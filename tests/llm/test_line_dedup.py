@@ -6,6 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from nextcover.llm.crowded_buckets import split_crowds
+from nextcover.llm.frames import workspace
+from nextcover.llm.jobs import deduplicated_lines
 from nextcover.llm.line_dedup import remove_duplicate_lines
 from nextcover.llm.minhash import PACKED_ENTRIES, Banding, pack_entries, shared_buckets
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, components_of, prose
@@ -38,7 +41,15 @@ def edited(choose, line: str, edits: int) -> str:
     return "".join(letters)
 
 
-def test_families_near_the_threshold_are_resolved_exactly(table, choose, as_if_huge):
+def templated(choose, count: int, characters: int = 16) -> list[str]:
+    """Notices that are made up for the test. With references of 16 characters their similarity is about 0.73."""
+    references = ("".join(choose.choices("0123456789abcdefghijklmnopqrstuvwxyz", k=characters)) for _ in range(count))
+    ending = "whenever you write to our office about this delivery."
+    return [f"Thank you for your order; please quote the reference number {code} {ending}" for code in references]
+
+
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_families_near_the_threshold_are_resolved_exactly(table, choose, as_if_huge, crowd):
     bases = [prose(choose, count) for count in (3, 8, 14, 14, 20, 40)]
     chain = [prose(choose, 16)]
     for _ in range(25):
@@ -47,10 +58,35 @@ def test_families_near_the_threshold_are_resolved_exactly(table, choose, as_if_h
     pool += chain + ["", " ", "ab"] * 5 + [prose(choose, 10) for _ in range(100)]
     choose.shuffle(pool)
     texts = ["\n".join(pool[start : start + 4]) for start in range(0, len(pool), 4)]
-    found = remove_duplicate_lines(table(enumerate(texts), DOCUMENTS), NEVER_MISSING, tile_bytes=12_000)
+    found = remove_duplicate_lines(table(enumerate(texts), DOCUMENTS), NEVER_MISSING, tile_bytes=12_000, crowd=crowd)
     assert [row.text for row in found.orderBy("doc_id").collect()] == brute_force(texts)
 
 
+def test_the_job_finds_the_near_copies_in_a_crowd_of_templated_lines(spark, table, choose, tmp_path):
+    lines = templated(choose, 500)
+    lines += [edited(choose, line, 1) for line in lines[:60]] + [line[:-9] for line in lines[40:100]] + lines[90:110]
+    choose.shuffle(lines)
+    texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)]
+    table(enumerate(texts), DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    found = deduplicated_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == brute_force(texts)
+    assert sum(row.n_removed_lines for row in found) == 140
+
+
+def test_a_template_leaves_a_few_comparisons_for_each_line(spark, table, choose):
+    contents = table(enumerate(line.encode() for line in templated(choose, 8000)), "line long, content binary")
+    members = contents.selectExpr("-1L AS bucket", "line", "line AS component", "1 AS bytes", "true AS is_early")
+    with workspace(spark) as stage:
+        _, loads = split_crowds(members, contents, Banding(), stage)
+        assert sum(row.probe_bytes * row.all_bytes for row in loads.collect()) < 8000
+
+
+def test_very_long_strangers_share_no_band(choose):
+    lines = ["".join(choose.choices("abcdefghijklmnopqrstuvwxyz ", k=100_000)) for _ in range(20)]
+    keys = Banding().band_keys(lines)
+    assert len(np.unique(keys)) == keys.size
+
+
 def test_odd_and_repeated_rows_and_clashing_columns(table):
     long_line = ODD_TEXTS[-1]
     cases = [
