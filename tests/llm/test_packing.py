@@ -73,6 +73,24 @@ def test_layouts_hold_every_piece_once_and_none_overflows(counts):
     assert placed == counts
 
 
+def fewest_sequences(lengths: list[int], gaps: tuple[int, ...], capacity: int) -> int:
+    """Try every open sequence, and a new one, for each piece in turn."""
+    if not lengths:
+        return len(gaps)
+    first, *rest = lengths
+    ways = [(*gaps[:place], gap - first, *gaps[place + 1 :]) for place, gap in enumerate((*gaps, capacity))]
+    return min(fewest_sequences(rest, way, capacity) for way in {tuple(sorted(way)) for way in ways} if way[0] >= 0)
+
+
+def test_layouts_are_nearly_always_as_short_as_the_best_of_all_packings(choose):
+    excess = Counter()
+    for _ in range(300):
+        lengths = [choose.randint(1, choose.choice([15, 25, 40])) for _ in range(choose.randint(1, 8))]
+        found = sum(layout.sequences for layout in choose_layouts(Counter(lengths), 40))
+        excess[found - fewest_sequences(lengths, (), 40)] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 294
+
+
 def test_gaps_are_closed_by_one_two_and_three_pieces_as_far_as_they_are_in_stock():
     layouts = choose_layouts({70: 3, 30: 1, 15: 3, 10: 3, 4: 1}, 100)
     exact = [{70: 1, 30: 1}, {70: 1, 15: 2}, {70: 1, 10: 3}]
