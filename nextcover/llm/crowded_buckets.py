@@ -9,8 +9,10 @@ shingle without losing a pair. A template's own shingles are the commonest, and
 be compared if their components differ and one of them is early. In the bucket of a band, all are early.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +20,13 @@ from pyspark.sql import functions as F
 from nextcover.llm.components import connected_components
 from nextcover.llm.frames import Stage
 from nextcover.llm.minhash import Banding
-from nextcover.llm.workers import per_batch
 from nextcover.operators.skew import Lookup, unbounded
 
 CROWD_COMPONENTS = 64
 """A bucket with more components than this is a crowd."""
 
+_BLOCK_BYTES = 1 << 20
+_DEALT = "family long, bucket long, is_early boolean, line long, component long, bytes int"
 _ROUNDING = 1e-6
 
 
@@ -61,8 +64,8 @@ def split_crowds(
     crowds = stage(loads.where(is_crowd))
     crowded = stage(Lookup(crowds).attach(members, ["bucket"], "inner").select("bucket", "line", "component", "bytes"))
     families = connected_components(crowded.select("bucket", "line"), stage)
-    lines = crowded.drop("bucket").distinct().join(unbounded(families.toDF("line", "family")), "line")
-    dealt = stage(_by_rare_shingles(lines.join(unbounded(contents), "line"), banding, stage))
+    lines = stage(crowded.drop("bucket").distinct().join(unbounded(families.toDF("line", "family")), "line"))
+    dealt = stage(_by_rare_shingles(lines, contents, banding, stage))
 
     of_bands = crowds.join(unbounded(families.toDF("bucket", "family")), "bucket")
     of_shingles = bucket_loads(dealt.withColumn("bucket", F.struct("family", "bucket")))
@@ -73,27 +76,51 @@ def split_crowds(
     return members.unionByName(dealt.drop("family")), stage(loads.where(~is_crowd).union(chosen))
 
 
-def _by_rare_shingles(lines: DataFrame, banding: Banding, stage: Stage) -> DataFrame:
+def _by_rare_shingles(lines: DataFrame, contents: DataFrame, banding: Banding, stage: Stage) -> DataFrame:
     """The ``family`` and the members of the buckets of rare shingles.
 
-    A shingle that one line has alone leads to no pair. It comes first in that line's order, and is only counted.
+    Each family is cut into blocks, which count their own shingles and get the family's totals back. A template's
+    shingle is thus shuffled once for a block, and not once for each line.
     """
-    shingles = per_batch(partial(_shingles, banding=banding), "array<long>")("content")
-    sets = lines.select("line", "family", "component", "bytes", shingles.alias("shingles"))
-    sets = stage(sets.withColumn("size", F.size("shingles")))
-    held = sets.selectExpr("line", "family", "explode(shingles) AS shingle")
-    held = held.selectExpr("line", "xxhash64(family, shingle) AS bucket")
-    shared = stage(held.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1"))
-    ordered = F.expr("sort_array(collect_list(struct(holders, bucket))).bucket AS buckets")
-    listed = Lookup(shared).attach(held, ["bucket"], "inner").groupBy("line").agg(ordered)
-    placed = listed.join(unbounded(sets.drop("shingles")), "line").selectExpr(
-        "*", "size(buckets) AS shared", "posexplode(buckets) AS (place, bucket)"
-    )
-    # The share of its shingles that a line can have in common with one that it first meets in this bucket.
-    reach = (F.col("shared") - F.col("place") + _ROUNDING) / F.col("size")
-    is_early = (reach >= 2 * banding.threshold / (1 + banding.threshold)).alias("is_early")
-    return placed.where(reach >= banding.threshold).select("family", "bucket", "line", "component", "bytes", is_early)
-
-
-def _shingles(contents: pa.Array, banding: Banding) -> pa.Array:
-    return pa.array([banding.shingles(line).view("int64") for line in contents.to_pylist()], pa.list_(pa.int64()))
+    sizes = stage(lines.groupBy("family").agg(F.ceil(F.sum("bytes") / _BLOCK_BYTES).alias("blocks")))
+    placed = Lookup(sizes).attach(lines, ["family"]).join(unbounded(contents), "line")
+    block = F.expr("xxhash64(family, pmod(xxhash64(line), blocks)) AS block")
+    listed = F.expr("collect_list(struct(line, component, bytes, content)) AS lines")
+    blocks = stage(placed.groupBy("family", block).agg(listed))
+    counted = stage(blocks.mapInArrow(partial(_count, banding=banding), "block long, bucket long, holders long"))
+    totals = stage(counted.groupBy("bucket").agg(F.sum("holders").alias("holders")).where("holders > 1"))
+    shared = Lookup(totals).attach(counted.drop("holders"), ["bucket"], "inner")
+    shared = shared.groupBy("block").agg(F.expr("sort_array(collect_list(struct(bucket, holders))) AS shared"))
+    return blocks.join(unbounded(shared), "block").mapInArrow(partial(_deal, banding=banding), _DEALT)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[tuple[pa.Scalar, np.ndarray, np.ndarray]]:
+    """Each block, the bucket of every shingle of its lines in turn, and each line's number of shingles."""
+    for block in (block for batch in batches for block in batch.to_struct_array()):
+        sets = [banding.shingles(line) for line in block["lines"].values.field("content").to_pylist()]
+        yield block, np.concatenate(sets).view(np.int64) ^ block["family"].as_py(), np.array(list(map(len, sets)))
+
+
+def _count(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[pa.RecordBatch]:
+    for block, buckets, _ in _blocks(batches, banding):
+        buckets, holders = np.unique(buckets, return_counts=True)
+        yield pa.record_batch({"block": pa.repeat(block["block"], len(buckets)), "bucket": buckets, "holders": holders})
+
+
+def _deal(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[pa.RecordBatch]:
+    """Each line's rarest shingles, without those that it holds alone."""
+    for block, buckets, sizes in _blocks(batches, banding):
+        shared, totals = (column.to_numpy() for column in block["shared"].values.flatten())
+        found, owners = np.searchsorted(shared, buckets).clip(max=len(shared) - 1), np.arange(len(sizes)).repeat(sizes)
+        holders = np.where(shared[found] == buckets, totals[found], 1)
+        order = np.lexsort((buckets, holders, owners))
+        # The share of its shingles that a line can have in common with one that it first meets in this bucket.
+        reach = (np.cumsum(sizes)[owners] - np.arange(len(order)) + _ROUNDING) / sizes[owners]
+        kept = np.flatnonzero((reach >= banding.threshold) & (holders[order] > 1))
+        entries = {
+            "family": pa.repeat(block["family"], len(kept)),
+            "bucket": buckets[order[kept]],
+            "is_early": reach[kept] >= 2 * banding.threshold / (1 + banding.threshold),
+        }
+        lines = {name: block["lines"].values.field(name).take(owners[kept]) for name in ("line", "component", "bytes")}
+        yield pa.record_batch(entries | lines)
