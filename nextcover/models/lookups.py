@@ -6,7 +6,7 @@ from datetime import date
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextcover.models import running
@@ -108,6 +108,7 @@ _FITTERS: dict[str, Callable[[TrainingPeriod], Tables]] = {
 # The families that can be kept running: how each one's table is made, and the features that it gives.
 _RUNNING = {
     "embeddings": (running.running_embeddings, _AXES),
+    "cooccurrence": (running.running_owned_to_next, ["held_id", "candidate_id", "share AS prob"]),
     "popularity": (running.running_popularity, ["share AS popularity"]),
     "regional": (partial(running.running_popularity, by=["municipality"]), ["share AS regional_share"]),
     "transitions": (running.running_transitions, ["share AS transition_prob"]),
@@ -167,30 +168,33 @@ class Lookups:
 
         def fit_family(family: str) -> tuple[str, Lookup]:
             fit, features = _RUNNING[family]
-            return family, Lookup.of(fit(known, days).selectExpr("day", *_CANDIDATE_KEYS[family], *features))
+            return family, Lookup.of(fit(known, days).selectExpr("day", *_CANDIDATE_KEYS.get(family, ()), *features))
 
         wanted = [family for family in _RUNNING if family in {"popularity", "transitions", *families}]
         return cls(dict(in_parallel(known.sparkSession, fit_family, wanted)), train.cutoff)
 
     def attach_to_queries(self, queries: DataFrame) -> DataFrame:
         """Join what grows with the clients, their segments and portfolio scores, before queries become candidates."""
+        dated = self._day_key()
+        queries, keys = queries.withColumns(dated), [*dated, "portfolio"]
 
         def score_portfolios(name: str) -> Lookup:
             score, _ = _PORTFOLIO_SCORES[name]
-            scores = by_product(score(queries, self.tables[name]), "portfolio", "candidate_id", "score", name)
-            return Lookup.of(scores)
+            if dated:
+                score = partial(score, by=list(dated))
+            return Lookup.of(by_product(score(queries, self.tables[name]), keys, "candidate_id", "score", name))
 
         names = [name for name in _PORTFOLIO_SCORES if name in self.tables]
         attached = queries
         for scores in in_parallel(queries.sparkSession, score_portfolios, names):
-            attached = scores.attach(attached, ["portfolio"])
+            attached = scores.attach(attached, keys)
         if "segments" in self.tables:
             attached = self.tables["segments"].attach(attached, ["client_id"]).fillna(NO_SEGMENT, "segment")
         return attached
 
     def attach_to_candidates(self, rows: DataFrame) -> DataFrame:
         """Add every table's features to the candidate rows of queries from :meth:`attach_to_queries`."""
-        dated = {"day": F.least("issue_date", F.lit(self.running_until))} if self.running_until else {}
+        dated = self._day_key()
         rows = rows.withColumns(dated)
         for name in _CANDIDATE_KEYS:
             if table := self.tables.get(name):
@@ -208,6 +212,9 @@ class Lookups:
             derived["gap_score"] = F.expr("IF(n_candidate_before > 0, 0, segment_share)")
         return rows.withColumns(derived)
 
+    def _day_key(self) -> dict[str, Column]:
+        return {"day": F.least("issue_date", F.lit(self.running_until))} if self.running_until else {}
+
     def save(self, store: Store) -> None:
         """Store every table, and the list of their names. Of running tables, scoring needs only the last day."""
 

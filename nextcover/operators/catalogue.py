@@ -32,7 +32,7 @@ def with_missing_products(rows: DataFrame, products: Sequence[int]) -> DataFrame
     return rows.withColumn("product_id", F.explode(F.array_except(id_array(products), "portfolio")))
 
 
-def by_product(rows: DataFrame, key: str, product: str, value: Column | str, name: str) -> DataFrame:
+def by_product(rows: DataFrame, key: str | list[str], product: str, value: Column | str, name: str) -> DataFrame:
     """One row per ``key`` with a map ``name`` from product to value.
 
     Joining such maps before rows are repeated per product keeps the repeated rows out of every shuffle.

@@ -81,11 +81,14 @@ def owned_to_next(purchases: DataFrame) -> DataFrame:
     return shares(steps, ["held_id"], "candidate_id", share="prob").drop("n")
 
 
-def owned_to_next_scores(portfolios: DataFrame, probabilities: Lookup) -> DataFrame:
-    """Score candidates for each distinct portfolio by the best :func:`owned_to_next` of any product in it."""
-    held = portfolios.select("portfolio").distinct().withColumn("held_id", F.explode("portfolio"))
-    reachable = probabilities.attach(held, ["held_id"], "inner")
-    return reachable.groupBy("portfolio", "candidate_id").agg(F.expr("max(prob) AS score"))
+def owned_to_next_scores(portfolios: DataFrame, probabilities: Lookup, by: Sequence[str] = ()) -> DataFrame:
+    """Score candidates for each distinct portfolio by the best :func:`owned_to_next` of any product in it.
+
+    With ``by``, each group of portfolios has probabilities of its own.
+    """
+    held = portfolios.select(*by, "portfolio").distinct().withColumn("held_id", F.explode("portfolio"))
+    reachable = probabilities.attach(held, [*by, "held_id"], "inner")
+    return reachable.groupBy(*by, "portfolio", "candidate_id").agg(F.expr("max(prob) AS score"))
 
 
 def prior_cooccurrence(purchases: DataFrame) -> DataFrame:
