@@ -1,27 +1,36 @@
 """One class-balanced random forest per product, on numbers and target-encoded categories.
 
-The rows of all products are encoded together and stored by product, so each forest reads only its own.
+The rows of all products are encoded and binned together, and their forests grow and score in the same passes.
+A forest's probability is the mean of its leaves' weighted shares of positives.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
-from typing import Self
+from math import ceil, sqrt
+from typing import NamedTuple, Self
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextcover.functions.portfolios import id_array
+from nextcover.models.bins import as_row, bin_edges, bin_matrix, bundled, with_bins
+from nextcover.models.ensembles import as_model
+from nextcover.models.trees import Block, Growth, Node, Tree, grow
 from nextcover.operators.catalogue import MAX_PRODUCTS
 from nextcover.operators.cleaning import MISSING_VALUE, conform_features, union_all
-from nextcover.operators.skew import Lookup, collect_bounded
+from nextcover.operators.skew import Lookup, collect_bounded, tasks_for
 from nextcover.operators.target_encoding import TargetEncoder, fold_of
-from nextcover.runtime import in_parallel, materialize
+from nextcover.runtime import checkpoint, in_parallel, materialize, ship_library
 from nextcover.settings import SEED
 from nextcover.sources.store import Store
 
-_CLIENTS_PER_FILE = 200_000
+_CLIENTS_PER_BLOCK = 400_000
+_ROWS_PER_TASK = 100_000
 _FORESTS_PER_PLAN = 50
 
 
@@ -37,80 +46,148 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class ProductExamples:
-    """Encoded ``rows``, one per client and product, and each product's share of positives among its training rows."""
+    """Encoded ``rows``, one per client and product, and each product's share of positives among its training rows.
+
+    A product has at most ``n_clients`` training rows.
+    """
 
     rows: DataFrame
     encoder: TargetEncoder
     positive_shares: Mapping[int, float]
+    n_clients: int
 
     @classmethod
     def prepare(cls, labelled: DataFrame, categories: Sequence[str]) -> Self:
         """Encode rows with ``label`` and ``is_test``. No test label enters an encoding, and no row's own label does."""
         train, fold = labelled.where("NOT is_test"), fold_of(["client_id"])
         encoder = TargetEncoder.fit(train, categories, ["product_id"], fold)
-        by_product = train.groupBy("product_id").agg(F.avg("label"), F.count("*"))
+        stored = materialize(encoder.encode(labelled, F.when(~F.col("is_test"), fold)))
+        by_product = stored.where("NOT is_test").groupBy("product_id").agg(F.avg("label"), F.count("*"))
         classes = collect_bounded(by_product, MAX_PRODUCTS, "products")
-        # A forest draws its bootstrap by row position, so fixed files and order make a fit repeatable.
-        n_files = max((n_clients for *_, n_clients in classes), default=0) // _CLIENTS_PER_FILE + 1
-        encoded = encoder.encode(labelled, F.when(~F.col("is_test"), fold)).repartition(n_files, "client_id")
-        stored = materialize(encoded.sortWithinPartitions("product_id", "client_id"), ["product_id"])
-        return cls(stored, encoder, {product: share for product, share, _ in sorted(classes)})
-
+        n_clients = max((n_rows for *_, n_rows in classes), default=0)
+        return cls(stored, encoder, {product: share for product, share, _ in sorted(classes)}, n_clients)
+
+    def grow_forests(self, products: Sequence[int], features: Sequence[str], growth: Growth) -> dict[int, list[Tree]]:
+        """The trees of some products. A hash deals clients into blocks, so a fit is the same on any cluster."""
+        spark, n_blocks = self.rows.sparkSession, self.n_clients // _CLIENTS_PER_BLOCK + 1
+        train = self.rows.where(~F.col("is_test") & F.col("product_id").isin(*products))
+        values = conform_features(train, features, if_null=MISSING_VALUE).alias("features")
+        first = (F.array_position(id_array(products), F.col("product_id")) - 1) * n_blocks
+        block = (first + F.pmod(F.xxhash64("client_id"), F.lit(n_blocks))).cast("int").alias("block")
+        narrow = train.select("client_id", F.col("product_id").alias("group"), block, "label", values)
+        edges = bin_edges(narrow, ["client_id"], self.n_clients)
+        n_tasks = tasks_for(spark, len(products) * max(self.n_clients, _ROWS_PER_TASK // 4), _ROWS_PER_TASK)
+        dealt = with_bins(narrow.drop("client_id"), edges).repartitionById(n_tasks, "block")
+        blocks = checkpoint(dealt.groupBy("block").applyInArrow(_pack, "packed BINARY"))
+        shares = {product: self.positive_shares[product] for product in products}
+
+        def balanced(block: Block) -> Block:
+            return block._replace(weights=1 / np.where(block.targets, shares[block.group], 1 - shares[block.group]))
+
+        return grow(blocks, balanced, edges, growth)
+
+
+def _pack(rows: pa.Table) -> pa.Table:
+    """One product's block, as yet without weights. Clients with equal bins and labels become copies of one row."""
+    labelled = np.column_stack([bin_matrix(rows), rows["label"].to_numpy().astype(np.uint8)])
+    distinct, copies = np.unique(labelled.view(f"V{labelled.shape[1]}"), return_counts=True)
+    merged = distinct.view(np.uint8).reshape(len(distinct), -1)
+    bundles, labels = bundled(merged, range(merged.shape[1] - 1)), merged[:, -1].copy()
+    block = Block(rows["group"][0].as_py(), rows["block"][0].as_py(), bundles, labels, np.empty(0), np.int32(copies))
+    return pa.Table.from_batches([as_row(packed=block)])
+
+
+class _FlatForests(NamedTuple):
+    """The nodes of ascending ``products``' trees in arrays, with a row of ``roots`` for each product.
+
+    ``children`` has two entries for each node. Those of a leaf are the leaf itself.
+    """
+
+    products: np.ndarray
+    roots: np.ndarray
+    depth: int
+    features: np.ndarray
+    thresholds: np.ndarray
+    values: np.ndarray
+    children: np.ndarray
 
-def _vectors_of(product: int, encoded: DataFrame, features: Sequence[str]) -> DataFrame:
-    vector = array_to_vector(conform_features(encoded, features, if_null=MISSING_VALUE))
-    return encoded.where(F.col("product_id") == product).withColumn("features", vector)
+    @classmethod
+    def of(cls, forests: Mapping[int, list[Tree]]) -> Self:
+        products, roots, nodes, depth = sorted(forests), [], [], 0
+        for tree in (tree for product in products for tree in forests[product]):
+            places = {number: place for place, number in enumerate(tree, len(nodes))}
+            roots.append(places[1])
+            depth = max(depth, max(tree).bit_length() - 1)
+            for number, node in tree.items():
+                children = [places.get(child, places[number]) for child in (2 * number, 2 * number + 1)]
+                nodes.append((max(0, node.feature), node.threshold, node.value, children))
+        return cls(np.array(products), np.reshape(roots, (len(products), -1)), depth, *map(np.ravel, zip(*nodes)))
+
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs, totals = batch["features"].flatten().to_numpy(), np.zeros(len(batch))
+            starts = np.arange(0, len(inputs), len(inputs) // len(batch))
+            for nodes in self.roots[np.searchsorted(self.products, batch["product_id"].to_numpy())].T:
+                for _ in range(self.depth):
+                    goes_right = inputs.take(starts + self.features.take(nodes)) > self.thresholds.take(nodes)
+                    nodes = self.children.take(2 * nodes + goes_right)
+                totals += self.values.take(nodes)
+            shares = (totals / self.roots.shape[1]).clip(0, 1)
+            yield batch.drop_columns("features").append_column("score", pa.array(shares))
 
 
 @dataclass(frozen=True)
 class ProductForests:
-    """The forests by product, their inputs in order, and the encoder of those that are categories."""
+    """The trees by product, their inputs in order, and the encoder of those that are categories."""
 
-    forests: Mapping[int, RandomForestClassificationModel]
+    trees: Mapping[int, list[Tree]]
     features: list[str]
     encoder: TargetEncoder
 
     @classmethod
     def fit(cls, examples: ProductExamples, features: Sequence[str], settings: ForestSettings) -> Self:
         """Fit on all rows that are not held out. Both classes of a product weigh the same in total."""
+        n_features, trees = len(features), {}
+        n_choices = ceil(sqrt(n_features)) if settings.trees > 1 else n_features
+        growth = Growth(settings.trees, settings.depth, settings.min_leaf_rows, 1, n_features, n_choices, settings.seed)
+        for products in batched(examples.positive_shares, _FORESTS_PER_PLAN):
+            trees |= examples.grow_forests(products, features, growth)
+        return cls(trees, list(features), examples.encoder)
+
+    @cached_property
+    def forests(self) -> dict[int, RandomForestRegressionModel]:
+        """Each product's trees as an MLlib model that predicts the probability."""
+        spark = self.encoder.effects.table.sparkSession
 
-        def fit_product(product: int) -> tuple[int, RandomForestClassificationModel]:
-            share = examples.positive_shares[product]
-            rows = _vectors_of(product, examples.rows.where("NOT is_test"), features)
-            learner = RandomForestClassifier(
-                weightCol="weight",
-                numTrees=settings.trees,
-                maxDepth=settings.depth,
-                minInstancesPerNode=settings.min_leaf_rows,
-                seed=settings.seed,
-            )
-            weight = 1 / F.when(F.col("label") == 1, share).otherwise(1 - share)
-            two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-            return product, learner.fit(rows.withColumn("weight", weight).withMetadata("label", two_classes))
-
-        forests = in_parallel(examples.rows.sparkSession, fit_product, examples.positive_shares)
-        return cls(dict(forests), list(features), examples.encoder)
+        def forest_of(trees: list[Tree]) -> RandomForestRegressionModel:
+            weighted = [(tree, 1.0) for tree in trees]
+            return as_model(spark, RandomForestRegressionModel, weighted, len(self.features))
+
+        return dict(zip(self.trees, in_parallel(spark, forest_of, self.trees.values()), strict=True))
 
     @property
     def products(self) -> list[int]:
         """The products that have a forest."""
-        return list(self.forests)
+        return list(self.trees)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``client_id``, ``product_id`` and the probability as ``score`` for the rows whose product has a forest."""
         encoded = self.encoder.encode(rows).select("client_id", "product_id", *self.features)
-        return self.score_encoded(materialize(encoded, ["product_id"]))
+        return self.score_encoded(materialize(encoded) if len(self.trees) > _FORESTS_PER_PLAN else encoded)
 
     def score_encoded(self, stored: DataFrame, *keep: str) -> DataFrame:
         """Like :meth:`score`, for the rows of :class:`ProductExamples` and with more of their columns."""
-        columns, probability = ("client_id", "product_id", *keep), vector_to_array("probability")[1].alias("score")
+        columns = ("client_id", "product_id", *keep)
+        values = conform_features(stored, self.features, if_null=MISSING_VALUE).alias("features")
+        no_rows = stored.limit(0).selectExpr(*columns, "DOUBLE(NULL) AS score")
 
-        def scored(product: int) -> DataFrame:
-            predicted = self.forests[product].transform(_vectors_of(product, stored, self.features))
-            return predicted.select(*columns, probability)
+        def scored(products: Sequence[int]) -> DataFrame:
+            forests = _FlatForests.of({product: self.trees[product] for product in products})
+            rows = stored.where(F.col("product_id").isin(*products)).select(*columns, values)
+            return materialize(rows.mapInArrow(forests.score, no_rows.schema))
 
-        parts = (materialize(union_all(map(scored, some))) for some in batched(self.forests, _FORESTS_PER_PLAN))
-        return union_all([stored.limit(0).selectExpr(*columns, "0D AS score"), *parts])
+        ship_library()
+        return union_all([no_rows, *map(scored, batched(self.trees, _FORESTS_PER_PLAN))])
 
     def importances(self) -> list[tuple[int, int, str, float]]:
         """For each product and rank from 1, a feature and its share of that forest's reduction of impurity."""
@@ -125,7 +202,8 @@ class ProductForests:
         with store.new_version(name) as folder:
             parts = Store(store.spark, folder)
             parts.write_table("effects", self.encoder.effects.table)
-            in_parallel(store.spark, lambda key: self.forests[key].save(parts.path(f"forests/{key}")), self.forests)
+            for product, trees in self.trees.items():
+                parts.write_document(f"forests/{product}", [list(tree.items()) for tree in trees])
             description = {"products": self.products, "features": self.features, "categories": self.encoder.columns}
             parts.write_document("description", description)
 
@@ -134,6 +212,10 @@ class ProductForests:
         """Read the forests that :meth:`save` stored."""
         parts = Store(store.spark, store.current(name))
         saved = parts.read_document("description")
-        forests = {key: RandomForestClassificationModel.load(parts.path(f"forests/{key}")) for key in saved["products"]}
+
+        def trees_of(product: int) -> list[Tree]:
+            stored = parts.read_document(f"forests/{product}")
+            return [{number: Node(*node) for number, node in nodes} for nodes in stored]
+
         encoder = TargetEncoder(saved["categories"], ["product_id"], Lookup(parts.read_table("effects")))
-        return cls(forests, saved["features"], encoder)
+        return cls({product: trees_of(product) for product in saved["products"]}, saved["features"], encoder)

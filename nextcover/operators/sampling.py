@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextcover.operators.ordered import CountBefore, GroupSize, over_ordered
+from nextcover.operators.ordered import CountBefore, GroupSize, SumBefore, Total, over_ordered
 from nextcover.operators.skew import lookup, overall
 from nextcover.runtime import checkpoint, materialize
 from nextcover.settings import SEED
@@ -20,6 +20,8 @@ HOLDOUT_SHARE = 0.2
 RENEWAL_SHARE = 0.4
 RENEWAL_WEIGHT = 0.3
 
+_RANGE_BITS = 10
+
 
 def draw(keys: Sequence[str], seed: int = SEED) -> Column:
     """A pseudo-random 64-bit number that depends only on the key and the seed."""
@@ -35,27 +37,40 @@ def pick_share(
     seed: int = SEED,
 ) -> DataFrame:
     """Choose an exact share of each stratum. Adds ``n_stratum``, ``n_picked`` and ``is_picked``."""
-    part, whole = Fraction(share).limit_denominator(10**6).as_integer_ratio()
-    added = {"down": 0, "nearest": whole, "up": 2 * whole - 1}[rounding]
     order = [draw([*strata, *keys], seed), *keys]
     return (
         over_ordered(rows, strata, order, _ahead=CountBefore(), n_stratum=GroupSize())
-        .withColumn("n_picked", F.expr(f"({2 * part} * n_stratum + {added}) DIV {2 * whole}"))
+        .withColumn("n_picked", _n_picked(share, rounding))
         .withColumn("is_picked", F.expr("_ahead < n_picked"))
         .drop("_ahead")
     )
 
 
+def _n_picked(share: float, rounding: str) -> Column:
+    part, whole = Fraction(share).limit_denominator(10**6).as_integer_ratio()
+    added = {"down": 0, "nearest": whole, "up": 2 * whole - 1}[rounding]
+    return F.expr(f"({2 * part} * n_stratum + {added}) DIV {2 * whole}")
+
+
 def hold_out(
     rows: DataFrame, keys: Sequence[str], strata: Sequence[str] = (), share: float = HOLDOUT_SHARE
 ) -> DataFrame:
     """Add ``is_test`` to the rows that :func:`pick_share` would choose. Strata must not be null.
 
-    Only the keys are shuffled, to find each stratum's last chosen place; wide rows stay where they are.
+    Each stratum is counted by ranges of the draw, and only the keys in the range of its last chosen place are sorted.
+    Wide rows stay where they are.
     """
     place = F.struct(draw([*strata, *keys]).alias("draw"), *keys)
-    picked = pick_share(rows.select(*strata, *keys), keys, share, strata).where("is_picked")
-    last = picked.groupBy(*strata).agg(F.max(place).alias("_last"))
+    drawn = rows.select(*strata, place.alias("_place"), F.shiftright(place["draw"], 64 - _RANGE_BITS).alias("_draws"))
+    counts = materialize(drawn.groupBy(*strata, "_draws").agg(F.count("*").alias("_n")))
+    ending = (
+        over_ordered(counts, strata, ["_draws"], _before=SumBefore("_n"), n_stratum=Total("_n"))
+        .withColumn("_wanted", _n_picked(share, "nearest") - F.col("_before"))
+        .where("_wanted BETWEEN 1 AND _n")
+    )
+    near = materialize(lookup(drawn, ending.select(*strata, "_draws", "_wanted"), [*strata, "_draws"], "inner"))
+    picked = over_ordered(near, strata, ["_place"], _ahead=CountBefore()).where("_ahead < _wanted")
+    last = picked.groupBy(*strata).agg(F.max("_place").alias("_last"))
     bounded = lookup(rows, last, strata) if strata else rows.withColumn("_last", checkpoint(last).scalar())
     return bounded.withColumn("is_test", F.coalesce(place <= F.col("_last"), F.lit(False))).drop("_last")
 
