@@ -114,6 +114,16 @@ class Lookup:
         """Compute and measure a table that is not stored yet."""
         return cls(checkpoint(plan))
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size <= _setting(self.table, BROADCAST_ROWS)
+
+    def small_part(self, *order: Column | str) -> Self:
+        """The first rows in some order, as many as may be broadcast if they are of average size, less a tenth."""
+        n_rows = 9 * _setting(self.table, BROADCAST_ROWS) * self.n_rows // (10 * max(1, self.size))
+        return self.of(self.table.orderBy(*order).limit(n_rows))
+
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "left", may_be_hot: bool = True) -> DataFrame:
         """Join the table to ``rows``: by broadcast if it is small, otherwise by a shuffle.
 

@@ -5,6 +5,7 @@ A tree then needs one ordered feature for a column, however many brokers or town
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +63,7 @@ class TargetEncoder:
         summed = counts.groupBy(*by, "_category").agg(positives.alias("positives"), n.alias("n"))
         effect = f"coalesce(try_divide(positives[i] - n[i] * usual, n[i] + {float(smoothing)!r}D), 0)"
         effects = lookup(summed, shares, by).selectExpr(
-            *by, "_category", f"transform(share, (usual, i) -> {effect}) AS _effects"
+            *by, "_category", f"transform(share, (usual, i) -> {effect}) AS _effects", f"n[{_ALL_FOLDS}] AS _rows"
         )
         return cls(list(columns), list(by), Lookup.of(effects))
 
@@ -70,10 +71,29 @@ class TargetEncoder:
         """Replace the columns by their effects.
 
         A row with a non-null ``fold`` gets those learned without that fold, so its own label is not among its inputs.
+        If there are too many effects to broadcast, those of the commonest categories still are, and only the rows with
+        another category are shuffled.
         """
         learned_from = F.lit(_ALL_FOLDS) if fold is None else F.coalesce(fold, F.lit(_ALL_FOLDS))
-        encoded = rows
-        for name in self.columns:
-            matched = self.effects.attach(encoded.withColumn("_category", _category(name)), [*self.by, "_category"])
-            encoded = matched.withColumn(name, F.zeroifnull(F.get("_effects", learned_from))).select(*rows.columns)
-        return encoded
+        effects = {name: F.col(f"_effect_{number}") for number, name in enumerate(self.columns)}
+
+        def with_effects(matched: DataFrame, table: Lookup) -> DataFrame:
+            for number, name in enumerate(self.columns):
+                joined = table.attach(matched.withColumn("_category", _category(name)), [*self.by, "_category"])
+                matched = joined.select(*matched.columns, F.get("_effects", learned_from).alias(f"_effect_{number}"))
+            return matched
+
+        if self.effects.is_small:
+            encoded = with_effects(rows, self.effects)
+        else:
+            matched, is_rare = with_effects(rows, self._commonest), F.isnull(sum(effects.values(), F.lit(0)))
+            rare = materialize(matched.where(is_rare).select(*rows.columns))
+            encoded = matched.where(~is_rare).unionByName(with_effects(rare, self.effects))
+        known = {name: F.zeroifnull(effect) for name, effect in effects.items()}
+        return encoded.withColumns(known).select(*rows.columns)
+
+    @cached_property
+    def _commonest(self) -> Lookup:
+        """Effects that were stored without their ``_rows`` are taken in the order of their keys."""
+        frequent_first = [F.desc("_rows")] if "_rows" in self.effects.table.columns else []
+        return self.effects.small_part(*frequent_first, "_category", *self.by)
