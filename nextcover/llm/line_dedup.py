@@ -14,7 +14,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -81,7 +81,7 @@ def _find_removals(texts: DataFrame, banding: Banding, tile_bytes: int, crowd: i
         occurrences = stage(listed.selectExpr(*_DIGEST, "struct(doc, start, length) AS place"))
         shards = max(1, ceil(occurrences.count() * banding.bands / ENTRIES_PER_SHARD))
         packed = texts.select("text").mapInArrow(partial(_band_lines, banding=banding, shards=shards), PACKED_ENTRIES)
-        members = stage(shared_buckets(packed))
+        members = stage(shared_buckets(packed, "leader", "is_pair"))
 
         # Most lines are neither repeated nor in a shared bucket, and go no further. Adaptive execution splits hot ones.
         mentions = occurrences.selectExpr("line", "false AS is_member").union(members.selectExpr("line", "true"))
@@ -152,16 +152,22 @@ def _components(
 ) -> DataFrame:
     """The ``component`` of each ``line`` that is like another one in one of its buckets.
 
-    Adaptive execution splits the joins on a crowded bucket and on its leader.
+    Members come with their leaders. A crowded bucket has one in each of several shards, and those follow the smallest.
+    Adaptive execution splits the join on a leader with many followers.
     """
-    leaders = stage(members.groupBy("bucket").agg(F.min("line").alias("leader"), F.count("*").alias("size")))
-    followers = stage(members.join(unbounded(leaders), "bucket").where("line != leader"))
-    led = followers.select("line", "leader").distinct().join(unbounded(contents.toDF("leader", "led")), "leader")
+    bucket, followers = Window.partitionBy("bucket"), members.where("line != leader")
+    across_shards = {"leader": F.min("line").over(bucket), "n_leaders": F.count("*").over(bucket)}
+    leaders = stage(members.where("line = leader AND NOT is_pair").withColumns(across_shards).where("n_leaders > 1"))
+    # A sole leader meets its whole bucket here, but one of several still has to meet the other shards' lines.
+    followers = followers.unionByName(leaders.drop("n_leaders"))
+    led = followers.where("line != leader").select("line", "leader").distinct()
+    led = led.join(unbounded(contents.toDF("leader", "led")), "leader")
     pairs = led.join(unbounded(contents), "line")
     alike = per_batch(partial(_are_alike, banding=banding), "boolean")("led", "content")
     united = connected_components(pairs.where(alike).select("line", "leader"), stage).toDF("line", "component")
 
-    labelled = followers.where("size > 2").join(unbounded(united), "line", "left")
+    unsettled = followers.where("NOT is_pair").select("bucket", "line").distinct()
+    labelled = unsettled.join(unbounded(united), "line", "left")
     labelled = labelled.selectExpr("bucket", "line", "coalesce(component, line) AS component", "true AS is_early")
     sized = stage(labelled.join(unbounded(contents.selectExpr("line", "length(content) + 1024 AS bytes")), "line"))
     tiles = _tiles(*split_crowds(sized, contents, banding, stage, crowd), contents, tile_bytes)

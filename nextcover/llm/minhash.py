@@ -13,6 +13,7 @@ from xxhash import xxh3_64_intdigest
 PACKED_ENTRIES = "shard long, entries binary"
 ENTRIES_PER_SHARD = 250_000
 
+_MEMBERS = "bucket long, line long, leader long, is_pair boolean"
 _CHARACTERS_AT_ONCE = 1 << 17
 _VECTOR_LANES = 16
 
@@ -139,12 +140,14 @@ def pack_entries(keys: np.ndarray, lines: np.ndarray, shards: int) -> pa.RecordB
     return pa.record_batch({"shard": shard[cuts[:-1]], "entries": packed})
 
 
-def shared_buckets(packed: DataFrame) -> DataFrame:
+def shared_buckets(packed: DataFrame, *details: str) -> DataFrame:
     """From the rows of :func:`pack_entries`, each ``bucket`` that several lines share with each ``line`` in it.
 
     Two near copies share many bands. A bucket of just two lines is named after them, so that it is listed only once.
+    ``details`` may name ``is_pair``, which marks those, and ``leader``, the bucket's smallest line in the same shard.
     """
-    return packed.groupBy("shard").applyInArrow(_shared_entries, "bucket long, line long").distinct()
+    found = packed.groupBy("shard").applyInArrow(_shared_entries, _MEMBERS)
+    return found.select("bucket", "line", *details).distinct()
 
 
 def _shared_entries(shard: pa.Table) -> pa.Table:
@@ -159,4 +162,5 @@ def _shared_entries(shard: pa.Table) -> pa.Table:
     _, firsts, sizes = np.unique(buckets, return_index=True, return_counts=True)
     pairs = firsts[sizes == 2]
     buckets[pairs] = buckets[pairs + 1] = members[pairs] ^ members[pairs + 1]
-    return pa.table({"bucket": buckets, "line": members})
+    details = {"leader": members[firsts].repeat(sizes), "is_pair": (sizes == 2).repeat(sizes)}
+    return pa.table({"bucket": buckets, "line": members} | details)

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from nextcover.llm import line_dedup
 from nextcover.llm.crowded_buckets import split_crowds
 from nextcover.llm.frames import workspace
 from nextcover.llm.jobs import deduplicated_lines
@@ -144,3 +145,15 @@ def test_every_shared_bucket_is_found_whole_however_hot_its_key(table, choose):
     for key, line in sorted(zip(keys.ravel().tolist(), lines.repeat(4).tolist(), strict=True)):
         expected[key].append(line)
     assert sorted(map(tuple, found.values())) == sorted({tuple(group) for group in expected.values() if len(group) > 1})
+
+
+def test_a_bucket_with_leaders_in_several_shards_loses_no_alike_pair(spark, table, choose):
+    first, second, third, stranger = (prose(choose, 30) for _ in range(4))
+    lines = [stranger, first, second, f"{first}!", third, f"{second}!", f"{third}!"]
+    contents = table(enumerate(line.encode() for line in lines), "line long, content binary")
+    leaders = [0, 1, 2, 0, 0, 1, 2]
+    rows = [(9, line, leader, False) for line, leader in enumerate(leaders)]
+    members = table(rows, "bucket long, line long, leader long, is_pair boolean")
+    with workspace(spark) as stage:
+        found = line_dedup._components(members, contents, Banding(), line_dedup.TILE_BYTES, 64, stage).toPandas()
+    assert sorted(found.groupby("component").line.apply(sorted)) == [[1, 3], [2, 5], [4, 6]]
