@@ -1,4 +1,6 @@
-"""Splitting the MinHash buckets that many lines share without being alike, such as the lines of one template.
+"""Regrouping the MinHash buckets that many lines share, such as near copies or the lines of one template.
+
+Such lines meet in most bands. Taken together as one bucket, each of them is listed once and each pair meets once.
 
 Sort each line's shingles from rare to common. If two lines are alike, their first common shingle is among the first
 fifth of the larger set and, *early*, among the first ninth of the smaller one (at a threshold of 0.8; Xiao et al.,
@@ -23,7 +25,11 @@ from nextcover.llm.minhash import Banding
 from nextcover.operators.skew import Lookup, unbounded
 
 CROWD_COMPONENTS = 64
-"""A bucket with more components than this is a crowd."""
+"""A bucket with more lines than this, and so with room for more components, is a crowd."""
+
+# Costs are counted in comparisons of two lines in a tile.
+_COST_OF_SENDING = 100
+_COST_OF_DEALING = 32
 
 _BLOCK_BYTES = 1 << 20
 _DEALT = "family long, bucket long, is_early boolean, line long, component long, bytes int"
@@ -31,22 +37,23 @@ _ROUNDING = 1e-6
 
 
 def bucket_loads(members: DataFrame) -> DataFrame:
-    """For each ``bucket`` that has pairs to compare, its ``components``, its ``all_bytes`` and its ``probe_bytes``.
+    """For each ``bucket`` that has pairs to compare, its ``lines``, ``all_bytes``, ``probe_bytes`` and ``cost``.
 
     The *probes* are enough lines to take part in all those pairs: the early ones if ``probes_are_early``, and else the
     lines outside the ``largest`` component.
     """
     by_component = members.groupBy("bucket", "component").agg(
-        F.expr("sum(bytes) AS bytes"), F.expr("sum(if(is_early, bytes, 0)) AS early")
+        F.expr("count(*) AS lines"), F.expr("sum(bytes) AS bytes"), F.expr("sum(if(is_early, bytes, 0)) AS early")
     )
     loads = by_component.groupBy("bucket").agg(
-        F.expr("count(*) AS components"),
+        F.expr("sum(lines) AS lines"),
         F.expr("max_by(component, bytes) AS largest"),
         F.expr("sum(early) < sum(bytes) - max(bytes) AS probes_are_early"),
         F.expr("least(sum(early), sum(bytes) - max(bytes)) AS probe_bytes"),
         F.expr("sum(bytes) AS all_bytes"),
     )
-    return loads.where("probe_bytes > 0")
+    cost = F.expr(f"lines * ({_COST_OF_SENDING} + lines * (probe_bytes / all_bytes))")
+    return loads.where("probe_bytes > 0").withColumn("cost", cost)
 
 
 def split_crowds(
@@ -54,26 +61,58 @@ def split_crowds(
 ) -> tuple[DataFrame, DataFrame]:
     """Members in which all alike pairs still meet, and the :func:`bucket_loads` of the buckets to be searched.
 
-    Crowds that share a line form a *family*, which is dealt anew as a whole, so its pairs no longer meet in every band.
-    A family keeps its bands where those need less comparing, as when long lines share many rare shingles.
+    Crowds that share a component form a *family*. It is searched in the cheapest of four ways: in its bands, in one
+    bucket around each component that is the largest of some crowds, as a whole, or in the buckets of its rare shingles.
+    Dealing out those is costly itself, so it is tried only where the other ways cost more for each line than
+    ``_COST_OF_DEALING`` times ``crowd``.
     """
     loads = stage(bucket_loads(members))
-    is_crowd = F.col("components") > crowd
+    is_crowd = F.col("lines") > crowd
     if loads.where(is_crowd).isEmpty():
         return members, loads
-    crowds = stage(loads.where(is_crowd))
-    crowded = stage(Lookup(crowds).attach(members, ["bucket"], "inner").select("bucket", "line", "component", "bytes"))
-    families = connected_components(crowded.select("bucket", "line"), stage)
-    lines = stage(crowded.drop("bucket").distinct().join(unbounded(families.toDF("line", "family")), "line"))
-    dealt = stage(_by_rare_shingles(lines, contents, banding, stage))
-
-    of_bands = crowds.join(unbounded(families.toDF("bucket", "family")), "bucket")
-    of_shingles = bucket_loads(dealt.withColumn("bucket", F.struct("family", "bucket")))
-    of_shingles = of_shingles.withColumns({"family": F.col("bucket.family"), "bucket": F.col("bucket.bucket")})
-    ways = stage(of_bands.withColumn("way", F.lit(-1)).unionByName(of_shingles.withColumn("way", F.lit(1))))
-    cheaper = ways.groupBy("family").agg(F.expr("if(sum(double(way) * probe_bytes * all_bytes) < 0, 1, -1) AS cheaper"))
-    chosen = Lookup(stage(cheaper)).attach(ways, ["family"]).where("way = cheaper").select(loads.columns)
-    return members.unionByName(dealt.drop("family")), stage(loads.where(~is_crowd).union(chosen))
+    crowds, of_line = loads.where(is_crowd), ("line", "component", "bytes")
+    crowded = Lookup(crowds.select("bucket", "largest")).attach(members, ["bucket"], "inner")
+    outsiders = stage(crowded.where("component != largest").select("largest", *of_line).distinct())
+    united = connected_components(outsiders.select("largest", "component"), stage)
+    families, centres = Lookup(united.toDF("component", "family")), crowds.selectExpr("largest AS component", "largest")
+    lines = stage(families.attach(members.select(*of_line).distinct(), ["component"], "inner"))
+    around = Lookup(centres.distinct()).attach(lines, ["component"], "inner")
+    around = around.unionByName(families.attach(outsiders, ["component"], "inner"))
+    regrouped = _gathered(lines, "family", "whole").union(_gathered(around, "largest", "around"))
+
+    of_bands = families.attach(crowds.withColumn("component", F.col("largest")), ["component"], "inner")
+    ways = stage(of_bands.drop("component").withColumn("way", F.lit("bands")).unionByName(_loads_by_way(regrouped)))
+    cheapest = stage(_cheapest(ways))
+    costly = Lookup(cheapest.where(F.col("cost") > F.col("lines") * _COST_OF_DEALING * crowd).select("family"))
+    if costly.n_rows:
+        dealt = _by_rare_shingles(stage(costly.attach(lines, ["family"], "inner")), contents, banding, stage)
+        dealt = stage(dealt).withColumn("way", F.lit("shingles"))
+        regrouped, ways = regrouped.unionByName(dealt), stage(ways.unionByName(_loads_by_way(dealt)))
+        cheapest = stage(_cheapest(ways))
+    chosen = Lookup(cheapest.select("family", "way")).attach(ways, ["family", "way"], "inner").select(loads.columns)
+    return members.unionByName(regrouped.drop("family", "way")), stage(loads.where(~is_crowd).union(chosen))
+
+
+def _gathered(lines: DataFrame, by: str, way: str) -> DataFrame:
+    """Members with their ``family`` and ``way``, in one bucket for each value of a column."""
+    added = f"xxhash64('{way}', {by}) AS bucket", f"'{way}' AS way", "true AS is_early"
+    return lines.selectExpr("family", "line", "component", "bytes", *added)
+
+
+def _loads_by_way(members: DataFrame) -> DataFrame:
+    """The :func:`bucket_loads` of members, with their ``family`` and ``way``."""
+    loads = bucket_loads(members.withColumn("bucket", F.struct("family", "way", "bucket")))
+    return loads.select("bucket.*", *loads.drop("bucket").columns)
+
+
+def _cheapest(ways: DataFrame) -> DataFrame:
+    """Each ``family`` with its distinct ``lines``, its cheapest ``way`` and the ``cost`` of that."""
+    totals = ways.groupBy("family", "way").agg(F.expr("round(sum(cost)) AS cost"), F.expr("sum(lines) AS lines"))
+    return totals.groupBy("family").agg(
+        F.expr("max(lines) FILTER (WHERE way = 'whole') AS lines"),
+        F.expr("min_by(way, struct(cost, way)) AS way"),
+        F.expr("min(cost) AS cost"),
+    )
 
 
 def _by_rare_shingles(lines: DataFrame, contents: DataFrame, banding: Banding, stage: Stage) -> DataFrame:

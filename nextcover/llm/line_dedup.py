@@ -3,8 +3,8 @@
 Equal lines are merged first, and MinHash bands put the distinct ones into buckets. Comparing all lines of a bucket
 with each other would be quadratic for a large family of near copies. So each is first verified against one line, the
 bucket's leader, which unites such a family. After that only pairs that are still in different components can change
-anything. Buckets that still hold many components are split by their lines' rarest shingles, which loses no alike pair,
-and the pairs that remain are all verified, tile by tile.
+anything. Crowded buckets are merged across the bands or split by their lines' rarest shingles, neither of which loses
+an alike pair, and the pairs that remain are all verified, tile by tile.
 """
 
 from collections.abc import Iterable, Iterator
@@ -188,7 +188,7 @@ def _tiles(members: DataFrame, loads: DataFrame, contents: DataFrame, tile_bytes
     as_probe = "transform(sequence(0L, columns - 1), column -> struct(pmod(xxhash64(line), rows), column, true))"
     kind = "array<struct<row: long, column: long, is_probe: boolean>>"
     roles = F.concat(F.expr(as_target).cast(kind), F.expr(f"if(is_passive, array(), {as_probe})").cast(kind))
-    return placed.select("bucket", F.inline(roles), "is_passive", "component", "content")
+    return placed.select("bucket", F.inline(roles), "component", "content")
 
 
 def _are_alike(firsts: pa.Array, seconds: pa.Array, banding: Banding) -> pa.Array:
@@ -204,17 +204,14 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator
     links = set()
     for _, tile in groupby(rows, lambda row: row[: len(_TILE)]):
         targets, probes = sides = [], []
-        for *_, is_probe, is_passive, component, content in tile:
-            sides[is_probe].append((component, is_passive, shingles(content)))
+        for *_, is_probe, component, content in tile:
+            sides[is_probe].append((component, shingles(content)))
         links.update(_link_tile(probes, targets, banding))
     yield pa.record_batch(list(np.array(list(links), np.int64).reshape(-1, 2).T), names=["line", "component"])
 
 
 def _link_tile(probes: list[tuple], targets: list[tuple], banding: Banding) -> Iterator[tuple[int, int]]:
-    """One link for each two components that a probe and a target unite.
-
-    Two lines that are both probes meet twice in their grid, and are verified at one of those meetings.
-    """
+    """One link for each two components that a probe and a target unite."""
     parent = {component: component for component, *_ in probes + targets}
 
     def root(node: int) -> int:
@@ -222,9 +219,8 @@ def _link_tile(probes: list[tuple], targets: list[tuple], banding: Banding) -> I
             parent[node] = node = parent[parent[node]]
         return node
 
-    for probe, _, probe_shingles in probes:
-        for target, is_passive, target_shingles in targets:
-            is_open = (is_passive or probe < target) and root(probe) != root(target)
-            if is_open and banding.are_alike(probe_shingles, target_shingles):
-                parent[root(probe)] = root(target)
-                yield probe, target
+    for row, column in banding.alike_pairs(*([shingles for _, shingles in side] for side in (probes, targets))):
+        (probe, _), (target, _) = probes[row], targets[column]
+        if root(probe) != root(target):
+            parent[root(probe)] = root(target)
+            yield probe, target

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, product
 from math import ceil, log
 
 import numpy as np
@@ -16,6 +16,8 @@ ENTRIES_PER_SHARD = 250_000
 _MEMBERS = "bucket long, line long, leader long, is_pair boolean"
 _CHARACTERS_AT_ONCE = 1 << 17
 _VECTOR_LANES = 16
+_FEW_PAIRS = 16
+_SHINGLES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,28 @@ class Banding:
         shared = np.count_nonzero(merged[1:] == merged[:-1])
         return shared / (len(merged) - shared) >= self.threshold
 
+    def alike_pairs(self, firsts: list[np.ndarray], seconds: list[np.ndarray]) -> list[list[int]]:
+        """The places of each first and second set of :meth:`shingles` that are alike.
+
+        Sets become rows of ones under the shingles that both sides hold. Their product counts what each pair shares.
+        """
+        if len(firsts) * len(seconds) <= _FEW_PAIRS:
+            pairs = product(range(len(firsts)), range(len(seconds)))
+            return [[row, column] for row, column in pairs if self.are_alike(firsts[row], seconds[column])]
+        sizes, cut = np.array([len(shingles) for shingles in firsts + seconds]), len(firsts)
+        numbered = pa.array(np.concatenate(firsts + seconds)).dictionary_encode()
+        numbers, owners = numbered.indices.to_numpy().astype(np.intp), np.arange(len(sizes)).repeat(sizes)
+        sides = np.split(numbers, [sizes[:cut].sum()])
+        is_common = np.logical_and(*(np.bincount(side, minlength=len(numbered.dictionary)) for side in sides))
+        columns, n_columns = np.where(is_common, np.cumsum(is_common) - 1, -1)[numbers], is_common.sum()
+        shared = np.zeros((len(firsts), len(seconds)))
+        for start in range(0, n_columns, _SHINGLES_AT_ONCE):
+            held = np.zeros((len(sizes), min(_SHINGLES_AT_ONCE, n_columns - start)), np.float32)
+            is_within = (start <= columns) & (columns < start + _SHINGLES_AT_ONCE)
+            held[owners[is_within], columns[is_within] - start] = 1
+            shared += held[:cut] @ held[cut:].T
+        return np.argwhere(shared / (sizes[:cut, None] + sizes[cut:] - shared) >= self.threshold).tolist()
+
     def band_keys(self, lines: list[str]) -> np.ndarray:
         """One 64-bit key for each line and band.
 

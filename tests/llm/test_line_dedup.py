@@ -82,6 +82,35 @@ def test_a_template_leaves_a_few_comparisons_for_each_line(spark, table, choose)
         assert sum(row.probe_bytes * row.all_bytes for row in loads.collect()) < 8000
 
 
+def test_near_copies_that_crowd_every_band_are_listed_once(spark, table, choose):
+    contents = table(enumerate(line.encode() for line in templated(choose, 1200)), "line long, content binary")
+    strays, groups = range(9), (range(9, 600), range(600, 1200))
+    rows = [
+        (100 * group[0] + band, line, min(line, group[0]), 1, True)
+        for group in groups
+        for band in range(23)
+        for line in (*strays, *group)
+    ]
+    members = table(rows, "bucket long, line long, component long, bytes int, is_early boolean")
+    with workspace(spark) as stage:
+        regrouped, loads = split_crowds(members, contents, Banding(), stage)
+        searched = regrouped.join(loads, "bucket").toPandas()
+    assert sorted(searched.groupby("bucket").line.apply(sorted)) == [[*strays, *group] for group in groups]
+    assert set(searched.probe_bytes) == {len(strays)}
+
+
+@pytest.mark.parametrize("n_firsts", [0, 1, 40])
+def test_a_whole_tile_gives_the_pairs_that_are_alike_one_by_one(choose, n_firsts):
+    banding, long_line = Banding(), "".join(choose.choices("abcdefghijklmnopqrstuvwxyz", k=9000))
+    lines = [edited(choose, line, choose.randint(0, 3)) for line in [prose(choose, 16)] * 70]
+    lines += [edited(choose, long_line, edits) for edits in range(0, 200, 10)] + ["abcdefgh", "abcdefghi"] * 5
+    choose.shuffle(lines)
+    sets = [banding.shingles(line.encode()) for line in lines]
+    firsts, seconds = sets[:n_firsts], sets[n_firsts:]
+    expected = np.argwhere([[banding.are_alike(first, second) for second in seconds] for first in firsts])
+    assert banding.alike_pairs(firsts, seconds) == expected.tolist()
+
+
 def test_very_long_strangers_share_no_band(choose):
     lines = ["".join(choose.choices("abcdefghijklmnopqrstuvwxyz ", k=100_000)) for _ in range(20)]
     keys = Banding().band_keys(lines)
