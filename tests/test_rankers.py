@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nextcover.models import dataset, tuning
 from nextcover.models.backtest import Recipe
 from nextcover.models.lookups import CENTRE_DISTANCES, Lookups, TrainingPeriod
-from nextcover.models.ranker import Fusion, RankerBundle, RankerSettings, training_queries, training_rows
+from nextcover.models.ranker import Encoder, Fusion, RankerBundle, RankerSettings, training_queries, training_rows
 from nextcover.operators.folds import Fold, FoldSettings
 from nextcover.operators.metrics import METRICS, intent_metrics, ranking_metrics
 from nextcover.plans.book import Book
@@ -407,3 +407,12 @@ def test_the_feature_audit_equals_plain_correlations(spark, planted_book, stored
             assert list(
                 found.loc[feature, ["known_share", "positive_mean", "correlation"]]
             ) == pytest.approx(expected, abs=1e-9)
+
+
+@pytest.mark.parametrize("families", [dataset.FAMILIES, ("policy", "seasonal"), ()])
+def test_a_scored_client_is_encoded_once_for_all_candidates(history, families):
+    rows = dataset.scoring_rows(history, QUICK.dataset(history, Fold()).lookups)
+    encoder = Encoder(dataset.feature_names(families))
+    shared = encoder.values(rows.drop(*dataset.QUERY_FEATURES))
+    row_by_row = encoder.values(rows.drop(dataset.QUERY_VALUES))
+    assert tuples(rows.select(shared == row_by_row).distinct()) == [(True,)]
