@@ -416,3 +416,11 @@ def test_a_scored_client_is_encoded_once_for_all_candidates(history, families):
     shared = encoder.values(rows.drop(*dataset.QUERY_FEATURES))
     row_by_row = encoder.values(rows.drop(dataset.QUERY_VALUES))
     assert tuples(rows.select(shared == row_by_row).distinct()) == [(True,)]
+
+
+def test_a_training_query_is_encoded_once_for_all_candidates(history):
+    data = QUICK.dataset(history, Fold())
+    rows, encoder = training_rows(data, training_queries(data, QUICK.ranker), QUICK.ranker), Encoder(data.features)
+    shared = encoder.values(rows.drop(*dataset.QUERY_FEATURES))
+    assert dataset.QUERY_VALUES in rows.columns and dataset.QUERY_VALUES not in data.rows().columns
+    assert tuples(rows.select(shared == encoder.values(data.rows())).distinct()) == [(True,)]
