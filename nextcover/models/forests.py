@@ -5,8 +5,8 @@ A forest's probability is the mean of its leaves' weighted shares of positives.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 from itertools import batched
 from math import ceil, sqrt
 from typing import NamedTuple, Self
@@ -18,20 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextcover.functions.portfolios import id_array
-from nextcover.models.bins import as_row, bin_edges, bin_matrix, bundled, with_bins
+from nextcover.models.bins import Edges, as_row, bin_edges, bin_matrix, bundled, row_values, with_bins
 from nextcover.models.ensembles import as_model
-from nextcover.models.trees import Block, Growth, Node, Tree, grow
+from nextcover.models.trees import Block, Growth, Node, Tree, grow, predictions
 from nextcover.operators.catalogue import MAX_PRODUCTS
 from nextcover.operators.cleaning import MISSING_VALUE, conform_features, union_all
 from nextcover.operators.skew import Lookup, collect_bounded, tasks_for
 from nextcover.operators.target_encoding import TargetEncoder, fold_of
-from nextcover.runtime import checkpoint, in_parallel, materialize, ship_library
+from nextcover.runtime import checkpoint, in_parallel, local_table, materialize, ship_library
 from nextcover.settings import SEED
 from nextcover.sources.store import Store
 
 _CLIENTS_PER_BLOCK = 400_000
 _ROWS_PER_TASK = 100_000
 _FORESTS_PER_PLAN = 50
+_SCORE_COUNTS = "product_id BIGINT, is_test BOOLEAN, label INT, score DOUBLE, n_clients INT"
 
 
 @dataclass(frozen=True)
@@ -44,17 +45,45 @@ class ForestSettings:
     seed: int = SEED
 
 
+class _Clients(NamedTuple):
+    """One block of a product's clients. ``rows`` has the bins of the features, then the label and ``is_test``."""
+
+    product: int
+    number: int
+    rows: np.ndarray
+
+    def merged(self, places: Sequence[int], is_test: bool) -> Block | None:
+        """One side, if it has rows, without weights. Equal labels and bins at ``places`` make copies of a row."""
+        labelled = self.rows.compress(self.rows[:, -1] == is_test, 0).take([*places, -2], 1)
+        if not len(labelled):
+            return None
+        ordered = labelled.take(np.lexsort(labelled.T[::-1]), 0)
+        starts = np.flatnonzero(np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1)))
+        distinct, copies = ordered.take(starts, 0), np.int32(np.diff(starts, append=len(ordered)))
+        bundles, labels = bundled(distinct, range(len(places))), distinct[:, -1].copy()
+        return Block(self.product, self.number, bundles, labels, np.empty(0), copies)
+
+
+class _Binned(NamedTuple):
+    """Rows of packed :class:`_Clients`, and each product's edges of their ``features``."""
+
+    clients: DataFrame
+    features: Sequence[str]
+    edges: dict[int, Edges]
+
+
 @dataclass(frozen=True)
 class ProductExamples:
     """Encoded ``rows``, one per client and product, and each product's share of positives among its training rows.
 
-    A product has at most ``n_clients`` training rows.
+    A product has at most ``n_clients`` training rows. ``binned`` has what :meth:`binned_once` stored, by products.
     """
 
     rows: DataFrame
     encoder: TargetEncoder
     positive_shares: Mapping[int, float]
     n_clients: int
+    binned: Mapping[tuple[int, ...], _Binned] = field(default_factory=dict)
 
     @classmethod
     def prepare(cls, labelled: DataFrame, categories: Sequence[str]) -> Self:
@@ -67,18 +96,33 @@ class ProductExamples:
         n_clients = max((n_rows for *_, n_rows in classes), default=0)
         return cls(stored, encoder, {product: share for product, share, _ in sorted(classes)}, n_clients)
 
-    def grow_forests(self, products: Sequence[int], features: Sequence[str], growth: Growth) -> dict[int, list[Tree]]:
-        """The trees of some products. A hash deals clients into blocks, so a fit is the same on any cluster."""
-        spark, n_blocks = self.rows.sparkSession, self.n_clients // _CLIENTS_PER_BLOCK + 1
-        train = self.rows.where(~F.col("is_test") & F.col("product_id").isin(*products))
-        values = conform_features(train, features, if_null=MISSING_VALUE).alias("features")
+    def binned_once(self, features: Sequence[str]) -> Self:
+        """These examples with all their rows binned and stored, for several forests on parts of the ``features``."""
+        stored = {}
+        for products in batched(self.positive_shares, _FORESTS_PER_PLAN):
+            binned = self._bin(self.rows, products, features)
+            stored[products] = binned._replace(clients=checkpoint(binned.clients))
+        return replace(self, binned=stored)
+
+    def _bin(self, rows: DataFrame, products: Sequence[int], features: Sequence[str]) -> _Binned:
+        """Only training rows decide the edges. A hash deals clients into blocks, the same ones on any cluster."""
+        spark, n_blocks = rows.sparkSession, self.n_clients // _CLIENTS_PER_BLOCK + 1
+        chosen = rows.where(F.col("product_id").isin(*products))
+        values = conform_features(chosen, features, if_null=MISSING_VALUE).alias("features")
         first = (F.array_position(id_array(products), F.col("product_id")) - 1) * n_blocks
         block = (first + F.pmod(F.xxhash64("client_id"), F.lit(n_blocks))).cast("int").alias("block")
-        narrow = train.select("client_id", F.col("product_id").alias("group"), block, "label", values)
-        edges = bin_edges(narrow, ["client_id"], self.n_clients)
+        narrow = chosen.select("client_id", F.col("product_id").alias("group"), block, "label", "is_test", values)
+        edges = bin_edges(narrow.where("NOT is_test"), ["client_id"], self.n_clients)
         n_tasks = tasks_for(spark, len(products) * max(self.n_clients, _ROWS_PER_TASK // 4), _ROWS_PER_TASK)
         dealt = with_bins(narrow.drop("client_id"), edges).repartitionById(n_tasks, "block")
-        blocks = checkpoint(dealt.groupBy("block").applyInArrow(_pack, "packed BINARY"))
+        return _Binned(dealt.groupBy("block").applyInArrow(_pack, "packed BINARY"), features, edges)
+
+    def grow_forests(self, products: Sequence[int], features: Sequence[str], growth: Growth) -> dict[int, list[Tree]]:
+        """The trees of some products."""
+        binned = self.binned.get(tuple(products)) or self._bin(self.rows.where("NOT is_test"), products, features)
+        places = list(map(binned.features.index, features))
+        blocks = checkpoint(binned.clients.mapInArrow(partial(_training_blocks, places, growth), "packed BINARY"))
+        edges = {product: [every[place] for place in places] for product, every in binned.edges.items()}
         shares = {product: self.positive_shares[product] for product in products}
 
         def balanced(block: Block) -> Block:
@@ -88,13 +132,39 @@ class ProductExamples:
 
 
 def _pack(rows: pa.Table) -> pa.Table:
-    """One product's block, as yet without weights. Clients with equal bins and labels become copies of one row."""
-    labelled = np.column_stack([bin_matrix(rows), rows["label"].to_numpy().astype(np.uint8)])
-    distinct, copies = np.unique(labelled.view(f"V{labelled.shape[1]}"), return_counts=True)
-    merged = distinct.view(np.uint8).reshape(len(distinct), -1)
-    bundles, labels = bundled(merged, range(merged.shape[1] - 1)), merged[:, -1].copy()
-    block = Block(rows["group"][0].as_py(), rows["block"][0].as_py(), bundles, labels, np.empty(0), np.int32(copies))
-    return pa.Table.from_batches([as_row(packed=block)])
+    marks = (rows[name].to_numpy().astype(np.uint8) for name in ("label", "is_test"))
+    clients = _Clients(rows["group"][0].as_py(), rows["block"][0].as_py(), np.column_stack([bin_matrix(rows), *marks]))
+    return pa.Table.from_batches([as_row(packed=clients)])
+
+
+def _training_blocks(places: list[int], growth: Growth, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (clients,) in row_values(batches):
+        if block := clients.merged(places, is_test=False):
+            yield as_row(packed=growth.with_draws(block))
+
+
+def _count_scores(
+    places: list[int], forests: Mapping[int, list[Tree]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for (clients,) in row_values(batches):
+        for is_test in (False, True):
+            if block := clients.merged(places, is_test):
+                trees, n_rows = forests[block.group], len(block.copies)
+                scores = (sum(predictions(tree, block.bundles) for tree in trees) / len(trees)).clip(0, 1)
+                side = {"product_id": np.full(n_rows, block.group), "is_test": np.full(n_rows, is_test)}
+                counted = {"label": np.int32(block.targets), "score": scores, "n_clients": block.copies}
+                yield pa.record_batch(side | counted)
+
+
+def _importances(trees: Sequence[Tree], n_features: int) -> np.ndarray:
+    """As in MLlib, every tree that has a split counts alike."""
+    shares = np.zeros(n_features)
+    for tree in trees:
+        if splits := [node for node in tree.values() if not node.is_leaf]:
+            features, removed = zip(*((node.feature, node.gain * node.weight) for node in splits), strict=True)
+            gains = np.bincount(features, removed, n_features)
+            shares += gains / gains.sum()
+    return shares / (shares.sum() or 1)
 
 
 class _FlatForests(NamedTuple):
@@ -189,11 +259,25 @@ class ProductForests:
         ship_library()
         return union_all([no_rows, *map(scored, batched(self.trees, _FORESTS_PER_PLAN))])
 
+    def score_counts(self, examples: ProductExamples) -> DataFrame:
+        """Score all rows of examples that were binned once, for measures that need not know the client.
+
+        A row stands for ``n_clients`` with the same ``product_id``, ``is_test``, ``label`` and ``score``.
+        """
+
+        def counted(products: tuple[int, ...]) -> DataFrame:
+            binned, forests = examples.binned[products], {product: self.trees[product] for product in products}
+            places = list(map(binned.features.index, self.features))
+            return binned.clients.mapInArrow(partial(_count_scores, places, forests), _SCORE_COUNTS)
+
+        no_rows = local_table(examples.rows.sparkSession, [], _SCORE_COUNTS)
+        return union_all([no_rows, *map(counted, batched(examples.positive_shares, _FORESTS_PER_PLAN))])
+
     def importances(self) -> list[tuple[int, int, str, float]]:
         """For each product and rank from 1, a feature and its share of that forest's reduction of impurity."""
         ranked = []
-        for product, forest in self.forests.items():
-            shares = zip(self.features, forest.featureImportances.toArray().tolist(), strict=True)
+        for product, trees in self.trees.items():
+            shares = zip(self.features, _importances(trees, len(self.features)).tolist(), strict=True)
             ranked += [(product, rank, *pair) for rank, pair in enumerate(sorted(shares, key=lambda pair: -pair[1]), 1)]
         return ranked
 

@@ -39,10 +39,11 @@ def compare_feature_sets(buyers: DataFrame, settings: OwnershipSettings) -> tupl
     """
     described = materialize(_with_segments(buyers).select("client_id", "portfolio", *FEATURE_SETS["tenure"]))
     rows = hold_out(ownership_rows(described, settings.min_owners), ["client_id"], strata=["product_id", "label"])
-    examples, scores, importances = ProductExamples.prepare(rows, (*PLACES, *CHANNEL)), [], []
+    examples = ProductExamples.prepare(rows, (*PLACES, *CHANNEL)).binned_once(FEATURE_SETS["tenure"])
+    scores, importances = [], []
     for name, features in FEATURE_SETS.items():
         forests = ProductForests.fit(examples, features, settings)
-        scores.append(forests.score_encoded(examples.rows, "is_test", "label").withColumn("feature_set", F.lit(name)))
+        scores.append(forests.score_counts(examples).withColumn("feature_set", F.lit(name)))
         importances += [(product, name, *ranked) for product, *ranked in forests.importances()]
     return _report(union_all(scores)), local_table(buyers.sparkSession, importances, _IMPORTANCES)
 
@@ -57,7 +58,7 @@ def _with_segments(buyers: DataFrame) -> DataFrame:
 
 
 def _report(scores: DataFrame) -> DataFrame:
-    sides = roc_auc(scores, "score", [*_CLASSIFIER, "is_test"]).groupBy(*_CLASSIFIER)
+    sides = roc_auc(scores, "score", [*_CLASSIFIER, "is_test"], copies="n_clients").groupBy(*_CLASSIFIER)
     measured = sides.agg(
         F.expr("sum(n_positive + n_negative) AS n_buyers"),
         F.expr("sum(n_positive) AS n_owners"),

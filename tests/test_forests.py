@@ -1,9 +1,13 @@
 """The forests of many products, grown and scored together."""
 
+import numpy as np
 import pytest
 
 from nextcover.models import forests
 from nextcover.models.forests import ForestSettings, ProductExamples, ProductForests
+from nextcover.models.trees import Block, Growth
+from nextcover.operators.metrics import roc_auc
+from tests.comparing import assert_same_rows
 
 
 def test_products_that_share_passes_each_learn_their_own_owners_from_all_blocks(spark, monkeypatch):
@@ -21,3 +25,37 @@ def test_products_that_share_passes_each_learn_their_own_owners_from_all_blocks(
         assert (root.rows, root.value) == pytest.approx((4000, 0.5), rel=0.1)
     scored = model.score(rows).join(rows, ["client_id", "product_id"])
     assert scored.where("abs(score - label) < 1e-9").count() == 12_000
+
+
+def test_examples_that_are_binned_once_give_the_same_forests_aucs_and_importances(spark, monkeypatch):
+    monkeypatch.setattr(forests, "_CLIENTS_PER_BLOCK", 700)
+    rows = spark.range(3000).selectExpr(
+        "id DIV 2 AS client_id",
+        "id % 2 AS product_id",
+        "client_id % 7 AS town",
+        "client_id % 61 AS age",
+        "client_id % 11 AS unused",
+        "INT(pmod(hash(id), 100) < age + 5 * town * product_id) AS label",
+        "client_id % 5 = 0 AS is_test",
+    )
+    examples, settings = ProductExamples.prepare(rows, ["town"]), ForestSettings(trees=3, depth=3)
+    expected, sides = ProductForests.fit(examples, ["age", "town"], settings), ["product_id", "is_test"]
+    binned = examples.binned_once(["town", "unused", "age"])
+    monkeypatch.setattr(forests, "with_bins", lambda *_: pytest.fail("the rows were binned again"))
+    model = ProductForests.fit(binned, ["age", "town"], settings)
+    assert model.trees == expected.trees
+    assert_same_rows(
+        roc_auc(model.score_counts(binned), "score", sides, copies="n_clients"),
+        roc_auc(model.score_encoded(examples.rows, "is_test", "label"), "score", sides),
+    )
+    for product, _, feature, share in model.importances():
+        assert share == pytest.approx(model.forests[product].featureImportances[model.features.index(feature)])
+
+
+@pytest.mark.parametrize("most", [1, 5, 100_000])
+def test_rows_are_drawn_once_for_all_levels(monkeypatch, most):
+    block = Block(0, 3, [], np.empty(0), np.empty(0), np.int32([1] * 50 + [most]))
+    growth = Growth(n_trees=3, depth=2, min_leaf_rows=1, row_share=1, n_features=1, n_choices=1, seed=0)
+    expected, stored = [growth.drawn(block, tree) for tree in range(3)], growth.with_draws(block)
+    monkeypatch.setattr(np.random, "default_rng", lambda *_: pytest.fail("the rows were drawn again"))
+    assert np.array_equal([growth.drawn(stored, tree) for tree in range(3)], expected)
