@@ -34,7 +34,7 @@ _EVERYONE = "everyone"
 _OWNS = "owns="
 _FIRST_SPREAD = 0.01
 _MOMENT_DECAYS = 0.8, 0.99
-_CLIENTS_AT_ONCE = 2_000
+_CLIENTS_AT_ONCE = 200
 
 
 @dataclass(frozen=True)
@@ -66,8 +66,10 @@ class Epoch(NamedTuple):
     def add_gradient(self, clients: pa.RecordBatch, pool: np.ndarray, gradient: np.ndarray) -> None:
         """Add the gradient of the clients' loss against one ascending pool. They have ``numbers`` and a ``count``."""
         items, holder = clients["numbers"].flatten().to_numpy(), clients["numbers"].value_parent_indices().to_numpy()
-        of_clients = np.zeros((len(clients), self.vectors.shape[1]))
-        np.add.at(of_clients, holder, self.vectors[items])
+        seen, columns = np.unique(items, return_inverse=True)
+        has_item = np.zeros((len(clients), len(seen)))
+        has_item[holder, columns] = 1
+        of_clients = has_item @ self.vectors[seen]
         owned, owner = items[items < self.n_products], holder[items < self.n_products]
         is_rival, is_pooled = np.ones((len(clients), len(pool))), np.isin(owned, pool)
         is_rival[owner[is_pooled], np.searchsorted(pool, owned[is_pooled])] = 0
@@ -79,11 +81,18 @@ class Epoch(NamedTuple):
         errors = weights[owner] * (1 + np.tanh(leads / 2)) / 2
         total_errors = errors.sum(axis=1, keepdims=True)
         gradient[pool - self.n_products] += errors.T @ tastes
-        np.subtract.at(gradient, owned - self.n_products, total_errors * tastes)
-        by_taste, by_client = errors @ of_rivals - total_errors * of_owned, np.zeros_like(of_clients)
-        np.add.at(by_client, owner, by_taste)
-        np.add.at(gradient, items, by_client[holder])
-        np.subtract.at(gradient, owned, by_taste)
+        by_taste, products = errors @ of_rivals - total_errors * of_owned, seen[seen < self.n_products]
+        places = np.searchsorted(products, owned)
+        gradient[products - self.n_products] -= _summed(total_errors * tastes, places, len(products))
+        gradient[seen] += has_item.T @ _summed(by_taste, owner, len(clients))
+        gradient[products] -= _summed(by_taste, places, len(products))
+
+
+def _summed(rows: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of each group's rows."""
+    width = rows.shape[1]
+    cells = groups[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), n_groups * width).reshape(n_groups, width)
 
 
 def _with_items(clients: DataFrame) -> DataFrame:

@@ -2,25 +2,30 @@
 
 Each trait is crossed with the product, so no two products share a coefficient. A single logistic regression over
 the crossed traits then equals a separate one per product, at the cost of one fit. Examples with equal traits are
-merged into weights first, so the iterations read distinct profiles and not clients.
+merged into weights first, so the iterations read distinct profiles and not clients. Many examples are not crossed at
+all: :mod:`nextcover.models.logistic` minimises the same loss on one row for each.
 """
 
+import json
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+import numpy as np
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import DenseMatrix, DenseVector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextcover.models.logistic import fit_coefficients
 from nextcover.operators.catalogue import product_ids, with_candidates
 from nextcover.operators.metrics import roc_auc
 from nextcover.operators.skew import lookup, right_size
-from nextcover.runtime import checkpoint, materialize
+from nextcover.runtime import checkpoint, local_table, materialize, scratch_path
 from nextcover.sources.store import Store
 
 # Variance of the Gaussian prior on each coefficient. It keeps rare traits, such as a small town, from being trusted.
@@ -28,6 +33,9 @@ PRIOR_VARIANCE = 0.25
 MAX_COEFFICIENTS = 1 << 22
 MAX_ITERATIONS = 500
 
+SMALL_ROWS = 1_000_000
+"""MLlib fits fewer examples times products than this. It caches a row for each, which larger sets cannot afford."""
+
 
 def learnable_products(examples: DataFrame, min_positives: int) -> list[int]:
     """The products among the ``targets`` of at least ``min_positives`` examples, but not of all."""
@@ -45,6 +53,25 @@ def _crossed(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_crossed", F.expr("transform(traits, trait -> concat(product_id, '|', trait))"))
 
 
+def _loaded(kind: type[Model], data: DataFrame, **params: str) -> Model:
+    """An MLlib model with the given parameters, loaded from its stored form."""
+    spark, name = data.sparkSession, f"{kind.__module__}.{kind.__name__}".replace("pyspark", "org.apache.spark")
+    origin = {"class": name, "sparkVersion": spark.version, "timestamp": 0, "uid": kind.__name__}
+    folder, described = scratch_path(spark), json.dumps(origin | {"paramMap": params, "defaultParamMap": {}})
+    local_table(spark, [(described,)], "value STRING").coalesce(1).write.text(f"{folder}/metadata")
+    data.coalesce(1).write.parquet(f"{folder}/data")
+    return kind.load(folder)
+
+
+def _as_pipeline(spark: SparkSession, crossed: list[str], coefficients: np.ndarray) -> PipelineModel:
+    vocabulary = local_table(spark, [(crossed,)], "vocabulary ARRAY<STRING>")
+    fitted = 2, len(crossed), DenseVector([0]), DenseMatrix(1, len(crossed), coefficients, isTransposed=True), False
+    columns = ["numClasses", "numFeatures", "interceptVector", "coefficientMatrix", "isMultinomial"]
+    data = spark.createDataFrame([fitted], columns).withColumns({name: F.col(name).cast("int") for name in columns[:2]})
+    encoder = _loaded(CountVectorizerModel, vocabulary, inputCol="_crossed", outputCol="features")
+    return PipelineModel([encoder, _loaded(LogisticRegressionModel, data)])
+
+
 @dataclass(frozen=True)
 class Propensity:
     """The classifiers of ``products``. ``model`` is None if there are none."""
@@ -52,6 +79,16 @@ class Propensity:
     products: list[int]
     model: PipelineModel | None
 
+    @classmethod
+    def learn(cls, examples: DataFrame, products: Sequence[int], prior_variance: float = PRIOR_VARIANCE) -> Self:
+        """The classifiers of :meth:`fit`, from any number of stored examples with ``traits`` and ``targets``."""
+        if not products or examples.count() * len(products) < SMALL_ROWS:
+            return cls.fit(labelled(examples, products), products, prior_variance)
+        max_traits = MAX_COEFFICIENTS // len(products)
+        traits, coefficients = fit_coefficients(examples, products, prior_variance, max_traits, MAX_ITERATIONS)
+        crossed = [f"{product}|{trait}" for product in products for trait in traits]
+        return cls(list(products), _as_pipeline(examples.sparkSession, crossed, coefficients.ravel()))
+
     @classmethod
     def fit(cls, rows: DataFrame, products: Sequence[int], prior_variance: float = PRIOR_VARIANCE) -> Self:
         """Fit on :func:`labelled` rows. Both classes of a product weigh as much as its rarer one has rows.

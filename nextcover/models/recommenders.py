@@ -68,7 +68,7 @@ def content_model(buyers: DataFrame) -> Propensity:
     """The classifiers of ownership from the ``profile`` that the hybrid recommender blends in."""
     examples = buyers.selectExpr("profile AS traits", "portfolio AS targets")
     products = learnable_products(examples, MIN_HYBRID_OWNERS)
-    return Propensity.fit(labelled(examples, products), products)
+    return Propensity.learn(examples, products)
 
 
 def histories(purchases: DataFrame, profiles: DataFrame, *keep: str) -> DataFrame:
@@ -182,7 +182,7 @@ def backtest(purchases: DataFrame, profiles: DataFrame, forests: ForestSettings,
     def by_ensemble() -> DataFrame:
         examples = next_purchase_examples(train, profiles)
         targets = learnable_products(examples, MIN_NEXT_PURCHASES)
-        classifiers = Propensity.fit(labelled(examples, targets), targets)
+        classifiers = Propensity.learn(examples, targets)
         return named(ensemble_scores(buyers, tested, classifiers, factors), "ensemble")
 
     methods = by_popularity, by_neighbours_and_hybrid, by_profile, by_sequence, by_factors, by_ensemble

@@ -194,7 +194,7 @@ def recommend_ensemble(
     purchases, profiles = book.purchases(), _profiles(book)
     examples = hold_out(recommenders.next_purchase_examples(purchases, profiles), PURCHASE_KEY)
     products = learnable_products(examples, recommenders.MIN_NEXT_PURCHASES)
-    model = Propensity.fit(labelled(examples.where("NOT is_test"), products), products)
+    model = Propensity.learn(examples.where("NOT is_test"), products)
     store.append_log("logs/recommend_ensemble", model.held_out_auc(labelled(examples.where("is_test"), products)))
 
     buyers = recommenders.described_buyers(purchases, profiles)

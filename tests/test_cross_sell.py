@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from nextcover.models import ownership, propensity
+from nextcover.models import propensity
 from nextcover.models.factors import Epoch, Factors, FactorSettings, factor_scores, loss_gradient
 from nextcover.models.forests import ForestSettings
 from nextcover.models.propensity import Propensity, labelled, learnable_products
@@ -211,3 +212,19 @@ def test_leave_one_out_logs_its_hit_rate(spark, small_tables, store):
     tested = jobs.leave_one_out(spark, small_tables, store.root).toPandas()
     logged = store.read_log("logs/leave_one_out").first()
     assert (logged.n_clients, logged.hit_rate) == (len(tested), pytest.approx(tested.is_hit.mean()))
+
+
+def test_many_examples_get_the_classifiers_of_mllib_without_a_row_per_product(spark, store, monkeypatch):
+    examples = spark.range(3000).selectExpr(
+        "id",
+        "array_compact(array('age=' || id % 5, 'town=' || INT(sqrt(id)), IF(id % 3 = 0, 'mail', NULL))) AS traits",
+        "array(pmod(hash(id), 2 + id % 5), IF(id % 3 = 0 AND id % 7 = 0, 9, 1)) AS targets",
+    )
+    products = [0, 2, 5, 9]
+    rows = labelled(examples, products)
+    expected = Propensity.fit(rows, products).score(rows, "expected")
+    monkeypatch.setattr(propensity, "SMALL_ROWS", 0)
+    monkeypatch.setattr(propensity, "labelled", lambda *_: pytest.fail("the examples were repeated per product"))
+    Propensity.learn(examples, products).save(store, "classifiers")
+    scored = Propensity.load(store, "classifiers").score(expected).toPandas()
+    np.testing.assert_allclose(scored.score, scored.expected, atol=1e-3)
